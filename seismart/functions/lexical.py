@@ -16,10 +16,20 @@ _TO_THE_MICROSECOND = len("YYYY-MM-DD HH:MM:SS.ffffff")
 _XSD_ZONE = "Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00)"
 
 
+def _shortest_scientific(size: Column) -> Column:
+    """The fewest digits of a positive double, as ``d.dddEn``.
+
+    Before Java 19 a cast gives some numbers too many digits, such as ``1.9999999999999998E23`` for
+    2e23. Jackson, which comes with Spark, is exact, except that it never prints fewer than two.
+    """
+    one_digit = F.format_string("%.0E", size)
+    exact = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), size, F.lit(True))
+    return F.when(one_digit.cast("double") == size, one_digit).otherwise(exact)
+
+
 def _without_exponent(scientific: Column) -> Column:
-    """Turn a positive ``d.ddde±xx`` into a plain decimal without spare zeros."""
-    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
-    whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1
+    digits = F.regexp_replace(scientific, r"\.|0*E.*", "")
+    whole_digits = F.substring_index(scientific, "E", -1).cast("int") + 1
     below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
     point = whole_digits + 1
     padded = F.rpad(digits, F.greatest(F.length(digits), point), "0")
@@ -29,15 +39,12 @@ def _without_exponent(scientific: Column) -> Column:
 def float_text(number: Column) -> Column:
     """The shortest decimal that reads back as the double: ``612.0``, ``-0.0005``, never an exponent.
 
-    NaN and the infinities give null. Spark's own text is right wherever it has no exponent.
-    Elsewhere older JVMs print too many digits, so 15, 16 and 17 digits are tried in turn.
+    NaN and the infinities give null. A plain cast is right wherever it gives no exponent.
     """
     plain = (number + 0.0).cast("string")
-    size = F.abs(number)
-    candidates = F.array(*(F.format_string(f"%.{places}e", size) for places in (14, 15, 16)))
-    shortest = F.slice(F.filter(candidates, lambda text: text.cast("double") == size), 1, 1)
-    sign = F.when(number < 0, "-").otherwise("")
-    expanded = F.concat(sign, F.get(F.transform(shortest, _without_exponent), 0))
+    # Passing the digits through an array computes them once, however often they are used.
+    digits = F.transform(F.array(_shortest_scientific(F.abs(number))), _without_exponent)[0]
+    expanded = F.concat(F.when(number < 0, "-").otherwise(""), digits)
     return F.when(plain.contains("E"), expanded).when(is_finite(number), plain)
 
 

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
+# Counting from before year 1 keeps the dividend positive, so that integer division goes down.
+_DAYS_BEFORE_1970 = 1_000_000
+
+
+def _div(dividend: Column, divisor: int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
 
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at the instant, as a timestamp without a zone."""
@@ -17,7 +24,8 @@ def utc_clock(instant: Column) -> Column:
 
 def utc_date(instant: Column) -> Column:
     """The UTC date of the instant."""
-    return utc_clock(instant).cast("date")
+    days = _div(F.unix_micros(instant) + _DAYS_BEFORE_1970 * MICROS_PER_DAY, MICROS_PER_DAY)
+    return F.date_from_unix_date((days - _DAYS_BEFORE_1970).cast("int"))
 
 
 def date_parts(date: Column) -> dict[str, Column]:
@@ -27,5 +35,6 @@ def date_parts(date: Column) -> dict[str, Column]:
 
 def time_parts(instant: Column) -> dict[str, Column]:
     """UTC hour, minute and whole second, under their warehouse names."""
-    clock = utc_clock(instant)
-    return {"hora": F.hour(clock), "minuto": F.minute(clock), "segundo": F.second(clock)}
+    seconds = _div(F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_DAY)), MICROS_PER_SECOND)
+    parts = {"hora": _div(seconds, 3600), "minuto": _div(seconds, 60) % 60, "segundo": seconds % 60}
+    return {name: part.cast("int") for name, part in parts.items()}

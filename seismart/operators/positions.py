@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seismart.runtime import constant_table, materialize, materialize_and_measure
 
 BLOCK_BITS = 14
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def _block_starts(sizes: DataFrame, block_count: int, bits: int) -> DataFrame:
@@ -73,12 +73,14 @@ class Positions:
     def relative_to(self, cuts: Sequence[int], name: str) -> DataFrame:
         """The rows with a column ``name`` that is below a cut exactly if their position is.
 
-        Only the blocks that hold a cut are sorted. All other rows stay where they are.
+        Of a large table only the blocks that hold a cut are sorted. All other rows stay where they are.
         """
+        if self.total <= self._rows_per_task:
+            return self.exact(name)
         cuts = sorted({0, *(cut for cut in cuts if 0 < cut < self.total)})
         holds_cut = F.exists(F.lit(cuts), lambda cut: (cut - F.col("_start")).between(0, F.col("_size") - 1))
         lead = F.col(self._order[0])
-        ranges, stand_in = [F.lit(False)], F.lit(0)
+        ranges, stand_in = [], F.lit(0)
         for block, size, start in sorted(self._starts.where(holds_cut).collect()):
             first, last = block << self._bits, ((block + 1) << self._bits) - 1
             ranges.append(lead.between(first, last))

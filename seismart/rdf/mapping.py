@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -153,12 +154,11 @@ def _as_text(table: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def _row_triples(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """All rules of one table in one scan. A term that several rules share is computed once."""
-    terms = dict.fromkeys(term for rule in rules for term in (rule.subject, rule.predicate, rule.object))
-    names = {term: f"term_{number}" for number, term in enumerate(terms)}
-    texts = _as_text(table, (column for term in terms for column in term.columns))
-    filled = texts.select(*(term.value().alias(name) for term, name in names.items()))
-    return emit(filled, [rule.pattern(*(F.col(names[term]) for term in (rule.subject, rule.predicate, rule.object))) for rule in rules])
+    """All rules of one table in one scan."""
+    triples = [(rule.subject, rule.predicate, rule.object) for rule in rules]
+    values = {term: term.value() for term in set(chain(*triples))}
+    texts = _as_text(table, (column for term in values for column in term.columns))
+    return emit(texts, [rule.pattern(*map(values.get, triple)) for rule, triple in zip(rules, triples)])
 
 
 def _joined_triples(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
@@ -167,7 +167,7 @@ def _joined_triples(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
 
     def side(use: tuple[str, list[str]], **terms: TermMap) -> DataFrame:
         table, columns = use
-        values = _as_text(tables[table], columns).dropna().distinct()
+        values = _as_text(tables[table], columns).distinct()
         join_keys = (_column(column).alias(key) for column, key in zip(columns, keys))
         return values.select(*join_keys, *(term.value().alias(name) for name, term in terms.items()))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
-from seismart.functions.iri import RDF_TYPE
+from seismart.functions.iri import RDF_TYPE, XSD
 from seismart.rdf.documents import Term, read_properties, read_turtle
 from seismart.rdf.mapping import Rule, TermMap, apply_rules
 from seismart.sources import files
@@ -113,11 +114,20 @@ def _run_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame])
     return spark.sql(f"WITH {views} SELECT * FROM ({body}\n)", **arguments)
 
 
+def _with_natural_datatype(rule: Rule, tables: Mapping[str, DataFrame]) -> Rule:
+    """A literal taken straight from an integer column is an ``xsd:integer`` unless its map says otherwise."""
+    term, table = rule.object, tables.get(rule.table.lower())
+    if table is None or not term.verbatim or term.kind != "literal" or term.datatype or term.lang:
+        return rule
+    integers = {field.name.lower() for field in table.schema if isinstance(field.dataType, IntegralType)}
+    return replace(rule, object=replace(term, datatype=XSD + "integer")) if term.columns[0] in integers else rule
+
+
 def map_tables(spark: SparkSession, tables: Mapping[str, DataFrame], turtle: str) -> DataFrame:
     """The graph that a mapping document makes of tables, which are named in lower case."""
     document = MappingDocument(turtle)
-    views = {name: _run_query(spark, query, tables) for name, query in document.queries.items()}
-    return apply_rules(spark, {**tables, **views}, document.rules)
+    tables = {**tables, **{name: _run_query(spark, query, tables) for name, query in document.queries.items()}}
+    return apply_rules(spark, tables, [_with_natural_datatype(rule, tables) for rule in document.rules])
 
 
 @dataclass(frozen=True)

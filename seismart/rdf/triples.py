@@ -32,8 +32,13 @@ def literal(subject: Column, predicate: str, text: Column, datatype: str | None
 
 def emit(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Every pattern's triple for every row, from one scan. A null term gives no triple; repeats stay."""
-    parts = (F.expr("string(NULL)") if part is None else F.lit(part) for pattern in patterns for part in pattern)
-    triples = rows.select(F.stack(F.lit(len(patterns)), *parts).alias(*TRIPLE))
+    # Computing the terms first does shared ones once, and keeps the expansion in generated code.
+    computed = {id(part): part for pattern in patterns for part in pattern if isinstance(part, Column)}
+    names = {key: f"_term_{number}" for number, key in enumerate(computed)}
+    constants = {part: F.lit(part).cast("string") for part in {p for each in patterns for p in each if id(p) not in names}}
+    parts = (names.get(id(part)) or constants[part] for pattern in patterns for part in pattern)
+    terms = rows.select(*(term.alias(names[key]) for key, term in computed.items()))
+    triples = terms.select(F.stack(F.lit(len(patterns)), *parts).alias(*TRIPLE))
     return triples.dropna(subset=["subject", "predicate", "object"])
 
 

@@ -12,8 +12,14 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # A busy station is split across tasks even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hashing and writing triples cost much per stored byte, so even small inputs should use all cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this type has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batches and iterations repeat their stages, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of each expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

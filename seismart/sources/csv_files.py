@@ -6,6 +6,12 @@ from collections.abc import Iterable
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seismart.sources import files
+from seismart.sources.csv_records import field_value, records_of_large_files
+
+TASK_BYTES = 512 << 20
 
 _DIALECT = {
     "header": True,
@@ -15,17 +21,32 @@ _DIALECT = {
 }
 # Spark reads "" as null unless some other text stands for null. These noncharacters do.
 _NEVER_A_VALUE = chr(0xFFFF) + chr(0xFFFE)
+# Keeps the row ids of files read in splits apart from those of files read whole.
+_LARGE_FILE_IDS = 1 << 62
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, row_id: str | None = None, task_bytes: int = TASK_BYTES) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns named by the trimmed header.
 
-    An empty field is null and ``""`` is empty text. Quoted values may hold line breaks. A file
+    An empty field is null and ``""`` is empty text. Quoted values may hold line breaks, so Spark's
+    reader gives each file to one task; files above ``task_bytes`` are read in splits instead. A file
     whose header differs from the others is refused; ``landing`` reads folders like that.
+
+    ``row_id`` names a further, last column of unique numbers that rise through a file.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_A_VALUE)
-    rows = reader.csv(path)
-    return rows.toDF(*(name.strip() for name in rows.columns))
+    whole = reader.csv(path)
+    names = [name.strip() for name in whole.columns]
+    places = [f"_{place}" for place in range(len(names))]
+    rows = whole.where(F.col("_metadata.file_size") <= task_bytes).toDF(*places)
+    rows = rows.withColumn("_line", F.monotonically_increasing_id())
+    if files.total_size(spark, path) > task_bytes:
+        records = records_of_large_files(spark, path, task_bytes)
+        refusal = F.raise_error(F.concat("file_path", F.lit(f" has another header than {names}")))
+        is_data = F.when(~F.col("is_header"), True).when(F.col("header") == F.lit([name.lower() for name in names]), False)
+        values = (field_value(F.get("fields", place)) for place in range(len(names)))
+        rows = rows.union(records.where(is_data.otherwise(refusal)).select(*values, F.col("_line") + _LARGE_FILE_IDS))
+    return rows.toDF(*names, row_id) if row_id else rows.drop("_line").toDF(*names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,0 +1,103 @@
+"""Cutting RFC 4180 text into records and fields with column expressions.
+
+This serves the two cases that Spark's CSV source cannot: files whose headers differ, and a file
+too large for one task whose quoted values may hold line breaks. Records come as rows of
+(file_path, header, is_header, record, fields), without empty lines or a byte order mark. Header
+names are trimmed and in lower case; fields are still quoted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from seismart.functions.parsing import fold
+from seismart.runtime import materialize
+from seismart.sources.lines import read_lines, with_places, with_running
+
+# A record of more lines than this is taken for a quote that was never closed.
+MAX_RECORD_LINES = 1_000_000
+
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+
+
+def _split_fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def field_value(field: Column) -> Column:
+    """The text that a field stands for. An empty field is null, but ``""`` is empty text."""
+    inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)
+
+
+def _header_names(record: Column) -> Column:
+    return F.transform(_split_fields(record), lambda field: F.coalesce(fold(field_value(field)), F.lit("")))
+
+
+def file_name(uri: Column) -> Column:
+    """The plain name of the file at a URI."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def records_of_bodies(bodies: DataFrame) -> DataFrame:
+    """The records of (file_path, body) rows. This needs no shuffle."""
+    body = F.col("body")
+    unmarked = F.when(body.startswith("\N{BYTE ORDER MARK}"), F.substr(body, F.lit(2))).otherwise(body)
+    # An inner explode would make Spark add a filter that searches each body a second time.
+    records = F.posexplode_outer("records").alias("index", "record")
+    return (
+        bodies.select("file_path", F.regexp_extract_all(unmarked, F.lit(_RECORD), 0).alias("records"))
+        .withColumn("header", _header_names(F.get("records", 0)))
+        .select("file_path", "header", records)
+        .where("record IS NOT NULL")
+        .selectExpr("file_path", "header", "index = 0 AS is_header", "record")
+        .withColumn("fields", _split_fields(F.col("record")))
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """(_file, _line, record): a line with an odd number of quotes opens a record that the next such line closes."""
+    text = F.col("value")
+    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
+    lines = lines.withColumn("_odd", is_odd)
+    lines = with_running(lines, "_odds", F.col("_odd"), F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
+
+    is_piece, record = F.expr("_odd = 1 OR _odds % 2 = 1"), ["_file", "_record"]
+    is_short = F.count("*").over(Window.partitionBy(*record)) <= MAX_RECORD_LINES
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "_file"))
+    joined = (
+        lines.where(is_piece)
+        .withColumn("_record", F.expr("(_odds + 1) div 2"))
+        .withColumn("value", F.when(is_short, text).otherwise(unclosed))
+        .groupBy(*record)
+        .agg(F.sort_array(F.collect_list(F.struct("_split", "_line", "value"))).alias("pieces"))
+        .select("_file", F.col("pieces")[0]["_line"].alias("_line"), F.array_join("pieces.value", "\n").alias("value"))
+    )
+    records = lines.where(~is_piece).select(*joined.columns).unionByName(joined)
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select("_file", "_line", without_return.alias("record")).where("record <> ''")
+
+
+def records_of_large_files(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
+    """The records of the files above a size in bytes, each file read by many tasks.
+
+    A further column ``_line`` rises through each file. The lines are shuffled once.
+    """
+    lines = with_places(read_lines(spark, path).where(F.col("_metadata.file_size") > larger_than))
+    firsts = _join_lines(lines.where("_split = 0")).groupBy("_file").agg(F.min(F.struct("_line", "record")).alias("first"))
+    headers = firsts.select(
+        "_file",
+        file_name(F.col("_file")).alias("file_path"),
+        _header_names(F.col("first.record")).alias("header"),
+        F.col("first._line").alias("_header_line"),
+    )
+    return (
+        _join_lines(lines)
+        .join(materialize(headers), "_file")
+        .selectExpr("file_path", "header", "_line = _header_line AS is_header", "record", "_line")
+        .withColumn("fields", _split_fields(F.col("record")))
+    )

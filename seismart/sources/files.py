@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``, or of all files below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
     """Whether ``path`` holds an entry whose name begins with ``prefix``."""
     file_system, location = _locate(spark, path)

@@ -14,7 +14,7 @@ from seismart.sources.csv_files import read_csv
 from seismart.sources.parquet import table_path
 
 # How CSV text becomes each declared type. Unreadable text becomes null.
-TEXT_READERS: dict[str, Callable[[Column], Column]] = {
+_TEXT_READERS: dict[str, Callable[[Column], Column]] = {
     "bigint": read_integer,
     "double": lambda text: text.try_cast("double"),
     "timestamp": read_instant,
@@ -52,13 +52,13 @@ class InputTable:
             return spark.read.schema(self.schema).parquet(table_path(folder, self.name))
         for stem in filter(None, (self.name, self.csv_alias)):
             if files.exists(spark, path := files.join(folder, f"{stem}.csv")):
-                return self._by_header(read_csv(spark, path), path)
+                return self._by_header(read_csv(spark, path, self.row_id), path)
         raise FileNotFoundError(f"{folder} holds neither {self.name}.parquet nor {self.name}.csv")
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """Read the columns of ``raw`` that are still text but are declared otherwise."""
         text_columns = {name for name, stored_type in raw.dtypes if stored_type == "string"}
-        readers = {name: TEXT_READERS[kind] for name, kind in self.types.items() if kind != "string"}
+        readers = {name: _TEXT_READERS[kind] for name, kind in self.types.items() if kind != "string"}
         return raw.withColumns({name: read(F.col(name)) for name, read in readers.items() if name in text_columns})
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -68,6 +68,7 @@ class InputTable:
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def _by_header(self, rows: DataFrame, path: str) -> DataFrame:
+        """Pick the declared columns. Of equal names the first counts, so a file's own row id wins."""
         found = [name.lower() for name in rows.columns]
         rows = rows.toDF(*(f"_{index}" for index in range(len(found))))
         columns, missing = [], []
@@ -76,8 +77,6 @@ class InputTable:
             accepted = [found.index(each) for each in (header.lower(), name) if each in found]
             if accepted:
                 columns.append(F.col(f"_{accepted[0]}").alias(name))
-            elif name == self.row_id:
-                columns.append(F.monotonically_increasing_id().alias(name))
             elif name in self.optional:
                 columns.append(F.lit(None).cast("string").alias(name))
             else:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from seismart.functions.parsing import known, read_compact_date, read_decimal_comma, read_instant, split_place
 from seismart.functions.utc import utc_date
 from seismart.runtime import materialize_and_measure
-from seismart.sources.inputs import RECORDINGS, STATION_REGISTRY, TEXT_READERS, InputTable
+from seismart.sources.inputs import RECORDINGS, STATION_REGISTRY, InputTable
 from seismart.sources.parquet import table_path, write_table
 
 log = logging.getLogger(__name__)
@@ -67,48 +68,53 @@ def clean_registry(registry: DataFrame) -> DataFrame:
     ).withColumnsRenamed(_RENAMED)
 
 
-def _note_unreadable(
-    raw: DataFrame, table: InputTable, readers: Mapping[str, Callable[[Column], Column]], allow_unknown: bool
-) -> DataFrame:
-    """Type the table, keeping in ``unreadable`` the (column_name, raw_text) of each value that is lost."""
-    stored_types = dict(raw.dtypes)
-    declared = {name: TEXT_READERS[kind] for name, kind in table.types.items() if kind != stored_types[name]}
-    findings = []
-    for name, read in {**declared, **readers}.items():
-        text = F.col(name).cast("string")
-        is_lost = F.isnotnull(known(text) if allow_unknown else text) & F.isnull(read(text))
-        findings.append(F.when(is_lost, F.struct(F.lit(name).alias("column_name"), text.alias("raw_text"))))
-    return table.typed(raw.withColumn("unreadable", F.array_compact(F.array(*findings))))
-
-
-def _stage_and_report(rows: DataFrame, table: InputTable, report_dir: str, strict: bool) -> DataFrame:
-    rows, count = materialize_and_measure(rows, F.sum(F.size("unreadable")))
-    report = f"unreadable_{table.name}"
-    write_table(rows.select(table.row_id, F.inline("unreadable")), report_dir, report)
-    if count:
-        message = f"{table.name} has {count} unreadable values, listed in {table_path(report_dir, report)}"
-        if strict:
-            raise UnreadableValuesError(message)
-        log.info(message)
-    return rows
-
-
-def ingest_recordings(spark: SparkSession, raw_dir: str, report_dir: str, strict: bool = False) -> DataFrame:
-    """Clean the recordings in one pass over the raw files, and write a report of unreadable values.
-
-    The result is staged as Parquet, so later steps parse nothing again. ``strict`` fails on any
-    unreadable value, after writing the report.
+def unreadable_count(columns: Iterable[str]) -> Column:
+    """How many of the raw columns were unreadable in an ingested row."""
+    return F.expr(" + ".join(f"int(unreadable.{name} IS NOT NULL)" for name in columns))
+
+
+@dataclass(frozen=True)
+class Ingest:
+    """Cleaning one input while keeping account of what is lost.
+
+    ``sources`` maps the columns that ``clean`` reads from text to their raw columns. With
+    ``allows_unknown``, the marker ``???`` is a proper way to give no value.
     """
-    readers = dict.fromkeys(INSTANTS.values(), read_instant)
-    typed = _note_unreadable(RECORDINGS.read_raw(spark, raw_dir), RECORDINGS, readers, allow_unknown=False)
-    return _stage_and_report(clean_recordings(typed).drop(*readers), RECORDINGS, report_dir, strict)
-
-
-def ingest_registry(spark: SparkSession, raw_dir: str, report_dir: str, strict: bool = False) -> DataFrame:
-    """Like ``ingest_recordings`` for the station sheet, where ``???`` is a proper way to say unknown."""
-    readers = {
-        **dict.fromkeys(COORDINATES.values(), read_decimal_comma),
-        **dict.fromkeys(PERIOD_DATES.values(), read_compact_date),
-    }
-    typed = _note_unreadable(STATION_REGISTRY.read_raw(spark, raw_dir), STATION_REGISTRY, readers, allow_unknown=True)
-    return _stage_and_report(clean_registry(typed).drop(*readers), STATION_REGISTRY, report_dir, strict)
+
+    table: InputTable
+    clean: Callable[[DataFrame], DataFrame]
+    sources: Mapping[str, str]
+    allows_unknown: bool = False
+
+    def __call__(self, spark: SparkSession, raw_dir: str, report_dir: str, strict: bool = False) -> DataFrame:
+        """The clean rows, with a struct ``unreadable`` that has the raw text of each lost value.
+
+        The raw files are parsed once and the result is staged as Parquet for the steps that
+        follow. Lost values are listed in ``report_dir``; ``strict`` then fails if there are any.
+        """
+        raw = self.table.read_raw(spark, raw_dir)
+        untyped = [name for name, stored_type in raw.dtypes if stored_type != self.table.types[name]]
+        targets = {**{name: name for name in untyped}, **{source: name for name, source in self.sources.items()}}
+        rows = self.clean(self.table.typed(raw.withColumn("_raw", F.struct(*targets))))
+        lost = F.struct(*(F.when(F.isnull(target), self._text(name)).alias(name) for name, target in targets.items()))
+        rows = rows.withColumn("unreadable", lost).drop("_raw", *self.sources.values())
+        rows, count = materialize_and_measure(rows, F.sum(unreadable_count(targets)))
+
+        report = f"unreadable_{self.table.name}"
+        flawed = rows.where(unreadable_count(targets) > 0).selectExpr(f"{self.table.row_id} AS row_id", "unreadable.*")
+        values = flawed.unpivot("row_id", None, "column_name", "raw_text").dropna(subset="raw_text")
+        write_table(values, report_dir, report)
+        if count:
+            message = f"{self.table.name} has {count} unreadable values, listed in {table_path(report_dir, report)}"
+            if strict:
+                raise UnreadableValuesError(message)
+            log.info(message)
+        return rows
+
+    def _text(self, name: str) -> Column:
+        text = F.col(f"_raw.{name}").cast("string")
+        return known(text) if self.allows_unknown else text
+
+
+ingest_recordings = Ingest(RECORDINGS, clean_recordings, INSTANTS)
+ingest_registry = Ingest(STATION_REGISTRY, clean_registry, COORDINATES | PERIOD_DATES, allows_unknown=True)

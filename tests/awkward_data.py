@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import cycle
 from random import Random
 
 NAN, INF = float("nan"), float("inf")
@@ -102,8 +103,12 @@ def _sheet_row(random: Random) -> dict:
     }
 
 
-def _revisions(random: Random) -> list[dict]:
-    rows = []
+def _revisions(random: Random, registry: list[dict]) -> list[dict]:
+    corrections = cycle(({}, {"alt": "7"}, {"das": "new"}))
+    rows = [
+        {**row, **correction, "revision_id": 100 + row["registry_id"], "change_kind": "upsert"}
+        for row, correction in zip(registry[:20], corrections)
+    ]
     for revision_id in range(40):
         kind = random.choice(("upsert", "upsert", "delete", "Upsert"))
         values = {} if kind == "delete" else _sheet_row(random)
@@ -250,10 +255,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
         {"site_name": name, "agency": random.choice(TEXTS), **{each: random.choice(NUMBERS) for each in ("weather_data", "lat", "lon")}}
         for name in TEXTS * 2
     ]
+    recordings = _recordings(random)
+    registry = [{"registry_id": -1}, *({"registry_id": number, **_sheet_row(random)} for number in range(50))]
     return {
-        "recordings": _recordings(random),
-        "station_registry": [{"registry_id": -1}, *({"registry_id": number, **_sheet_row(random)} for number in range(50))],
-        "registry_revisions": _revisions(random),
+        "recordings": recordings,
+        "station_registry": registry,
+        "registry_revisions": _revisions(random, registry),
         "harvests": _harvests(random),
         "licences": [{"tipo": "Aberta", "descricao": "two\r\nlines", "link_acesso": "https://terms.example/?a=1"}, {"tipo": "Restrita"}],
         "status_updates": _status_updates(random),

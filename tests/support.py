@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -101,3 +103,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, at_call: int = 1) -> Iterator[None]:
+    """Make the function ``name`` of a class or module raise ``Stop`` in place of one of its calls."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_once(*arguments, **options):
+        if next(calls) == at_call:
+            raise Stop("stopped on purpose")
+        return original(*arguments, **options)
+
+    with patch.object(owner, name, stop_once):
+        yield
+
+
+def in_batches(rows: list[dict], batches: int = 3) -> list[list[dict]]:
+    """Deal rows out to batches, and deliver some of the first batch again in the last."""
+    dealt = [rows[number::batches] for number in range(batches)]
+    dealt[-1] = dealt[-1] + dealt[0][::2]
+    return dealt
