@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismart.operators.joins import lookup
+from seismart.operators.joins import balanced_join
 from seismart.runtime import materialize, materialize_and_measure
 
 
@@ -19,7 +19,7 @@ def _lowest_neighbours(links: DataFrame, as_key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that end's lowest neighbour."""
-    joined = lookup(links, _lowest_neighbours(links, "low"), ["low"])
+    joined = balanced_join(links, _lowest_neighbours(links, "low"), ["low"])
     return joined.select("high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved"))
 
 
@@ -27,7 +27,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moves = F.col("low") != F.col("lowest")
     return (
-        lookup(links, _lowest_neighbours(links, "high"), ["high"])
+        balanced_join(links, _lowest_neighbours(links, "high"), ["high"])
         .groupBy(F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low"))
         .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
     )

@@ -1,6 +1,6 @@
 """Coverage, gaps and runs of time intervals.
 
-Intervals are the columns ``start`` and ``end``, in microseconds since 1970. No window here holds
+Intervals run from the integer column ``start`` up to, not including, ``end``. No window here holds
 all rows of a key: they are thinned out by an aggregation first, or the key is split by time.
 """
 
@@ -22,9 +22,9 @@ def _slot(micros: Column, width: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))
 
 
-def _earlier_end(keys: Sequence[str], order: str) -> Column:
-    """The latest end among the earlier rows with the same keys."""
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_end(keys: Sequence[str]) -> Column:
+    """The latest end among the rows with the same keys that start earlier."""
+    earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return F.max("end").over(earlier)
 
 
@@ -35,7 +35,7 @@ def _thin_out(intervals: DataFrame, keys: Sequence[str], width: int, *totals: Co
 
 
 def daily_coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and ``utc_date``, the ``covered_micros`` of non-empty intervals, overlaps counted once."""
+    """Per key and ``utc_date``, the ``covered_micros`` of non-empty intervals in microseconds since 1970."""
     days = F.sequence(_slot(F.col("start"), MICROS_PER_DAY), _slot(F.col("end") - 1, MICROS_PER_DAY))
     midnight = F.col("_day") * MICROS_PER_DAY
     pieces = (
@@ -43,7 +43,7 @@ def daily_coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "_day", F.greatest("start", midnight).alias("start"))
         .agg(F.max(F.least("end", midnight + MICROS_PER_DAY)).alias("end"))
     )
-    fresh = F.col("end") - F.greatest("start", _earlier_end([*keys, "_day"], "start"))
+    fresh = F.col("end") - F.greatest("start", _earlier_end([*keys, "_day"]))
     return (
         pieces.withColumn("_fresh", F.greatest(fresh, F.lit(0)))
         .groupBy(*keys, "_day")
@@ -59,15 +59,17 @@ def gaps(intervals: DataFrame, keys: Sequence[str], longer_than: int, stretch_bi
     earlier ones is their latest end.
     """
     stretch = [*keys, "_stretch"]
-    slots = _thin_out(intervals, keys, longer_than).withColumn("_stretch", F.shiftright("_slot", stretch_bits))
+    # Stated here, the filter is the same in both branches below, so they share one scan and shuffle.
+    keyed = intervals.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    slots = _thin_out(keyed, keys, longer_than).withColumn("_stretch", F.shiftright("_slot", stretch_bits))
     carried = (
         slots.groupBy(*stretch)
-        .agg(F.max("end").alias("end"))
-        .select(*stretch, _earlier_end(keys, "_stretch").alias("_carried"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select(*stretch, _earlier_end(keys).alias("_carried"))
     )
-    covered_until = F.greatest("_carried", _earlier_end(stretch, "start"))
+    covered_until = F.greatest("_carried", _earlier_end(stretch))
     return (
-        slots.join(carried, stretch)
+        slots.join(carried, stretch, "left")
         .withColumn("_covered", covered_until)
         .where(F.col("start") - F.col("_covered") > longer_than)
         .select(*keys, F.col("_covered").alias("start"), F.col("start").alias("end"))
@@ -81,7 +83,7 @@ def runs(intervals: DataFrame, keys: Sequence[str], pause: int, weight: str) ->
     at most one row per ``pause`` of a key's history, however many intervals the key has.
     """
     slots = _thin_out(intervals, keys, pause, F.sum(weight).alias(weight))
-    opens = F.col("start") - _earlier_end(keys, "start") >= pause
+    opens = F.col("start") - _earlier_end(keys) >= pause
     return (
         slots.withColumn("_opens", opens)
         .withColumn("_run", F.count_if("_opens").over(Window.partitionBy(*keys).orderBy("start")))
@@ -89,3 +91,15 @@ def runs(intervals: DataFrame, keys: Sequence[str], pause: int, weight: str) ->
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum(weight).alias(weight))
         .drop("_run")
     )
+
+
+def depths(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The longest stretches (``start``, ``end``) that one number of a key's intervals covers, as ``depth``.
+
+    The window sees one row per distinct boundary, so use this on a coarse axis such as days.
+    """
+    steps = intervals.selectExpr(*keys, "stack(2, start, 1, end, -1) AS (start, step)")
+    changes = steps.groupBy(*keys, "start").agg(F.sum("step").alias("step")).where("step <> 0")
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    end, depth = F.lead("start").over(in_order), F.sum("step").over(in_order)
+    return changes.select(*keys, "start", end.alias("end"), depth.alias("depth")).where("depth > 0")

@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that was aggregated to one row per key.
+def stage_breaker(key: str) -> Column:
+    """A further join key that changes no match but gives the join shuffles of its own.
 
-    Joined directly, such a table would finish its aggregation inside the join's stage, and Spark
-    does not split skewed partitions in a stage like that. Rebalancing gives the join its own.
+    Spark splits a skewed partition only if no aggregation before or after the join shares its
+    partitioning. None is partitioned by this expression.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return F.hash(F.col(key).cast("string"))
+
+
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join whose hot keys Spark can always split across tasks."""
+    left, right = (side.withColumn("_breaker", stage_breaker(keys[0])) for side in (left, right))
+    return left.join(right, [*keys, "_breaker"], how).drop("_breaker")
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -18,7 +18,8 @@ JUMPS_PER_EDGE = 4
 
 
 def _follow(paths: DataFrame, jumps: DataFrame, scope: Sequence[str]) -> DataFrame:
-    onward = jumps.select(*scope, F.col("source").alias("_via"), "target")
+    # Paths repeat their nodes so much that their size on disk is no reason to broadcast them.
+    onward = jumps.select(*scope, F.col("source").alias("_via"), "target").hint("merge")
     return paths.withColumnRenamed("target", "_via").join(onward, [*scope, "_via"]).drop("_via")
 
 

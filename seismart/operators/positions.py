@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seismart.runtime import constant_table, materialize, materialize_and_measure
 
 BLOCK_BITS = 14
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 500_000
 
 
 def _block_starts(sizes: DataFrame, block_count: int, bits: int) -> DataFrame:

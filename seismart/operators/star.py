@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismart.operators.joins import lookup
+from seismart.operators.joins import balanced_join
 from seismart.operators.ranking import least
 
 
@@ -36,7 +36,7 @@ def star_join(facts: DataFrame, links: Iterable[Link], attributes: Collection[st
             facts = facts.join(link.dimension.select(link.key, *wanted), link.key, "left")
         else:
             members = least(link.dimension, [link.key], list(link.attributes.values()))
-            facts = lookup(facts, members.select(link.key, *wanted), [link.key])
+            facts = balanced_join(facts, members.select(link.key, *wanted), [link.key])
     unknown = sorted(set(attributes) - set(facts.columns))
     if unknown:
         raise ValueError(f"no dimension has the attributes {unknown}")

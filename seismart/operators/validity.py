@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismart.operators.joins import stage_breaker
 from seismart.runtime import materialize
 
 # With up to this many periods, a key's rows are simply compared with each of them.
@@ -52,6 +53,7 @@ def join_valid_periods(
 
     renamed = {key: f"_period_{key}" for key in keys}
     same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    same_keys.append(stage_breaker(keys[0]) == stage_breaker(renamed[keys[0]]))
     # Without the coalesce, Spark infers a not-null filter that parses each row's day a second time.
     valid = F.coalesce((F.col(day) >= F.col(first_day)) & (F.col(day) <= F.col(last_day)), F.lit(False))
     joined = rows.join(periods.withColumnsRenamed(renamed), [*same_keys, valid], how)

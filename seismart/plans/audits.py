@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seismart.operators.audits import broken_foreign_keys, broken_rollups, null_report
+from seismart.rdf.observations import measure_violations
+from seismart.rdf.ontology import Namespaces
 from seismart.runtime import materialize, scratch_folder
 from seismart.sources.inputs import RECORDINGS, REGISTRY_REVISIONS, STATION_REGISTRY
 from seismart.sources.parquet import write_table
@@ -13,9 +15,11 @@ from seismart.warehouse.build import star_dimensions
 from seismart.warehouse.cleaning import clean_registry
 from seismart.warehouse.cube import PLACE
 from seismart.warehouse.dimensions import provider_dimension
-from seismart.warehouse.facts import measurement_fact
-from seismart.warehouse.registry import period_overlaps, revised_registry
+from seismart.warehouse.facts import calendar_keys, facts_with_station_keys, measurement_fact
+from seismart.warehouse.labels import with_harvest_labels
+from seismart.warehouse.registry import double_bookings, period_overlaps, revised_registry
 from seismart.warehouse.sources import SourceData
+from seismart.warehouse.status import deleted_on, status_periods
 
 
 def dimension_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +74,29 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the difference between source and fact totals by the rows and samples lost and counted again."""
     data = SourceData(spark, data_dir)
     return quality.reconcile(data.recordings, data.periods)
+
+
+def registry_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods that the station sheet lacks: where a known station recorded while none of its rows was valid."""
+    data = SourceData(spark, data_dir)
+    return quality.uncovered_stretches(data.recordings, data.periods)
+
+
+def instrument_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which the sheet puts one sensor at several stations, a sign of a period never closed."""
+    return double_bookings(SourceData(spark, data_dir).periods)
+
+
+def listed_while_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the recordings that were collected on a day when their file counted as deleted."""
+    data = SourceData(spark, data_dir)
+    collected = with_harvest_labels(data.recordings, data.harvests).select("record_id", "filename", "data_coleta")
+    stale = deleted_on(collected, "data_coleta", status_periods(data.notices)).distinct()
+    return stale.withColumnsRenamed({"valid_from": "deleted_on", "valid_to": "restored_on"})
+
+
+def audit_observation_measures(spark: SparkSession, data_dir: str, namespaces: Namespaces = Namespaces()) -> DataFrame:
+    """Find the observations that would be published with no value, or several, for one of the cube's measures."""
+    data = SourceData(spark, data_dir)
+    facts = facts_with_station_keys(data.recordings, data.periods).withColumns(calendar_keys())
+    return measure_violations(facts, namespaces)

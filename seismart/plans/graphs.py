@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.operators.frequent import frequent_values
-from seismart.operators.joins import lookup
+from seismart.operators.joins import balanced_join
 from seismart.operators.paths import transitive_closure
 from seismart.rdf import cube_graph, graphs, ontology
 from seismart.rdf.mapping import PREFIXES
@@ -51,7 +51,7 @@ def turtle_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     output = files.join(out_dir or scratch_folder(spark), "turtle")
     write_graph(_graphs(spark, data_dir), output, TURTLE, _PER_GRAPH)
     written, block = read_terms(spark, output, TURTLE, _PER_GRAPH), ["graph_name", "subject_term"]
-    return lookup(written, written.groupBy(*block).agg(F.count("*").alias("block_size")), block)
+    return balanced_join(written, written.groupBy(*block).agg(F.count("*").alias("block_size")), block)
 
 
 def graph_delta(

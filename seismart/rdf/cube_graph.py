@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seismart.functions.iri import is_type_predicate
 from seismart.functions.lexical import XSD_CHECKS
 from seismart.functions.parsing import finite, read_date, read_integer
+from seismart.operators.joins import balanced_join
 from seismart.rdf.ontology import PROVIDER, STATE, STATION, Level, Namespaces
 
 
@@ -60,7 +61,7 @@ def points_by_place(triples: DataFrame, namespaces: Namespaces, level: Level = S
     stated_points = triples.where(F.col("predicate") == dw + "numberOfPoints")
     points = stated_points.groupBy(F.col("subject").alias("observation")).agg(F.max(read_integer(F.col("object"))).alias("points"))
     observed = links(triples, [dw + STATION.term]).toDF("observation", "station").distinct()
-    paths = observed.join(points.hint("rebalance"), "observation", "left").join(places, "station")
+    paths = balanced_join(observed, points, ["observation"]).join(places, "station")
     # Each path counts once for its observation and once for its station.
     counted = paths.groupingSets([["place", "observation", "points"], ["place", "station"]], "place", "observation", "points", "station")
     return counted.count().groupBy("place").agg(

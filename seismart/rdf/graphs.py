@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismart.functions.iri import XSD, is_type_predicate
 from seismart.functions.lexical import XSD_CHECKS
 from seismart.functions.terms import BLANK_PREFIX
-from seismart.operators.joins import lookup
+from seismart.operators.joins import balanced_join
 from seismart.operators.paths import reachable
 from seismart.rdf.triples import TRIPLE
 
@@ -65,7 +65,7 @@ def dangling_links(graphs: DataFrame) -> DataFrame:
     described = graphs.select("graph_name", F.col("subject").alias("target"))
 
     def undescribed(kind: str, scope: list[str]) -> DataFrame:
-        return lookup(links.where(F.col("object_kind") == kind), described.select(*scope).distinct(), scope, "left_anti")
+        return balanced_join(links.where(F.col("object_kind") == kind), described.select(*scope).distinct(), scope, "left_anti")
 
     dangling = undescribed("iri", ["target"]).unionByName(undescribed("bnode", ["graph_name", "target"]))
     return dangling.groupBy("graph_name", "predicate", "target").agg(F.count_distinct("subject").alias("referrer_count"))

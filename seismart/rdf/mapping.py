@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from seismart.functions.iri import STANDARD_PREFIXES, expand_name, iri_safe
 from seismart.functions.keys import sha256
-from seismart.operators.joins import union_all
+from seismart.operators.joins import balanced_join, union_all
 from seismart.rdf.triples import TRIPLE_SCHEMA, Pattern, emit
 from seismart.runtime import constant_table
 
@@ -173,7 +173,7 @@ def _joined_triples(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
 
     child, parent = rule.uses()
     subjects, objects = side(child, s=rule.subject, p=rule.predicate), side(parent, o=rule.object)
-    return emit(subjects.join(objects.hint("rebalance"), keys), [rule.pattern(F.col("s"), F.col("p"), F.col("o"))])
+    return emit(balanced_join(subjects, objects, keys, "inner"), [rule.pattern(F.col("s"), F.col("p"), F.col("o"))])
 
 
 def apply_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -45,14 +48,24 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists and is not an earlier output")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must not exist yet, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """Make a folder with a new name inside ``parent``. It is removed when the application ends.
+
+    Returns its path, and a function that removes it sooner.
+    """
+    path = join(parent, f"seismart-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+    return path, remove
+
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a configuration or a marker."""

@@ -84,22 +84,18 @@ def read_graph_lines(spark: SparkSession, path: str, folders: Sequence[str] = ()
     return _decode_folders(read_lines(spark, path, folders), folders).select(*folders, F.col("value").alias("line"))
 
 
-def _turtle_statements(spark: SparkSession, path: str, folders: Sequence[str]) -> DataFrame:
-    """The triple lines of Turtle blocks, each led by the subject of its block."""
-    text = F.col("value")
-    head = F.when(~text.startswith(_INDENT), F.struct("_split", "_line", "value"))
-    lines = with_running(with_places(read_lines(spark, path, folders)), "head", head, F.max, F.coalesce)
-    line = F.concat("head.value", F.substr(text, F.lit(len(_INDENT))))
-    statements = lines.where(text.startswith(_INDENT) & text.endswith(";"))
-    return _decode_folders(statements, folders).select(*folders, line.alias("line"))
-
-
 def read_terms(spark: SparkSession, path: str, format: str, folders: Sequence[str] = ()) -> DataFrame:
     """The ``subject_term``, ``predicate_term`` and ``object_term`` of each triple, as written."""
-    read = _turtle_statements if rdf_format(format) == TURTLE else read_graph_lines
-    parts = read(spark, path, folders).select(*folders, F.split("line", " ", 3).alias("parts"))
+    lines, text = read_lines(spark, path, folders), F.col("value")
+    if rdf_format(format) == TURTLE:
+        head = F.when(~text.startswith(_INDENT), F.struct("_split", "_line", "value"))
+        lines = with_running(with_places(lines), "head", head, F.max, F.coalesce)
+        lines = lines.where(text.startswith(_INDENT) & text.endswith(";"))
+        parts = F.array_prepend(F.split(F.ltrim(text), " ", 2), F.col("head.value"))
+    else:
+        parts = F.split(text, " ", 3)
     subject, predicate, rest = (F.get("parts", index) for index in range(3))
-    return parts.select(
+    return _decode_folders(lines.withColumn("parts", parts), folders).select(
         *folders,
         subject.alias("subject_term"),
         predicate.alias("predicate_term"),

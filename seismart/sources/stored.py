@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -35,29 +35,43 @@ class StoredTable:
     ``layout`` computes the integer partition columns of a row; rows with equal ``keys`` must share
     a partition. A change reads and rewrites only the partitions it touches. Every change can be
     repeated without effect, so a job that was stopped is simply run again.
+
+    ``generated`` columns are computed from the others, in their order, as rows are written. Wide
+    values such as hash keys thus pass through no cache and no shuffle.
     """
 
     spark: SparkSession
-    path: str
+    folder: str
+    name: str
     schema: str
     keys: Sequence[str]
     layout: Mapping[str, Column]
+    generated: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
     def bucketed(cls, spark: SparkSession, folder: str, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
-        """The named table of a folder, laid out by the hash of its first key column."""
-        path = table_path(folder, name)
-        note = files.join(path, "_BUCKETS")
+        """A table that is laid out by the hash of its first key column."""
+        note = files.join(table_path(folder, name), "_BUCKETS")
         if not (files.exists(spark, note) and files.read_text(spark, note)):
             files.write_text(spark, note, spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        buckets = int(files.read_text(spark, note))
-        return cls(spark, path, schema, keys, {"bucket": F.pmod(F.xxhash64(keys[0]), F.lit(buckets)).cast("int")})
+        bucket = F.pmod(F.xxhash64(keys[0]), F.lit(int(files.read_text(spark, note))))
+        return cls(spark, folder, name, schema, keys, {"bucket": bucket.cast("int")})
+
+    @property
+    def path(self) -> str:
+        """The table's own folder."""
+        return table_path(self.folder, self.name)
 
     @cached_property
     def columns(self) -> list[str]:
         """The declared columns."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def given_columns(self) -> list[str]:
+        """The columns that new rows must have."""
+        return [name for name in self.columns if name not in self.generated]
+
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing was written yet."""
         self._finish_rewrite()
@@ -78,7 +92,7 @@ class StoredTable:
         self._finish_rewrite()
         if not self._has_rows(self.path):
             return self._write(rows, self.path, "append", F.count("*"))
-        with cached(rows.select(*self.columns)) as batch:
+        with cached(rows.select(*self.given_columns)) as batch:
             missing = lacking_keys(batch, self.matching(batch, self.keys), self.keys)
             return self._write(missing, self.path, "append", F.count("*"))
 
@@ -92,10 +106,10 @@ class StoredTable:
         if not self._has_rows(self.path):
             self._swap_in(self._arranged(changes.where(~is_deletion)))
             return
-        with cached(changes):
-            touched = self._partitions(changes)
-            kept = lacking_keys(self._scan(self.path, touched), changes, self.keys).select(*self.columns)
-            self._stage(kept.unionByName(changes.where(~is_deletion).select(*self.columns)), touched)
+        with cached(changes.select(*self.given_columns, is_deletion.alias("_is_deletion"))) as batch:
+            touched = self._partitions(batch)
+            kept = lacking_keys(self._scan(self.path, touched), batch, self.keys).select(*self.given_columns)
+            self._stage(kept.unionByName(batch.where("NOT _is_deletion").select(*self.given_columns)), touched)
         self._finish_rewrite()
 
     def delete(self, unwanted: DataFrame, on: Sequence[str]) -> None:
@@ -123,7 +137,10 @@ class StoredTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few tasks, yet split a huge partition."""
-        return rows.select(*self.columns).withColumns(dict(self.layout)).hint("rebalance", *self.layout)
+        rows = rows.select(*self.given_columns).withColumns(dict(self.layout)).hint("rebalance", *self.layout)
+        for name, value in self.generated.items():
+            rows = rows.withColumn(name, value)
+        return rows.select(*dict.fromkeys([*self.columns, *self.layout]))
 
     def _write(self, rows: DataFrame, path: str, mode: str, aggregate: Column) -> Any:
         """Write the rows and return an aggregate over them."""

@@ -9,7 +9,6 @@ from seismart.functions.utc import MICROS_PER_SECOND
 from seismart.operators.intervals import runs
 from seismart.operators.joins import lacking_keys
 from seismart.runtime import cached
-from seismart.sources.parquet import table_path
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.coverage import recorded_intervals
 from seismart.warehouse.facts import STATION
@@ -27,7 +26,7 @@ class RecordingRuns:
         station = "network string, station string"
         records = f"{station}, record_id bigint, start_ts timestamp, end_ts timestamp, batch_id bigint"
         stored_runs = f"{station}, run_start timestamp, run_end timestamp, record_count bigint, batch_id bigint"
-        self._records = StoredTable(spark, table_path(folder, "run_records"), records, ["record_id"], by_start_month())
+        self._records = StoredTable(spark, folder, "run_records", records, ["record_id"], by_start_month())
         self._runs = StoredTable.bucketed(spark, folder, "recording_runs", stored_runs, ["station", "network"])
         self._pause = pause_seconds * MICROS_PER_SECOND
 

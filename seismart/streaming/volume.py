@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from seismart.operators.cuboids import Aggregate, aggregate
 from seismart.runtime import cached
-from seismart.sources.parquet import table_path
 from seismart.sources.stored import StoredTable, by_month
 
 _DAY = ("network", "start_date")
@@ -25,8 +24,8 @@ class DailyVolume:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         records = "record_id bigint, network string, start_date date, npts bigint, tamanho bigint, sampling_rate double"
         days = "network string, start_date date, record_count bigint, points_sum bigint, size_sum bigint, rate_avg double"
-        self._records = StoredTable(spark, table_path(folder, "volume_records"), records, ["record_id"], by_month(F.col("start_date")))
-        self.days = StoredTable(spark, table_path(folder, "daily_volume"), days, _DAY, {"ano": F.year("start_date")})
+        self._records = StoredTable(spark, folder, "volume_records", records, ["record_id"], by_month(F.col("start_date")))
+        self.days = StoredTable(spark, folder, "daily_volume", days, _DAY, {"ano": F.year("start_date")})
 
     def __call__(self, recordings: DataFrame, batch_id: int) -> None:
         with cached(recordings.select(*self._records.columns).dropna(subset="start_date").distinct()) as records:

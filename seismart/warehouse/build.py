@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismart.operators.audits import null_report, table_summary
 from seismart.operators.star import star_join
-from seismart.runtime import concurrently
+from seismart.runtime import concurrently, scratch_scope
 from seismart.sources import files
 from seismart.sources.parquet import read_table, write_table
 from seismart.warehouse import cube, dimensions
@@ -41,6 +41,26 @@ def star_dimensions(recordings: DataFrame, periods: DataFrame) -> dict[Table, Da
     }
 
 
+def _store_tables(recordings: DataFrame, periods: DataFrame, folder: str, data_objects: bool) -> dict[Table, DataFrame]:
+    spark = recordings.sparkSession
+
+    def store_fact() -> DataFrame:
+        return write_table(measurement_fact(recordings, periods), folder, FACT.name)
+
+    def store_dimensions() -> dict[Table, DataFrame]:
+        planned = star_dimensions(recordings, periods)
+        if data_objects:
+            planned[DATA_OBJECT] = dimensions.data_object_dimension(recordings)
+        writes = [partial(write_table, rows, folder, table.name) for table, rows in planned.items()]
+        stored = dict(zip(planned, concurrently(spark, writes)))
+        nulls = null_report({table.name: rows for table, rows in stored.items()})
+        write_table(nulls, files.join(folder, REPORTS), "dimension_nulls")
+        return stored
+
+    fact, stored_dimensions = concurrently(spark, [store_fact, store_dimensions])
+    return {**stored_dimensions, FACT: fact}
+
+
 class Warehouse:
     """A completely built warehouse folder."""
 
@@ -66,26 +86,13 @@ class Warehouse:
         unreadable values and the dimensions' nulls. ``strict`` fails on unreadable values before
         any table is touched. ``data_objects`` adds the dimension that describes each file.
         """
-        reports = files.join(folder, REPORTS)
+        reports, manifest = files.join(folder, REPORTS), files.join(folder, MANIFEST)
         ingests = [partial(ingest, spark, raw_dir, reports, strict) for ingest in (ingest_recordings, ingest_registry)]
-        recordings, periods = (rows.drop("unreadable") for rows in concurrently(spark, ingests))
-        files.write_text(spark, files.join(folder, MANIFEST), "")
-
-        def store_dimensions() -> dict[Table, DataFrame]:
-            planned = star_dimensions(recordings, periods)
-            if data_objects:
-                planned[DATA_OBJECT] = dimensions.data_object_dimension(recordings)
-            writes = [partial(write_table, rows, folder, table.name) for table, rows in planned.items()]
-            stored = dict(zip(planned, concurrently(spark, writes)))
-            write_table(null_report({table.name: rows for table, rows in stored.items()}), reports, "dimension_nulls")
-            return stored
-
-        def store_fact() -> DataFrame:
-            return write_table(measurement_fact(recordings, periods), folder, FACT.name)
-
-        fact, tables = concurrently(spark, [store_fact, store_dimensions])
-        tables[FACT] = fact
-        files.write_text(spark, files.join(folder, MANIFEST), "\n".join(table.name for table in tables))
+        with scratch_scope():
+            recordings, periods = (rows.drop("unreadable") for rows in concurrently(spark, ingests))
+            files.write_text(spark, manifest, "")
+            tables = _store_tables(recordings, periods, folder, data_objects)
+        files.write_text(spark, manifest, "\n".join(table.name for table in tables))
         log.info("stored %d tables in %s; see %s for unreadable values and nulls", len(tables), folder, reports)
         warehouse = cls(spark, folder)
         warehouse._tables.update(tables)

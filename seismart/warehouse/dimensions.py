@@ -61,14 +61,14 @@ def date_dimension(rows: DataFrame, role: Role) -> DataFrame:
     return dates.withColumns({**date_parts(F.col("data")), role.dates.key: date_key(F.col("data"))})
 
 
-def describe_instants(instants: DataFrame, role: Role) -> DataFrame:
-    """Add the time of day and the role's key to a column ``timestamp``."""
-    return instants.withColumns({**time_parts(F.col("timestamp")), role.times.key: instant_key(F.col("timestamp"))})
+def time_attributes(role: Role) -> dict[str, Column]:
+    """The time of day and the role's key of a column ``timestamp``."""
+    return {**time_parts(F.col("timestamp")), role.times.key: instant_key(F.col("timestamp"))}
 
 
 def time_dimension(rows: DataFrame, role: Role) -> DataFrame:
     """The whole instants that occur in a role, so it grows with the fact. A missing one gives a row of nulls."""
-    return describe_instants(rows.select(F.col(role.instant).alias("timestamp")).distinct(), role)
+    return rows.select(F.col(role.instant).alias("timestamp")).distinct().withColumns(time_attributes(role))
 
 
 def data_object_dimension(recordings: DataFrame) -> DataFrame:

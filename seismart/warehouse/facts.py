@@ -50,21 +50,18 @@ def matched_facts(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     return match_periods(recordings, periods).withColumns({name: F.col(raw) for name, raw in _FACT_NAMES.items()})
 
 
-def with_calendar_keys(facts: DataFrame) -> DataFrame:
-    """Add the foreign keys of the start and end instants and dates."""
-    keys = {}
-    for role in MEASUREMENT_ROLES:
-        keys[role.times.key] = instant_key(F.col(role.instant))
-        keys[role.dates.key] = date_key(F.col(role.date))
-    return facts.withColumns(keys)
+def calendar_keys() -> dict[str, Column]:
+    """The foreign keys of a fact's start and end instants and dates."""
+    times = {role.times.key: instant_key(F.col(role.instant)) for role in MEASUREMENT_ROLES}
+    return times | {role.dates.key: date_key(F.col(role.date)) for role in MEASUREMENT_ROLES}
 
 
-def keyed_facts(recordings: DataFrame, periods: DataFrame) -> DataFrame:
-    """Facts with the six keys that don't depend on position. Station keys are hashed once per period."""
-    return with_calendar_keys(matched_facts(recordings, with_station_keys(periods)))
+def facts_with_station_keys(recordings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Facts with their provider and configuration keys, which are hashed once per period and not per fact."""
+    return matched_facts(recordings, with_station_keys(periods))
 
 
 def measurement_fact(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     """The fact table: eleven hashed foreign keys, five measures and the file's name."""
-    labelled = with_label_keys(matched_facts(recordings, with_station_keys(periods)))
-    return with_calendar_keys(labelled).select(*FACT_COLUMNS)
+    labelled = with_label_keys(facts_with_station_keys(recordings, periods))
+    return labelled.withColumns(calendar_keys()).select(*FACT_COLUMNS)

@@ -105,8 +105,8 @@ def with_label_keys(facts: DataFrame) -> DataFrame:
     return positions.relative_to([*BAND_CUTS, licence_cut, status_cut], "_position").withColumns(keys).drop("_position")
 
 
-def with_harvest_labels(facts: DataFrame, harvests: DataFrame, licences: DataFrame | None = None) -> DataFrame:
-    """Add when and on what terms each fact was collected, and with ``licences`` the licence's link."""
+def with_harvest_labels(facts: DataFrame, harvests: DataFrame) -> DataFrame:
+    """Add when and on what terms each fact was collected. Without a harvest, all of it is null."""
     terms = harvests.select(
         "harvest_id",
         F.col("collected_at").alias("tempo_coleta"),
@@ -115,6 +115,4 @@ def with_harvest_labels(facts: DataFrame, harvests: DataFrame, licences: DataFra
         "papel_requerido",
         read_flag(F.col("anonimizacao_necessaria")).alias("anonymise"),
     )
-    if licences is not None:
-        terms = terms.join(licences.select(F.col("tipo").alias("tipo_licenca"), "link_acesso"), "tipo_licenca", "left")
     return facts.join(terms, "harvest_id", "left")

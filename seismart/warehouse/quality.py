@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import UNKNOWN, finite, read_compact_date, read_decimal_comma, read_instant
 from seismart.functions.utc import MICROS_PER_SECOND
-from seismart.operators.joins import lookup
+from seismart.operators.joins import balanced_join
 from seismart.warehouse.cleaning import COORDINATES, INSTANTS, PERIOD_DATES
-from seismart.warehouse.facts import ACTIVE, INACTIVE, STATION, match_periods
+from seismart.warehouse.facts import ACTIVE, INACTIVE, STATION, match_periods, valid_periods
 
 # An XSD type with the reader that gives null for values that don't fit it.
 DeclaredType = tuple[str, Callable[[Column], Column]]
@@ -71,8 +71,8 @@ def measure_problems(recordings: DataFrame) -> DataFrame:
 def unmatched(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     """The distinct recordings that give no fact, each with the first ``reason`` that applies."""
     lost = match_periods(recordings, periods, "left_anti").distinct()
-    lost = lookup(lost, periods.select("station", F.lit(True).alias("_code_known")).distinct(), ["station"])
-    lost = lookup(lost, periods.select(*STATION, F.lit(True).alias("_pair_known")).distinct(), STATION)
+    lost = balanced_join(lost, periods.select("station", F.lit(True).alias("_code_known")).distinct(), ["station"])
+    lost = balanced_join(lost, periods.select(*STATION, F.lit(True).alias("_pair_known")).distinct(), STATION)
     reason = (
         F.when(F.isnull("start_ts"), "no_start")
         .when(F.isnull("station") | F.isnull("network"), "no_code")
@@ -101,3 +101,31 @@ def reconcile(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     )
     repeated = F.sum(F.col("rows") - F.col("records")).alias("repeated_rows")
     return matched.groupBy("network").agg(source_rows, repeated, *others)
+
+
+def uncovered_stretches(recordings: DataFrame, periods: DataFrame) -> DataFrame:
+    """The stretches before, between and after a station's periods in which it recorded, with what they lose.
+
+    Periods and recordings are reduced to one row per day first, so the calendar bounds a station's window.
+    """
+    records = recordings.select("record_id", *STATION, F.col("start_date").alias("day"), "npts").distinct()
+    openings = valid_periods(periods).select(*STATION, F.col("data_inicio").alias("day"), "valid_until")
+    days = (
+        records.unionByName(openings, allowMissingColumns=True)
+        .dropna(subset=[*STATION, "day"])
+        .groupBy(*STATION, "day")
+        .agg(F.count("record_id").alias("records"), F.sum("npts").alias("points"), F.max("valid_until").alias("until"))
+    )
+    station = Window.partitionBy(*STATION)
+    covered_until = F.max("until").over(station.orderBy("day"))
+    next_opening = F.min(F.when(F.isnotnull("until"), F.col("day"))).over(station.orderBy(F.desc("day")))
+    return (
+        days.withColumns({"gap_from": F.date_add(covered_until, 1), "gap_to": F.date_sub(next_opening, 1)})
+        .where("day >= gap_from OR (gap_from IS NULL AND gap_to IS NOT NULL)")
+        .groupBy(*STATION, "gap_from", "gap_to")
+        .agg(
+            F.count("*").alias("recorded_days"),
+            F.sum("records").alias("lost_records"),
+            F.zeroifnull(F.sum("points")).alias("lost_points"),
+        )
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import UNKNOWN
+from seismart.operators import intervals
 from seismart.operators.components import connected_components
-from seismart.operators.joins import lookup
+from seismart.operators.joins import balanced_join
 from seismart.operators.nearest import nearest_sites
 from seismart.operators.ranking import latest
 from seismart.operators.validity import join_valid_periods
@@ -97,6 +98,20 @@ def names_instrument() -> Column:
     return model & serial
 
 
+def double_bookings(periods: DataFrame) -> DataFrame:
+    """The stretches of days on which one instrument is registered at several stations, with their number."""
+    days = F.unix_date("data_inicio").alias("start"), (F.unix_date("valid_until") + 1).alias("end")
+    stays = valid_periods(periods).where(names_instrument()).dropna(subset=list(STATION))
+    stays = stays.select(*INSTRUMENT, *STATION, *days, F.lit(1).alias("periods"))
+    stretches = intervals.depths(intervals.runs(stays, [*INSTRUMENT, *STATION], 1, "periods"), INSTRUMENT)
+    return stretches.where("depth > 1").select(
+        *INSTRUMENT,
+        F.date_from_unix_date("start").alias("first_day"),
+        F.nullif(F.date_from_unix_date(F.col("end") - 1), forever()).alias("last_day"),
+        F.col("depth").alias("station_count"),
+    )
+
+
 def sensor_pools(periods: DataFrame) -> DataFrame:
     """Each station with its pool: all stations that chains of shared instruments connect it to.
 
@@ -109,7 +124,7 @@ def sensor_pools(periods: DataFrame) -> DataFrame:
     stations = materialize(rows.groupBy(*station).agg(F.min("registry_id").alias("node")))
     uses = materialize(rows.dropna().join(stations, station).select("instrument", "node").distinct())
     homes = uses.groupBy("instrument").agg(F.min("node").alias("home"))
-    components = connected_components(lookup(uses, homes, ["instrument"], "inner"), "node", "home")
+    components = connected_components(balanced_join(uses, homes, ["instrument"], "inner"), "node", "home")
 
     owned = homes.groupBy(F.col("home").alias("node")).agg(F.count("*").alias("instruments"))
     members = stations.join(components, "node", "left").withColumn("pool_id", F.coalesce("component", "node"))
@@ -118,7 +133,7 @@ def sensor_pools(periods: DataFrame) -> DataFrame:
         .groupBy("pool_id")
         .agg(F.count("*").alias("station_count"), F.zeroifnull(F.sum("instruments")).alias("instrument_count"))
     )
-    return lookup(members, pools, ["pool_id"]).select(*station, "pool_id", "station_count", "instrument_count")
+    return balanced_join(members, pools, ["pool_id"]).select(*station, "pool_id", "station_count", "instrument_count")
 
 
 def imputed_states(periods: DataFrame) -> DataFrame:

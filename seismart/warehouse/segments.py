@@ -9,7 +9,6 @@ from seismart.functions.utc import utc_date
 from seismart.operators.ranking import latest
 from seismart.runtime import cached, concurrently
 from seismart.sources.inputs import RECORDINGS
-from seismart.sources.parquet import table_path
 from seismart.sources.stored import StoredTable, by_month
 
 SEGMENT = ("filename", "start_ts")
@@ -31,8 +30,8 @@ class SegmentTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "filename string, start_ts timestamp, record_id bigint, harvest_id bigint, end_ts timestamp, npts bigint"
         layout = by_start_month()
-        self._versions = StoredTable(spark, table_path(folder, "segment_versions"), schema, ["record_id"], layout)
-        self.newest = StoredTable(spark, table_path(folder, "segments"), f"{schema}, version_count bigint", SEGMENT, layout)
+        self._versions = StoredTable(spark, folder, "segment_versions", schema, ["record_id"], layout)
+        self.newest = StoredTable(spark, folder, "segments", f"{schema}, version_count bigint", SEGMENT, layout)
         self.quarantine = StoredTable.bucketed(spark, folder, "segment_quarantine", RECORDINGS.schema, ["record_id"])
 
     def apply(self, recordings: DataFrame) -> None:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import fold, read_date
-from seismart.operators.joins import having_keys, lacking_keys, lookup
+from seismart.operators.joins import balanced_join, having_keys, lacking_keys
 from seismart.operators.ranking import latest
+from seismart.operators.validity import join_valid_periods
 from seismart.runtime import concurrently, materialize
 from seismart.sources.inputs import STATUS_UPDATES
 from seismart.sources.stored import StoredTable
+from seismart.warehouse.facts import forever
 from seismart.warehouse.labels import DELETED, LIVE, STATUSES
 
 
@@ -51,6 +53,14 @@ def status_periods(notices: DataFrame) -> DataFrame:
     return changes.select("filename", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "status")
 
 
+def deleted_on(rows: DataFrame, day: str, history: DataFrame) -> DataFrame:
+    """The rows whose file was deleted on their ``day`` by ``status_periods``, with that period's two ends."""
+    last_day = F.coalesce(F.date_sub("valid_to", 1), forever())
+    deletions = history.where(F.col("status") == DELETED).drop("status").withColumn("_last_day", last_day)
+    joined = join_valid_periods(rows, materialize(deletions), ["filename"], day, "valid_from", "_last_day")
+    return joined.drop("_last_day")
+
+
 def notice_log(spark: SparkSession, folder: str) -> StoredTable:
     """Every usable notice seen so far, once."""
     schema = "filename string, update_id bigint, status string, update_date date"
@@ -82,7 +92,7 @@ class StatusTable:
         concurrently(files.sparkSession, [lambda: self._decide(files), lambda: self._quarantine(updates, files)])
 
     def _decide(self, files: DataFrame) -> None:
-        decided = lookup(files, deciding_notices(self._notices.matching(files, ["filename"])), ["filename"])
+        decided = balanced_join(files, deciding_notices(self._notices.matching(files, ["filename"])), ["filename"])
         self.statuses.upsert(decided.fillna({"status": LIVE, "update_count": 0}))
 
     def _quarantine(self, updates: DataFrame, files: DataFrame) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import finite
-from seismart.sources.parquet import table_path
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.cleaning import SIZE_PER_SAMPLE
 from seismart.warehouse.facts import match_periods
@@ -57,9 +56,9 @@ class MonthlySummary:
         )
         means = ", ".join(f"{name}_scale int, {name}_sum {_FIXED_POINT}, {name}_count bigint" for name in _MEANS.values())
         totals = f"network string, ano int, mes int, fact_count bigint, npts_sum bigint, npts_count bigint, {means}, refresh int"
-        self._versions = StoredTable(spark, table_path(folder, "summary_versions"), versions, ["record_id"], by_start_month())
+        self._versions = StoredTable(spark, folder, "summary_versions", versions, ["record_id"], by_start_month())
         # With a single partition, all cells of a refresh appear together.
-        self._totals = StoredTable(spark, table_path(folder, "monthly_summary"), totals, CELL, {"bucket": F.lit(0)})
+        self._totals = StoredTable(spark, folder, "monthly_summary", totals, CELL, {"bucket": F.lit(0)})
 
     def refresh(self, recordings: DataFrame, periods: DataFrame) -> None:
         """Count the new versions among cleaned recordings, and withdraw the versions that they replace."""

@@ -9,7 +9,7 @@ from seismart.plans import maintenance, sql
 from seismart.sources.parquet import read_table
 from seismart.sources.stored import StoredTable
 from seismart.warehouse import schema
-from seismart.warehouse.incremental import IncrementalWarehouse
+from seismart.warehouse.incremental import MOMENTS, IncrementalWarehouse
 from seismart.warehouse.segments import SegmentTable
 from seismart.warehouse.sources import SourceData
 from seismart.warehouse.status import StatusTable
@@ -33,7 +33,7 @@ def batch_folders(tmp_path, fixed=None, **tables):
 
 
 def stored_facts(spark, folder):
-    return IncrementalWarehouse(spark, str(folder)).facts.read().drop("network", "start_date")
+    return IncrementalWarehouse(spark, str(folder)).facts.read().drop("network", *MOMENTS)
 
 
 def test_incremental_load_resumes_and_then_adds_nothing(spark, tmp_path, awkward_dir):

@@ -19,7 +19,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["part", "key"], {"part": F.col("part")})
+    table = StoredTable(spark, str(tmp_path), "table", SCHEMA, ["part", "key"], {"part": F.col("part")})
     assert table.read().isEmpty()
     assert table.insert_missing(rows((1, "a", 0), (1, None, 0), (2, "b", 0), (3, "c", 0))) == 4
     return table
