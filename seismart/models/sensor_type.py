@@ -54,7 +54,8 @@ def labelled_recordings(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     stated = F.col("tipo_resposta_sensor")
     broadband, short = (F.bool_or(stated.eqNullSafe(label)) for label in (BROADBAND, SHORT_PERIOD))
     label = F.when(broadband & ~short, BROADBAND).when(short & ~broadband, SHORT_PERIOD)
-    return match_periods(recordings, periods, "left").groupBy("record_id", "station", *INPUTS).agg(label.alias("known_type"))
+    records = match_periods(recordings, periods, "left").groupBy("record_id", "station", *INPUTS)
+    return records.agg(label.alias("known_type"))
 
 
 @dataclass(frozen=True)
@@ -105,8 +106,9 @@ class SensorTypeModel:
         scored = rows.withColumn("_held_out", _fold() if held_out else F.lit(_NO_FOLD))
         log_odds = F.lit(0.0)
         for name, value in _features().items():
-            weights = self.weights.where(F.col("feature") == name).drop("feature").toDF("_held_out", f"_{name}", f"_{name}_weight")
-            scored = scored.withColumn(f"_{name}", value).join(weights, ["_held_out", f"_{name}"], "left")
+            keys = ["_held_out", f"_{name}"]
+            weights = self.weights.where(F.col("feature") == name).select("held_out", "value", "weight")
+            scored = scored.withColumn(f"_{name}", value).join(weights.toDF(*keys, f"_{name}_weight"), keys, "left")
             log_odds += F.zeroifnull(f"_{name}_weight")
         probability = 1 / (1 + F.exp(-log_odds))
         predicted = F.when(probability >= 0.5, BROADBAND).otherwise(SHORT_PERIOD)

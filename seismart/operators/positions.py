@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismart.runtime import constant_table, materialize, materialize_and_measure
+from seismart.runtime import constant_table, materialize_and_measure
 
 BLOCK_BITS = 14
 ROWS_PER_TASK = 500_000

@@ -29,7 +29,10 @@ def dimension_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the foreign keys that would not lead to exactly one row if only the dimensions took the registry's revisions."""
+    """Find the foreign keys that don't lead to exactly one dimension row.
+
+    The dimensions take the registry's revisions and the fact does not, as after a rebuild that stopped early.
+    """
     data = SourceData(spark, data_dir)
     revised = revised_registry(STATION_REGISTRY.read(spark, data_dir), REGISTRY_REVISIONS.read(spark, data_dir))
     rebuilt = star_dimensions(data.recordings, materialize(clean_registry(revised)))
@@ -77,7 +80,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods that the station sheet lacks: where a known station recorded while none of its rows was valid."""
+    """List the periods that the station sheet lacks: when a known station recorded but no row of it was valid."""
     data = SourceData(spark, data_dir)
     return quality.uncovered_stretches(data.recordings, data.periods)
 

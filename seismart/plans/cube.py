@@ -56,7 +56,9 @@ def rollup_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return _roll_up(spark, data_dir, PLACE.values())
 
 
-def cuboid_lattice(spark: SparkSession, data_dir: str, out_dir: str | None = None, cuboids: Sequence[Cuboid] = PLANNING_CUBOIDS) -> DataFrame:
+def cuboid_lattice(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuboids: Sequence[Cuboid] = PLANNING_CUBOIDS
+) -> DataFrame:
     """Store the measures at every combination of date, place and sensor-type levels, one folder per cuboid."""
     cells = query_cube(fact_source(spark, data_dir), cuboids)
     return write_table(cells, out_dir or scratch_folder(spark), "cuboids", partition_by=tuple(cuboids[0]))
@@ -84,9 +86,10 @@ def top_stations_by_state(spark: SparkSession, data_dir: str, count: int = 3) ->
     """Find the stations that recorded the most in each state, and their share of the state's data."""
     station = ("estado", "estacao", "rede")
     facts = fact_source(spark, data_dir).facts_with(station)
-    stations = materialize(facts.groupBy(*station).agg(F.count("*").alias("fact_count"), F.zeroifnull(F.sum("tamanho")).alias("size_sum")))
+    totals = F.count("*").alias("fact_count"), F.zeroifnull(F.sum("tamanho")).alias("size_sum")
+    stations = materialize(facts.groupBy(*station).agg(*totals))
     states = stations.groupBy(F.col("estado").alias("state")).agg(F.sum("size_sum").alias("state_size"))
     order = [F.desc("size_sum"), F.asc_nulls_last("estacao"), F.asc_nulls_last("rede")]
-    leaders = top_per_group(stations, ["estado"], order, count, "station_rank")
+    leaders = top_per_group(stations, ["estado"], order, count, "station_rank").join(states, F.expr("estado <=> state"))
     share = F.try_divide("size_sum", "state_size").alias("state_share")
-    return leaders.join(states, F.expr("estado <=> state")).select("estado", "station_rank", "estacao", "rede", "fact_count", "size_sum", share)
+    return leaders.select("estado", "station_rank", "estacao", "rede", "fact_count", "size_sum", share)

@@ -63,7 +63,8 @@ def graph_delta(
     format: str = NTRIPLES,
 ) -> DataFrame:
     """Write the triples to delete and those to insert, which take a store from one release to the next."""
-    changes, out_dir = materialize(graphs.graph_changes(_graphs(spark, data_dir), old, new)), out_dir or scratch_folder(spark)
+    out_dir = out_dir or scratch_folder(spark)
+    changes = materialize(graphs.graph_changes(_graphs(spark, data_dir), old, new))
     writes = [
         partial(write_graph, changes.where(F.col("change_kind") == kind), files.join(out_dir, kind), format)
         for kind in ("delete", "insert")
@@ -88,9 +89,12 @@ def graph_to_table(
     return cube_graph.observation_table(_graphs(spark, data_dir, graph), observation_class, namespaces)
 
 
-def graph_rollup_query(spark: SparkSession, data_dir: str, graph: str = CURRENT_RELEASE, namespaces: Namespaces = Namespaces()) -> DataFrame:
+def graph_rollup_query(
+    spark: SparkSession, data_dir: str, graph: str = CURRENT_RELEASE, namespaces: Namespaces = Namespaces()
+) -> DataFrame:
     """Follow the roll-up links from observations to states, and total the samples of each state."""
-    return cube_graph.points_by_place(_graphs(spark, data_dir, graph), namespaces).withColumnRenamed("place", "state_iri")
+    states = cube_graph.points_by_place(_graphs(spark, data_dir, graph), namespaces, ontology.STATE)
+    return states.withColumnRenamed("place", "state_iri")
 
 
 def audit_dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,10 @@ def audit_literal_datatypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_closure(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = (CURRENT_RELEASE, GAZETTEER), namespaces: Namespaces = Namespaces()
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = (CURRENT_RELEASE, GAZETTEER),
+    namespaces: Namespaces = Namespaces(),
 ) -> DataFrame:
     """List all ancestors of every place in a ragged hierarchy, so that roll-ups can skip levels."""
     rollups = [namespaces.terms + level.rollup for level in ontology.PROVIDER.levels if level.rollup]
@@ -116,13 +123,16 @@ def resource_descriptions(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Store each resource's triples with those of its nested blank nodes, and measure each such description."""
     triples, resource = _graphs(spark, data_dir), ["graph_name", "resource"]
     reached = graphs.reached_blank_nodes(triples)
-    stored = write_table(graphs.bounded_descriptions(triples, reached), out_dir or scratch_folder(spark), "descriptions")
+    descriptions = graphs.bounded_descriptions(triples, reached)
+    stored = write_table(descriptions, out_dir or scratch_folder(spark), "descriptions")
     sizes = stored.groupBy(*resource).agg(F.count("*").alias("triple_count"))
     nesting = reached.groupBy(*resource).agg(F.count("*").alias("blank_count"), F.max("hops").alias("max_depth"))
     return sizes.join(nesting, resource, "left").fillna(0)
 
 
-def approx_frequent_objects(spark: SparkSession, data_dir: str, share: float = 0.002, error: float = 0.001) -> DataFrame:
+def approx_frequent_objects(
+    spark: SparkSession, data_dir: str, share: float = 0.002, error: float = 0.001
+) -> DataFrame:
     """Find the IRIs that at least ``share`` of all links point to, with counts good to ``error`` of the links."""
     links = _graphs(spark, data_dir).where("object_kind = 'iri'")
     return frequent_values(links, "object", share, error).toDF("object", "count_estimate", "link_total")

@@ -27,11 +27,16 @@ SITE_MAPPING = f"""
 """
 
 
-def csv_to_turtle(spark: SparkSession, data_dir: str, out_dir: str | None = None, mapping: str = SITE_MAPPING) -> DataFrame:
+def csv_to_turtle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, mapping: str = SITE_MAPPING
+) -> DataFrame:
     """Declare each weather site a geographic feature, and return the triples of the written Turtle."""
     name = inputs.WEATHER_SITES.name
     csv_file = files.join(data_dir, f"{name}.csv")
-    tables = csv_tables(spark, [csv_file]) if files.exists(spark, csv_file) else {name: read_table(spark, data_dir, name)}
+    if files.exists(spark, csv_file):
+        tables = csv_tables(spark, [csv_file])
+    else:
+        tables = {name: read_table(spark, data_dir, name)}
     output = files.join(out_dir or scratch_folder(spark), "sites")
     write_graph(map_tables(spark, tables, mapping), output, TURTLE)
     return read_graph(spark, output, TURTLE).select("subject", "predicate", "object")
@@ -49,10 +54,9 @@ def literal_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = inputs.WEATHER_SITES.read(spark, data_dir).where("site_name <> ''")
     subject, ex = F.col("subject"), PREFIXES["ex"]
     numbers = {"weather_data": ex + "reading", "lat": POSITION + "lat", "lon": POSITION + "long"}
-    patterns = [
-        literal(subject, ex + "agency", F.nullif(F.trim("agency"), F.lit("")), lang="pt"),
-        *(literal(subject, predicate, canonical_decimal(F.trim(name)), XSD + "decimal") for name, predicate in numbers.items()),
-    ]
+    patterns = [literal(subject, ex + "agency", F.nullif(F.trim("agency"), F.lit("")), lang="pt")]
+    for name, predicate in numbers.items():
+        patterns.append(literal(subject, predicate, canonical_decimal(F.trim(name)), XSD + "decimal"))
     named = sites.withColumn("subject", F.concat(F.lit(SITES), iri_safe(F.col("site_name"))))
     return emit(named, patterns).drop("object_kind").distinct()
 

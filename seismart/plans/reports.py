@@ -25,14 +25,19 @@ def _labelled_facts(data: SourceData) -> DataFrame:
 
 def measures_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the measures by real status, by licence and by permissions."""
-    grains = [Grain("status", ("status",)), Grain("licence", ("tipo_licenca",)), Grain("permissions", ("papel_requerido", "anonymise"))]
+    grains = [
+        Grain("status", ("status",)),
+        Grain("licence", ("tipo_licenca",)),
+        Grain("permissions", ("papel_requerido", "anonymise")),
+    ]
     return aggregate_cuboids(_labelled_facts(SourceData(spark, data_dir)), lattice(dimension_name=grains), MEASURES)
 
 
 def measures_by_data_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the measures of each recorded file, with its format and channel."""
     data = SourceData(spark, data_dir)
-    files = latest(data.recordings.select("filename", "record_id", "file_format", "channel"), ["filename"], ["record_id"])
+    records = data.recordings.select("filename", "record_id", "file_format", "channel")
+    files = latest(records, ["filename"], ["record_id"])
     totals = aggregate(data.facts, ["filename"], MEASURES).join(files, "filename", "left")
     return totals.select(F.col("filename").alias(DATA_OBJECT.key), "file_format", "channel", *MEASURE_NAMES)
 
@@ -40,13 +45,16 @@ def measures_by_data_object(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each network's monthly volume, its running total, and its ratio to a month and a year before."""
     facts = SourceData(spark, data_dir).facts
-    months = facts.groupBy("network", F.trunc("start_date", "month").alias("month_start")).agg(F.zeroifnull(F.sum("tamanho")).alias("size_sum"))
+    size = F.zeroifnull(F.sum("tamanho")).alias("size_sum")
+    months = facts.groupBy("network", F.trunc("start_date", "month").alias("month_start")).agg(size)
     by_month = Window.partitionBy("network").orderBy(F.year("month_start") * 12 + F.month("month_start"))
 
     def ratio(months_back: int) -> Column:
         return F.try_divide("size_sum", F.sum("size_sum").over(by_month.rangeBetween(-months_back, -months_back)))
 
-    return months.withColumns({"size_to_date": F.sum("size_sum").over(by_month), "month_ratio": ratio(1), "year_ratio": ratio(12)})
+    return months.withColumns(
+        {"size_to_date": F.sum("size_sum").over(by_month), "month_ratio": ratio(1), "year_ratio": ratio(12)}
+    )
 
 
 def collection_lag(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:

@@ -9,11 +9,13 @@ WITH members AS (
     GROUP BY estacao, rede, sensor, tipo_bb_sp, sn_sensor, das, sn_das, ativa, id_configuracao
 ), used AS (
     SELECT key_column, key_value, count(*) AS fact_count
-    FROM (SELECT * EXCLUDE (id_objeto_dados) FROM fact_measurement) UNPIVOT INCLUDE NULLS (key_value FOR key_column IN (COLUMNS('^id_.*')))
+    FROM (SELECT * EXCLUDE (id_objeto_dados) FROM fact_measurement)
+    UNPIVOT INCLUDE NULLS (key_value FOR key_column IN (COLUMNS('^id_.*')))
     GROUP BY ALL
 )
 SELECT key_column, key_value,
-    CASE WHEN key_value IS NULL THEN 'null_key' WHEN count(members.key_value) = 0 THEN 'missing' ELSE 'ambiguous' END AS problem,
+    CASE WHEN key_value IS NULL THEN 'null_key' WHEN count(members.key_value) = 0 THEN 'missing'
+        ELSE 'ambiguous' END AS problem,
     count(members.key_value) AS dimension_rows, fact_count
 FROM used LEFT JOIN members USING (key_column, key_value)
 GROUP BY key_column, key_value, fact_count HAVING dimension_rows <> 1

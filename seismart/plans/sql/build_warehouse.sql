@@ -5,5 +5,6 @@ FROM dimension_keys AS k LEFT JOIN dimension_members AS m ON m.table_name = k.ta
 GROUP BY k.table_name
 UNION ALL
 SELECT 'fact_Medicao', count(*), count(DISTINCT id_objeto_dados),
-    (SELECT count(*) FROM (SELECT COLUMNS(*) IS NULL FROM fact_measurement) UNPIVOT (is_null FOR name IN (COLUMNS(*))) WHERE is_null)
+    (SELECT count(*) FROM (SELECT COLUMNS(*) IS NULL FROM fact_measurement) UNPIVOT (is_null FOR name IN (COLUMNS(*)))
+        WHERE is_null)
 FROM fact_measurement

@@ -1,2 +1,3 @@
 -- uses: member_triples
-SELECT * EXCLUDE (level_name) FROM member_triples WHERE level_name IN ('Second', 'Minute', 'Hour', 'Day', 'Month', 'Year')
+SELECT * EXCLUDE (level_name) FROM member_triples
+WHERE level_name IN ('Second', 'Minute', 'Hour', 'Day', 'Month', 'Year')

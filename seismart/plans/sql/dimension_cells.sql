@@ -2,10 +2,12 @@
 WITH providers AS (SELECT 'dim_Provedor' AS table_name, COLUMNS(*)::VARCHAR FROM dim_provider),
 configurations AS (SELECT 'dim_Configuracao' AS table_name, COLUMNS(*)::VARCHAR FROM dim_configuration),
 dates AS (
-    SELECT if(time_role = 'start', 'dim_DataInicioMedicao', 'dim_DataFimMedicao') AS table_name, COLUMNS(* EXCLUDE (time_role))::VARCHAR
+    SELECT if(time_role = 'start', 'dim_DataInicioMedicao', 'dim_DataFimMedicao') AS table_name,
+        COLUMNS(* EXCLUDE (time_role))::VARCHAR
     FROM dim_measurement_date
 ), times AS (
-    SELECT if(time_role = 'start', 'dim_TempoInicioMedicao', 'dim_TempoFimMedicao') AS table_name, COLUMNS(* EXCLUDE (time_role))::VARCHAR
+    SELECT if(time_role = 'start', 'dim_TempoInicioMedicao', 'dim_TempoFimMedicao') AS table_name,
+        COLUMNS(* EXCLUDE (time_role))::VARCHAR
     FROM dim_measurement_time
 ), cells AS (
     FROM providers UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (table_name))))
@@ -14,5 +16,6 @@ dates AS (
     UNION ALL FROM times UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (table_name))))
 )
 SELECT table_name, cell,
-    name || if(name IN ('id_data', 'id_tempo'), if(table_name LIKE '%Inicio%', '_inicio_medicao', '_fim_medicao'), '') AS column_name
+    name || if(name IN ('id_data', 'id_tempo'), if(table_name LIKE '%Inicio%', '_inicio_medicao', '_fim_medicao'),
+        '') AS column_name
 FROM cells

@@ -1,5 +1,6 @@
 -- uses: numbered_facts
-SELECT id_tempo_inicio_medicao, id_tempo_fim_medicao, id_data_inicio_medicao, id_data_fim_medicao, id_provedor, id_configuracao,
+SELECT id_tempo_inicio_medicao, id_tempo_fim_medicao, id_data_inicio_medicao, id_data_fim_medicao, id_provedor,
+    id_configuracao,
     sha256(status) AS id_status, sha256(tipo_licenca) AS id_licenca,
     sha256(papel_requerido || '|' || anonimizacao_necessaria) AS id_permissoes,
     sha256(tempo_coleta::DATE::VARCHAR) AS id_data_coleta, sha256($instant_text(tempo_coleta)) AS id_tempo_coleta,

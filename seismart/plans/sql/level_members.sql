@@ -9,14 +9,17 @@ places AS (
     FROM dim_provider WHERE id_provedor IS NOT NULL
 )
 SELECT 'Second' AS level_name, id_tempo AS path,
-    [['secondNum', segundo::VARCHAR, 'integer'], ['timestamp', strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%fZ'), 'dateTime']] AS attributes,
+    [['secondNum', segundo::VARCHAR, 'integer'],
+        ['timestamp', strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%fZ'), 'dateTime']] AS attributes,
     'inMinute' AS property, concat('minute/', hora, '/', minuto) AS parent
 FROM times
-UNION SELECT 'Minute', concat(hora, '/', minuto), [['minuteNum', minuto::VARCHAR, 'integer']], 'inHour', 'hour/' || hora FROM times
+UNION SELECT 'Minute', concat(hora, '/', minuto), [['minuteNum', minuto::VARCHAR, 'integer']], 'inHour', 'hour/' || hora
+FROM times
 UNION SELECT 'Hour', hora::VARCHAR, [['hourNum', hora::VARCHAR, 'integer']], NULL, NULL FROM times
 UNION SELECT 'Day', id_data, [['dayNum', dia::VARCHAR, 'integer'], ['date', data::VARCHAR, 'date']],
     'inMonth', concat('month/', ano, '/', mes) FROM dates
-UNION SELECT 'Month', concat(ano, '/', mes), [['monthNum', mes::VARCHAR, 'integer']], 'inYear', 'year/' || ano FROM dates
+UNION SELECT 'Month', concat(ano, '/', mes), [['monthNum', mes::VARCHAR, 'integer']], 'inYear', 'year/' || ano
+FROM dates
 UNION SELECT 'Year', ano::VARCHAR, [['yearNum', ano::VARCHAR, 'integer']], NULL, NULL FROM dates
 UNION SELECT 'Station', id_provedor,
     [['station', estacao, 'string'], ['network', rede, 'string'], ['latitude', $float_text(latitude), 'decimal'],
@@ -27,13 +30,18 @@ UNION SELECT 'City', city_path, [['city', cidade, 'string']], 'inState', 'state/
 UNION SELECT 'State', state_path, [['state', estado, 'string']], 'inCountry', 'country/' || pais FROM places
 UNION SELECT 'Country', pais, [['country', pais, 'string']], NULL, NULL FROM places
 UNION SELECT 'Configuration', id_configuracao,
-    [['sensor', sensor, 'string'], ['sensorType', tipo_resposta_sensor, 'string'], ['sensorNumber', num_serie_sensor, 'string'],
-     ['das', das, 'string'], ['dasNumber', num_serie_das, 'string']], NULL, NULL FROM dim_configuration WHERE id_configuracao IS NOT NULL
+    [['sensor', sensor, 'string'], ['sensorType', tipo_resposta_sensor, 'string'],
+        ['sensorNumber', num_serie_sensor, 'string'],
+     ['das', das, 'string'], ['dasNumber', num_serie_das, 'string']], NULL, NULL FROM dim_configuration
+         WHERE id_configuracao IS NOT NULL
 UNION SELECT 'DataObject', $iri_safe(id_objeto_dados),
-    [['sourceID', id_objeto_dados, 'string'], ['tittle', title, 'string'], ['format', file_format, 'string'], ['channel', channel, 'string']],
+    [['sourceID', id_objeto_dados, 'string'], ['tittle', title, 'string'], ['format', file_format, 'string'],
+        ['channel', channel, 'string']],
     NULL, NULL FROM dim_data_object
-UNION SELECT 'Status', sha256(member), [['statusSource', member, 'string']], NULL, NULL FROM label_members WHERE table_name = 'dim_Status'
-UNION SELECT 'Licence', sha256(member), [['licenceType', member, 'string']], NULL, NULL FROM label_members WHERE table_name = 'dim_Licenca'
+UNION SELECT 'Status', sha256(member), [['statusSource', member, 'string']], NULL, NULL FROM label_members
+WHERE table_name = 'dim_Status'
+UNION SELECT 'Licence', sha256(member), [['licenceType', member, 'string']], NULL, NULL FROM label_members
+WHERE table_name = 'dim_Licenca'
 UNION SELECT 'Permissions', sha256(member),
     [['role', split_part(member, '|', 1), 'string'], ['anom', (member LIKE '%sim')::VARCHAR, 'boolean']], NULL, NULL
     FROM label_members WHERE table_name = 'dim_Permissoes'

@@ -1,7 +1,9 @@
-WITH sites AS (SELECT *, 'http://example.org/weather/' || $iri_safe(site_name) AS subject FROM weather_sites WHERE site_name <> ''),
+WITH sites AS (SELECT *, 'http://example.org/weather/' || $iri_safe(site_name) AS subject FROM weather_sites
+    WHERE site_name <> ''),
 numbers AS (
     SELECT subject, trim(unnest([weather_data, lat, lon]), ' ') AS digits, unnest([
-        'http://example.org/ont#reading', 'http://www.w3.org/2003/01/geo/wgs84_pos#lat', 'http://www.w3.org/2003/01/geo/wgs84_pos#long'
+        'http://example.org/ont#reading', 'http://www.w3.org/2003/01/geo/wgs84_pos#lat',
+            'http://www.w3.org/2003/01/geo/wgs84_pos#long'
     ]) AS predicate
     FROM sites
 ), unsigned AS (

@@ -1,6 +1,7 @@
 -- uses: facts
 WITH months AS (
-    SELECT network, date_trunc('month', start_date)::DATE AS month_start, sum(coalesce(npts * 32, 0))::BIGINT AS size_sum
+    SELECT network, date_trunc('month', start_date)::DATE AS month_start,
+        sum(coalesce(npts * 32, 0))::BIGINT AS size_sum
     FROM facts GROUP BY ALL
 )
 SELECT m.network, m.month_start, m.size_sum, sum(e.size_sum)::BIGINT AS size_to_date,

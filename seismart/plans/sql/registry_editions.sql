@@ -12,9 +12,11 @@ WITH sheets AS (
     FROM sheets AS s
 ), spelled AS (
     SELECT *,
-        concat(estacao, '|', rede, '|', $float_text(latitude), '|', $float_text(longitude), '|', $float_text(altitude)) AS provider_text,
+        concat(estacao, '|', rede, '|', $float_text(latitude), '|', $float_text(longitude), '|',
+            $float_text(altitude)) AS provider_text,
         concat(provider_text, '|', data_inicio, '|', data_fim) AS configuration_text
     FROM cleaned
 )
-SELECT *, sha256(nullif(provider_text, '||||')) AS id_provedor, sha256(nullif(configuration_text, '||||||')) AS id_configuracao
+SELECT *, sha256(nullif(provider_text, '||||')) AS id_provedor,
+    sha256(nullif(configuration_text, '||||||')) AS id_configuracao
 FROM spelled

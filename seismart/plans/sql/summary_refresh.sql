@@ -10,6 +10,8 @@ WITH once AS (
 ), earlier AS (
     SELECT network, ano, mes, count(*) AS facts FROM once SEMI JOIN newest_before USING (record_id) GROUP BY ALL
 ), later AS (
-    SELECT network, ano, mes, $measures() AS measures FROM once SEMI JOIN recordings_upsert USING (record_id) GROUP BY ALL
+    SELECT network, ano, mes, $measures() AS measures FROM once SEMI JOIN recordings_upsert USING (record_id)
+    GROUP BY ALL
 )
-SELECT network, ano, mes, coalesce(earlier.facts, 0) AS previous_count, measures.* FROM later LEFT JOIN earlier USING (network, ano, mes)
+SELECT network, ano, mes, coalesce(earlier.facts, 0) AS previous_count, measures.* FROM later
+LEFT JOIN earlier USING (network, ano, mes)

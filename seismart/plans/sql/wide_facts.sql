@@ -1,7 +1,8 @@
 -- uses: facts, dim_provider, dim_configuration
 WITH providers AS (
     SELECT * FROM dim_provider
-    QUALIFY row_number() OVER (PARTITION BY id_provedor ORDER BY pais, estado, cidade, localidade, estacao, rede, latitude) = 1
+    QUALIFY row_number() OVER (PARTITION BY id_provedor ORDER BY pais, estado, cidade, localidade, estacao, rede,
+        latitude) = 1
 ), configurations AS (
     SELECT * FROM dim_configuration
     QUALIFY row_number() OVER (PARTITION BY id_configuracao ORDER BY sensor, tipo_resposta_sensor, das) = 1

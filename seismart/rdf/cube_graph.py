@@ -11,7 +11,7 @@ from seismart.functions.iri import is_type_predicate
 from seismart.functions.lexical import XSD_CHECKS
 from seismart.functions.parsing import finite, read_date, read_integer
 from seismart.operators.joins import balanced_join
-from seismart.rdf.ontology import PROVIDER, STATE, STATION, Level, Namespaces
+from seismart.rdf.ontology import PROVIDER, STATION, Level, Namespaces
 
 
 def links(triples: DataFrame, predicates: Sequence[str]) -> DataFrame:
@@ -20,6 +20,10 @@ def links(triples: DataFrame, predicates: Sequence[str]) -> DataFrame:
     return chosen.selectExpr("subject AS source", "object AS target")
 
 
+def _read_decimal(text: Column) -> Column:
+    return F.when(XSD_CHECKS["decimal"](text), finite(text.try_cast("double")))
+
+
 def observation_table(triples: DataFrame, observation_class: str, namespaces: Namespaces) -> DataFrame:
     """One typed row per observation. A value is null if it is missing, ill-typed or given in two ways.
 
@@ -28,7 +32,7 @@ def observation_table(triples: DataFrame, observation_class: str, namespaces: Na
     properties = {
         "station": (STATION.term, lambda text: text),
         "obs_date": ("date", read_date),
-        "sampling_rate": ("samplingRate", lambda text: F.when(XSD_CHECKS["decimal"](text), finite(text.try_cast("double")))),
+        "sampling_rate": ("samplingRate", _read_decimal),
         "points": ("numberOfPoints", read_integer),
     }
     predicate, text = F.col("predicate"), F.col("object")
@@ -42,11 +46,15 @@ def observation_table(triples: DataFrame, observation_class: str, namespaces: Na
         .groupBy(F.col("subject").alias("observation"))
         .agg(F.bool_or(is_typed).alias("is_observation"), *columns)
         .where("is_observation")
-        .select("observation", *properties, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in properties)).alias("is_complete"))
+        .select(
+            "observation",
+            *properties,
+            F.expr(" AND ".join(f"{name} IS NOT NULL" for name in properties)).alias("is_complete"),
+        )
     )
 
 
-def points_by_place(triples: DataFrame, namespaces: Namespaces, level: Level = STATE) -> DataFrame:
+def points_by_place(triples: DataFrame, namespaces: Namespaces, level: Level) -> DataFrame:
     """Per ``place`` of a level above the station: the observations and stations that reach it, and their samples.
 
     The small place hierarchy is flattened first, so the observations are joined to it only once.
@@ -58,12 +66,14 @@ def points_by_place(triples: DataFrame, namespaces: Namespaces, level: Level = S
         step = links(triples, [rollup]).toDF("place", "parent").distinct()
         places = places.join(step, "place").select("station", F.col("parent").alias("place")).distinct()
 
-    stated_points = triples.where(F.col("predicate") == dw + "numberOfPoints")
-    points = stated_points.groupBy(F.col("subject").alias("observation")).agg(F.max(read_integer(F.col("object"))).alias("points"))
+    stated = triples.where(F.col("predicate") == dw + "numberOfPoints").withColumnRenamed("subject", "observation")
+    points = stated.groupBy("observation").agg(F.max(read_integer(F.col("object"))).alias("points"))
     observed = links(triples, [dw + STATION.term]).toDF("observation", "station").distinct()
     paths = balanced_join(observed, points, ["observation"]).join(places, "station")
     # Each path counts once for its observation and once for its station.
-    counted = paths.groupingSets([["place", "observation", "points"], ["place", "station"]], "place", "observation", "points", "station")
+    counted = paths.groupingSets(
+        [["place", "observation", "points"], ["place", "station"]], "place", "observation", "points", "station"
+    )
     return counted.count().groupBy("place").agg(
         F.count("observation").alias("observation_count"),
         F.count("station").alias("station_count"),

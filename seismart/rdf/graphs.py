@@ -25,7 +25,9 @@ def merge_graphs(graphs: DataFrame) -> DataFrame:
         return F.when(is_blank, F.concat(F.lit(BLANK_PREFIX), "graph_name", F.lit("."), label)).otherwise(F.col(name))
 
     has_blank_object = (F.col("object_kind") == "bnode") & F.col("object").startswith(BLANK_PREFIX)
-    apart = graphs.withColumns({"subject": scoped("subject", _has_blank_subject()), "object": scoped("object", has_blank_object)})
+    apart = graphs.withColumns(
+        {"subject": scoped("subject", _has_blank_subject()), "object": scoped("object", has_blank_object)}
+    )
     return apart.groupBy(*TRIPLE).agg(F.count_distinct("graph_name").alias("graph_count"))
 
 
@@ -65,10 +67,12 @@ def dangling_links(graphs: DataFrame) -> DataFrame:
     described = graphs.select("graph_name", F.col("subject").alias("target"))
 
     def undescribed(kind: str, scope: list[str]) -> DataFrame:
-        return balanced_join(links.where(F.col("object_kind") == kind), described.select(*scope).distinct(), scope, "left_anti")
+        of_kind = links.where(F.col("object_kind") == kind)
+        return balanced_join(of_kind, described.select(*scope).distinct(), scope, "left_anti")
 
     dangling = undescribed("iri", ["target"]).unionByName(undescribed("bnode", ["graph_name", "target"]))
-    return dangling.groupBy("graph_name", "predicate", "target").agg(F.count_distinct("subject").alias("referrer_count"))
+    referrers = F.count_distinct("subject").alias("referrer_count")
+    return dangling.groupBy("graph_name", "predicate", "target").agg(referrers)
 
 
 def literal_validity(graphs: DataFrame) -> DataFrame:
@@ -80,7 +84,11 @@ def literal_validity(graphs: DataFrame) -> DataFrame:
         graphs.where("object_kind = 'literal' AND datatype IS NOT NULL")
         .withColumn("invalid", F.when(~is_valid, F.col("object")))
         .groupBy("predicate", "datatype")
-        .agg(F.count("*").alias("literal_count"), F.count("invalid").alias("invalid_count"), F.min("invalid").alias("first_invalid"))
+        .agg(
+            F.count("*").alias("literal_count"),
+            F.count("invalid").alias("invalid_count"),
+            F.min("invalid").alias("first_invalid"),
+        )
     )
 
 

@@ -150,7 +150,9 @@ def _column(name: str) -> Column:
 def _as_text(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The columns as text under their lower-case names, with empty text as null."""
     stored = {name.lower(): name for name in table.columns}
-    return table.select(*(F.nullif(_column(stored[name]).cast("string"), F.lit("")).alias(name) for name in sorted(set(columns))))
+    return table.select(
+        *(F.nullif(_column(stored[name]).cast("string"), F.lit("")).alias(name) for name in sorted(set(columns)))
+    )
 
 
 def _row_triples(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:

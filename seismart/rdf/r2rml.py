@@ -77,7 +77,10 @@ class MappingDocument:
     def _term_maps(self, node: Term, position: str) -> list[TermMap]:
         """The term maps for a position, whether given in full or by the shortcut for constants."""
         full = (each for each in self._all(node, f"{position}Map") if not self._all(each, "parentTriplesMap"))
-        return [*map(_constant, self._all(node, position)), *(self._term_map(each, position == "object") for each in full)]
+        return [
+            *map(_constant, self._all(node, position)),
+            *(self._term_map(each, position == "object") for each in full),
+        ]
 
     def _subject(self, triples_map: Term) -> TermMap:
         if len(subjects := self._term_maps(triples_map, "subject")) != 1:
@@ -89,7 +92,9 @@ class MappingDocument:
         yield from zip(self._term_maps(pair, "object"))
         for node in self._all(pair, "objectMap"):
             for parent in self._all(node, "parentTriplesMap"):
-                on = tuple((self._name(each, "child"), self._name(each, "parent")) for each in self._all(node, "joinCondition"))
+                on = tuple(
+                    (self._name(each, "child"), self._name(each, "parent")) for each in self._all(node, "joinCondition")
+                )
                 yield self._subject(parent), self._table(parent) if on else None, on
 
     def _rules(self, triples_map: Term) -> Iterator[Rule]:

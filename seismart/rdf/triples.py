@@ -7,6 +7,7 @@ A graph is a DataFrame with the columns ``TRIPLE``. ``object_kind`` is ``iri``,
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +26,23 @@ def link(subject: Column, predicate: Column | str, target: Column | str) -> Patt
     return subject, predicate, target, "iri", None, None
 
 
-def literal(subject: Column, predicate: str, text: Column, datatype: str | None = None, lang: str | None = None) -> Pattern:
+def literal(
+    subject: Column, predicate: str, text: Column, datatype: str | None = None, lang: str | None = None
+) -> Pattern:
     """A triple whose object is a literal."""
     return subject, predicate, text, "literal", datatype, lang
 
 
 def emit(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """Every pattern's triple for every row, from one scan. A null term gives no triple; repeats stay."""
+    parts = [part for pattern in patterns for part in pattern]
     # Computing the terms first does shared ones once, and keeps the expansion in generated code.
-    computed = {id(part): part for pattern in patterns for part in pattern if isinstance(part, Column)}
-    names = {key: f"_term_{number}" for number, key in enumerate(computed)}
-    constants = {part: F.lit(part).cast("string") for part in {p for each in patterns for p in each if id(p) not in names}}
-    parts = (names.get(id(part)) or constants[part] for pattern in patterns for part in pattern)
-    terms = rows.select(*(term.alias(names[key]) for key, term in computed.items()))
-    triples = terms.select(F.stack(F.lit(len(patterns)), *parts).alias(*TRIPLE))
+    terms = {id(part): part for part in parts if isinstance(part, Column)}
+    names = {identity: f"_term_{number}" for number, identity in enumerate(terms)}
+    constant = cache(lambda text: F.lit(text).cast("string"))
+    cells = (names[id(part)] if isinstance(part, Column) else constant(part) for part in parts)
+    computed = rows.select(*(term.alias(names[identity]) for identity, term in terms.items()))
+    triples = computed.select(F.stack(F.lit(len(patterns)), *cells).alias(*TRIPLE))
     return triples.dropna(subset=["subject", "predicate", "object"])
 
 

@@ -43,9 +43,10 @@ def read_csv(spark: SparkSession, path: str, row_id: str | None = None, task_byt
     if files.total_size(spark, path) > task_bytes:
         records = records_of_large_files(spark, path, task_bytes)
         refusal = F.raise_error(F.concat("file_path", F.lit(f" has another header than {names}")))
-        is_data = F.when(~F.col("is_header"), True).when(F.col("header") == F.lit([name.lower() for name in names]), False)
+        is_expected = F.col("header") == F.lit([name.lower() for name in names])
+        is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(refusal)
         values = (field_value(F.get("fields", place)) for place in range(len(names)))
-        rows = rows.union(records.where(is_data.otherwise(refusal)).select(*values, F.col("_line") + _LARGE_FILE_IDS))
+        rows = rows.union(records.where(is_data).select(*values, F.col("_line") + _LARGE_FILE_IDS))
     return rows.toDF(*names, row_id) if row_id else rows.drop("_line").toDF(*names)
 
 

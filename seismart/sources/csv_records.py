@@ -88,7 +88,8 @@ def records_of_large_files(spark: SparkSession, path: str, larger_than: int) ->
     A further column ``_line`` rises through each file. The lines are shuffled once.
     """
     lines = with_places(read_lines(spark, path).where(F.col("_metadata.file_size") > larger_than))
-    firsts = _join_lines(lines.where("_split = 0")).groupBy("_file").agg(F.min(F.struct("_line", "record")).alias("first"))
+    first_splits = _join_lines(lines.where("_split = 0"))
+    firsts = first_splits.groupBy("_file").agg(F.min(F.struct("_line", "record")).alias("first"))
     headers = firsts.select(
         "_file",
         file_name(F.col("_file")).alias("file_path"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -42,9 +43,10 @@ def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but the finished or unfinished output of a Spark job."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or any(exists(spark, join(path, sign)) for sign in ("_SUCCESS", "_temporary")):
+    if not file_system.exists(location) or exists(spark, join(path, "_SUCCESS")):
         return
-    if len(file_system.listStatus(location)):
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    if not all(re.match(r"part-\d|_temporary$|\w+=", name) for name in names):
         raise FileExistsError(f"{path} exists and is not an earlier output")
 
 

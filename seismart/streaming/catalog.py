@@ -15,7 +15,8 @@ from seismart.warehouse.status import deciding_notices, notice_log, usable_notic
 
 def catalog_events(recordings: DataFrame, updates: DataFrame) -> DataFrame:
     """Both streams as one, so that the catalogue has a single writer."""
-    return recordings.select("filename", "record_id").unionByName(updates, allowMissingColumns=True).dropna(subset="filename")
+    events = recordings.select("filename", "record_id").unionByName(updates, allowMissingColumns=True)
+    return events.dropna(subset="filename")
 
 
 class LiveCatalog:
@@ -27,16 +28,21 @@ class LiveCatalog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         entries = "filename string, record_count bigint, last_record_id bigint, status_date date"
         self.entries = StoredTable.bucketed(spark, folder, "live_catalog", entries, ["filename"])
-        self._records = StoredTable.bucketed(spark, folder, "catalog_records", "filename string, record_id bigint", ["filename", "record_id"])
+        records = "filename string, record_id bigint"
+        self._records = StoredTable.bucketed(spark, folder, "catalog_records", records, ["filename", "record_id"])
         self._notices = notice_log(spark, folder)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         with cached(events):
-            log_records = partial(self._records.insert_missing, events.select("filename", "record_id").dropna().distinct())
-            log_notices = partial(self._notices.insert_missing, usable_notices(events.drop("record_id")))
-            concurrently(events.sparkSession, [log_records, log_notices])
+            self._log(events)
             records = self._records.matching(events, ["filename"]).groupBy("filename")
             files = records.agg(F.count("*").alias("record_count"), F.max("record_id").alias("last_record_id"))
             notices = deciding_notices(self._notices.matching(events, ["filename"]))
             entries = files.join(notices.withColumnRenamed("update_date", "status_date"), "filename", "left")
             self.entries.merge(entries, is_deletion=F.col("status").eqNullSafe(DELETED))
+
+    def _log(self, events: DataFrame) -> None:
+        records = events.select("filename", "record_id").dropna().distinct()
+        notices = usable_notices(events.drop("record_id"))
+        inserts = [partial(self._records.insert_missing, records), partial(self._notices.insert_missing, notices)]
+        concurrently(events.sparkSession, inserts)

@@ -40,7 +40,9 @@ class RecordingRuns:
         counted = recorded_intervals(fresh, STATION).withColumn("record_count", F.lit(1))
         with cached(lacking_keys(runs(counted, STATION, self._pause, "record_count"), done, STATION)) as new:
             stored = self._runs.matching(new.select(*STATION).distinct(), STATION)
-            earlier = stored.selectExpr(*STATION, "unix_micros(run_start) AS start", "unix_micros(run_end) AS end", "record_count")
+            earlier = stored.selectExpr(
+                *STATION, "unix_micros(run_start) AS start", "unix_micros(run_end) AS end", "record_count"
+            )
             merged = runs(new.unionByName(earlier), STATION, self._pause, "record_count")
             instants = {"run_start": F.timestamp_micros("start"), "run_end": F.timestamp_micros("end")}
             self._runs.upsert(merged.withColumns({**instants, "batch_id": this_batch}))

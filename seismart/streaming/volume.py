@@ -10,6 +10,10 @@ from seismart.runtime import cached
 from seismart.sources.stored import StoredTable, by_month
 
 _DAY = ("network", "start_date")
+_RECORD_SCHEMA = "record_id bigint, network string, start_date date, npts bigint, tamanho bigint, sampling_rate double"
+_DAY_SCHEMA = (
+    "network string, start_date date, record_count bigint, points_sum bigint, size_sum bigint, rate_avg double"
+)
 _MEASURES = (
     Aggregate("record_count", "count"),
     Aggregate("points_sum", "sum", "npts"),
@@ -22,10 +26,9 @@ class DailyVolume:
     """A sink that logs each record once and totals the days of a batch anew from that log."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        records = "record_id bigint, network string, start_date date, npts bigint, tamanho bigint, sampling_rate double"
-        days = "network string, start_date date, record_count bigint, points_sum bigint, size_sum bigint, rate_avg double"
-        self._records = StoredTable(spark, folder, "volume_records", records, ["record_id"], by_month(F.col("start_date")))
-        self.days = StoredTable(spark, folder, "daily_volume", days, _DAY, {"ano": F.year("start_date")})
+        months, years = by_month(F.col("start_date")), {"ano": F.year("start_date")}
+        self._records = StoredTable(spark, folder, "volume_records", _RECORD_SCHEMA, ["record_id"], months)
+        self.days = StoredTable(spark, folder, "daily_volume", _DAY_SCHEMA, _DAY, years)
 
     def __call__(self, recordings: DataFrame, batch_id: int) -> None:
         with cached(recordings.select(*self._records.columns).dropna(subset="start_date").distinct()) as records:

@@ -22,7 +22,9 @@ def _same(*names: str) -> dict[str, str]:
 # The attributes that each dimension gives a fact, with the dimension's own names for them.
 # Where rows share a key, the least one in this order describes it.
 ATTRIBUTES: dict[Table, dict[str, str]] = {
-    schema.PROVIDER: _same("pais", "estado", "cidade", "localidade", "estacao", "rede", "latitude", "longitude", "altitude"),
+    schema.PROVIDER: _same(
+        "pais", "estado", "cidade", "localidade", "estacao", "rede", "latitude", "longitude", "altitude"
+    ),
     schema.CONFIGURATION: _same("sensor", "tipo_resposta_sensor", "das", "num_serie_sensor", "num_serie_das"),
     schema.STATUS: _same("status"),
     schema.LICENCE: {"tipo_licenca": "tipo"},

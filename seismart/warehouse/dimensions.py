@@ -73,6 +73,6 @@ def time_dimension(rows: DataFrame, role: Role) -> DataFrame:
 
 def data_object_dimension(recordings: DataFrame) -> DataFrame:
     """One row per file, described by its last listed record."""
-    records = recordings.select(F.col("filename").alias(DATA_OBJECT.key), "record_id", "title", "file_format", "channel")
-    named = records.dropna(subset=DATA_OBJECT.key).distinct()
+    records = recordings.select("filename", "record_id", "title", "file_format", "channel").distinct()
+    named = records.dropna(subset="filename").withColumnRenamed("filename", DATA_OBJECT.key)
     return latest(named, [DATA_OBJECT.key], ["record_id"], count_as="record_count").drop("record_id")

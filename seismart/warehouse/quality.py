@@ -95,9 +95,16 @@ def reconcile(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     )
     matched = match_periods(days, periods, "left").groupBy(*days.columns).agg(F.count("registry_id").alias("matches"))
     matches = F.col("matches")
-    factors = {"source": F.lit(1), "lost": (matches == 0).cast("int"), "extra": F.greatest(matches - 1, F.lit(0)), "fact": matches}
+    factors = {
+        "source": F.lit(1),
+        "lost": (matches == 0).cast("int"),
+        "extra": F.greatest(matches - 1, F.lit(0)),
+        "fact": matches,
+    }
     source_rows, *others = (
-        F.sum(F.col(unit) * factor).alias(f"{name}_{unit}") for unit in ("rows", "points") for name, factor in factors.items()
+        F.sum(F.col(unit) * factor).alias(f"{name}_{unit}")
+        for unit in ("rows", "points")
+        for name, factor in factors.items()
     )
     repeated = F.sum(F.col("rows") - F.col("records")).alias("repeated_rows")
     return matched.groupBy("network").agg(source_rows, repeated, *others)

@@ -13,6 +13,10 @@ from seismart.sources.stored import StoredTable, by_month
 
 SEGMENT = ("filename", "start_ts")
 
+_VERSION_SCHEMA = (
+    "filename string, start_ts timestamp, record_id bigint, harvest_id bigint, end_ts timestamp, npts bigint"
+)
+
 
 def names_segment() -> Column:
     """Whether a cleaned recording says which segment it is a version of."""
@@ -28,17 +32,17 @@ class SegmentTable:
     """The stored newest versions, decided from a log of all versions so that batches may come in any order."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "filename string, start_ts timestamp, record_id bigint, harvest_id bigint, end_ts timestamp, npts bigint"
-        layout = by_start_month()
-        self._versions = StoredTable(spark, folder, "segment_versions", schema, ["record_id"], layout)
-        self.newest = StoredTable(spark, folder, "segments", f"{schema}, version_count bigint", SEGMENT, layout)
+        layout, counted = by_start_month(), f"{_VERSION_SCHEMA}, version_count bigint"
+        self._versions = StoredTable(spark, folder, "segment_versions", _VERSION_SCHEMA, ["record_id"], layout)
+        self.newest = StoredTable(spark, folder, "segments", counted, SEGMENT, layout)
         self.quarantine = StoredTable.bucketed(spark, folder, "segment_quarantine", RECORDINGS.schema, ["record_id"])
 
     def apply(self, recordings: DataFrame) -> None:
         """Take in a batch of cleaned recordings. Those without a segment go to quarantine, whole."""
         keyless = recordings.where(~names_segment()).select(*self.quarantine.columns).distinct()
         versions = recordings.where(names_segment()).select(*self._versions.columns).distinct()
-        concurrently(recordings.sparkSession, [lambda: self._upsert(versions), lambda: self.quarantine.insert_missing(keyless)])
+        steps = [lambda: self._upsert(versions), lambda: self.quarantine.insert_missing(keyless)]
+        concurrently(recordings.sparkSession, steps)
 
     def _upsert(self, versions: DataFrame) -> None:
         with cached(versions):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import fold, read_date
-from seismart.operators.joins import balanced_join, having_keys, lacking_keys
+from seismart.operators.joins import balanced_join, having_keys, lacking_keys, union_all
 from seismart.operators.ranking import latest
 from seismart.operators.validity import join_valid_periods
 from seismart.runtime import concurrently, materialize
@@ -96,9 +96,11 @@ class StatusTable:
         self.statuses.upsert(decided.fillna({"status": LIVE, "update_count": 0}))
 
     def _quarantine(self, updates: DataFrame, files: DataFrame) -> None:
-        unusable = updates.where(~_is_usable()).withColumn("reason", F.lit("unusable"))
-        early = lacking_keys(updates.where(_is_usable()), files, ["filename"]).withColumn("reason", F.lit("unknown_file"))
         waiting = self.quarantine.read().where("reason = 'unknown_file'")
-        released = having_keys(waiting, files, ["filename"]).withColumn("reason", F.lit("released"))
-        changes = unusable.unionByName(early).unionByName(released).distinct()
+        groups = {
+            "unusable": updates.where(~_is_usable()),
+            "unknown_file": lacking_keys(updates.where(_is_usable()), files, ["filename"]),
+            "released": having_keys(waiting, files, ["filename"]),
+        }
+        changes = union_all(rows.withColumn("reason", F.lit(reason)) for reason, rows in groups.items()).distinct()
         self.quarantine.merge(changes, is_deletion=F.col("reason") == "released")

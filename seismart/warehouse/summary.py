@@ -18,6 +18,16 @@ _VALUES = ("npts", *_MEANS.values())
 _SCALES = tuple(f"{name}_scale" for name in _MEANS.values())
 _TOTALS = ("fact_count", *(f"{name}_{part}" for name in _VALUES for part in ("sum", "count")))
 _FIXED_POINT = "decimal(38,17)"
+_VERSION_SCHEMA = (
+    "record_id bigint, filename string, start_ts timestamp, network string, npts bigint, delta double, "
+    "sampling_rate double, calib double, facts bigint, refresh int"
+)
+_TOTAL_SCHEMA = ", ".join(
+    [
+        "network string, ano int, mes int, refresh int, fact_count bigint, npts_sum bigint, npts_count bigint",
+        *(f"{name}_scale int, {name}_sum {_FIXED_POINT}, {name}_count bigint" for name in _MEANS.values()),
+    ]
+)
 
 
 def _scale(value: Column) -> Column:
@@ -50,15 +60,10 @@ class MonthlySummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        versions = (
-            "record_id bigint, filename string, start_ts timestamp, network string, npts bigint, delta double, "
-            "sampling_rate double, calib double, facts bigint, refresh int"
-        )
-        means = ", ".join(f"{name}_scale int, {name}_sum {_FIXED_POINT}, {name}_count bigint" for name in _MEANS.values())
-        totals = f"network string, ano int, mes int, fact_count bigint, npts_sum bigint, npts_count bigint, {means}, refresh int"
-        self._versions = StoredTable(spark, folder, "summary_versions", versions, ["record_id"], by_start_month())
+        months = by_start_month()
+        self._versions = StoredTable(spark, folder, "summary_versions", _VERSION_SCHEMA, ["record_id"], months)
         # With a single partition, all cells of a refresh appear together.
-        self._totals = StoredTable(spark, folder, "monthly_summary", totals, CELL, {"bucket": F.lit(0)})
+        self._totals = StoredTable(spark, folder, "monthly_summary", _TOTAL_SCHEMA, CELL, {"bucket": F.lit(0)})
 
     def refresh(self, recordings: DataFrame, periods: DataFrame) -> None:
         """Count the new versions among cleaned recordings, and withdraw the versions that they replace."""
@@ -67,7 +72,8 @@ class MonthlySummary:
         logged = ("record_id", *SEGMENT, "network", *_VALUES)
         records = recordings.where(names_segment()).select(*logged, "station", "start_date").distinct()
         matched = match_periods(records, periods, "left").groupBy(*records.columns)
-        self._versions.insert_missing(matched.agg(F.count("registry_id").alias("facts"), F.lit(number).alias("refresh")))
+        versions = matched.agg(F.count("registry_id").alias("facts"), F.lit(number).alias("refresh"))
+        self._versions.insert_missing(versions)
 
         merged = _shares(self._changes(number)).unionByName(totals.drop("refresh")).groupBy(*CELL, *_SCALES)
         self._totals.upsert(merged.agg(*(F.sum(name).alias(name) for name in _TOTALS), F.lit(number).alias("refresh")))

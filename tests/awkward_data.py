@@ -12,32 +12,40 @@ NAN, INF = float("nan"), float("inf")
 DW, EX = "http://example.org/dw_ontology#", "http://example.org/ont#"
 
 TEXTS = (
-    *(None, "", " ", "???", "!", "a", "A", " a ", "a|b", "a/b", "a,b", "a+b", "100%", "%20", "#x", "null", '"', '""'),
-    *("São X/1~*", "Sa\N{COMBINING TILDE}o", "観測", "\N{GRINNING FACE}", "no\N{NO-BREAK SPACE}break", "tab\t", "x" * 1500),
-    *('say "hi"', "back\\slash\\", "\\n", "\\u005C", "two\nlines", "cr\rlf\r\n", "\r", "<a> {b} ;", "end .", "\x00\x01\x7f\x85"),
-    *(chr(0xE000), chr(0xFFFD), chr(0xFFFF), chr(0x1FFFE), chr(0xE0001), chr(0xFEFF) + "bom", "line" + chr(0x2028)),
+    None, "", " ", "???", "!", "a", "A", " a ", "a|b", "a/b", "a,b", "a+b", "100%", "%20", "#x", "null", '"', '""',
+    "São X/1~*", "Sa\N{COMBINING TILDE}o", "観測", "\N{GRINNING FACE}", "no\N{NO-BREAK SPACE}break", "tab\t", "x" * 1500,
+    'say "hi"', "back\\slash\\", "\\n", "\\u005C", "two\nlines", "cr\rlf\r\n", "\r", "<a> {b} ;", "end .",
+    "\x00\x01\x7f\x85", chr(0xE000), chr(0xFFFD), chr(0xFFFF), chr(0x1FFFE), chr(0xE0001), chr(0xFEFF) + "bom",
+    "line" + chr(0x2028),
 )
 BAD_TIMES = (
-    *(None, "", "???", "2024-02-30 00:00:00+00:00", "2024-01-01 24:00:00+00:00", "2024-01-01 00:00:60+00:00"),
-    *("2024-01-01 00:00:00", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00+18:01", "2024-01-01 00:00:00+01:60"),
-    *(" 2024-01-01 00:00:00+00:00", "2024-01-01 00:00:00+00:00\n", "2024-01-01 00:00:00.+00:00"),
-    *("2024-01-01 00:00:00.1234567890+00:00", "2024-1-1 00:00:00+00:00", "0000-01-01 00:00:00+00:00"),
+    None, "", "???", "2024-02-30 00:00:00+00:00", "2024-01-01 24:00:00+00:00", "2024-01-01 00:00:60+00:00",
+    "2024-01-01 00:00:00", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00+18:01", "2024-01-01 00:00:00+01:60",
+    " 2024-01-01 00:00:00+00:00", "2024-01-01 00:00:00+00:00\n", "2024-01-01 00:00:00.+00:00",
+    "2024-01-01 00:00:00.1234567890+00:00", "2024-1-1 00:00:00+00:00", "0000-01-01 00:00:00+00:00",
 )
 MOMENTS = (
-    *("1969-12-31T23:59:59.999999", "2004-01-15T00:00:00", "2023-12-31T23:59:59.995", "2024-01-10T00:00:00"),
-    *("2024-01-20T23:59:59.5", "2024-02-29T12:00:00.000001", "2024-03-10T02:30:00", "2024-11-03T05:30:00"),
-    *("2024-11-03T06:30:00", "2024-12-31T23:50:00", "2025-01-10T00:00:00"),
+    "1969-12-31T23:59:59.999999", "2004-01-15T00:00:00", "2023-12-31T23:59:59.995", "2024-01-10T00:00:00",
+    "2024-01-20T23:59:59.5", "2024-02-29T12:00:00.000001", "2024-03-10T02:30:00", "2024-11-03T05:30:00",
+    "2024-11-03T06:30:00", "2024-12-31T23:50:00", "2025-01-10T00:00:00",
 )
 COORDINATES = (
-    *(None, "???", "", "1,5", "1,50", "+1.5", "-0", "-0,0005", "612", "-23,55", "-6", "90", "-90", "180", "-179,99"),
-    *("1.204,5", "12345678,9", " 1,5", "1,", "1e3", "NaN", "٣", "0,000000059604644775390625", "7425200000000000000000"),
+    None, "???", "", "1,5", "1,50", "+1.5", "-0", "-0,0005", "612", "-23,55", "-6", "90", "-90", "180", "-179,99",
+    "1.204,5", "12345678,9", " 1,5", "1,", "1e3", "NaN", "٣", "0,000000059604644775390625", "7425200000000000000000",
 )
 DAYS = (None, 0, 2024011, 20240230, 99999999, 19600101, 20000101, 20240110, 20240120, 20240121, 20241103, 99991231)
 NUMBERS = (
-    *(None, "", " ", "???", "NaN", "12,5", " +07.50", "18", "-0.000", "0", "000", "100", "-0.010", "1e5", "1E-3", "5."),
-    *(".5", "+5", "9223372036854775807", "9223372036854775808", "0.12345678901234567890123456789012345678901230", "1d", "7\n"),
+    None, "", " ", "???", "NaN", "12,5", " +07.50", "18", "-0.000", "0", "000", "100", "-0.010", "1e5", "1E-3", "5.",
+    ".5", "+5", "9223372036854775807", "9223372036854775808", "0.12345678901234567890123456789012345678901230", "1d",
+    "7\n",
+)
+STATIONS = (
+    *[("N1", "AAA")] * 6,
+    *[("N1", "BBB"), ("N2", "AAA"), ("N2", "CCC")] * 2,
+    ("", ""),
+    ("N1", None),
+    (None, "AAA"),
 )
-STATIONS = (*[("N1", "AAA")] * 6, *[("N1", "BBB"), ("N2", "AAA"), ("N2", "CCC")] * 2, ("", ""), ("N1", None), (None, "AAA"))
 
 
 def _spelled(random: Random, moment: datetime) -> str:
@@ -58,7 +66,8 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 def _recordings(random: Random) -> list[dict]:
     rows = []
     for record_id in [-(2**63), -3, *range(400), 2**40, 2**63 - 1]:
-        start = datetime.fromisoformat(random.choice(MOMENTS)) + timedelta(seconds=random.choice((0, 0, 0, 3, 4, 600, 601)))
+        delay = timedelta(seconds=random.choice((0, 0, 0, 3, 4, 600, 601)))
+        start = datetime.fromisoformat(random.choice(MOMENTS)) + delay
         end = start + timedelta(seconds=random.choice((-5, 0, 0.999999, 1, 1, 1, 2, 600, 86400, 200000)))
         network, station = random.choice((*STATIONS, ("N1", "aaa"), ("N9", "BBB")))
         rows.append(
@@ -90,7 +99,9 @@ def _sheet_row(random: Random) -> dict:
         "sigla_da_rede": network,
         "nome_da_rede": "Rede" if usual else random.choice((None, "", "a|b", "x" * 3000)),
         **{name: "-23,55" if usual else random.choice(COORDINATES) for name in ("lat", "lon", "alt")},
-        "localidade": random.choice((*TEXTS, ",", "Centro,\tNatal\N{NO-BREAK SPACE}", "\nSítio , Natal, Sul\r\n", "Centro, Recife")),
+        "localidade": random.choice(
+            (*TEXTS, ",", "Centro,\tNatal\N{NO-BREAK SPACE}", "\nSítio , Natal, Sul\r\n", "Centro, Recife")
+        ),
         "estado": random.choice((None, None, "RN", "RN", "rn", "", "!", "São/X", chr(0xFFFD), "\N{GRINNING FACE}")),
         "sensor": random.choice(("T40", "T40", "VB", "???", "", None)),
         "tipo_bb_sp": random.choice(("BB", "BB", "SP", "bb", None)),
@@ -112,7 +123,9 @@ def _revisions(random: Random, registry: list[dict]) -> list[dict]:
     for revision_id in range(40):
         kind = random.choice(("upsert", "upsert", "delete", "Upsert"))
         values = {} if kind == "delete" else _sheet_row(random)
-        rows.append({"revision_id": revision_id, "registry_id": random.randrange(30, 60), "change_kind": kind, **values})
+        rows.append(
+            {"revision_id": revision_id, "registry_id": random.randrange(30, 60), "change_kind": kind, **values}
+        )
     return _with_copies(random, rows)
 
 
@@ -136,7 +149,9 @@ def _status_updates(random: Random) -> list[dict]:
         {
             "update_id": update_id,
             "filename": random.choice((*TEXTS[::2], "never listed")),
-            "status": random.choice(("ativo", "ativo", "apagado", "apagado", " APAGADO ", "Ativo", "\tativo", "gone", None)),
+            "status": random.choice(
+                ("ativo", "ativo", "apagado", "apagado", " APAGADO ", "Ativo", "\tativo", "gone", None)
+            ),
             "update_date": random.choice(dates),
         }
         for update_id in range(200)
@@ -187,12 +202,16 @@ def _mapping_rules() -> list[dict]:
         ("harvests", "ex:run/{harvest_id}", "ex:at", "literal", "{collected_at}"),
         ("status_updates", "ex:notice/{update_id}", "rdf:type", "iri", "ex:Notice"),
         ("licences", "ex:licence/{tipo}", "dc:text", "literal", "{descricao}", None, "pt"),
-        ("recordings", "ex:file/{filename}", "ex:in", "literal", "ex:{estado}", None, "pt", "STATION_REGISTRY", "Station", "estacao"),
-        ("harvests", "ex:run/{harvest_id}", "ex:like", "iri", "ex:{registry_id}", None, None, "station_registry", "harvest_id", "sn_sensor"),
-        ("weather_sites", "ex:{site_name}", "ex:peer", "iri", "ex:{site_name}", None, None, "weather_sites", "agency", "site_name"),
-        ("harvests", "ex:run/{harvest_id}", "ex:under", "iri", "ex:{tipo}", None, None, "licences", None, "tipo"),
-        ("harvests", "ex:run/{harvest_id}", "ex:under", "iri", "ex:{tipo}", None, None, "terms", "tipo_licenca", "tipo"),
     )
+    links = (
+        ("recordings", "ex:file/{filename}", "ex:{estado}", "STATION_REGISTRY", "Station", "estacao"),
+        ("harvests", "ex:run/{harvest_id}", "ex:{registry_id}", "station_registry", "harvest_id", "sn_sensor"),
+        ("weather_sites", "ex:{site_name}", "ex:{site_name}", "weather_sites", "agency", "site_name"),
+        ("harvests", "ex:run/{harvest_id}", "ex:{tipo}", "licences", None, "tipo"),
+        ("harvests", "ex:run/{harvest_id}", "ex:{tipo}", "terms", "tipo_licenca", "tipo"),
+    )
+    for table, subject, target, *join in links:
+        rules += ((table, subject, "ex:link", "literal", target, None, "pt", *join),)
     return [{"rule_id": number, **dict(zip(columns, rule))} for number, rule in enumerate(rules)]
 
 
@@ -201,21 +220,29 @@ def _cube_triples(random: Random) -> list[tuple]:
         return f"http://archive.example/{kind}/{random.randrange(count)}"
 
     dates = ("2024-01-15", "2024-02-29", "2023-02-29", "2024-1-5", "2024-01-15Z", "0000-01-01")
-    triples = []
-    for _ in range(40):
-        triples += [
-            (node("observation", 40), "rdf:type", EX + "Observation", "iri"),
-            (node("observation", 40), DW + "LevelStation", node("station", 8), random.choice(("iri", "iri", "iri", "literal"))),
-            (node("observation", 40), DW + "date", random.choice(dates), "literal", "xsd:date"),
-            (node("observation", 40), DW + "samplingRate", random.choice((*NUMBERS[1:], "9" * 400)), "literal", "xsd:decimal"),
-            (node("observation", 40), DW + "numberOfPoints", random.choice(("7", "+8", "-9", "1.0", "9" * 19)), "literal", "xsd:integer"),
-        ]
+    statements = (
+        [("rdf:type", EX + "Observation", "iri")],
+        [(DW + "LevelStation", node("station", 8), kind) for kind in ("iri", "iri", "iri", "literal") * 5],
+        [(DW + "date", text, "literal", "xsd:date") for text in dates],
+        [(DW + "samplingRate", text, "literal", "xsd:decimal") for text in (*NUMBERS[1:], "9" * 400)],
+        [(DW + "numberOfPoints", text, "literal", "xsd:integer") for text in ("7", "+8", "-9", "1.0", "9" * 19)],
+    )
+    triples = [(node("observation", 40), *random.choice(choices)) for choices in statements * 40]
     steps = (("station", "inLocal", "locality"), ("locality", "inCity", "city"), ("city", "inState", "state"))
-    return triples + [(node(child, 7), DW + rollup, node(parent, 7), "iri") for child, rollup, parent in steps for _ in range(10)]
+    return triples + [
+        (node(child, 7), DW + rollup, node(parent, 7), "iri") for child, rollup, parent in steps for _ in range(10)
+    ]
 
 
 def _loose_triples(random: Random) -> list[tuple]:
-    resources = (*(f"http://archive.example/area/{number}" for number in range(12)), "a b<c>", 'q"{}|^`\\\n', "xsd:x", "é", "")
+    resources = (
+        *(f"http://archive.example/area/{number}" for number in range(12)),
+        "a b<c>",
+        'q"{}|^`\\\n',
+        "xsd:x",
+        "é",
+        "",
+    )
     blanks = tuple(f"_:b{number}" for number in range(10))
     moments = ("2024-01-15T23:59:59", "2024-01-15T24:00:00", "2024-01-15T00:00:00.5Z", "2024-01-15T00:00:00-14:00")
     moments += ("2024-01-15T00:00:00+14:01", "2024-02-30T00:00:00", "2024-01-15t00:00:00", "true", "True", "1")
@@ -225,16 +252,34 @@ def _loose_triples(random: Random) -> list[tuple]:
         triples += [
             (subjects[0], EX + "within", random.choice((*resources, "_:b1", "http://nowhere.example/")), "iri"),
             (subjects[1], EX + "note", random.choice((*blanks, resources[0])), "bnode"),
-            (subjects[2], "odd predicate", random.choice(TEXTS[1:]), "literal", *random.choice(((), (None, "pt"), ("xsd:string", "en"), ("a b",)))),
-            (subjects[3], EX + "written", random.choice(moments), "literal", random.choice(("xsd:dateTime", "xsd:boolean"))),
+            (
+                subjects[2],
+                "odd predicate",
+                random.choice(TEXTS[1:]),
+                "literal",
+                *random.choice(((), (None, "pt"), ("xsd:string", "en"), ("a b",))),
+            ),
+            (
+                subjects[3],
+                EX + "written",
+                random.choice(moments),
+                "literal",
+                random.choice(("xsd:dateTime", "xsd:boolean")),
+            ),
         ]
     return triples
 
 
 def _graph_triples(random: Random) -> list[dict]:
     shared = _cube_triples(random) + _loose_triples(random)
-    ring = [(f"http://archive.example/ring/{number}", EX + "within", f"http://archive.example/ring/{(number + 1) % 9}", "iri") for number in range(9)]
-    chain = [("_:c" + str(number) if number else "http://archive.example/long", EX + "note", f"_:c{number + 1}", "bnode") for number in range(9)]
+    ring = [
+        (f"urn:ring:{number}", EX + "within", f"urn:ring:{(number + 1) % 9}", "iri")
+        for number in range(9)
+    ]
+    chain = [
+        ("_:c" + str(number) if number else "http://archive.example/long", EX + "note", f"_:c{number + 1}", "bnode")
+        for number in range(9)
+    ]
     every_text = [("http://archive.example/long", EX + "remark", text, "literal") for text in TEXTS[1:]]
     graphs = {
         "release_1": random.sample(shared, len(shared) // 2) + _loose_triples(random),
@@ -245,14 +290,20 @@ def _graph_triples(random: Random) -> list[dict]:
         "": _loose_triples(random),
     }
     columns = ("graph_name", "subj", "pred", "obj", "obj_kind", "datatype", "lang")
-    return _with_copies(random, [dict(zip(columns, (name, *triple))) for name, triples in graphs.items() for triple in triples])
+    return _with_copies(
+        random, [dict(zip(columns, (name, *triple))) for name, triples in graphs.items() for triple in triples]
+    )
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     random = Random(seed)
     sites = [
-        {"site_name": name, "agency": random.choice(TEXTS), **{each: random.choice(NUMBERS) for each in ("weather_data", "lat", "lon")}}
+        {
+            "site_name": name,
+            "agency": random.choice(TEXTS),
+            **{each: random.choice(NUMBERS) for each in ("weather_data", "lat", "lon")},
+        }
         for name in TEXTS * 2
     ]
     recordings = _recordings(random)
@@ -262,7 +313,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "station_registry": registry,
         "registry_revisions": _revisions(random, registry),
         "harvests": _harvests(random),
-        "licences": [{"tipo": "Aberta", "descricao": "two\r\nlines", "link_acesso": "https://terms.example/?a=1"}, {"tipo": "Restrita"}],
+        "licences": [
+            {"tipo": "Aberta", "descricao": "two\r\nlines", "link_acesso": "https://terms.example/?a=1"},
+            {"tipo": "Restrita"},
+        ],
         "status_updates": _status_updates(random),
         "metadata_files": _metadata_files(random),
         "weather_sites": _with_copies(random, [{}, *sites]),

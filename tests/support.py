@@ -20,7 +20,12 @@ from seismart.runtime import constant_table
 from seismart.sources import inputs
 
 INPUTS = {table.name: table for table in vars(inputs).values() if isinstance(table, inputs.InputTable)}
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def write_rows(name: str, rows: list[dict], path: Path) -> None:
@@ -52,7 +57,9 @@ def stated(data_dir: str, name: str) -> pa.Table:
 
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    fields = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     return table.cast(pa.schema(fields))
 
 

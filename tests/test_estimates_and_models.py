@@ -80,7 +80,9 @@ def test_sensor_type_is_given_for_every_record(spark, data_dir):
 def test_sensor_type_model_is_accurate_repeatable_and_reusable(spark, tmp_path, sample_dir):
     predictions = rows_of(learning.sensor_type_model(spark, sample_dir, str(tmp_path)))
     outcomes = Counter((known, predicted == known) for _, known, predicted, _ in predictions)
-    recalls = {label: outcomes[label, True] / (outcomes[label, True] + outcomes[label, False]) for label in ("BB", "SP")}
+    recalls = {
+        label: outcomes[label, True] / (outcomes[label, True] + outcomes[label, False]) for label in ("BB", "SP")
+    }
     assert sum(recalls.values()) / 2 >= 0.85
     reported = read_table(spark, str(tmp_path), "sensor_type_accuracy").select("known_type", "recall")
     assert dict(rows_of(reported)) == pytest.approx(recalls)
@@ -95,7 +97,8 @@ def test_sensor_type_model_is_accurate_repeatable_and_reusable(spark, tmp_path,
 
 def test_a_station_s_own_labels_do_not_move_its_predictions(spark, tmp_path, awkward_dir, awkward_tables):
     relabelled = [
-        {**row, "tipo_bb_sp": "SP"} if row.get("estacao") == "AAA" else row for row in awkward_tables["station_registry"]
+        {**row, "tipo_bb_sp": "SP"} if row.get("estacao") == "AAA" else row
+        for row in awkward_tables["station_registry"]
     ]
     other_dir = write_inputs(tmp_path, recordings=awkward_tables["recordings"], station_registry=relabelled)
     own = {row["record_id"] for row in awkward_tables["recordings"] if row["station"] == "AAA"}

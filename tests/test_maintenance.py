@@ -66,7 +66,8 @@ def test_statuses_in_batches_with_notices_before_their_files(spark, tmp_path, aw
     assert_same(result, stated(awkward_dir, "status_merge"))
     set_aside = """-- uses: usable_notices
         SELECT DISTINCT *, if(update_id IN (SELECT update_id FROM usable_notices), 'unknown_file', 'unusable') AS reason
-        FROM status_updates AS u WHERE reason = 'unusable' OR NOT EXISTS (FROM recordings WHERE filename = u.filename)"""
+        FROM status_updates AS u
+        WHERE reason = 'unusable' OR NOT EXISTS (FROM recordings WHERE filename = u.filename)"""
     assert_same(StatusTable(spark, out).quarantine.read(), run_sql(awkward_dir, sql.compose(set_aside)))
 
 
@@ -109,7 +110,9 @@ def test_backfill_leaves_other_months_alone_and_doubles_nothing(spark, tmp_path)
 
 def test_purge_removes_the_deleted_files_once(spark, tmp_path, awkward_dir):
     maintenance.purge_deleted_objects(spark, awkward_dir, str(tmp_path))
-    kept = sql.compose("-- uses: labelled_facts\nSELECT record_id, registry_id FROM labelled_facts WHERE status = 'ativo'")
+    kept = sql.compose(
+        "-- uses: labelled_facts\nSELECT record_id, registry_id FROM labelled_facts WHERE status = 'ativo'"
+    )
     assert_same(stored_facts(spark, tmp_path).select("record_id", "registry_id"), run_sql(awkward_dir, kept))
     again = maintenance.purge_deleted_objects(spark, awkward_dir, str(tmp_path))
     assert again.agg(F.sum("facts_purged")).first()[0] == 0

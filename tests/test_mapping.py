@@ -68,7 +68,8 @@ def test_term_maps_and_joins(spark, tables):
             [ rr:predicate :note ; rr:objectMap [ rr:template "\\{{{{name}}\\}} {{size}}" ; rr:language "en" ] ],
             [ rr:predicateMap [ rr:template "urn:p:{{size}}" ] ; rr:object "fixed"@pt ],
             [ rr:predicate :at ; rr:objectMap [ rr:parentTriplesMap :Stations ;
-                rr:joinCondition [ rr:child "station" ; rr:parent "code" ], [ rr:child "net" ; rr:parent "S/N.net" ] ] ] .
+                rr:joinCondition [ rr:child "station" ; rr:parent "code" ],
+                    [ rr:child "net" ; rr:parent "S/N.net" ] ] ] .
     """
     assert set(rows_of(map_tables(spark, tables, document))) == {
         ("urn:s:n1/A", "urn:x:page", "urn:page/a b", "iri", None, None),
@@ -99,9 +100,18 @@ def test_query_as_logical_table_and_blank_nodes(spark, tables):
     [
         (":a :b :c .", "no triples map"),
         (':m rr:logicalTable [ rr:tableName "files" ] .', "subject map"),
-        (':m rr:logicalTable [ rr:tableName "other" ] ; rr:subjectMap [ rr:column "a" ; rr:class :C ] .', "unknown table"),
-        (':m rr:logicalTable [ rr:tableName "files" ] ; rr:subjectMap [ rr:column "a" ; rr:class :C ] .', "unknown column"),
-        (':m rr:logicalTable [ rr:tableName "files" ] ; rr:subjectMap [ rr:column "a" ; rr:graph :g ] .', "named graphs"),
+        (
+            ':m rr:logicalTable [ rr:tableName "other" ] ; rr:subjectMap [ rr:column "a" ; rr:class :C ] .',
+            "unknown table",
+        ),
+        (
+            ':m rr:logicalTable [ rr:tableName "files" ] ; rr:subjectMap [ rr:column "a" ; rr:class :C ] .',
+            "unknown column",
+        ),
+        (
+            ':m rr:logicalTable [ rr:tableName "files" ] ; rr:subjectMap [ rr:column "a" ; rr:graph :g ] .',
+            "named graphs",
+        ),
         (":a ex:b :c .", "line 2: undeclared prefix"),
         (":a :b :c :d .", "expected ';'"),
         (":a :b ( :c ) .", "unexpected"),

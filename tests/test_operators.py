@@ -71,7 +71,11 @@ def test_star_join_takes_all_attributes_from_the_least_row_and_keeps_every_fact(
     facts = table(spark, [("k",), ("k",), ("absent",), (None,)], "key string")
     rows = [("k", None, "a"), ("k", "x", None), ("k", "x", "c"), ("k", "y", "b"), (None, "n", "n")]
     link = Link(table(spark, rows, "key string, one string, two string"), "key", {"first": "one", "second": "two"})
-    assert Counter(rows_of(star_join(facts, [link], ["second"]))) == {("k", "c"): 2, ("absent", None): 1, (None, None): 1}
+    assert Counter(rows_of(star_join(facts, [link], ["second"]))) == {
+        ("k", "c"): 2,
+        ("absent", None): 1,
+        (None, None): 1,
+    }
     with pytest.raises(ValueError, match="third"):
         star_join(facts, [link], ["third"])
 

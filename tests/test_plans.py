@@ -88,4 +88,6 @@ def test_only_blocks_with_a_cut_are_read_for_sorting(spark, plan_of, sample_dir)
     rows = spark.read.parquet(f"{sample_dir}/recordings.parquet").select("record_id")
     positions = Positions(rows, ["record_id"], block_bits=6, rows_per_task=1000)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThanOrEqual(record_id,0),LessThanOrEqual(record_id,63)" in plan_of(positions.relative_to([6000], "at"))
+        assert "GreaterThanOrEqual(record_id,0),LessThanOrEqual(record_id,63)" in plan_of(
+            positions.relative_to([6000], "at")
+        )
