@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seismart.operators.joins import having_keys, lacking_keys
-from seismart.runtime import cached, constant_table
+from seismart.runtime import constant_table, materialize_and_measure, scratch_scope
 from seismart.sources import files
 from seismart.sources.parquet import table_path
 
@@ -37,7 +37,7 @@ class StoredTable:
     repeated without effect, so a job that was stopped is simply run again.
 
     ``generated`` columns are computed from the others, in their order, as rows are written. Wide
-    values such as hash keys thus pass through no cache and no shuffle.
+    values such as hash keys thus pass through no shuffle.
     """
 
     spark: SparkSession
@@ -80,21 +80,24 @@ class StoredTable:
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that equal one of ``rows`` in the columns ``on``, which must fix the partition.
 
-        Only the partitions of ``rows`` are scanned, and while ``rows`` are few they are not shuffled.
+        Only the partitions of ``rows`` are scanned, and while ``rows`` are few the table is not shuffled.
         """
         self._finish_rewrite()
         if not self._has_rows(self.path):
             return self.read()
-        return having_keys(self._scan(self.path, self._partitions(rows)), rows, on).select(*self.columns)
+        near = self._scan(self.path, self._partitions(rows))
+        return having_keys(near, rows.select(*on).distinct(), on).select(*self.columns)
 
     def insert_missing(self, rows: DataFrame) -> int:
         """Append the rows whose keys are not stored yet, and return their number."""
         self._finish_rewrite()
         if not self._has_rows(self.path):
             return self._write(rows, self.path, "append", F.count("*"))
-        with cached(rows.select(*self.given_columns)) as batch:
-            missing = lacking_keys(batch, self.matching(batch, self.keys), self.keys)
-            return self._write(missing, self.path, "append", F.count("*"))
+        with scratch_scope():
+            batch, touched = self._take_in(rows.select(*self.given_columns))
+            # The table is filtered by the batch first, so a small batch does not make it shuffle.
+            present = having_keys(self._scan(self.path, touched), batch, self.keys)
+            return self._write(lacking_keys(batch, present, self.keys), self.path, "append", F.count("*"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of all stored rows with their keys."""
@@ -106,17 +109,16 @@ class StoredTable:
         if not self._has_rows(self.path):
             self._swap_in(self._arranged(changes.where(~is_deletion)))
             return
-        with cached(changes.select(*self.given_columns, is_deletion.alias("_is_deletion"))) as batch:
-            touched = self._partitions(batch)
+        with scratch_scope():
+            batch, touched = self._take_in(changes.select(*self.given_columns, is_deletion.alias("_is_deletion")))
             kept = lacking_keys(self._scan(self.path, touched), batch, self.keys).select(*self.given_columns)
             self._stage(kept.unionByName(batch.where("NOT _is_deletion").select(*self.given_columns)), touched)
         self._finish_rewrite()
 
     def delete(self, unwanted: DataFrame, on: Sequence[str]) -> None:
         """Remove the stored rows that equal a row of ``unwanted`` in the columns ``on``."""
-        with cached(unwanted):
-            touched = self._partitions(having_keys(self.read(), unwanted, on))
-            self._stage(lacking_keys(self._scan(self.path, touched), unwanted, on), touched)
+        touched = self._partitions(having_keys(self.read(), unwanted, on))
+        self._stage(lacking_keys(self._scan(self.path, touched), unwanted, on), touched)
         self._finish_rewrite()
 
     def _has_rows(self, path: str) -> bool:
@@ -126,6 +128,11 @@ class StoredTable:
         """The partitions of ``rows``. The calendar or the bucket count bounds their number."""
         return [tuple(row) for row in rows.select(*self.layout.values()).distinct().collect()]
 
+    def _take_in(self, rows: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """Compute a batch once, learning its partitions on the way."""
+        batch, partitions = materialize_and_measure(rows, F.collect_set(F.array(*self.layout.values())))
+        return batch, [tuple(each) for each in partitions]
+
     def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} int" for name in self.layout if name not in self.columns)])
         if not self._has_rows(path):

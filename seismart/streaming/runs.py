@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seismart.functions.utc import MICROS_PER_SECOND
 from seismart.operators.intervals import runs
 from seismart.operators.joins import lacking_keys
-from seismart.runtime import cached
+from seismart.runtime import materialize
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.coverage import recorded_intervals
 from seismart.warehouse.facts import STATION
@@ -38,14 +38,12 @@ class RecordingRuns:
         fresh = self._records.read().where(F.col("batch_id") == this_batch)
         done = self._runs.read().where(F.col("batch_id") == this_batch).select(*STATION).distinct()
         counted = recorded_intervals(fresh, STATION).withColumn("record_count", F.lit(1))
-        with cached(lacking_keys(runs(counted, STATION, self._pause, "record_count"), done, STATION)) as new:
-            stored = self._runs.matching(new.select(*STATION).distinct(), STATION)
-            earlier = stored.selectExpr(
-                *STATION, "unix_micros(run_start) AS start", "unix_micros(run_end) AS end", "record_count"
-            )
-            merged = runs(new.unionByName(earlier), STATION, self._pause, "record_count")
-            instants = {"run_start": F.timestamp_micros("start"), "run_end": F.timestamp_micros("end")}
-            self._runs.upsert(merged.withColumns({**instants, "batch_id": this_batch}))
+        new = materialize(lacking_keys(runs(counted, STATION, self._pause, "record_count"), done, STATION))
+        micros = F.unix_micros("run_start").alias("start"), F.unix_micros("run_end").alias("end")
+        earlier = self._runs.matching(new, STATION).select(*STATION, *micros, "record_count")
+        merged = runs(new.unionByName(earlier), STATION, self._pause, "record_count")
+        instants = {"run_start": F.timestamp_micros("start"), "run_end": F.timestamp_micros("end")}
+        self._runs.upsert(merged.withColumns({**instants, "batch_id": this_batch}))
 
     def read(self) -> DataFrame:
         """The current runs."""

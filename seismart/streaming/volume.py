@@ -31,7 +31,7 @@ class DailyVolume:
         self.days = StoredTable(spark, folder, "daily_volume", _DAY_SCHEMA, _DAY, years)
 
     def __call__(self, recordings: DataFrame, batch_id: int) -> None:
-        with cached(recordings.select(*self._records.columns).dropna(subset="start_date").distinct()) as records:
-            self._records.insert_missing(records)
-            changed = self._records.matching(records.select(*_DAY).distinct(), _DAY)
+        with cached(recordings.select(*self._records.columns).dropna(subset="start_date")) as records:
+            self._records.insert_missing(records.distinct())
+            changed = self._records.matching(records, _DAY)
             self.days.upsert(aggregate(changed, _DAY, _MEASURES))

@@ -40,12 +40,12 @@ class SegmentTable:
     def apply(self, recordings: DataFrame) -> None:
         """Take in a batch of cleaned recordings. Those without a segment go to quarantine, whole."""
         keyless = recordings.where(~names_segment()).select(*self.quarantine.columns).distinct()
-        versions = recordings.where(names_segment()).select(*self._versions.columns).distinct()
+        versions = recordings.where(names_segment()).select(*self._versions.columns)
         steps = [lambda: self._upsert(versions), lambda: self.quarantine.insert_missing(keyless)]
         concurrently(recordings.sparkSession, steps)
 
     def _upsert(self, versions: DataFrame) -> None:
         with cached(versions):
-            self._versions.insert_missing(versions)
+            self._versions.insert_missing(versions.distinct())
             history = self._versions.matching(versions, SEGMENT)
             self.newest.upsert(latest(history, SEGMENT, ["record_id"], count_as="version_count"))
