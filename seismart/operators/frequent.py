@@ -7,29 +7,29 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SHARDS = 16
+from seismart.runtime import materialize_and_measure
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """(value, count_estimate, total) for every value with at least ``share`` of the non-null rows.
 
     No value below ``share - error`` is reported, and no count is off by more than ``error`` of the
-    total. Values are dealt to shards by hash, each with a Misra-Gries summary of its own, so only
-    summaries are shuffled and no single task merges them all.
+    total. Each input partition is reduced to a Misra-Gries summary, and the summaries' counts are
+    added up by value. So the long tail is never shuffled, and no task merges all summaries.
     """
     if not 0 < error < share <= 1:
         raise ValueError("need 0 < error < share <= 1")
-    reported = math.ceil(1 / (share - error))
-    # A summary that tracks n values errs by at most 3.5 / n of its rows, which here is under error / 2.
-    tracked = max(math.ceil(8 / error), reported)
-    shards = (
-        rows.select(F.col(column).alias("value"))
-        .dropna()
-        .groupBy(F.pmod(F.xxhash64("value"), F.lit(_SHARDS)))
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(value, {reported}, {tracked})").alias("top"))
+    # A summary of n values overcounts by at most 3.5 / n of its rows and omits no value with twice
+    # that share, so it errs by less than error / 2 either way.
+    size = math.ceil(16 / error)
+    partitions = rows.select(F.col(column).alias("value")).dropna().groupBy(F.spark_partition_id().alias("part"))
+    summaries, total = materialize_and_measure(
+        partitions.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(value, {size}, {size})").alias("top")),
+        F.zeroifnull(F.sum("rows")),
     )
     return (
-        shards.agg(F.sum("rows").alias("total"), F.flatten(F.collect_list("top")).alias("top"))
-        .select(F.inline("top").alias("value", "count_estimate"), "total")
-        .where(F.col("count_estimate") >= F.col("total") * (share - error / 2))
+        summaries.select(F.inline("top").alias("value", "count"))
+        .groupBy("value")
+        .agg(F.sum("count").alias("count_estimate"), F.lit(total).cast("bigint").alias("total"))
+        .where(F.col("count_estimate") >= total * (share - error / 2))
     )

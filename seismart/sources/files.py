@@ -31,6 +31,13 @@ def total_size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def files_per_folder(spark: SparkSession, path: str) -> float:
+    """The mean number of files in the folder at ``path`` and those below it."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount() / max(summary.getDirectoryCount(), 1)
+
+
 def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
     """Whether ``path`` holds an entry whose name begins with ``prefix``."""
     file_system, location = _locate(spark, path)

@@ -17,8 +17,10 @@ from seismart.runtime import constant_table, materialize_and_measure, scratch_sc
 from seismart.sources import files
 from seismart.sources.parquet import table_path
 
-# How many subfolders a table without a time axis has. It is fixed when the table is first written.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.seismart.buckets", 8
+# How many subfolders a new table without a time axis gets. By default it is one per core.
+BUCKETS_SETTING = "spark.seismart.buckets"
+# A partition is compacted once most of its files, and at least this many, are below this size.
+SMALL_FILES, SMALL_FILE_BYTES = 64, 4 << 20
 
 Partition = tuple[int, ...]
 
@@ -53,7 +55,7 @@ class StoredTable:
         """A table that is laid out by the hash of its first key column."""
         note = files.join(table_path(folder, name), "_BUCKETS")
         if not (files.exists(spark, note) and files.read_text(spark, note)):
-            files.write_text(spark, note, spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            files.write_text(spark, note, spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
         bucket = F.pmod(F.xxhash64(keys[0]), F.lit(int(files.read_text(spark, note))))
         return cls(spark, folder, name, schema, keys, {"bucket": bucket.cast("int")})
 
@@ -93,6 +95,7 @@ class StoredTable:
         self._finish_rewrite()
         if not self._has_rows(self.path):
             return self._write(rows, self.path, "append", F.count("*"))
+        self._compact()
         with scratch_scope():
             batch, touched = self._take_in(rows.select(*self.given_columns))
             # The table is filtered by the batch first, so a small batch does not make it shuffle.
@@ -121,6 +124,18 @@ class StoredTable:
         self._stage(lacking_keys(self._scan(self.path, touched), unwanted, on), touched)
         self._finish_rewrite()
 
+    def _compact(self) -> None:
+        """Rewrite the partitions that appends have left in many small files. Other files are only listed."""
+        if files.files_per_folder(self.spark, self.path) < SMALL_FILES / 16:
+            return
+        is_small = F.col("length") < SMALL_FILE_BYTES
+        listed = self.spark.read.format("binaryFile").load(self.path).groupBy(*self.layout)
+        counts = listed.agg(F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large"))
+        fragmented = counts.where(F.col("small") >= F.greatest("large", F.lit(SMALL_FILES))).select(*self.layout)
+        partitions = [tuple(row) for row in fragmented.collect()]
+        self._stage(self._scan(self.path, partitions), partitions)
+        self._finish_rewrite()
+
     def _has_rows(self, path: str) -> bool:
         return files.has_subfolders(self.spark, path, f"{next(iter(self.layout))}=")
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seismart.runtime import constant_table
+from seismart.sources import stored
 from seismart.sources.stored import BUCKETS_SETTING, StoredTable
 from tests.support import Stop, rows_of, settings, stopping
 
@@ -55,6 +56,16 @@ def test_partition_lost_in_an_interrupted_swap_comes_back(table, rows):
     assert set(rows_of(table.read())) == {(1, "a", 5), (1, None, 0), (2, "b", 0), (3, "c", 0)}
 
 
+def test_many_small_appends_are_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr(stored, "SMALL_FILES", 3)
+    untouched = set(Path(table.path, "part=3").iterdir())
+    for number in range(5):
+        assert table.insert_missing(rows((1, str(number), 1))) == 1
+    assert len(list(Path(table.path, "part=1").glob("part-*"))) <= 3
+    assert set(Path(table.path, "part=3").iterdir()) == untouched
+    assert table.read().count() == 9
+
+
 def test_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path, rows):
     values = rows(*((0, str(number), 0) for number in range(30)))
     for buckets, added in (("3", 30), ("5", 0)):
