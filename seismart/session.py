@@ -6,26 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that can only be given when the application starts.
+STARTUP = {
     "spark.ui.enabled": "false",
+    # Batches and iterations repeat their stages, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or the caller gives its own.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # A busy station is split across tasks even where that costs a later shuffle.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A hot key is split across tasks even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hashing and writing triples cost much per stored byte, so even small inputs should use all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default INT96, this type has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Batches and iterations repeat their stages, and should find them compiled.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of each expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Results do not depend on ``DEFAULTS``; any session will do."""
-    builder = SparkSession.builder.appName("seismart").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. No result depends on these settings, so any other session will do too."""
+    builder = SparkSession.builder.appName("seismart").config(map={**STARTUP, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

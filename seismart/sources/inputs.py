@@ -63,6 +63,8 @@ class InputTable:
 
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's Parquet files as a stream, including those that arrive later."""
+        if not files.exists(spark, table_path(folder, self.name)):
+            raise FileNotFoundError(f"{folder} has no {self.name}.parquet to watch")
         # The file source refuses a path that is a single file, but takes a pattern that matches one.
         pattern = files.join(folder, f"{{{self.name}.parquet}}")
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

@@ -50,5 +50,6 @@ def with_running(
         .agg(aggregate(value).alias("_carried"))
         .withColumn("_carried", aggregate(F.col("_carried")).over(earlier))
     )
-    running = combine(aggregate(value).over(so_far), F.col("_carried"))
-    return lines.join(carried, list(SPLIT)).withColumn(name, running).drop("_carried")
+    # Joining after the window keeps a long carried value from being sorted with every line.
+    joined = lines.withColumn(name, aggregate(value).over(so_far)).join(carried, list(SPLIT))
+    return joined.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
