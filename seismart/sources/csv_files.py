@@ -29,18 +29,21 @@ def read_csv(spark: SparkSession, path: str, row_id: str | None = None, task_byt
     """A CSV file, or a folder of files with one header, as text columns named by the trimmed header.
 
     An empty field is null and ``""`` is empty text. Quoted values may hold line breaks, so Spark's
-    reader gives each file to one task; files above ``task_bytes`` are read in splits instead. A file
-    whose header differs from the others is refused; ``landing`` reads folders like that.
+    reader gives each file to one task. A file above both ``task_bytes`` and one core's share of the
+    input is read in splits instead. Short records are filled with nulls and extra fields ignored.
+    A file whose header differs from the others is refused; ``landing`` reads folders like that.
 
     ``row_id`` names a further, last column of unique numbers that rise through a file.
     """
+    total = files.total_size(spark, path)
+    task_bytes = max(task_bytes, total // spark.sparkContext.defaultParallelism)
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_A_VALUE)
     whole = reader.csv(path)
     names = [name.strip() for name in whole.columns]
     places = [f"_{place}" for place in range(len(names))]
     rows = whole.where(F.col("_metadata.file_size") <= task_bytes).toDF(*places)
     rows = rows.withColumn("_line", F.monotonically_increasing_id())
-    if files.total_size(spark, path) > task_bytes:
+    if total > task_bytes:
         records = records_of_large_files(spark, path, task_bytes)
         refusal = F.raise_error(F.concat("file_path", F.lit(f" has another header than {names}")))
         is_expected = F.col("header") == F.lit([name.lower() for name in names])

@@ -59,11 +59,13 @@ def records_of_bodies(bodies: DataFrame) -> DataFrame:
     )
 
 
+def _odd_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """(_file, _line, record): a line with an odd number of quotes opens a record that the next such line closes."""
-    text = F.col("value")
-    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2
-    lines = lines.withColumn("_odd", is_odd)
+    """A line with an odd number of quotes opens a record that the next such line closes."""
+    text, lines = F.col("value"), lines.withColumn("_odd", _odd_quotes())
     lines = with_running(lines, "_odds", F.col("_odd"), F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
     is_piece, record = F.expr("_odd = 1 OR _odds % 2 = 1"), ["_file", "_record"]
@@ -77,18 +79,23 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("_split", "_line", "value"))).alias("pieces"))
         .select("_file", F.col("pieces")[0]["_line"].alias("_line"), F.array_join("pieces.value", "\n").alias("value"))
     )
-    records = lines.where(~is_piece).select(*joined.columns).unionByName(joined)
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select("_file", "_line", without_return.alias("record")).where("record <> ''")
+    return lines.where(~is_piece).select(*joined.columns).unionByName(joined)
+
+
+def _records_of_lines(lines: DataFrame, spans_lines: bool) -> DataFrame:
+    text = F.col("value")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record")
+    return (_join_lines(lines) if spans_lines else lines).select("_file", "_line", record).where("record <> ''")
 
 
 def records_of_large_files(spark: SparkSession, path: str, larger_than: int) -> DataFrame:
     """The records of the files above a size in bytes, each file read by many tasks.
 
-    A further column ``_line`` rises through each file. The lines are shuffled once.
+    A further column ``_line`` rises through each file. Lines are shuffled only if some record spans several.
     """
     lines = with_places(read_lines(spark, path).where(F.col("_metadata.file_size") > larger_than))
-    first_splits = _join_lines(lines.where("_split = 0"))
+    spans_lines = not lines.where(_odd_quotes() == 1).isEmpty()
+    first_splits = _records_of_lines(lines.where("_split = 0"), spans_lines)
     firsts = first_splits.groupBy("_file").agg(F.min(F.struct("_line", "record")).alias("first"))
     headers = firsts.select(
         "_file",
@@ -97,7 +104,7 @@ def records_of_large_files(spark: SparkSession, path: str, larger_than: int) ->
         F.col("first._line").alias("_header_line"),
     )
     return (
-        _join_lines(lines)
+        _records_of_lines(lines, spans_lines)
         .join(materialize(headers), "_file")
         .selectExpr("file_path", "header", "_line = _header_line AS is_header", "record", "_line")
         .withColumn("fields", _split_fields(F.col("record")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismart.functions import terms
@@ -30,26 +30,35 @@ def rdf_format(name: str) -> str:
         raise ValueError(f"unknown RDF format {name!r}; use {TURTLE} or {NTRIPLES}") from None
 
 
-def _ntriples_lines(written: DataFrame, folders: Sequence[str], distinct: bool) -> DataFrame:
+def _ntriples_lines(written: DataFrame, folders: Sequence[str], is_distinct: bool) -> DataFrame:
     line = F.concat_ws(" ", "subject_term", "predicate_term", "object_term", F.lit("."))
     lines = written.select(*folders, line.alias("value"))
-    return lines if distinct else lines.distinct()
+    return lines if is_distinct else lines.distinct()
 
 
-def _turtle_lines(written: DataFrame, folders: Sequence[str]) -> DataFrame:
+def _turtle_lines(written: DataFrame, folders: Sequence[str], is_distinct: bool) -> DataFrame:
     """Lay out one block per subject: its term, a line per triple that ends in ``;``, and a full stop.
 
-    No line depends on its neighbours, so a block is never assembled in memory. Repeats are removed
-    across all tasks. Only the last sort, which spills, brings a block to the one file that holds it.
+    A block is never assembled in memory. Repeats are removed across all tasks, and only the last
+    sort, which spills, brings a block's lines to the one file that must hold them.
     """
+    block, full_stop = [*folders, "subject_term"], F.lit(f"{_INDENT}.")
     verb = F.when(F.col("predicate_term") == f"<{RDF_TYPE}>", "a").otherwise(F.col("predicate_term"))
     statement = F.concat(F.lit(_INDENT), verb, F.lit(" "), "object_term", F.lit(" ;"))
-    parts = F.array(F.lit(None).cast("string"), statement, F.lit(f"{_INDENT}."))
+    if is_distinct:
+        in_block = Window.partitionBy(*block).orderBy("text")
+        head = F.when(F.lag("text").over(in_block).isNull(), F.col("subject_term"))
+        tail = F.when(F.lead("text").over(in_block).isNull(), full_stop)
+        lines = F.concat_ws("\n", head, "text", tail)
+        return written.withColumn("text", statement).select(*folders, lines.alias("value"))
+
+    # Every triple brings a first and a last line, and removing the repeats leaves one of each.
+    parts = F.array(F.lit(None).cast("string"), statement, full_stop)
     return (
-        written.select(*folders, "subject_term", F.posexplode(parts).alias("part", "text"))
+        written.select(*block, F.posexplode(parts).alias("part", "text"))
         .distinct()
-        .repartition(*folders, "subject_term")
-        .sortWithinPartitions(*folders, "subject_term", "part", "text")
+        .repartition(*block)
+        .sortWithinPartitions(*block, "part", "text")
         .select(*folders, F.coalesce("text", "subject_term").alias("value"))
     )
 
@@ -60,7 +69,7 @@ def write_graph(triples: DataFrame, path: str, format: str, folders: Sequence[st
     ``folders`` are non-null text columns whose values get a subfolder each. ``clean`` promises
     distinct triples with full, writable IRIs. N-Triples then need no shuffle.
     """
-    is_turtle = rdf_format(format) == TURTLE
+    lay_out = _turtle_lines if rdf_format(format) == TURTLE else _ntriples_lines
     files.require_replaceable(triples.sparkSession, path)
     as_iri = terms.bracketed if clean else terms.iri_term
     object_parts = map(F.col, ("object", "object_kind", "datatype", "lang"))
@@ -71,7 +80,7 @@ def write_graph(triples: DataFrame, path: str, format: str, folders: Sequence[st
         as_iri(F.col("predicate")).alias("predicate_term"),
         terms.object_term(*object_parts, as_iri).alias("object_term"),
     )
-    lines = _turtle_lines(written, folders) if is_turtle else _ntriples_lines(written, folders, clean)
+    lines = lay_out(written, folders, clean)
     lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).text(path)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.plans import sql
-from seismart.runtime import constant_table
+from seismart.runtime import concurrently, constant_table
 from seismart.sources import inputs
 
 INPUTS = {table.name: table for table in vars(inputs).values() if isinstance(table, inputs.InputTable)}
@@ -89,6 +90,19 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows != {len(expected_rows)} rows"
 
 
+def assert_matches_sql(spark: SparkSession, job: Callable, query: str, data_dirs: Iterable[str]) -> None:
+    """Assert that a job and a query agree on each data folder. The folders are checked side by side."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_same(job(spark, data_dir), run_sql(data_dir, query))
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    concurrently(spark, [partial(check, data_dir) for data_dir in data_dirs])
+
+
 def evaluate(spark: SparkSession, function, values: Iterable, kind: str = "string") -> list:
     """What a column function gives for each value, computed in a task as it would be on real data."""
     rows = constant_table(spark, enumerate(values), f"position int, value {kind}").repartition(2)

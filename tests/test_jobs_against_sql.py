@@ -1,14 +1,12 @@
-"""Every job whose result SQL can state must return exactly that."""
+"""Every job whose result SQL can state must return exactly that, on awkward, sample and empty tables."""
 
 import pytest
 
 from seismart.plans import sql
 from seismart.plans.catalog import JOBS
-from tests.support import assert_same, stated
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql.has_statement(name)])
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_job_returns_what_its_sql_states(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_same(JOBS[name](spark, data_dir), stated(data_dir, name))
+def test_job_returns_what_its_sql_states(spark, awkward_dir, sample_dir, empty_dir, name):
+    assert_matches_sql(spark, JOBS[name], sql.statement(name), [awkward_dir, sample_dir, empty_dir])
