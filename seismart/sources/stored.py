@@ -74,6 +74,11 @@ class StoredTable:
         """The columns that new rows must have."""
         return [name for name in self.columns if name not in self.generated]
 
+    def is_new(self) -> bool:
+        """Whether no row was ever stored."""
+        self._finish_rewrite()
+        return not self._has_partitions(self.path)
+
     def read(self) -> DataFrame:
         """The rows stored now; none if nothing was written yet."""
         self._finish_rewrite()
@@ -84,16 +89,14 @@ class StoredTable:
 
         Only the partitions of ``rows`` are scanned, and while ``rows`` are few the table is not shuffled.
         """
-        self._finish_rewrite()
-        if not self._has_rows(self.path):
+        if self.is_new():
             return self.read()
         near = self._scan(self.path, self._partitions(rows))
         return having_keys(near, rows.select(*on).distinct(), on).select(*self.columns)
 
     def insert_missing(self, rows: DataFrame) -> int:
         """Append the rows whose keys are not stored yet, and return their number."""
-        self._finish_rewrite()
-        if not self._has_rows(self.path):
+        if self.is_new():
             return self._write(rows, self.path, "append", F.count("*"))
         self._compact()
         with scratch_scope():
@@ -108,8 +111,7 @@ class StoredTable:
 
     def merge(self, changes: DataFrame, is_deletion: Column) -> None:
         """Remove the stored rows with the keys of ``changes``, and add those that are no deletions."""
-        self._finish_rewrite()
-        if not self._has_rows(self.path):
+        if self.is_new():
             self._swap_in(self._arranged(changes.where(~is_deletion)))
             return
         with scratch_scope():
@@ -136,7 +138,7 @@ class StoredTable:
         self._stage(self._scan(self.path, partitions), partitions)
         self._finish_rewrite()
 
-    def _has_rows(self, path: str) -> bool:
+    def _has_partitions(self, path: str) -> bool:
         return files.has_subfolders(self.spark, path, f"{next(iter(self.layout))}=")
 
     def _partitions(self, rows: DataFrame) -> list[Partition]:
@@ -150,7 +152,7 @@ class StoredTable:
 
     def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
         schema = ", ".join([self.schema, *(f"{name} int" for name in self.layout if name not in self.columns)])
-        if not self._has_rows(path):
+        if not self._has_partitions(path):
             return constant_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(path)
         if partitions is None:

@@ -115,7 +115,7 @@ def test_anomaly_scores_find_planted_faults_and_nothing_else(spark, tmp_path):
     usual = {"AAA": (100.0, 8_640_000, 0.06), "BBB": (20.0, 1_728_000, 1.0), "NEW": (1.0, 100, 1.0)}
     periods = [
         {"registry_id": number, "estacao": station, "sigla_da_rede": "N1", "data_inicio_greg": 20000101, "ativa": "Sim"}
-        | {"sensor": "T40", "sn_sensor": "7" if station == "AAA" else "???"}
+        | {"sensor": "T40", "sn_sensor": "???" if station == "NEW" else "7"}
         for number, station in enumerate(usual)
     ]
     rows = []
@@ -124,12 +124,14 @@ def test_anomaly_scores_find_planted_faults_and_nothing_else(spark, tmp_path):
         values = {"sampling_rate": rate, "npts": int(samples * random.uniform(0.9, 1)), "calib": calib}
         rows.append({"record_id": record_id, "network": "N1", "station": station, "starttime": start, **values})
     rows[0]["sampling_rate"], rows[1]["npts"], rows[40]["calib"] = 20.0, 500, 1024.0
-    rows[2].update(sampling_rate=99.999, npts=0, calib=math.nan)
+    rows[2].update(sampling_rate=99.999, npts=None, calib=math.nan)
+    rows[3]["sampling_rate"] = 0.0
 
     folder = write_inputs(tmp_path, recordings=rows + rows[:1] * 50, station_registry=periods)
     scores = learning.recording_anomaly_scores(spark, folder)
     assert scores.count() == len(rows)
-    assert dict(rows_of(scores.select("record_id", "anomaly").dropna())) == {0: "rate", 1: "length", 40: "calib"}
+    flagged = dict(rows_of(scores.select("record_id", "anomaly").dropna()))
+    assert flagged == {0: "rate", 1: "length", 3: "rate", 40: "calib"}
     assert scores.where("record_id = 40").first().anomaly_score == pytest.approx(math.log(1024) / 0.05)
     assert rows_of(scores.where(F.isnull("anomaly_score")).select("record_id")) == [(80,)]
 

@@ -47,6 +47,17 @@ def test_incremental_load_resumes_and_then_adds_nothing(spark, tmp_path, awkward
     assert set(warehouse.add_calendar_members(data.recordings).values()) == {0}
 
 
+def test_initial_load_is_repeated_only_after_a_stop(spark, tmp_path, awkward_dir):
+    data, warehouse, runs = SourceData(spark, awkward_dir), IncrementalWarehouse(spark, str(tmp_path)), []
+    with stopping(IncrementalWarehouse, "add_station_members"), pytest.raises(Stop):
+        warehouse.initial_load(
+            lambda: warehouse.add_facts(data.recordings, data.periods), warehouse.add_station_members
+        )
+    for attempt in range(2):
+        warehouse.initial_load(lambda: runs.append(attempt))
+    assert runs == [0]
+
+
 def test_segments_in_batches(spark, tmp_path, awkward_dir, awkward_tables):
     out, folders = str(tmp_path / "out"), batch_folders(tmp_path, recordings=awkward_tables["recordings"])
     for folder in (*folders, folders[0]):
