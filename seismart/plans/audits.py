@@ -9,35 +9,52 @@ from seismart.rdf.observations import measure_violations
 from seismart.rdf.ontology import Namespaces
 from seismart.runtime import materialize, scratch_folder
 from seismart.sources.inputs import RECORDINGS, REGISTRY_REVISIONS, STATION_REGISTRY
-from seismart.sources.parquet import write_table
+from seismart.sources.parquet import read_table, write_table
 from seismart.warehouse import quality
-from seismart.warehouse.build import star_dimensions
+from seismart.warehouse.build import Warehouse, star_dimensions
 from seismart.warehouse.cleaning import clean_registry
-from seismart.warehouse.cube import PLACE
+from seismart.warehouse.cube import ATTRIBUTES, PLACE
 from seismart.warehouse.dimensions import provider_dimension
 from seismart.warehouse.facts import calendar_keys, facts_with_station_keys, measurement_fact
 from seismart.warehouse.labels import with_harvest_labels
 from seismart.warehouse.registry import double_bookings, period_overlaps, revised_registry
+from seismart.warehouse.schema import FACT, Table
 from seismart.warehouse.sources import SourceData
 from seismart.warehouse.status import deleted_on, status_periods
 
 
+def _stored_dimensions(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+    """The eleven dimensions as they lie in a warehouse folder, even if its last build was stopped."""
+    return {table: read_table(spark, folder, table.name) for table in ATTRIBUTES}
+
+
 def dimension_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of the eleven dimensions that hold nulls, and the dimensions that hold none."""
-    data = SourceData(spark, data_dir)
-    return null_report({table.name: rows for table, rows in star_dimensions(data.recordings, data.periods).items()})
+    """List the columns of the eleven dimensions that hold nulls, and the dimensions that hold none.
+
+    ``data_dir`` holds a warehouse or the raw inputs.
+    """
+    if Warehouse.is_at(spark, data_dir):
+        dimensions = _stored_dimensions(spark, data_dir)
+    else:
+        data = SourceData(spark, data_dir)
+        dimensions = star_dimensions(data.recordings, data.periods)
+    return null_report({table.name: rows for table, rows in dimensions.items()})
 
 
 def audit_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the foreign keys that don't lead to exactly one dimension row.
 
-    The dimensions take the registry's revisions and the fact does not, as after a rebuild that stopped early.
+    A warehouse is checked as it is stored. Given the raw inputs, the dimensions take the registry's
+    revisions and the fact does not, as after a rebuild that stopped early.
     """
-    data = SourceData(spark, data_dir)
-    revised = revised_registry(STATION_REGISTRY.read(spark, data_dir), REGISTRY_REVISIONS.read(spark, data_dir))
-    rebuilt = star_dimensions(data.recordings, materialize(clean_registry(revised)))
-    facts = measurement_fact(data.recordings, data.periods)
-    return broken_foreign_keys(facts, {table.key: rows for table, rows in rebuilt.items()})
+    if Warehouse.is_at(spark, data_dir):
+        facts, dimensions = read_table(spark, data_dir, FACT.name), _stored_dimensions(spark, data_dir)
+    else:
+        data = SourceData(spark, data_dir)
+        revised = revised_registry(STATION_REGISTRY.read(spark, data_dir), REGISTRY_REVISIONS.read(spark, data_dir))
+        facts = measurement_fact(data.recordings, data.periods)
+        dimensions = star_dimensions(data.recordings, materialize(clean_registry(revised)))
+    return broken_foreign_keys(facts, {table.key: rows for table, rows in dimensions.items()})
 
 
 def audit_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:

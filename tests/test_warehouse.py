@@ -84,6 +84,12 @@ def test_every_foreign_key_is_in_its_dimension(warehouse):
     assert broken_foreign_keys(warehouse.read(schema.FACT), dimensions).where("problem = 'missing'").isEmpty()
 
 
+def test_audits_of_the_stored_tables(spark, tmp_path, warehouse, awkward_tables):
+    unrevised = write_inputs(tmp_path, **{**awkward_tables, "registry_revisions": []})
+    for name in ("dimension_null_report", "audit_many_to_one"):
+        assert_same(JOBS[name](spark, warehouse.folder), stated(unrevised, name))
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ == cube.__name__])
 def test_cube_query_on_the_stored_tables(spark, warehouse, awkward_dir, name):
     assert_same(JOBS[name](spark, warehouse.folder), stated(awkward_dir, name))
