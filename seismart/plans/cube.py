@@ -1,4 +1,4 @@
-"""Cube queries. ``data_dir`` may hold the raw inputs or a built warehouse; the results are the same."""
+"""Cube queries. ``data_dir`` may hold the raw inputs or a stored warehouse; the results are the same."""
 
 from __future__ import annotations
 

@@ -115,5 +115,5 @@ class Warehouse:
 
     def facts_with(self, attributes: Sequence[str]) -> DataFrame:
         """The stored facts, joined to those dimensions that have the attributes."""
-        needed = {table: self.read(table) for table, own in cube.ATTRIBUTES.items() if set(own) & set(attributes)}
+        needed = {table: self.read(table) for table in cube.tables_with(attributes)}
         return star_join(self.read(FACT), cube.links(needed), attributes)

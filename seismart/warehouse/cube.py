@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +60,11 @@ class FactSource(Protocol):
         """One row per fact, with at least the measures and the named attributes."""
 
 
+def tables_with(attributes: Sequence[str], among: Iterable[Table] = tuple(ATTRIBUTES)) -> list[Table]:
+    """The dimensions that give some of the attributes."""
+    return [table for table in among if not ATTRIBUTES[table].keys().isdisjoint(attributes)]
+
+
 def links(dimensions: Mapping[Table, DataFrame]) -> list[Link]:
     """How facts reach the given dimensions. Only the two from the hand-kept sheet can repeat a key."""
     return [

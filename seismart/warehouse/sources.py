@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismart.operators.star import star_join
 from seismart.runtime import materialize
-from seismart.sources import inputs
+from seismart.sources import files, inputs
+from seismart.sources.parquet import table_path
 from seismart.warehouse import cube
 from seismart.warehouse.build import Warehouse
 from seismart.warehouse.cleaning import PERIOD_DATES, clean_recordings, clean_registry
 from seismart.warehouse.dimensions import with_station_keys
 from seismart.warehouse.facts import STATION, matched_facts
+from seismart.warehouse.incremental import IncrementalWarehouse
 from seismart.warehouse.labels import label_dimensions, with_label_keys
-from seismart.warehouse.schema import CONFIGURATION, PROVIDER, STATION_KEYS
+from seismart.warehouse.schema import CONFIGURATION, FACT, PROVIDER, STATION_KEYS
 from seismart.warehouse.status import usable_notices
 
 
@@ -69,5 +71,9 @@ class SourceData:
 
 
 def fact_source(spark: SparkSession, folder: str) -> cube.FactSource:
-    """The warehouse in the folder if there is one, else its raw inputs."""
-    return Warehouse(spark, folder) if Warehouse.is_at(spark, folder) else SourceData(spark, folder)
+    """The built or incrementally loaded warehouse in the folder if there is one, else its raw inputs."""
+    if Warehouse.is_at(spark, folder):
+        return Warehouse(spark, folder)
+    if files.has_subfolders(spark, table_path(folder, FACT.name), "ano="):
+        return IncrementalWarehouse(spark, folder)
+    return SourceData(spark, folder)

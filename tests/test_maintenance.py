@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from seismart.plans import maintenance, sql
+from seismart.plans import cube, maintenance, sql
 from seismart.sources.parquet import read_table
 from seismart.sources.stored import StoredTable
 from seismart.warehouse import schema
@@ -41,6 +41,14 @@ def test_incremental_load_resumes_and_then_adds_nothing(spark, tmp_path, awkward
         maintenance.incremental_warehouse_load(spark, awkward_dir, str(tmp_path))
     maintenance.incremental_warehouse_load(spark, awkward_dir, str(tmp_path))
     assert_same(stored_facts(spark, tmp_path), stated(awkward_dir, "stream_fact_load"))
+    once = """-- uses: facts, wide_facts
+        SELECT estado, count(DISTINCT [record_id, registry_id]) AS fact_count
+        FROM (SELECT record_id, registry_id, id_provedor FROM facts) AS f
+        JOIN (SELECT DISTINCT id_provedor, estado FROM wide_facts) AS w
+            ON w.id_provedor IS NOT DISTINCT FROM f.id_provedor
+        GROUP BY estado"""
+    states = cube.cube_dice(spark, str(tmp_path), ["estado"], {}).select("estado", "fact_count")
+    assert_same(states, run_sql(awkward_dir, sql.compose(once)))
 
     data, warehouse = SourceData(spark, awkward_dir), IncrementalWarehouse(spark, str(tmp_path))
     assert warehouse.add_facts(data.recordings, data.periods) == 0

@@ -84,6 +84,11 @@ def test_every_foreign_key_is_in_its_dimension(warehouse):
     assert broken_foreign_keys(warehouse.read(schema.FACT), dimensions).where("problem = 'missing'").isEmpty()
 
 
+def test_built_warehouse_refuses_incremental_changes(spark, warehouse, awkward_dir):
+    with pytest.raises(ValueError, match="built whole"):
+        JOBS["purge_deleted_objects"](spark, awkward_dir, warehouse.folder)
+
+
 def test_audits_of_the_stored_tables(spark, tmp_path, warehouse, awkward_tables):
     unrevised = write_inputs(tmp_path, **{**awkward_tables, "registry_revisions": []})
     for name in ("dimension_null_report", "audit_many_to_one"):
