@@ -1,0 +1,60 @@
+"""Stored tables whose changes fall into every partition."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seismart.operators.joins import lacking_keys
+from seismart.operators.ranking import latest
+from seismart.sources.stored import StoredTable
+
+# Pending changes are merged into the table once they number this share of its rows.
+FLUSH_SHARE = 0.1
+
+
+class BufferedTable:
+    """A table with one row per key, in hash buckets, whose changes wait in a small table beside it.
+
+    Keys such as file names have no order, so even a small batch would rewrite every bucket. With
+    the buffer a batch writes only its own rows, and many batches share the cost of one rewrite.
+    The methods here see pending changes; other Parquet readers see them after ``flush``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self._merged = StoredTable.bucketed(spark, folder, name, schema, keys)
+        versioned, one_folder = f"{schema}, version bigint, is_deletion boolean", {"bucket": F.lit(0)}
+        self._pending = StoredTable(spark, folder, f"{name}_pending", versioned, [*keys, "version"], one_folder)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._overlay(self._merged.read(), self._pending.read())
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``rows``."""
+        return self._overlay(self._merged.matching(rows, self._keys), self._pending.matching(rows, self._keys))
+
+    def merge(self, changes: DataFrame, is_deletion: Column) -> None:
+        """Insert or update the rows of ``changes``, and delete those for which ``is_deletion`` holds."""
+        if self._merged.is_new():
+            self._merged.merge(changes, is_deletion)
+            return
+        waiting, last = self._pending.read().agg(F.count("*"), F.zeroifnull(F.max("version"))).first()
+        versions = changes.withColumns({"version": F.lit(last + 1).cast("bigint"), "is_deletion": is_deletion})
+        if waiting + self._pending.insert_missing(versions) >= FLUSH_SHARE * self._merged.read().count():
+            self.flush()
+
+    def flush(self) -> None:
+        """Merge the pending changes into the table. They are kept until that is done, so a stop loses none."""
+        pending = self._pending.read()
+        self._merged.merge(latest(pending, self._keys, ["version"]), F.col("is_deletion"))
+        self._pending.delete(pending.select("version").distinct(), ["version"])
+
+    def _overlay(self, merged: DataFrame, pending: DataFrame) -> DataFrame:
+        if self._pending.is_new():
+            return merged
+        current = latest(pending, self._keys, ["version"]).where("NOT is_deletion").select(*merged.columns)
+        return lacking_keys(merged, pending, self._keys).unionByName(current)

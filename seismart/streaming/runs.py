@@ -12,7 +12,8 @@ from seismart.runtime import materialize
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.coverage import recorded_intervals
 from seismart.warehouse.facts import STATION
-from seismart.warehouse.segments import by_start_month
+
+_ID_BLOCK_BITS, _ID_BLOCKS = 26, 4096
 
 
 class RecordingRuns:
@@ -26,7 +27,9 @@ class RecordingRuns:
         station = "network string, station string"
         records = f"{station}, record_id bigint, start_ts timestamp, end_ts timestamp, batch_id bigint"
         stored_runs = f"{station}, run_start timestamp, run_end timestamp, record_count bigint, batch_id bigint"
-        self._records = StoredTable(spark, folder, "run_records", records, ["record_id"], by_start_month())
+        # Ids rise with arrival, so a batch is checked against a few blocks of the log however late its rows are.
+        id_blocks = {"block": F.pmod(F.shiftright("record_id", _ID_BLOCK_BITS), F.lit(_ID_BLOCKS)).cast("int")}
+        self._records = StoredTable(spark, folder, "run_records", records, ["record_id"], id_blocks)
         self._runs = StoredTable.bucketed(spark, folder, "recording_runs", stored_runs, ["station", "network"])
         self._pause = pause_seconds * MICROS_PER_SECOND
 

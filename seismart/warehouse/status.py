@@ -10,6 +10,7 @@ from seismart.operators.joins import balanced_join, having_keys, lacking_keys, u
 from seismart.operators.ranking import latest
 from seismart.operators.validity import join_valid_periods
 from seismart.runtime import concurrently, materialize
+from seismart.sources.buffered import BufferedTable
 from seismart.sources.inputs import STATUS_UPDATES
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.facts import forever
@@ -76,7 +77,7 @@ class StatusTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "filename string, status string, update_date date, update_count bigint"
-        self.statuses = StoredTable.bucketed(spark, folder, "file_status", schema, ["filename"])
+        self.statuses = BufferedTable(spark, folder, "file_status", schema, ["filename"])
         self.quarantine = StoredTable.bucketed(
             spark, folder, "status_quarantine", f"{STATUS_UPDATES.schema}, reason string", ["filename", "update_id"]
         )
@@ -87,13 +88,13 @@ class StatusTable:
         notices = usable_notices(updates)
         self._notices.insert_missing(notices)
         listed = recordings.select("filename").dropna()
-        notified = self.statuses.matching(notices, ["filename"]).select("filename")
+        notified = self.statuses.matching(notices).select("filename")
         files = materialize(listed.unionByName(notified).distinct())
         concurrently(files.sparkSession, [lambda: self._decide(files), lambda: self._quarantine(updates, files)])
 
     def _decide(self, files: DataFrame) -> None:
         decided = balanced_join(files, deciding_notices(self._notices.matching(files, ["filename"])), ["filename"])
-        self.statuses.upsert(decided.fillna({"status": LIVE, "update_count": 0}))
+        self.statuses.merge(decided.fillna({"status": LIVE, "update_count": 0}), is_deletion=F.lit(False))
 
     def _quarantine(self, updates: DataFrame, files: DataFrame) -> None:
         waiting = self.quarantine.read().where("reason = 'unknown_file'")
