@@ -1,7 +1,8 @@
-"""Joins that stay balanced when one key holds much of the data.
+"""Joins that stay balanced when one key holds much of the left side.
 
 None of them forces a broadcast. Spark broadcasts a side whose estimated or measured size is under
-its threshold. Otherwise it shuffles both, and adaptive execution splits the partitions of hot keys.
+its threshold. Otherwise it shuffles both, and then hot keys are split across tasks: by adaptive
+execution where that can see them, and by salting where it cannot.
 """
 
 from __future__ import annotations
@@ -9,28 +10,60 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismart.runtime import materialize
 
-def stage_breaker(key: str) -> Column:
-    """A further join key that changes no match but gives the join shuffles of its own.
+SALT = "_salt"
+# A key with more rows than this is salted.
+ROWS_PER_SALT = 2_000_000
 
-    Spark splits a skewed partition only if no aggregation before or after the join shares its
-    partitioning. None is partitioned by this expression.
+
+def _adaptive_execution_sees_skew(spark: SparkSession) -> bool:
+    """With very many partitions Spark reports only their mean size, unless it is told to record outliers."""
+    setting = spark.conf.get
+    is_on = all(setting(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+    exact_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    records_outliers = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return is_on and (records_outliers or int(setting("spark.sql.shuffle.partitions")) <= exact_up_to)
+
+
+def salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Add a further join key ``SALT`` to both sides. It changes no inner, left, semi or anti join's result.
+
+    Adaptive execution splits a partition only if no aggregation next to the join shares its
+    partitioning, so for it any further key will do. Otherwise the left side's hot keys are counted,
+    their rows are dealt out to parts, and their partners are copied to each part.
     """
-    return F.hash(F.col(key).cast("string"))
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    if _adaptive_execution_sees_skew(left.sparkSession):
+        return left.withColumn(SALT, fingerprint), right.withColumn(SALT, fingerprint)
+
+    # Many small parts even out where a few large ones would be hashed to the same task.
+    most_parts = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_count = F.least(F.ceil(F.col("count") * 8 / ROWS_PER_SALT), F.lit(most_parts)).alias("_parts")
+    sizes = left.groupBy(fingerprint.alias("_hot")).count()
+    hot = materialize(sizes.where(F.col("count") > ROWS_PER_SALT).select("_hot", part_count))
+    # One other column splits a task's rows and the task splits copies. A retried task deals alike.
+    deal = F.xxhash64(F.spark_partition_id(), *[name for name in left.columns if name not in keys][:1])
+    parts = F.coalesce("_parts", F.lit(1))
+    left, right = (side.withColumn("_hot", fingerprint).join(hot, "_hot", "left") for side in (left, right))
+    left = left.withColumn(SALT, F.pmod(deal, parts))
+    right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.drop("_hot", "_parts"), right.drop("_hot", "_parts")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join whose hot keys Spark can always split across tasks."""
-    left, right = (side.withColumn("_breaker", stage_breaker(keys[0])) for side in (left, right))
-    return left.join(right, [*keys, "_breaker"], how).drop("_breaker")
+    """An equi-join whose hot keys are split across tasks."""
+    left, right = salted(left, right, keys)
+    return left.join(right, [*keys, SALT], how).drop(SALT)
 
 
 def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    rows, others = salted(rows, others.select(*keys), keys)
+    wanted = others.toDF(*(f"_other_{key}" for key in others.columns))
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in others.columns], how).drop(SALT)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismart.operators.joins import SALT, salted
 from seismart.runtime import materialize, materialize_and_measure
 
 # Jumps are doubled only while that gives at most this many rows per edge of the graph.
@@ -18,9 +19,11 @@ JUMPS_PER_EDGE = 4
 
 
 def _follow(paths: DataFrame, jumps: DataFrame, scope: Sequence[str]) -> DataFrame:
+    via = [*scope, "_via"]
+    onward = jumps.select(*scope, F.col("source").alias("_via"), "target")
+    paths, onward = salted(paths.withColumnRenamed("target", "_via"), onward, via)
     # Paths repeat their nodes so much that their size on disk is no reason to broadcast them.
-    onward = jumps.select(*scope, F.col("source").alias("_via"), "target").hint("merge")
-    return paths.withColumnRenamed("target", "_via").join(onward, [*scope, "_via"]).drop("_via")
+    return paths.join(onward.hint("merge"), [*via, SALT]).drop("_via", SALT)
 
 
 def _extend(

@@ -30,12 +30,9 @@ def star_join(facts: DataFrame, links: Iterable[Link], attributes: Collection[st
     """Add the named attributes, joining only the dimensions that have some. No fact is lost or doubled."""
     for link in links:
         wanted = [F.col(column).alias(name) for name, column in link.attributes.items() if name in attributes]
-        if not wanted:
-            continue
-        if link.unique:
-            facts = facts.join(link.dimension.select(link.key, *wanted), link.key, "left")
-        else:
-            members = least(link.dimension, [link.key], list(link.attributes.values()))
+        if wanted:
+            order = list(link.attributes.values())
+            members = link.dimension if link.unique else least(link.dimension, [link.key], order)
             facts = balanced_join(facts, members.select(link.key, *wanted), [link.key])
     unknown = sorted(set(attributes) - set(facts.columns))
     if unknown:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismart.operators.joins import stage_breaker
+from seismart.operators.joins import SALT, salted
 from seismart.runtime import materialize
 
 # With up to this many periods, a key's rows are simply compared with each of them.
@@ -35,10 +35,9 @@ def join_valid_periods(
 
     ``how`` is ``inner``, ``left`` or ``left_anti``. A null key, day or period end matches nothing.
 
-    This is one equi-join with the dates as its residual condition. A key with very many rows needs
-    no care: either the periods are small enough to broadcast, or adaptive execution splits its
-    partition. A key with very many periods would compare all its rows with all of them, so such
-    keys are also joined on a 16-day bin, and a row meets only the periods that touch its bin.
+    This is one equi-join with the dates as its residual condition, and a key with very many rows
+    is split across tasks. A key with very many periods would compare all its rows with all of them,
+    so such keys are also joined on a 16-day bin, and a row meets only the periods that touch its bin.
     """
     keys = list(keys)
     crowded = periods.dropna(subset=keys).groupBy(*keys).count().where(F.col("count") > crowded_periods)
@@ -51,10 +50,10 @@ def join_valid_periods(
         whole = periods.join(crowded, keys, "left_anti").withColumn("_bin", F.lit(_ALL_TIME))
         periods, keys = materialize(whole.unionByName(binned)), [*keys, "_bin"]
 
-    renamed = {key: f"_period_{key}" for key in keys}
+    rows, periods = salted(rows, periods, keys)
+    renamed = {key: f"_period_{key}" for key in (*keys, SALT)}
     same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    same_keys.append(stage_breaker(keys[0]) == stage_breaker(renamed[keys[0]]))
     # Without the coalesce, Spark infers a not-null filter that parses each row's day a second time.
     valid = F.coalesce((F.col(day) >= F.col(first_day)) & (F.col(day) <= F.col(last_day)), F.lit(False))
     joined = rows.join(periods.withColumnsRenamed(renamed), [*same_keys, valid], how)
-    return joined.drop("_bin", "_crowded", *renamed.values())
+    return joined.drop("_bin", "_crowded", SALT, *renamed.values())

@@ -69,7 +69,7 @@ def points_by_place(triples: DataFrame, namespaces: Namespaces, level: Level) ->
     stated = triples.where(F.col("predicate") == dw + "numberOfPoints").withColumnRenamed("subject", "observation")
     points = stated.groupBy("observation").agg(F.max(read_integer(F.col("object"))).alias("points"))
     observed = links(triples, [dw + STATION.term]).toDF("observation", "station").distinct()
-    paths = balanced_join(observed, points, ["observation"]).join(places, "station")
+    paths = balanced_join(balanced_join(observed, points, ["observation"]), places, ["station"], "inner")
     # Each path counts once for its observation and once for its station.
     counted = paths.groupingSets(
         [["place", "observation", "points"], ["place", "station"]], "place", "observation", "points", "station"

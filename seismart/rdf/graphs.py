@@ -104,4 +104,5 @@ def bounded_descriptions(graphs: DataFrame, reached: DataFrame) -> DataFrame:
     triples = graphs.distinct()
     own = triples.where(~_has_blank_subject()).withColumn("resource", F.col("subject"))
     nodes = reached.where("node <> resource").select("graph_name", "resource", F.col("node").alias("subject"))
-    return own.unionByName(triples.join(nodes, ["graph_name", "subject"])).select("graph_name", "resource", *TRIPLE)
+    nested = balanced_join(triples, nodes, ["graph_name", "subject"], "inner")
+    return own.unionByName(nested).select("graph_name", "resource", *TRIPLE)

@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seismart.operators.joins import SALT, salted
 from seismart.runtime import materialize
 
 TRIPLE = ("subject", "predicate", "object", "object_kind", "datatype", "lang")
@@ -55,5 +56,6 @@ def emit_distinct(rows: DataFrame, identity: Column, patterns: Sequence[Pattern]
     """
     rows = rows.withColumn("_identity", identity)
     shared = materialize(rows.groupBy("_identity").count().where("count > 1").select("_identity"))
-    alone, pooled = (rows.join(shared, "_identity", how) for how in ("left_anti", "left_semi"))
+    rows, shared = salted(rows, shared, ["_identity"])
+    alone, pooled = (rows.join(shared, ["_identity", SALT], how) for how in ("left_anti", "left_semi"))
     return emit(alone, patterns).unionByName(emit(pooled, patterns).distinct())

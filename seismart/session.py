@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # Settings that can only be given when the application starts.
 STARTUP = {
     "spark.ui.enabled": "false",
+    # Lets adaptive execution see hot keys among thousands of partitions, which saves salting them.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Batches and iterations repeat their stages, and should find them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression slows down building wide plans.

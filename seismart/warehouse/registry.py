@@ -122,7 +122,7 @@ def sensor_pools(periods: DataFrame) -> DataFrame:
     instrument = F.when(names_instrument(), F.struct(*INSTRUMENT)).alias("instrument")
     rows = periods.dropna(subset=station).select(*station, "registry_id", instrument)
     stations = materialize(rows.groupBy(*station).agg(F.min("registry_id").alias("node")))
-    uses = materialize(rows.dropna().join(stations, station).select("instrument", "node").distinct())
+    uses = materialize(balanced_join(rows.dropna(), stations, station).select("instrument", "node").distinct())
     homes = uses.groupBy("instrument").agg(F.min("node").alias("home"))
     components = connected_components(balanced_join(uses, homes, ["instrument"], "inner"), "node", "home")
 
@@ -143,4 +143,4 @@ def imputed_states(periods: DataFrame) -> DataFrame:
     stateless = located.where("estado IS NULL").select("registry_id", *position)
     donors = located.where("estado IS NOT NULL").select(F.col("registry_id").alias("donor_id"), "estado", *position)
     nearest = nearest_sites(stateless, donors, "donor_id").join(donors.select("donor_id", "estado"), "donor_id")
-    return stateless.join(nearest, position, "left").select("registry_id", "donor_id", "estado", "distance_km")
+    return balanced_join(stateless, nearest, position).select("registry_id", "donor_id", "estado", "distance_km")

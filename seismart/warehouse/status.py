@@ -40,7 +40,7 @@ def deleted_files(notices: DataFrame) -> DataFrame:
 
 def with_status(rows: DataFrame, notices: DataFrame) -> DataFrame:
     """Add the current ``status`` of each row's file. Only deleted files are joined; all others are live."""
-    return rows.join(materialize(deleted_files(notices)), "filename", "left").fillna({"status": LIVE})
+    return balanced_join(rows, materialize(deleted_files(notices)), ["filename"]).fillna({"status": LIVE})
 
 
 def status_periods(notices: DataFrame) -> DataFrame:

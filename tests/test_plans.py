@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from seismart.operators import joins
 from seismart.operators.joins import balanced_join
 from seismart.operators.positions import Positions
 from seismart.operators.validity import join_valid_periods
 from seismart.plans.catalog import JOBS
-from tests.support import settings
+from tests.support import assert_same, rows_of, settings
 
 # Nothing counts as small, and a partition of a few kilobytes counts as skewed.
 AS_IF_HUGE = {
@@ -54,6 +55,19 @@ def test_join_to_an_aggregate_splits_a_hot_key(spark, plan_of, skewed):
         assert "skew=true" in plan_of(joined.groupBy("key", "count").agg(F.max("x")), run=True)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_key_is_salted_without_adaptive_execution(spark, monkeypatch, skewed, how, hot_key):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2500)
+    rows = skewed.withColumn("key", F.when(F.col("key") != 0, F.col("key")).otherwise(hot_key))
+    partners = spark.range(900).selectExpr("int(id) AS key", "id AS partner")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "50"}):
+        left, right = joins.salted(rows, partners, ["key"])
+        joined = left.join(right.hint("merge"), ["key", joins.SALT], how).drop(joins.SALT)
+        assert_same(joined, rows.join(partners, "key", how))
+        assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 8000
+
+
 @pytest.mark.parametrize(
     "name", ["surrogate_keys", "star_join", "fact_source_labels", "positional_labels", "missing_state_imputation"]
 )
