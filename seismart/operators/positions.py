@@ -15,6 +15,8 @@ from seismart.runtime import constant_table, materialize_and_measure
 BLOCK_BITS = 14
 ROWS_PER_TASK = 500_000
 
+_STARTS = "_block bigint, _size bigint, _start bigint"
+
 
 def _block_starts(sizes: DataFrame, block_count: int, bits: int) -> DataFrame:
     """Add to each (_block, _size) the number of rows in earlier blocks, as _start.
@@ -25,7 +27,7 @@ def _block_starts(sizes: DataFrame, block_count: int, bits: int) -> DataFrame:
         blocks = sorted(sizes.collect())
         starts = accumulate((size for _, size in blocks), initial=0)
         rows = [(*block, start) for block, start in zip(blocks, starts)]
-        return constant_table(sizes.sparkSession, rows, "_block bigint, _size bigint, _start bigint")
+        return constant_table(sizes.sparkSession, rows, _STARTS)
     parent = F.shiftright("_block", bits)
     parent_sizes = sizes.groupBy(parent.alias("_block")).agg(F.sum("_size").alias("_size"))
     parents = _block_starts(*materialize_and_measure(parent_sizes, F.count("*")), bits)
@@ -68,7 +70,7 @@ class Positions:
 
     def exact(self, name: str) -> DataFrame:
         """The rows with their position in column ``name``. This shuffles the table."""
-        return self._number(self._rows, name)
+        return self._number(self._rows, self._starts, name)
 
     def relative_to(self, cuts: Sequence[int], name: str) -> DataFrame:
         """The rows with a column ``name`` that is below a cut exactly if their position is.
@@ -79,35 +81,36 @@ class Positions:
             return self.exact(name)
         cuts = sorted({0, *(cut for cut in cuts if 0 < cut < self.total)})
         holds_cut = F.exists(F.lit(cuts), lambda cut: (cut - F.col("_start")).between(0, F.col("_size") - 1))
-        lead = F.col(self._order[0])
+        blocks, lead = sorted(self._starts.where(holds_cut).collect()), F.col(self._order[0])
         ranges, stand_in = [], F.lit(0)
-        for block, size, start in sorted(self._starts.where(holds_cut).collect()):
+        for block, size, start in blocks:
             first, last = block << self._bits, ((block + 1) << self._bits) - 1
             ranges.append(lead.between(first, last))
             stand_in = F.when(lead > last, start + size).otherwise(stand_in)
         near_cut = reduce(or_, ranges)
         others = self._rows.where(~near_cut).withColumn(name, stand_in.cast("bigint"))
-        return others.unionByName(self._number(self._rows.where(near_cut), name))
+        starts = constant_table(self._rows.sparkSession, blocks, _STARTS)
+        return others.unionByName(self._number(self._rows.where(near_cut), starts, name))
 
-    def _number(self, rows: DataFrame, name: str) -> DataFrame:
+    def _number(self, rows: DataFrame, starts: DataFrame, name: str) -> DataFrame:
         in_block = Window.partitionBy("_block").orderBy(*self._order)
         if not self._has_large_block:
             position = F.col("_start") + F.row_number().over(in_block) - 1
-            return self._with_start(rows).select(*rows.columns, position.alias(name))
+            return self._with_start(rows, starts).select(*rows.columns, position.alias(name))
 
         # A block grows that large through copies. They pass the sort as one counted row, and are
         # then dealt out again in slices that different tasks expand.
         payload = [F.first(column).alias(column) for column in rows.columns if column not in self._order]
-        groups = self._with_start(rows.groupBy(*self._order).agg(F.count("*").alias("_copies"), *payload))
+        groups = self._with_start(rows.groupBy(*self._order).agg(F.count("*").alias("_copies"), *payload), starts)
         last = F.col("_start") + F.sum("_copies").over(in_block) - 1
         firsts = F.sequence(F.col("_last") - F.col("_copies") + 1, "_last", F.lit(self._rows_per_task))
         slices = groups.withColumn("_last", last).withColumn("_first", F.explode(firsts))
         positions = F.sequence("_first", F.least("_last", F.col("_first") + self._rows_per_task - 1))
-        tasks = max(self.total // self._rows_per_task, rows.sparkSession.sparkContext.defaultParallelism)
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return slices.repartition(tasks, "_first").select(*rows.columns, F.explode(positions).alias(name))
 
-    def _with_start(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_block", self._block).join(self._starts, "_block", "left")
+    def _with_start(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", self._block).join(starts, "_block", "left")
 
 
 def band(position: Column, cuts: Sequence[int], values: Sequence[Column]) -> Column:

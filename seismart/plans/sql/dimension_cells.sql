@@ -16,6 +16,7 @@ dates AS (
     UNION ALL FROM times UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (table_name))))
 )
 SELECT table_name, cell,
-    name || if(name IN ('id_data', 'id_tempo'), if(table_name LIKE '%Inicio%', '_inicio_medicao', '_fim_medicao'),
-        '') AS column_name
+    CASE WHEN name NOT IN ('id_data', 'id_tempo') THEN name
+        WHEN table_name LIKE '%Inicio%' THEN name || '_inicio_medicao'
+        ELSE name || '_fim_medicao' END AS column_name
 FROM cells

@@ -1,5 +1,6 @@
 """The stored warehouse: building it from CSV, querying it, and publishing it."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -66,6 +67,14 @@ def test_build_from_csv_survives_a_stop_and_a_strict_failure(spark, tmp_path):
     assert rows_of(kept.read(schema.CONFIGURATION).select("num_serie_sensor")) == [("007",), ("008",)]
 
 
+def test_station_dimensions_need_only_the_sheet(spark, tmp_path):
+    (tmp_path / "station_registry.csv").write_text(SHEET, encoding="utf-8")
+    key = hashlib.sha256(b"AAA|Rede Um|-5.5|-35.25|").hexdigest()
+    provider = ("RN", "Centro", "Natal", "AAA", "Rede Um", -5.5, -35.25, None, "Brasil", key)
+    assert rows_of(star_schema.dim_provider(spark, str(tmp_path))) == [provider]
+    assert rows_of(star_schema.dim_configuration(spark, str(tmp_path)).select("id_provedor")) == [(key,), (key,)]
+
+
 def test_which_days_a_period_covers(spark, tmp_path):
     ends = [(20240120, "Não"), (20240120, "Sim"), (20240120, None), (None, "Sim"), (None, "Não"), (None, None)]
     station = {"estacao": "AAA", "sigla_da_rede": "N1", "data_inicio_greg": 20240110}
