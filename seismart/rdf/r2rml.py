@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,24 +88,27 @@ class MappingDocument:
             raise ValueError(f"{triples_map.text} needs exactly one subject map")
         return subjects[0]
 
-    def _objects(self, pair: Term) -> Iterator[tuple]:
-        """The object of each rule of a predicate-object map, with the parent table and join if it has one."""
-        yield from zip(self._term_maps(pair, "object"))
+    def _objects(self, pair: Term, table: str) -> Iterator[dict]:
+        """For each object of a predicate-object map on a table, the fields of ``Rule`` that describe it."""
+        for term_map in self._term_maps(pair, "object"):
+            yield {"object": term_map}
         for node in self._all(pair, "objectMap"):
+            conditions = self._all(node, "joinCondition")
+            on = tuple((self._name(each, "child"), self._name(each, "parent")) for each in conditions)
             for parent in self._all(node, "parentTriplesMap"):
-                on = tuple(
-                    (self._name(each, "child"), self._name(each, "parent")) for each in self._all(node, "joinCondition")
-                )
-                yield self._subject(parent), self._table(parent) if on else None, on
+                is_same_row = not on and self._table(parent).lower() == table.lower()
+                parent_table = None if is_same_row else self._table(parent)
+                yield {"object": self._subject(parent), "parent_table": parent_table, "on": on}
 
     def _rules(self, triples_map: Term) -> Iterator[Rule]:
-        start = triples_map.text, self._table(triples_map), self._subject(triples_map)
+        table = self._table(triples_map)
+        rule = partial(Rule, triples_map.text, table, self._subject(triples_map))
         for subject_map in self._all(triples_map, "subjectMap"):
             for rdf_class in self._all(subject_map, "class"):
-                yield Rule(*start, TermMap.constant(RDF_TYPE), _constant(rdf_class))
+                yield rule(TermMap.constant(RDF_TYPE), _constant(rdf_class))
         for pair in self._all(triples_map, "predicateObjectMap"):
-            for predicate, rest in product(self._term_maps(pair, "predicate"), self._objects(pair)):
-                yield Rule(*start, predicate, *rest)
+            for predicate, fields in product(self._term_maps(pair, "predicate"), self._objects(pair, table)):
+                yield rule(predicate, **fields)
 
 
 def _constant(term: Term) -> TermMap:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismart.functions.keys import SEPARATOR, Hasher, date_key, instant_key, key_text, sha256
+from seismart.functions.keys import SEPARATOR, date_key, instant_key, key_text, sha256
 from seismart.functions.lexical import float_text
 from seismart.functions.utc import date_parts, time_parts
 from seismart.operators.ranking import latest
@@ -29,19 +29,6 @@ def with_station_keys(periods: DataFrame) -> DataFrame:
     return periods.withColumns({name: sha256(text) for name, text in station_key_texts().items()})
 
 
-def key_crosswalk(periods: DataFrame, hasher: Hasher, separator: str = SEPARATOR) -> DataFrame:
-    """Each station key next to the ``legacy_key`` that another hash and separator give the same values."""
-    own = station_key_texts()
-    legacy = own if separator == SEPARATOR else station_key_texts(separator)
-    pairs = [
-        F.struct(F.lit(name).alias("key_column"), own[name].alias("key_text"), legacy[name].alias("legacy_text"))
-        for name in own
-    ]
-    texts = periods.select(F.inline(F.array(*pairs))).dropna().distinct()
-    legacy_key = hasher(F.col("legacy_text")).alias("legacy_key")
-    return texts.select("key_column", sha256(F.col("key_text")).alias("new_key"), "key_text", legacy_key)
-
-
 def provider_dimension(periods: DataFrame) -> DataFrame:
     """Stations with their position and place. Rows that differ only in place share a key."""
     stations = periods.select("estado", "localidade", "cidade", "estacao", "rede", *COORDINATES, "pais").distinct()

@@ -32,7 +32,7 @@ _TOTAL_SCHEMA = ", ".join(
 
 def _scale(value: Column) -> Column:
     """The power of ten, in steps of four, that brings a double to between 1 and 10,000."""
-    return F.greatest(F.zeroifnull(F.floor(F.log10(F.abs(value)) / 4)) * 4, F.lit(-304)).cast("int")
+    return F.greatest(F.zeroifnull(F.floor(F.log10(F.abs(value)) / 4)) * 4, F.lit(-320)).cast("int")
 
 
 def _shares(versions: DataFrame) -> DataFrame:

@@ -112,6 +112,12 @@ def test_query_as_logical_table_and_blank_nodes(spark, tables):
             ':m rr:logicalTable [ rr:tableName "files" ] ; rr:subjectMap [ rr:column "a" ; rr:graph :g ] .',
             "named graphs",
         ),
+        (
+            """:p rr:logicalTable [ rr:tableName "stations" ] ; rr:subject :s .
+            :m rr:logicalTable [ rr:tableName "files" ] ; rr:subject :f ;
+                rr:predicateObjectMap [ rr:predicate :at ; rr:objectMap [ rr:parentTriplesMap :p ] ] .""",
+            "no join columns",
+        ),
         (":a ex:b :c .", "line 2: undeclared prefix"),
         (":a :b :c :d .", "expected ';'"),
         (":a :b ( :c ) .", "unexpected"),

@@ -149,6 +149,12 @@ def test_crosswalk(spark, awkward_dir):
     assert ("AAA|Rede|-23.55|-23.55|-23.55", "aaa;rede;-23.55;-23.55;-23.55") in {row[2:] for row in rows_of(unhashed)}
 
 
+def test_crosswalk_can_cover_every_stored_key(spark, warehouse, awkward_dir):
+    crosswalk = star_schema.legacy_key_crosswalk(spark, awkward_dir, all_keys=True)
+    stored = {(table.key, key) for table in ATTRIBUTES for (key,) in rows_of(warehouse.read(table).select(table.key))}
+    assert rows_of(crosswalk.select("key_column", "new_key")) == sorted(pair for pair in stored if pair[1])
+
+
 def test_turtle_holds_the_same_graph(spark, warehouse, awkward_dir):
     counts = publishing.warehouse_to_rdf(spark, warehouse.folder, format=TURTLE)
     assert_same(counts, stated(awkward_dir, "warehouse_to_rdf"))
