@@ -1,61 +1,67 @@
-"""CSV files with a header, read and written so that every value stays as it is."""
+"""CSV files with a header. Spark's reader parses them by the same rules at every size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seismart.sources import files
-from seismart.sources.csv_records import field_value, records_of_large_files
+from seismart.operators.joins import balanced_join
+from seismart.runtime import materialize
+from seismart.sources.lines import SPLIT, with_places
 
-TASK_BYTES = 512 << 20
+# Quoted values may hold line breaks, so a file is streamed through one task. Setting this to false
+# promises that none does, and lets Spark read a large file in parallel splits.
+MULTI_LINE_SETTING = "spark.seismart.csv.multiLine"
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads "" as null unless some other text stands for null. These noncharacters do.
 _NEVER_A_VALUE = chr(0xFFFF) + chr(0xFFFE)
-# Keeps the row ids of files read in splits apart from those of files read whole.
-_LARGE_FILE_IDS = 1 << 62
 
 
-def read_csv(spark: SparkSession, path: str, row_id: str | None = None, task_bytes: int = TASK_BYTES) -> DataFrame:
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for RFC 4180 with any line ends. A quote opens a value only at the start of a field."""
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
+    return spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_NEVER_A_VALUE, columnPruning=False)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 0 through their files in name order. They are staged, so that each is parsed once."""
+    rows = materialize(rows)
+    splits = rows.groupBy(*SPLIT).agg(F.count("*").alias("size"), F.min("_line").alias("first"))
+    shift = F.sum("size").over(Window.orderBy(*SPLIT)) - F.col("size") - F.col("first")
+    shifted = balanced_join(rows, materialize(splits.select(*SPLIT, shift.alias(name))), SPLIT)
+    return shifted.withColumn(name, F.col(name) + F.col("_line")).drop(*SPLIT, "_line")
+
+
+def read_csv(spark: SparkSession, path: str, row_id: str | None = None, malformed: str | None = None) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns named by the trimmed header.
 
-    An empty field is null and ``""`` is empty text. Quoted values may hold line breaks, so Spark's
-    reader gives each file to one task. A file above both ``task_bytes`` and one core's share of the
-    input is read in splits instead. Short records are filled with nulls and extra fields ignored.
-    A file whose header differs from the others is refused; ``landing`` reads folders like that.
+    An empty field is null and ``""`` is empty text. In a file whose lines end in CRLF or CR, such a
+    line break inside quotes is read as LF. A file whose header differs from the others is refused;
+    ``landing`` reads folders like that.
 
-    ``row_id`` names a further, last column of unique numbers that rise through a file.
+    A record with more or fewer fields than the header fails the read, unless ``malformed`` names a
+    further column for its raw text. If the header lacks ``row_id``, a last column of that name counts
+    the records from 0, through the files in the order of their names.
     """
-    total = files.total_size(spark, path)
-    task_bytes = max(task_bytes, total // spark.sparkContext.defaultParallelism)
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=_NEVER_A_VALUE)
-    whole = reader.csv(path)
-    names = [name.strip() for name in whole.columns]
-    places = [f"_{place}" for place in range(len(names))]
-    rows = whole.where(F.col("_metadata.file_size") <= task_bytes).toDF(*places)
-    rows = rows.withColumn("_line", F.monotonically_increasing_id())
-    if total > task_bytes:
-        records = records_of_large_files(spark, path, task_bytes)
-        refusal = F.raise_error(F.concat("file_path", F.lit(f" has another header than {names}")))
-        is_expected = F.col("header") == F.lit([name.lower() for name in names])
-        is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(refusal)
-        values = (field_value(F.get("fields", place)) for place in range(len(names)))
-        rows = rows.union(records.where(is_data).select(*values, F.col("_line") + _LARGE_FILE_IDS))
-    return rows.toDF(*names, row_id) if row_id else rows.drop("_line").toDF(*names)
+    reader = csv_reader(spark).options(header=True, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path)
+    if malformed:
+        lenient = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)
+        rows = lenient.schema(rows.schema.add(malformed, "string")).csv(path)
+    names = [name.strip() for name in rows.columns]
+    if row_id is None or row_id in map(str.lower, names):
+        return rows.toDF(*names)
+    placed = with_places(rows).toDF(*(f"_{place}" for place in range(len(names))), *SPLIT, "_line")
+    return _numbered(placed, row_id).toDF(*names, row_id)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_csv`` reads back unchanged."""
-    rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx").csv(path)
+    rows.write.options(**_DIALECT, header=True, timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSxxx").csv(path)
 
 
 def csv_tables(spark: SparkSession, paths: Iterable[str]) -> dict[str, DataFrame]:

@@ -25,26 +25,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes of the file at ``path``, or of all files below it."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.makeQualified(location).toUri().getPath()
 
 
-def files_per_folder(spark: SparkSession, path: str) -> float:
-    """The mean number of files in the folder at ``path`` and those below it."""
+def is_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name one place."""
+    one, other = (system.makeQualified(place) for system, place in (_locate(spark, first), _locate(spark, second)))
+    return one.equals(other)
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The absolute paths of the entries of ``folder`` that fit a glob pattern, sorted."""
+    file_system, location = _locate(spark, join(literal_pattern(folder), pattern))
+    return sorted(entry.getPath().toUri().getPath() for entry in file_system.globStatus(location) or ())
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The absolute paths of the files and folders at any depth that Spark's readers pass over, but for job markers."""
+    file_system, _ = _locate(spark, folder)
+    found, depth = [], ""
+    while len(file_system.globStatus(_locate(spark, join(literal_pattern(folder), depth + "*"))[1]) or ()):
+        found += matching(spark, folder, depth + "{[._]*,*._COPYING_}")
+        depth += "*/"
+    return [path for path in found if not re.search(r"/(_SUCCESS|\..*\.crc)\Z", path)]
+
+
+def size_summary(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files below ``path``, and their bytes."""
     file_system, location = _locate(spark, path)
     summary = file_system.getContentSummary(location)
-    return summary.getFileCount() / max(summary.getDirectoryCount(), 1)
+    return summary.getFileCount(), summary.getLength()
 
 
 def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
     """Whether ``path`` holds an entry whose name begins with ``prefix``."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return False
-    entries = file_system.listStatus(location)
-    return any(entry.getPath().getName().startswith(prefix) for entry in entries)
+    file_system, pattern = _locate(spark, literal_pattern(join(path, prefix)) + "*")
+    return len(file_system.globStatus(pattern) or ()) > 0
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -46,13 +46,24 @@ class InputTable:
         """The table with its declared types."""
         return self.typed(self.read_raw(spark, folder))
 
-    def read_raw(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The declared columns as they are stored, which for CSV is as text."""
+    def read_raw(self, spark: SparkSession, folder: str, malformed: str | None = None) -> DataFrame:
+        """The declared columns as they are stored, which for CSV is as text. See ``read_csv`` for ``malformed``."""
+        if path := self._csv_path(spark, folder):
+            return self._by_header(read_csv(spark, path, self.row_id, malformed), path, malformed)
+        rows = spark.read.schema(self.schema).parquet(table_path(folder, self.name))
+        return rows.withColumn(malformed, F.lit(None).cast("string")) if malformed else rows
+
+    def has_own_ids(self, spark: SparkSession, folder: str) -> bool:
+        """Whether the rows bring their ids with them. Counted ids start again in every folder."""
+        path = self._csv_path(spark, folder)
+        return path is None or self.row_id in map(str.lower, read_csv(spark, path).columns)
+
+    def _csv_path(self, spark: SparkSession, folder: str) -> str | None:
         if files.exists(spark, table_path(folder, self.name)):
-            return spark.read.schema(self.schema).parquet(table_path(folder, self.name))
+            return None
         for stem in filter(None, (self.name, self.csv_alias)):
             if files.exists(spark, path := files.join(folder, f"{stem}.csv")):
-                return self._by_header(read_csv(spark, path, self.row_id), path)
+                return path
         raise FileNotFoundError(f"{folder} holds neither {self.name}.parquet nor {self.name}.csv")
 
     def typed(self, raw: DataFrame) -> DataFrame:
@@ -69,12 +80,12 @@ class InputTable:
         pattern = files.join(folder, f"{{{self.name}.parquet}}")
         return spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
-    def _by_header(self, rows: DataFrame, path: str) -> DataFrame:
-        """Pick the declared columns. Of equal names the first counts, so a file's own row id wins."""
+    def _by_header(self, rows: DataFrame, path: str, further: str | None) -> DataFrame:
+        """Pick the declared columns, and a further one if it is named. Of equal names the first counts."""
         found = [name.lower() for name in rows.columns]
         rows = rows.toDF(*(f"_{index}" for index in range(len(found))))
         columns, missing = [], []
-        for name in self.types:
+        for name in filter(None, [*self.types, further]):
             header = self.headers.get(name, name)
             accepted = [found.index(each) for each in (header.lower(), name) if each in found]
             if accepted:
@@ -142,6 +153,7 @@ WEATHER_SITES = InputTable(
     "weather_sites", "site_name string, weather_data string, agency string, lat string, lon string"
 )
 METADATA_FILES = InputTable("metadata_files", "file_path string, body string")
+MAPPING_FILES = InputTable("mapping_files", "file_path string, body string")
 MAPPING_RULES = InputTable(
     "mapping_rules",
     "rule_id bigint, source_table string, subj_template string, pred string, obj_kind string, obj_template string, "

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import known, read_compact_date, read_decimal_comma, read_instant, split_place
 from seismart.functions.utc import utc_date
-from seismart.runtime import materialize_and_measure
+from seismart.runtime import concurrently, materialize_and_measure
 from seismart.sources.inputs import RECORDINGS, STATION_REGISTRY, InputTable
 from seismart.sources.parquet import table_path, write_table
 
@@ -34,7 +35,7 @@ _RENAMED = {
 
 
 class UnreadableValuesError(ValueError):
-    """A strict run met values that it cannot read."""
+    """A strict run met values or records that it cannot read."""
 
 
 def clean_recordings(recordings: DataFrame) -> DataFrame:
@@ -89,26 +90,35 @@ class Ingest:
     def __call__(self, spark: SparkSession, raw_dir: str, report_dir: str, strict: bool = False) -> DataFrame:
         """The clean rows, with a struct ``unreadable`` that has the raw text of each lost value.
 
-        The raw files are parsed once and the result is staged as Parquet for the steps that
-        follow. Lost values are listed in ``report_dir``; ``strict`` then fails if there are any.
+        The raw files are parsed once and the result is staged as Parquet for the steps that follow.
+        Lost values, and CSV records with the wrong number of fields, which give no row, are listed
+        in ``report_dir``. ``strict`` then fails if there are any.
         """
-        raw = self.table.read_raw(spark, raw_dir)
-        untyped = [name for name, stored_type in raw.dtypes if stored_type != self.table.types[name]]
+        raw = self.table.read_raw(spark, raw_dir, malformed="_malformed")
+        untyped = [name for name, stored_type in raw.dtypes if stored_type != self.table.types.get(name, "string")]
         targets = {**{name: name for name in untyped}, **{source: name for name, source in self.sources.items()}}
         rows = self.clean(self.table.typed(raw.withColumn("_raw", F.struct(*targets))))
         lost = F.struct(*(F.when(F.isnull(target), self._text(name)).alias(name) for name, target in targets.items()))
         rows = rows.withColumn("unreadable", lost).drop("_raw", *self.sources.values())
-        rows, count = materialize_and_measure(rows, F.sum(unreadable_count(targets)))
+        flaws = F.struct(F.sum(F.when(F.isnull("_malformed"), unreadable_count(targets))), F.count("_malformed"))
+        staged, counts = materialize_and_measure(rows, flaws)
 
-        report = f"unreadable_{self.table.name}"
+        rows = staged.where("_malformed IS NULL").drop("_malformed")
         flawed = rows.where(unreadable_count(targets) > 0).selectExpr(f"{self.table.row_id} AS row_id", "unreadable.*")
-        values = flawed.unpivot("row_id", None, "column_name", "raw_text").dropna(subset="raw_text")
-        write_table(values, report_dir, report)
-        if count:
-            message = f"{self.table.name} has {count} unreadable values, listed in {table_path(report_dir, report)}"
+        reports = {
+            ("unreadable", "values"): flawed.unpivot("row_id", None, "column_name", "raw_text"),
+            ("malformed", "records"): staged.select(F.btrim("_malformed", F.lit("\r\n")).alias("raw_text")),
+        }
+
+        def report(flaw: str, unit: str, found: DataFrame, count: int | None) -> str | None:
+            write_table(found.dropna(subset="raw_text"), report_dir, name := f"{flaw}_{self.table.name}")
+            return f"{count} {flaw} {unit}, listed in {table_path(report_dir, name)}" if count else None
+
+        writes = [partial(report, *kind, found, count) for (kind, found), count in zip(reports.items(), counts)]
+        if complaints := " and ".join(filter(None, concurrently(spark, writes))):
             if strict:
-                raise UnreadableValuesError(message)
-            log.info(message)
+                raise UnreadableValuesError(f"{self.table.name} has {complaints}")
+            log.info("%s has %s", self.table.name, complaints)
         return rows
 
     def _text(self, name: str) -> Column:

@@ -27,6 +27,16 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
+OPEN_PERIOD = {"registry_id": 1, "estacao": "AAA", "sigla_da_rede": "N1", "data_inicio_greg": 20000101, "ativa": "Sim"}
+
+
+def recording(record_id, month=1, **values):
+    start = f"2024-{month:02}-01 00:00:00+00:00"
+    return {"record_id": record_id, "network": "N1", "station": "AAA", "starttime": start, **values}
+
+
+def notice(update_id, filename, status, date):
+    return {"update_id": update_id, "filename": filename, "status": status, "update_date": date}
 
 
 def write_rows(name: str, rows: list[dict], path: Path) -> None:
@@ -37,9 +47,17 @@ def write_rows(name: str, rows: list[dict], path: Path) -> None:
 
 
 def write_inputs(folder: Path, **tables: list[dict]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
+    """Write a data folder. Tables that are not given are empty, and ``metadata_files`` is also unpacked."""
     for name in INPUTS:
         write_rows(name, tables.get(name, []), folder / f"{name}.parquet")
+    return unpack_landing(folder, tables.get("metadata_files", []))
+
+
+def unpack_landing(folder: Path, files: list[dict]) -> str:
+    """Give a data folder a landing folder with the files of (file_path, body) rows."""
+    (folder / "metadata_files").mkdir(parents=True, exist_ok=True)
+    for file in files:
+        (folder / "metadata_files" / file["file_path"]).write_bytes(file["body"].encode())
     return str(folder)
 
 

@@ -1,12 +1,15 @@
 """Every job whose result SQL can state must return exactly that, on awkward, sample and empty tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from seismart.plans import sql
 from seismart.plans.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, unpack_landing
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql.has_statement(name)])
-def test_job_returns_what_its_sql_states(spark, awkward_dir, sample_dir, empty_dir, name):
+def test_job_returns_what_its_sql_states(spark, tmp_path, awkward_dir, sample_dir, empty_dir, name):
+    if name.startswith("metadata_"):
+        sample_dir = unpack_landing(tmp_path, pq.read_table(f"{sample_dir}/metadata_files.parquet").to_pylist())
     assert_matches_sql(spark, JOBS[name], sql.statement(name), [awkward_dir, sample_dir, empty_dir])
