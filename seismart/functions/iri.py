@@ -11,6 +11,8 @@ RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
 XSD = "http://www.w3.org/2001/XMLSchema#"
 RDF_TYPE = RDF + "type"
 STANDARD_PREFIXES = {"rdf": RDF, "xsd": XSD}
+# How an absolute IRI begins.
+SCHEME = r"\A[A-Za-z][A-Za-z0-9+.-]*:"
 
 # The code point ranges of ucschar in RFC 3987.
 _UCSCHAR = [

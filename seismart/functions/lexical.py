@@ -14,6 +14,13 @@ from seismart.functions.utc import MICROS_PER_SECOND, utc_clock
 _TO_THE_SECOND = len("YYYY-MM-DD HH:MM:SS")
 _TO_THE_MICROSECOND = len("YYYY-MM-DD HH:MM:SS.ffffff")
 _XSD_ZONE = "Z|[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00)"
+# The natural mapping of SQL types in R2RML, by Spark's names for them.
+_NATURAL_DATATYPES = {
+    **dict.fromkeys(("byte", "short", "integer", "long"), "integer"),
+    **dict.fromkeys(("float", "double"), "double"),
+    **dict.fromkeys(("timestamp", "timestamp_ntz"), "dateTime"),
+    **{"decimal": "decimal", "boolean": "boolean", "date": "date", "binary": "hexBinary"},
+}
 
 
 def _shortest_scientific(size: Column) -> Column:
@@ -74,6 +81,22 @@ def literal_text(value: Column, data_type: DataType) -> Column:
     return value.cast("string")
 
 
+def natural_datatype(data_type: DataType) -> str | None:
+    """The local name of the XSD type that R2RML gives to values of a Spark type, or None for plain text."""
+    return _NATURAL_DATATYPES.get(data_type.typeName())
+
+
+def natural_text(value: Column, data_type: DataType) -> Column:
+    """A value in the lexical space of its ``natural_datatype``."""
+    datatype = natural_datatype(data_type)
+    if datatype == "double":
+        return F.replace(value.cast("string"), F.lit("Infinity"), F.lit("INF"))
+    if datatype == "hexBinary":
+        return F.hex(value)
+    text = literal_text(value, data_type)
+    return F.replace(text, F.lit(" "), F.lit("T")) if datatype == "dateTime" else text
+
+
 def canonical_decimal(text: Column) -> Column:
     """Decimal text without plus sign or spare zeros: ``+07.50`` gives ``7.5`` and ``18`` gives ``18.0``.
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.functions.iri import XSD, iri_safe
 from seismart.functions.lexical import canonical_decimal
-from seismart.rdf.mapping import PREFIXES, Rule, apply_rules, rule_problem, rules_from_table
+from seismart.rdf.mapping import MAX_RULES, PREFIXES, Rule, apply_rules, rule_problem, rules_from_table
 from seismart.rdf.r2rml import MappingRun, map_tables
 from seismart.rdf.triples import emit, literal
-from seismart.runtime import constant_table, materialize, scratch_folder
+from seismart.runtime import concurrently, constant_table, materialize, scratch_folder
 from seismart.sources import files, inputs
 from seismart.sources.csv_files import csv_tables
 from seismart.sources.parquet import read_table, write_table
@@ -49,6 +53,22 @@ def mapping_document_run(spark: SparkSession, data_dir: str, configuration: str
     return read_graph(spark, run.output, run.format)
 
 
+def mapping_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every ``.properties`` configuration in the folder, and tell what each wrote or why it was refused."""
+
+    def outcome(name: str) -> tuple[str, int | None, int | None, str | None]:
+        try:
+            run = MappingRun.from_configuration(spark, files.join(data_dir, name))
+            rejected = run.run(spark)
+        except (ValueError, FileNotFoundError, AnalysisException) as error:
+            return name, None, None, str(error)
+        return name, read_graph(spark, run.output, run.format).count(), rejected, None
+
+    names = [posixpath.basename(path) for path in files.matching(spark, data_dir, "*.properties")]
+    outcomes = concurrently(spark, [partial(outcome, name) for name in names])
+    return constant_table(spark, outcomes, "configuration string, triples bigint, rejected bigint, refusal string")
+
+
 def literal_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """State each site's agency as Portuguese text, and its reading and position as canonical decimals."""
     sites = inputs.WEATHER_SITES.read(spark, data_dir).where("site_name <> ''")
@@ -61,27 +81,29 @@ def literal_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return emit(named, patterns).drop("object_kind").distinct()
 
 
-def _rules_and_tables(spark: SparkSession, data_dir: str) -> tuple[list[Rule], dict[str, DataFrame]]:
+def _rules_and_tables(spark: SparkSession, data_dir: str, max_rules: int) -> tuple[list[Rule], dict[str, DataFrame]]:
     """The folder's rule table, and those mapped tables that a rule names."""
-    rules = rules_from_table(inputs.MAPPING_RULES.read(spark, data_dir))
+    rules = rules_from_table(inputs.MAPPING_RULES.read(spark, data_dir), max_rules=max_rules)
     named = {name for rule in rules for name, _ in rule.uses()}
     return rules, {table.name: table.read(spark, data_dir) for table in MAPPED_TABLES if table.name in named}
 
 
-def mapping_to_rdf(spark: SparkSession, data_dir: str, out_dir: str | None = None, format: str = NTRIPLES) -> DataFrame:
+def mapping_to_rdf(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, format: str = NTRIPLES, max_rules: int = MAX_RULES
+) -> DataFrame:
     """Apply the rule table's single-table rules and write one graph. Unusable rules go to ``rejected_rules``."""
-    rules, tables = _rules_and_tables(spark, data_dir)
+    rules, tables = _rules_and_tables(spark, data_dir, max_rules)
     out_dir = out_dir or scratch_folder(spark)
     problems = {rule.name: problem for rule in rules if (problem := rule_problem(rule, tables))}
     write_table(constant_table(spark, problems.items(), "rule string, problem string"), out_dir, "rejected_rules")
     usable = [rule for rule in rules if rule.parent_table is None and rule.name not in problems]
-    graph = materialize(apply_rules(spark, tables, usable))
+    graph = materialize(apply_rules(spark, tables, usable).distinct())
     write_graph(graph, files.join(out_dir, "mapped"), format)
     return graph
 
 
-def mapping_join_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_join_triples(spark: SparkSession, data_dir: str, max_rules: int = MAX_RULES) -> DataFrame:
     """Link the resources of different tables by the rule table's rules with a join condition."""
-    rules, tables = _rules_and_tables(spark, data_dir)
+    rules, tables = _rules_and_tables(spark, data_dir, max_rules)
     usable = [rule for rule in rules if rule.parent_table is not None and not rule_problem(rule, tables)]
-    return apply_rules(spark, tables, usable).select("subject", "predicate", "object")
+    return apply_rules(spark, tables, usable).select("subject", "predicate", "object").distinct()

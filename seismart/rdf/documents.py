@@ -14,7 +14,7 @@ from seismart.functions.iri import RDF_TYPE, XSD
 
 _TOKEN = re.compile(
     r"""(?P<skip>\s+|\#[^\n]*)
-    | (?P<iri><[^<>\s]*>)
+    | (?P<iri><[^<>\x00-\x20]*>)
     | (?P<text>"{3}(?:\\.|[^\\])*?"{3}(?!")|'{3}(?:\\.|[^\\])*?'{3}(?!')|"(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*')
     | (?P<mark>\^\^|[\[\];,]|\.(?!\d))
     | (?P<word>[^\s<>"'\[\]();,^\#]*[^\s<>"'\[\]();,^\#.])
@@ -130,12 +130,17 @@ class _TurtleReader:
         return Term(text, "literal", lang=self.take()[0][1:] if has_lang else None)
 
 
-def read_turtle(source: str) -> Document:
-    """The statements of a Turtle document. Collections, which mappings don't use, are refused."""
+def read_turtle_with_base(source: str) -> tuple[Document, str]:
+    """The statements of a Turtle document and its base IRI, if any. Collections, which mappings lack, are refused."""
     reader = _TurtleReader(source)
     while reader.tokens:
         reader.statement()
-    return {subject: dict(properties) for subject, properties in reader.document.items()}
+    return {subject: dict(properties) for subject, properties in reader.document.items()}, reader.base
+
+
+def read_turtle(source: str) -> Document:
+    """The statements of a Turtle document."""
+    return read_turtle_with_base(source)[0]
 
 
 def read_properties(source: str) -> dict[str, str]:

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from seismart.functions.iri import STANDARD_PREFIXES, expand_name, iri_safe
+from seismart.functions.iri import SCHEME, STANDARD_PREFIXES, expand_name, iri_safe
 from seismart.functions.keys import sha256
+from seismart.functions.lexical import natural_text
 from seismart.operators.joins import balanced_join, union_all
 from seismart.rdf.triples import TRIPLE_SCHEMA, Pattern, emit
 from seismart.runtime import constant_table
 
 PREFIXES = {**STANDARD_PREFIXES, "ex": "http://example.org/ont#"}
-# Rules become expressions of one plan, so a table of more than this is not a mapping.
+# Rules become expressions of one plan, so by default a larger table is not taken for a mapping.
 MAX_RULES = 10_000
 
 _TEMPLATE_PART = re.compile(r"\\([\\{}])|\{([^{}]*)\}|(.)", re.DOTALL)
@@ -27,7 +28,10 @@ _TEMPLATE_PART = re.compile(r"\\([\\{}])|\{([^{}]*)\}|(.)", re.DOTALL)
 
 @dataclass(frozen=True)
 class TermMap:
-    """How a row gives an RDF term: ``texts`` with the value of one of ``columns`` between each two."""
+    """How a row gives an RDF term: ``texts`` with the value of one of ``columns`` between each two.
+
+    ``base`` is put before an IRI that turns out to be relative.
+    """
 
     texts: tuple[str, ...]
     columns: tuple[str, ...] = ()
@@ -35,6 +39,7 @@ class TermMap:
     datatype: str | None = None
     lang: str | None = None
     verbatim: bool = False
+    base: str = ""
 
     @classmethod
     def constant(cls, text: str, **term) -> TermMap:
@@ -58,6 +63,10 @@ class TermMap:
                 texts.append("")
         return cls(tuple(texts), tuple(columns), **term)
 
+    def may_be_relative(self) -> bool:
+        """Whether this gives IRIs whose fixed text does not begin with a scheme."""
+        return self.kind == "iri" and not re.match(SCHEME, self.texts[0])
+
     def value(self) -> Column:
         """The term's text, over columns that ``_as_text`` prepared. A null value gives null."""
         pieces = [F.lit(self.texts[0])]
@@ -65,6 +74,8 @@ class TermMap:
             value = _column(name)
             pieces += [iri_safe(value) if self.kind == "iri" and not self.verbatim else value, F.lit(text)]
         filled = F.concat(*pieces)
+        if self.base and self.may_be_relative():
+            return F.when(filled.rlike(SCHEME), filled).otherwise(F.concat(F.lit(self.base), filled))
         return F.concat(F.lit("_:b"), sha256(filled)) if self.kind == "bnode" else filled
 
 
@@ -119,16 +130,18 @@ def _rule_from_row(row: Row, prefixes: Mapping[str, str]) -> Rule:
     )
 
 
-def rules_from_table(table: DataFrame, prefixes: Mapping[str, str] = PREFIXES) -> list[Rule]:
+def rules_from_table(
+    table: DataFrame, prefixes: Mapping[str, str] = PREFIXES, max_rules: int = MAX_RULES
+) -> list[Rule]:
     """The rules of a mapping in table form, which has one row per predicate."""
-    rows = table.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a mapping can have at most {MAX_RULES} rules")
+    rows = table.limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"the mapping has more than max_rules={max_rules} rules")
     return [_rule_from_row(row, prefixes) for row in sorted(rows, key=lambda row: row.rule_id)]
 
 
-def rule_problem(rule: Rule, tables: Mapping[str, DataFrame]) -> str | None:
-    """Why the rule cannot be applied to the tables, or None if it can."""
+def rule_problem(rule: Rule, tables: Mapping[str, DataFrame], any_type: bool = False) -> str | None:
+    """Why the rule cannot be applied to the tables, or None if it can. Rule tables take only text and integers."""
     if rule.parent_table is not None and not rule.on:
         return "no join columns"
     for table, columns in rule.uses():
@@ -138,7 +151,7 @@ def rule_problem(rule: Rule, tables: Mapping[str, DataFrame]) -> str | None:
         for column in columns:
             if column not in types:
                 return f"unknown column {table}.{column}"
-            if not isinstance(types[column], (StringType, IntegralType)):
+            if not any_type and not isinstance(types[column], (StringType, IntegralType)):
                 return f"column {table}.{column} is neither text nor integer"
     return None
 
@@ -149,10 +162,9 @@ def _column(name: str) -> Column:
 
 def _as_text(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The columns as text under their lower-case names, with empty text as null."""
-    stored = {name.lower(): name for name in table.columns}
-    return table.select(
-        *(F.nullif(_column(stored[name]).cast("string"), F.lit("")).alias(name) for name in sorted(set(columns)))
-    )
+    stored = {field.name.lower(): field for field in table.schema}
+    texts = {name: natural_text(_column(stored[name].name), stored[name].dataType) for name in sorted(set(columns))}
+    return table.select(*(F.nullif(text, F.lit("")).alias(name) for name, text in texts.items()))
 
 
 def _row_triples(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -179,14 +191,14 @@ def _joined_triples(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
 
 
 def apply_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """The distinct triples of all rules. ``tables`` are named in lower case; an unusable rule is refused."""
+    """The triples of all rules, with repeats. ``tables`` are named in lower case; an unusable rule is refused."""
     by_table, parts = defaultdict(list), []
     for rule in rules:
-        if problem := rule_problem(rule, tables):
+        if problem := rule_problem(rule, tables, any_type=True):
             raise ValueError(f"rule {rule.name}: {problem}")
         if rule.parent_table is None:
             by_table[rule.table.lower()].append(rule)
         else:
             parts.append(_joined_triples(tables, rule))
     parts += [_row_triples(tables[name], own) for name, own in by_table.items()]
-    return union_all(parts).distinct() if parts else constant_table(spark, [], TRIPLE_SCHEMA)
+    return union_all(parts) if parts else constant_table(spark, [], TRIPLE_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -9,16 +10,21 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seismart.functions.iri import RDF_TYPE, XSD
-from seismart.rdf.documents import Term, read_properties, read_turtle
+from seismart.functions.iri import RDF_TYPE, SCHEME, XSD
+from seismart.functions.lexical import XSD_CHECKS, natural_datatype
+from seismart.rdf.documents import Term, read_properties, read_turtle_with_base
 from seismart.rdf.mapping import Rule, TermMap, apply_rules
+from seismart.runtime import materialize_and_measure
 from seismart.sources import files
 from seismart.sources.csv_files import csv_tables
+from seismart.sources.parquet import write_table
 from seismart.sources.rdf_files import TURTLE, rdf_format, write_graph
 
+log = logging.getLogger(__name__)
+
 RR = "http://www.w3.org/ns/r2rml#"
 
 _KINDS = {RR + "IRI": "iri", RR + "BlankNode": "bnode", RR + "Literal": "literal"}
@@ -27,11 +33,12 @@ _KINDS = {RR + "IRI": "iri", RR + "BlankNode": "bnode", RR + "Literal": "literal
 class MappingDocument:
     """The ``rules`` of an R2RML document, and the ``queries`` of its logical tables by their names.
 
-    Named graphs are refused, because neither output format can hold them.
+    Relative IRIs are appended to the document's base. Named graphs are refused, because neither output
+    format can hold them, and so is a term that can only be relative where there is no base.
     """
 
     def __init__(self, turtle: str) -> None:
-        self._document = read_turtle(turtle)
+        self._document, self._base = read_turtle_with_base(turtle)
         if any({RR + "graph", RR + "graphMap"} & set(properties) for properties in self._document.values()):
             raise ValueError("named graphs are not supported")
         triples_maps = [node for node in self._document if self._all(node, "logicalTable")]
@@ -39,6 +46,9 @@ class MappingDocument:
             raise ValueError("the mapping has no triples map")
         self.queries: dict[str, str] = {}
         self.rules: list[Rule] = [rule for node in triples_maps for rule in self._rules(node)]
+        for term in (term for rule in self.rules for term in (rule.subject, rule.predicate, rule.object)):
+            if term.may_be_relative() and not (self._base or term.verbatim or ":" in "".join(term.texts)):
+                raise ValueError(f"the IRI {'{}'.join(term.texts)!r} is relative, but the mapping has no @base")
 
     def _all(self, node: Term, name: str) -> list[Term]:
         return self._document.get(node, {}).get(RR + name, [])
@@ -71,6 +81,7 @@ class MappingDocument:
         is_column = bool(self._all(node, "column"))
         usual_kind = "literal" if is_object and (is_column or any(term.values())) else "iri"
         term["kind"] = _KINDS.get(self._text(node, "termType"), usual_kind)
+        term["base"] = self._base
         if is_column:
             return TermMap.column(self._name(node, "column"), **term)
         return TermMap.template(self._one(node, "template").text, **term)
@@ -124,21 +135,30 @@ def _run_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame])
 
 
 def _with_natural_datatype(rule: Rule, tables: Mapping[str, DataFrame]) -> Rule:
-    """A literal taken straight from an integer column is an ``xsd:integer`` unless its map says otherwise."""
+    """A literal taken straight from a typed column gets that type's datatype, unless its map says otherwise."""
     term, table = rule.object, tables.get(rule.table.lower())
     if table is None or not term.verbatim or term.kind != "literal" or term.datatype or term.lang:
         return rule
-    integers = {field.name.lower() for field in table.schema if isinstance(field.dataType, IntegralType)}
-    return replace(rule, object=replace(term, datatype=XSD + "integer")) if term.columns[0] in integers else rule
+    datatype = {field.name.lower(): natural_datatype(field.dataType) for field in table.schema}.get(term.columns[0])
+    return replace(rule, object=replace(term, datatype=XSD + datatype)) if datatype else rule
 
 
 def map_tables(spark: SparkSession, tables: Mapping[str, DataFrame], turtle: str) -> DataFrame:
-    """The graph that a mapping document makes of tables, which are named in lower case."""
+    """The triples, with repeats, that a mapping document makes of tables, which are named in lower case."""
     document = MappingDocument(turtle)
     tables = {**tables, **{name: _run_query(spark, query, tables) for name, query in document.queries.items()}}
     return apply_rules(spark, tables, [_with_natural_datatype(rule, tables) for rule in document.rules])
 
 
+def data_error() -> Column:
+    """Why a mapped triple is no valid RDF, or null if it is."""
+    subject, value = F.col("subject"), F.col("object")
+    is_absolute = (subject.startswith("_:") | subject.rlike(SCHEME)) & F.col("predicate").rlike(SCHEME)
+    is_absolute &= (F.col("object_kind") != "iri") | value.rlike(SCHEME)
+    fits = F.coalesce(*(F.when(F.col("datatype") == XSD + name, check(value)) for name, check in XSD_CHECKS.items()))
+    return F.when(~is_absolute, "relative_iri").when(~fits, "ill_typed_literal")
+
+
 @dataclass(frozen=True)
 class MappingRun:
     """CSV files, the mapping document for them, and the folder and format of the graph to write."""
@@ -165,7 +185,17 @@ class MappingRun:
         format = rdf_format(settings.get("format", TURTLE))
         return cls(csv_files, located(settings["mappingfile"]), located(settings["outputfile"]), format)
 
-    def run(self, spark: SparkSession) -> None:
-        """Map the files, each a table named by its stem, and write the graph."""
+    def run(self, spark: SparkSession) -> int:
+        """Map the files, each a table named by its stem, and write the graph.
+
+        Triples with a ``data_error`` are left out of it, and listed in its subfolder ``_reports``.
+        Returns their number.
+        """
         graph = map_tables(spark, csv_tables(spark, self.csv_files), files.read_text(spark, self.mapping_file))
-        write_graph(graph, self.output, self.format)
+        graph, errors = materialize_and_measure(graph.withColumn("problem", data_error()), F.count("problem"))
+        write_graph(graph.where("problem IS NULL"), self.output, self.format)
+        if not errors:
+            return 0
+        reports = files.join(self.output, "_reports")
+        log.info("left invalid triples out of the graph; see %s", reports)
+        return write_table(graph.where("problem IS NOT NULL").distinct(), reports, "rejected").count()

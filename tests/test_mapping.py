@@ -95,6 +95,40 @@ def test_query_as_logical_table_and_blank_nodes(spark, tables):
     assert tally[0].startswith("_:")
 
 
+def test_typed_columns_become_typed_literals(spark, tables):
+    values = {
+        "size / 2": ("2.5", "double"),
+        "double('-inf')": ("-INF", "double"),
+        "1.50": ("1.50", "decimal"),
+        "size > 0": ("true", "boolean"),
+        "DATE '2025-09-01'": ("2025-09-01", "date"),
+        "TIMESTAMP '2025-09-01 00:00:00-03:00'": ("2025-09-01T03:00:00.000000Z", "dateTime"),
+    }
+    document = PREFIXES + "".join(
+        f"""[] rr:logicalTable [ rr:sqlQuery "SELECT {value} AS v FROM files" ] ; rr:subject :s ;
+            rr:predicateObjectMap [ rr:predicate :p ; rr:objectMap [ rr:column "v" ] ] . """
+        for value in values
+    )
+    literals = map_tables(spark, tables, document).select("object", "datatype")
+    assert set(rows_of(literals)) == {(text, XSD + datatype) for text, datatype in values.values()}
+
+
+@pytest.mark.parametrize("base", ["", "@base <http://b.example/> ."])
+def test_relative_iris_and_ill_typed_values_never_reach_the_graph(spark, tmp_path, base):
+    (tmp_path / "t.csv").write_text("page,level\nurn:a,1.5\nurn:b,high\nsite/c,2\n")
+    (tmp_path / "t.ttl").write_text(f"""{base} {PREFIXES}
+        :T rr:logicalTable [ rr:tableName "t" ] ; rr:subjectMap [ rr:column "page" ] ; rr:predicateObjectMap
+            [ rr:predicate :level ; rr:objectMap [ rr:column "level" ; rr:datatype <{XSD}decimal> ] ] .""")
+    (tmp_path / "good.properties").write_text("CSVFiles = t.csv\nmappingFile = t.ttl\noutputFile = out\nformat = nt")
+    (tmp_path / "bad.properties").write_text("CSVFiles = t.csv\nmappingFile = none.ttl\noutputFile = other")
+    bad, good = rows_of(mappings.mapping_folder_run(spark, str(tmp_path)))
+    assert "none.ttl" in bad[-1] and good == ("good.properties", *((2, 1) if base else (1, 2)), None)
+    written = {row[0] for row in rows_of(read_graph(spark, str(tmp_path / "out"), NTRIPLES))}
+    rejected = dict(rows_of(read_table(spark, str(tmp_path / "out" / "_reports"), "rejected").select("subject", "problem")))
+    assert written == ({"urn:a", "http://b.example/site/c"} if base else {"urn:a"})
+    assert rejected == {"urn:b": "ill_typed_literal"} | ({} if base else {"site/c": "relative_iri"})
+
+
 @pytest.mark.parametrize(
     ("document", "complaint"),
     [
@@ -118,6 +152,10 @@ def test_query_as_logical_table_and_blank_nodes(spark, tables):
                 rr:predicateObjectMap [ rr:predicate :at ; rr:objectMap [ rr:parentTriplesMap :p ] ] .""",
             "no join columns",
         ),
+        (
+            ':m rr:logicalTable [ rr:tableName "files" ] ; rr:subjectMap [ rr:template "f/{name}" ; rr:class :C ] .',
+            "no @base",
+        ),
         (":a ex:b :c .", "line 2: undeclared prefix"),
         (":a :b :c :d .", "expected ';'"),
         (":a :b ( :c ) .", "unexpected"),
