@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seismart.operators.joins import balanced_join
 from seismart.runtime import materialize, materialize_and_measure
 
 EARTH_RADIUS_KM = 6371.0
@@ -72,14 +73,15 @@ def nearest_sites(
     octants = F.array(*(F.expr(f"xxhash64({x}L, {y}L, {z}L)") for x, y, z in product((-1, 0), repeat=3)))
     candidates = _on_unit_sphere(points.select(*_POSITION).distinct()).withColumn("_cell", F.explode(octants))
     for step in range(1, depth + 1):
-        candidates = _prune(candidates.join(boxes.where(level == step), "_cell"))
+        candidates = _prune(balanced_join(candidates, boxes.where(level == step), ["_cell"], "inner"))
 
     site_position = [F.col(name).alias(f"_site_{name}") for name in _POSITION]
     distance = great_circle_km(*map(F.col, (*_POSITION, "_site_latitude", "_site_longitude")))
     # Distances that agree to a micrometre count as equal, so float noise does not break ties.
     ranking = F.struct(F.rint(distance * 1e9).alias("_micrometres"), site_id, distance.alias("distance_km"))
+    placed = sites.select(_cell(F.lit(depth)).alias("_cell"), site_id, *site_position)
     return (
-        candidates.join(sites.select(_cell(F.lit(depth)).alias("_cell"), site_id, *site_position), "_cell")
+        balanced_join(candidates, placed, ["_cell"], "inner")
         .groupBy(*_POSITION)
         .agg(F.min(ranking).alias("_nearest"))
         .select(*_POSITION, f"_nearest.{site_id}", "_nearest.distance_km")

@@ -131,9 +131,10 @@ def test_anomaly_scores_find_planted_faults_and_nothing_else(spark, tmp_path):
     scores = learning.recording_anomaly_scores(spark, folder)
     assert scores.count() == len(rows)
     flagged = dict(rows_of(scores.select("record_id", "anomaly").dropna()))
-    assert flagged == {0: "rate", 1: "length", 3: "rate", 40: "calib"}
+    assert flagged == {0: "rate", 1: "length", 3: "rate", 40: "calib", 80: "length"}
     assert scores.where("record_id = 40").first().anomaly_score == pytest.approx(math.log(1024) / 0.05)
-    assert rows_of(scores.where(F.isnull("anomaly_score")).select("record_id")) == [(80,)]
+    assert scores.where(F.isnull("anomaly_score")).isEmpty()
+    assert rows_of(scores.where("profile <> 'installation'").select("record_id", "profile")) == [(80, "model")]
 
 
 def test_anomaly_scores_cover_every_matched_record(spark, data_dir):
