@@ -5,8 +5,10 @@ FROM (
     SELECT network, station, start_date, npts,
         max(last_day) FILTER (last_day < start_date) + 1 AS gap_from,
         min(first_day) FILTER (first_day > start_date) - 1 AS gap_to
-    FROM clean_recordings JOIN valid_periods ON station = estacao AND network = sigla_da_rede
+    FROM clean_recordings AS r LEFT JOIN valid_periods ON station = estacao AND network = sigla_da_rede
+    WHERE start_date IS NOT NULL
+        AND EXISTS (FROM station_registry AS s WHERE s.estacao = r.station AND s.sigla_da_rede = r.network)
     GROUP BY record_id, network, station, start_date, npts
-    HAVING NOT bool_or(start_date BETWEEN first_day AND last_day)
+    HAVING count(*) FILTER (start_date BETWEEN first_day AND last_day) = 0
 )
 GROUP BY network, station, gap_from, gap_to

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seismart.functions.parsing import UNKNOWN, finite, read_compact_date, read_decimal_comma, read_instant
 from seismart.functions.utc import MICROS_PER_SECOND
-from seismart.operators.joins import balanced_join
+from seismart.operators.joins import balanced_join, having_keys
 from seismart.warehouse.cleaning import COORDINATES, INSTANTS, PERIOD_DATES
 from seismart.warehouse.facts import ACTIVE, INACTIVE, STATION, match_periods, valid_periods
 
@@ -113,9 +113,11 @@ def reconcile(recordings: DataFrame, periods: DataFrame) -> DataFrame:
 def uncovered_stretches(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     """The stretches before, between and after a station's periods in which it recorded, with what they lose.
 
+    A registered station without any valid period has one stretch that is open at both ends.
     Periods and recordings are reduced to one row per day first, so the calendar bounds a station's window.
     """
     records = recordings.select("record_id", *STATION, F.col("start_date").alias("day"), "npts").distinct()
+    records = having_keys(records, periods.select(*STATION).distinct(), STATION)
     openings = valid_periods(periods).select(*STATION, F.col("data_inicio").alias("day"), "valid_until")
     days = (
         records.unionByName(openings, allowMissingColumns=True)
@@ -128,7 +130,7 @@ def uncovered_stretches(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     next_opening = F.min(F.when(F.isnotnull("until"), F.col("day"))).over(station.orderBy(F.desc("day")))
     return (
         days.withColumns({"gap_from": F.date_add(covered_until, 1), "gap_to": F.date_sub(next_opening, 1)})
-        .where("day >= gap_from OR (gap_from IS NULL AND gap_to IS NOT NULL)")
+        .where("day >= gap_from OR gap_from IS NULL")
         .groupBy(*STATION, "gap_from", "gap_to")
         .agg(
             F.count("*").alias("recorded_days"),
