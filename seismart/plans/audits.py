@@ -9,13 +9,13 @@ from seismart.rdf.observations import measure_violations
 from seismart.rdf.ontology import Namespaces
 from seismart.runtime import materialize, scratch_folder
 from seismart.sources.inputs import RECORDINGS, REGISTRY_REVISIONS, STATION_REGISTRY
-from seismart.sources.parquet import read_table, write_table
+from seismart.sources.parquet import write_table
 from seismart.warehouse import quality
-from seismart.warehouse.build import Warehouse, star_dimensions
+from seismart.warehouse.build import Warehouse, star_dimensions, stored_table
 from seismart.warehouse.cleaning import clean_registry
 from seismart.warehouse.cube import ATTRIBUTES, PLACE
 from seismart.warehouse.dimensions import provider_dimension
-from seismart.warehouse.facts import calendar_keys, facts_with_station_keys, measurement_fact
+from seismart.warehouse.facts import facts_with_station_keys, measurement_fact
 from seismart.warehouse.labels import with_harvest_labels
 from seismart.warehouse.registry import double_bookings, period_overlaps, revised_registry
 from seismart.warehouse.schema import FACT, Table
@@ -25,7 +25,7 @@ from seismart.warehouse.status import deleted_on, status_periods
 
 def _stored_dimensions(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     """The eleven dimensions as they lie in a warehouse folder, even if its last build was stopped."""
-    return {table: read_table(spark, folder, table.name) for table in ATTRIBUTES}
+    return {table: stored_table(spark, folder, table).read() for table in ATTRIBUTES}
 
 
 def dimension_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def audit_many_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions and the fact does not, as after a rebuild that stopped early.
     """
     if Warehouse.is_at(spark, data_dir):
-        facts, dimensions = read_table(spark, data_dir, FACT.name), _stored_dimensions(spark, data_dir)
+        facts, dimensions = stored_table(spark, data_dir, FACT).read(), _stored_dimensions(spark, data_dir)
     else:
         data = SourceData(spark, data_dir)
         revised = revised_registry(STATION_REGISTRY.read(spark, data_dir), REGISTRY_REVISIONS.read(spark, data_dir))
@@ -118,5 +118,4 @@ def listed_while_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_observation_measures(spark: SparkSession, data_dir: str, namespaces: Namespaces = Namespaces()) -> DataFrame:
     """Find the observations that would be published with no value, or several, for one of the cube's measures."""
     data = SourceData(spark, data_dir)
-    facts = facts_with_station_keys(data.recordings, data.periods).withColumns(calendar_keys())
-    return measure_violations(facts, namespaces)
+    return measure_violations(facts_with_station_keys(data.recordings, data.periods), namespaces)

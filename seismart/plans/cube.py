@@ -12,7 +12,7 @@ from seismart.operators.ranking import top_per_group
 from seismart.runtime import materialize, scratch_folder
 from seismart.sources.parquet import write_table
 from seismart.warehouse import schema
-from seismart.warehouse.cube import DATE, MEASURES, PLACE, SENSOR_TYPE, TIME, MemberFilter, query_cube, select_facts
+from seismart.warehouse.cube import DATE, MEASURES, PLACE, SENSOR_TYPE, TIME, MemberFilter, dice, query_cube
 from seismart.warehouse.sources import fact_source
 
 _REGIONS = hierarchy(state="estado", city="cidade")
@@ -72,7 +72,7 @@ def cube_dice(
     role: str = "start",
 ) -> DataFrame:
     """Filter the members of some dimensions, and total the measures by levels of others."""
-    return aggregate(select_facts(fact_source(spark, data_dir), by, where, role), by, MEASURES)
+    return dice(fact_source(spark, data_dir), by, where, role)
 
 
 def measures_by_configuration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,6 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seismart.operators.joins import SALT, salted
-from seismart.runtime import materialize
-
 TRIPLE = ("subject", "predicate", "object", "object_kind", "datatype", "lang")
 TRIPLE_SCHEMA = ", ".join(f"{name} string" for name in TRIPLE)
 
@@ -45,17 +42,3 @@ def emit(rows: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     computed = rows.select(*(term.alias(names[identity]) for identity, term in terms.items()))
     triples = computed.select(F.stack(F.lit(len(patterns)), *cells).alias(*TRIPLE))
     return triples.dropna(subset=["subject", "predicate", "object"])
-
-
-def emit_distinct(rows: DataFrame, identity: Column, patterns: Sequence[Pattern]) -> DataFrame:
-    """Like ``emit`` without repeats, for patterns with different predicates and one shared subject.
-
-    ``identity`` is a 64-bit hash that is equal wherever the subject is. Most subjects come from a
-    single row, which cannot repeat a triple, so only the triples of the others are shuffled. A
-    hash collision merely sends a row the longer way.
-    """
-    rows = rows.withColumn("_identity", identity)
-    shared = materialize(rows.groupBy("_identity").count().where("count > 1").select("_identity"))
-    rows, shared = salted(rows, shared, ["_identity"])
-    alone, pooled = (rows.join(shared, ["_identity", SALT], how) for how in ("left_anti", "left_semi"))
-    return emit(alone, patterns).unionByName(emit(pooled, patterns).distinct())

@@ -40,27 +40,16 @@ def _turtle_lines(written: DataFrame, folders: Sequence[str], is_distinct: bool)
     """Lay out one block per subject: its term, a line per triple that ends in ``;``, and a full stop.
 
     A block is never assembled in memory. Repeats are removed across all tasks, and only the last
-    sort, which spills, brings a block's lines to the one file that must hold them.
+    shuffle brings a block's lines to the one file that must hold them. They are sorted by subject alone.
     """
-    block, full_stop = [*folders, "subject_term"], F.lit(f"{_INDENT}.")
     verb = F.when(F.col("predicate_term") == f"<{RDF_TYPE}>", "a").otherwise(F.col("predicate_term"))
-    statement = F.concat(F.lit(_INDENT), verb, F.lit(" "), "object_term", F.lit(" ;"))
-    if is_distinct:
-        in_block = Window.partitionBy(*block).orderBy("text")
-        head = F.when(F.lag("text").over(in_block).isNull(), F.col("subject_term"))
-        tail = F.when(F.lead("text").over(in_block).isNull(), full_stop)
-        lines = F.concat_ws("\n", head, "text", tail)
-        return written.withColumn("text", statement).select(*folders, lines.alias("value"))
-
-    # Every triple brings a first and a last line, and removing the repeats leaves one of each.
-    parts = F.array(F.lit(None).cast("string"), statement, full_stop)
-    return (
-        written.select(*block, F.posexplode(parts).alias("part", "text"))
-        .distinct()
-        .repartition(*block)
-        .sortWithinPartitions(*block, "part", "text")
-        .select(*folders, F.coalesce("text", "subject_term").alias("value"))
-    )
+    statement = F.concat(F.lit(_INDENT), verb, F.lit(" "), "object_term", F.lit(" ;")).alias("text")
+    statements = written.select(*folders, "subject_term", statement)
+    in_block = Window.partitionBy(*folders, "subject_term").orderBy("subject_term")
+    head = F.when(F.row_number().over(in_block) == 1, F.col("subject_term"))
+    tail = F.when(F.lead("text").over(in_block).isNull(), f"{_INDENT}.")
+    lines = F.concat_ws("\n", head, "text", tail).alias("value")
+    return (statements if is_distinct else statements.distinct()).select(*folders, lines)
 
 
 def write_graph(triples: DataFrame, path: str, format: str, folders: Sequence[str] = (), clean: bool = False) -> None:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,172 +15,186 @@ from seismart.runtime import constant_table, materialize_and_measure, scratch_sc
 from seismart.sources import files
 from seismart.sources.parquet import table_path
 
-# How many subfolders a new table without a time axis gets. By default it is one per core.
+# How many subfolders a new table without a time axis gets. By default its first batch decides.
 BUCKETS_SETTING = "spark.seismart.buckets"
-# A partition is compacted once most of its files, and at least this many, are below this size.
+MIN_BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
+# A partition is compacted once it has this many files, and they are below this size on average.
 SMALL_FILES, SMALL_FILE_BYTES = 64, 4 << 20
 
 Partition = tuple[int, ...]
 
 
+def in_one_folder() -> dict[str, Column]:
+    """The layout of a table that is small, or that every change reads whole anyway."""
+    return {"bucket": F.lit(0)}
+
+
 def by_month(date: Column) -> dict[str, Column]:
-    """A layout in folders by year and month."""
-    return {"ano": F.year(date), "mes": F.month(date)}
+    """A layout in folders by year and month. Rows without a date lie in month 0 of year 0."""
+    return {"ano": F.zeroifnull(F.year(date)), "mes": F.zeroifnull(F.month(date))}
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """A Parquet table that one writer at a time changes by key. Any Parquet reader can read it.
 
     ``layout`` computes the integer partition columns of a row; rows with equal ``keys`` must share
-    a partition. A change reads and rewrites only the partitions it touches. Every change can be
-    repeated without effect, so a job that was stopped is simply run again.
+    a partition. Without a layout, rows lie in buckets by the hash of their first key. A change opens
+    and rewrites only the partitions it touches. Every change can be repeated without effect, so a job
+    that was stopped is simply run again.
 
     ``generated`` columns are computed from the others, in their order, as rows are written. Wide
     values such as hash keys thus pass through no shuffle.
     """
 
-    spark: SparkSession
-    folder: str
-    name: str
-    schema: str
-    keys: Sequence[str]
-    layout: Mapping[str, Column]
-    generated: Mapping[str, Column] = field(default_factory=dict)
-
-    @classmethod
-    def bucketed(cls, spark: SparkSession, folder: str, name: str, schema: str, keys: Sequence[str]) -> StoredTable:
-        """A table that is laid out by the hash of its first key column."""
-        note = files.join(table_path(folder, name), "_BUCKETS")
-        if not (files.exists(spark, note) and files.read_text(spark, note)):
-            files.write_text(spark, note, spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-        bucket = F.pmod(F.xxhash64(keys[0]), F.lit(int(files.read_text(spark, note))))
-        return cls(spark, folder, name, schema, keys, {"bucket": bucket.cast("int")})
-
-    @property
-    def path(self) -> str:
-        """The table's own folder."""
-        return table_path(self.folder, self.name)
-
-    @cached_property
-    def columns(self) -> list[str]:
-        """The declared columns."""
-        return StructType.fromDDL(self.schema).names
-
-    @property
-    def given_columns(self) -> list[str]:
-        """The columns that new rows must have."""
-        return [name for name in self.columns if name not in self.generated]
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        layout: Mapping[str, Column] | None = None,
+        generated: Mapping[str, Column] | None = None,
+    ) -> None:
+        self.spark, self.path, self.schema, self.keys = spark, table_path(folder, name), schema, keys
+        self.generated = generated or {}
+        self.columns: list[str] = StructType.fromDDL(schema).names
+        self.given_columns = [column for column in self.columns if column not in self.generated]
+        self.partition_columns = list(layout or ["bucket"])
+        self._layout = layout
+        self._staged_rows, self._staging_note = (files.join(self.path, "_staging", n) for n in ("rows", "pending.json"))
 
     def is_new(self) -> bool:
         """Whether no row was ever stored."""
         self._finish_rewrite()
         return not self._has_partitions(self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; none if nothing was written yet."""
+    def read(self, with_partitions: bool = False) -> DataFrame:
+        """The rows stored now; none if nothing was written yet. Filters on the partition columns skip folders."""
         self._finish_rewrite()
-        return self._scan(self.path).select(*self.columns)
+        rows = self._scan(self.path)
+        return rows if with_partitions else rows.select(*self.columns)
 
     def matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that equal one of ``rows`` in the columns ``on``, which must fix the partition.
 
-        Only the partitions of ``rows`` are scanned, and while ``rows`` are few the table is not shuffled.
+        Only the partitions of ``rows`` are opened, and while ``rows`` are few the table is not shuffled.
         """
         if self.is_new():
             return self.read()
-        near = self._scan(self.path, self._partitions(rows))
-        return having_keys(near, rows.select(*on).distinct(), on).select(*self.columns)
+        return having_keys(self._open(self._partitions(rows)), rows.select(*on).distinct(), on).select(*self.columns)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store the rows in place of the whole table."""
+        self._write(rows, self.path, "overwrite", F.count("*"))
 
     def insert_missing(self, rows: DataFrame) -> int:
         """Append the rows whose keys are not stored yet, and return their number."""
         if self.is_new():
             return self._write(rows, self.path, "append", F.count("*"))
-        self._compact()
         with scratch_scope():
             batch, touched = self._take_in(rows.select(*self.given_columns))
+            self._compact(touched)
             # The table is filtered by the batch first, so a small batch does not make it shuffle.
-            present = having_keys(self._scan(self.path, touched), batch, self.keys)
+            present = having_keys(self._open(touched), batch, self.keys)
             return self._write(lacking_keys(batch, present, self.keys), self.path, "append", F.count("*"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store the rows in place of all stored rows with their keys."""
-        self.merge(rows, F.lit(False))
+        if self.is_new():
+            self._swap_in(self._arranged(rows))
+        else:
+            self.merge(rows, F.lit(False))
 
     def merge(self, changes: DataFrame, is_deletion: Column) -> None:
-        """Remove the stored rows with the keys of ``changes``, and add those that are no deletions."""
-        if self.is_new():
-            self._swap_in(self._arranged(changes.where(~is_deletion)))
-            return
+        """Remove the stored rows with the keys of ``changes``, and add those that are no deletions: all or none."""
         with scratch_scope():
+            self._finish_rewrite()
             batch, touched = self._take_in(changes.select(*self.given_columns, is_deletion.alias("_is_deletion")))
-            kept = lacking_keys(self._scan(self.path, touched), batch, self.keys).select(*self.given_columns)
-            self._stage(kept.unionByName(batch.where("NOT _is_deletion").select(*self.given_columns)), touched)
-        self._finish_rewrite()
+            kept = lacking_keys(self._open(touched), batch, self.keys).select(*self.given_columns)
+            self._rewrite(kept.unionByName(batch.where("NOT _is_deletion").select(*self.given_columns)), touched)
 
     def delete(self, unwanted: DataFrame, on: Sequence[str]) -> None:
         """Remove the stored rows that equal a row of ``unwanted`` in the columns ``on``."""
-        touched = self._partitions(having_keys(self.read(), unwanted, on))
-        self._stage(lacking_keys(self._scan(self.path, touched), unwanted, on), touched)
-        self._finish_rewrite()
-
-    def _compact(self) -> None:
-        """Rewrite the partitions that appends have left in many small files. Other files are only listed."""
-        if files.files_per_folder(self.spark, self.path) < SMALL_FILES / 16:
-            return
-        is_small = F.col("length") < SMALL_FILE_BYTES
-        listed = self.spark.read.format("binaryFile").load(self.path).groupBy(*self.layout)
-        counts = listed.agg(F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large"))
-        fragmented = counts.where(F.col("small") >= F.greatest("large", F.lit(SMALL_FILES))).select(*self.layout)
-        partitions = [tuple(row) for row in fragmented.collect()]
-        self._stage(self._scan(self.path, partitions), partitions)
-        self._finish_rewrite()
+        if not self.is_new():
+            touched = self._partitions(having_keys(self.read(), unwanted, on))
+            self._rewrite(lacking_keys(self._open(touched), unwanted, on), touched)
+
+    def _layout_for(self, rows: DataFrame) -> Mapping[str, Column]:
+        """The layout. The number of hash buckets is fixed by the first rows, and noted beside them."""
+        if self._layout is None:
+            note = files.join(self.path, "_BUCKETS")
+            if not (files.exists(self.spark, note) and files.read_text(self.spark, note)):
+                count = self.spark.conf.get(BUCKETS_SETTING, None) or max(rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS)
+                files.write_text(self.spark, note, str(count))
+            buckets = int(files.read_text(self.spark, note))
+            self._layout = {"bucket": F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).cast("int")}
+        return self._layout
+
+    def _folder(self, partition: Partition) -> str:
+        return files.join(self.path, *(f"{name}={value}" for name, value in zip(self.partition_columns, partition)))
+
+    def _stored(self, partitions: Sequence[Partition]) -> list[Partition]:
+        return [each for each in partitions if files.exists(self.spark, self._folder(each))]
+
+    def _compact(self, partitions: Sequence[Partition]) -> None:
+        """Rewrite those of the partitions that appends have left in many small files."""
+        sizes = {each: files.size_summary(self.spark, self._folder(each)) for each in self._stored(partitions)}
+        chosen = [each for each, (count, size) in sizes.items() if count >= max(SMALL_FILES, size / SMALL_FILE_BYTES)]
+        if chosen:
+            self._rewrite(self._open(chosen), chosen)
 
     def _has_partitions(self, path: str) -> bool:
-        return files.has_subfolders(self.spark, path, f"{next(iter(self.layout))}=")
+        return files.has_subfolders(self.spark, path, f"{self.partition_columns[0]}=")
 
     def _partitions(self, rows: DataFrame) -> list[Partition]:
         """The partitions of ``rows``. The calendar or the bucket count bounds their number."""
-        return [tuple(row) for row in rows.select(*self.layout.values()).distinct().collect()]
+        return [tuple(row) for row in rows.select(*self._layout_for(rows).values()).distinct().collect()]
 
     def _take_in(self, rows: DataFrame) -> tuple[DataFrame, list[Partition]]:
         """Compute a batch once, learning its partitions on the way."""
-        batch, partitions = materialize_and_measure(rows, F.collect_set(F.array(*self.layout.values())))
+        batch, partitions = materialize_and_measure(rows, F.collect_set(F.array(*self._layout_for(rows).values())))
         return batch, [tuple(each) for each in partitions]
 
-    def _scan(self, path: str, partitions: Sequence[Partition] | None = None) -> DataFrame:
-        schema = ", ".join([self.schema, *(f"{name} int" for name in self.layout if name not in self.columns)])
-        if not self._has_partitions(path):
+    def _read(self, base: str, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema + "".join(f", {name} int" for name in self.partition_columns if name not in self.columns)
+        if not folders:
             return constant_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(path)
-        if partitions is None:
-            return rows
-        return rows.where(F.concat_ws("/", *self.layout).isin(["/".join(map(str, each)) for each in partitions]))
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
+    def _scan(self, path: str) -> DataFrame:
+        return self._read(path, [path] if self._has_partitions(path) else [])
+
+    def _open(self, partitions: Sequence[Partition]) -> DataFrame:
+        """The rows of some partitions. No other folder is even listed."""
+        return self._read(self.path, [self._folder(each) for each in self._stored(partitions)])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few tasks, yet split a huge partition."""
-        rows = rows.select(*self.given_columns).withColumns(dict(self.layout)).hint("rebalance", *self.layout)
+        rows = rows.select(*self.given_columns)
+        rows = rows.withColumns(dict(self._layout_for(rows))).hint("rebalance", *self.partition_columns)
         for name, value in self.generated.items():
             rows = rows.withColumn(name, value)
-        return rows.select(*dict.fromkeys([*self.columns, *self.layout]))
+        return rows.select(*dict.fromkeys([*self.columns, *self.partition_columns]))
 
     def _write(self, rows: DataFrame, path: str, mode: str, aggregate: Column) -> Any:
         """Write the rows and return an aggregate over them."""
         written = Observation()
         writer = self._arranged(rows).observe(written, aggregate.alias("value")).write
-        writer.option("partitionOverwriteMode", "static").parquet(path, mode=mode, partitionBy=list(self.layout))
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode, self.partition_columns)
         return written.get["value"]
 
     def _swap_in(self, partitions: DataFrame) -> None:
         writer = partitions.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.layout))
+        writer.parquet(self.path, "overwrite", self.partition_columns)
 
-    def _stage(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Write the new content of partitions beside the table, then note that it is complete."""
+    def _rewrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+        """Write the new content of partitions beside the table, note that it is complete, and copy it in."""
         if partitions:
-            filled = self._write(rows, self._staged_rows, "overwrite", F.collect_set(F.array(*self.layout)))
+            filled = self._write(rows, self._staged_rows, "overwrite", F.collect_set(F.array(*self.partition_columns)))
             emptied = sorted(set(partitions) - set(map(tuple, filled)))
             files.write_text(self.spark, self._staging_note, json.dumps({"emptied": emptied}))
+            self._finish_rewrite()
 
     def _finish_rewrite(self) -> None:
         """Copy completely staged partitions into the table.
@@ -196,14 +208,5 @@ class StoredTable:
         staged = self._scan(self._staged_rows)
         self._swap_in(staged)
         for partition in json.loads(note)["emptied"]:
-            folder = files.join(self.path, *(f"{name}={value}" for name, value in zip(self.layout, partition)))
-            staged.drop(*self.layout).limit(0).write.parquet(folder, mode="overwrite")
+            staged.drop(*self.partition_columns).limit(0).write.parquet(self._folder(partition), mode="overwrite")
         files.write_text(self.spark, self._staging_note, "")
-
-    @property
-    def _staged_rows(self) -> str:
-        return files.join(self.path, "_staging", "rows")
-
-    @property
-    def _staging_note(self) -> str:
-        return files.join(self.path, "_staging", "pending.json")

@@ -2,6 +2,6 @@
 
 Rows come months late and none may be dropped, so no watermark could ever expire Spark's own state.
 These jobs hold none. What they must remember is in partitioned Parquet tables, of which a
-micro-batch reads only the partitions it touches. Each micro-batch can be replayed without effect,
+micro-batch opens only the partitions it touches. Each micro-batch can be replayed without effect,
 which with the stream's checkpoint makes a resumed job neither lose nor double anything.
 """

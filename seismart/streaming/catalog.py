@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.runtime import cached, concurrently
-from seismart.sources.buffered import BufferedTable
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.labels import DELETED
 from seismart.warehouse.status import deciding_notices, notice_log, usable_notices
@@ -28,9 +27,9 @@ class LiveCatalog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         entries = "filename string, record_count bigint, last_record_id bigint, status_date date"
-        self.entries = BufferedTable(spark, folder, "live_catalog", entries, ["filename"])
+        self.entries = StoredTable(spark, folder, "live_catalog", entries, ["filename"])
         records = "filename string, record_id bigint"
-        self._records = StoredTable.bucketed(spark, folder, "catalog_records", records, ["filename", "record_id"])
+        self._records = StoredTable(spark, folder, "catalog_records", records, ["filename", "record_id"])
         self._notices = notice_log(spark, folder)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seismart.functions.utc import MICROS_PER_SECOND
+from seismart.functions.utc import MICROS_PER_SECOND, utc_date
 from seismart.operators.intervals import runs
-from seismart.operators.joins import lacking_keys
-from seismart.runtime import materialize
-from seismart.sources.stored import StoredTable
+from seismart.operators.joins import having_keys
+from seismart.runtime import cached, materialize, materialize_and_measure
+from seismart.sources.stored import StoredTable, by_month
 from seismart.warehouse.coverage import recorded_intervals
 from seismart.warehouse.facts import STATION
 
@@ -19,8 +19,9 @@ _ID_BLOCK_BITS, _ID_BLOCKS = 26, 4096
 class RecordingRuns:
     """A sink that merges new recordings into the stored runs of their stations.
 
-    A log says which batch first brought each record, and a station's runs say which batch they
-    last took in. A replayed batch thus finds the same new records and skips the stations it has done.
+    A log says which batch first brought each record, and a run says which batch last changed it. A replayed
+    batch thus finds the same new records, and sees whether its runs are stored. Runs lie in folders by the
+    month of their end, so a batch reads none that ended before its earliest record.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int) -> None:
@@ -30,23 +31,33 @@ class RecordingRuns:
         # Ids rise with arrival, so a batch is checked against a few blocks of the log however late its rows are.
         id_blocks = {"block": F.pmod(F.shiftright("record_id", _ID_BLOCK_BITS), F.lit(_ID_BLOCKS)).cast("int")}
         self._records = StoredTable(spark, folder, "run_records", records, ["record_id"], id_blocks)
-        self._runs = StoredTable.bucketed(spark, folder, "recording_runs", stored_runs, ["station", "network"])
+        months = by_month(utc_date(F.col("run_end")))
+        self._runs = StoredTable(spark, folder, "recording_runs", stored_runs, [*STATION, "run_end"], months)
         self._pause = pause_seconds * MICROS_PER_SECOND
 
     def __call__(self, recordings: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint")
         usable = recordings.dropna(subset=list(STATION)).where("end_ts >= start_ts").withColumn("batch_id", this_batch)
-        self._records.insert_missing(usable.select(*self._records.columns).distinct())
+        with cached(usable.select(*self._records.columns).distinct()) as records:
+            self._records.insert_missing(records)
+            fresh = self._records.matching(records, ["record_id"]).where(F.col("batch_id") == this_batch)
+            counted = recorded_intervals(fresh, STATION).withColumn("record_count", F.lit(1))
+            reach = utc_date(F.timestamp_micros(F.min("start") - self._pause))
+            new, first_month = materialize_and_measure(self._joined(counted), F.year(reach) * 12 + F.month(reach))
 
-        fresh = self._records.read().where(F.col("batch_id") == this_batch)
-        done = self._runs.read().where(F.col("batch_id") == this_batch).select(*STATION).distinct()
-        counted = recorded_intervals(fresh, STATION).withColumn("record_count", F.lit(1))
-        new = materialize(lacking_keys(runs(counted, STATION, self._pause, "record_count"), done, STATION))
+        recent = self._runs.read(with_partitions=True).where(F.col("ano") * 12 + F.col("mes") >= F.lit(first_month))
+        if not recent.where(F.col("batch_id") == this_batch).isEmpty():
+            return
         micros = F.unix_micros("run_start").alias("start"), F.unix_micros("run_end").alias("end")
-        earlier = self._runs.matching(new, STATION).select(*STATION, *micros, "record_count")
-        merged = runs(new.unionByName(earlier), STATION, self._pause, "record_count")
+        earlier = having_keys(recent, new, STATION).select(*STATION, *micros, "record_count")
+        merged = materialize(self._joined(new.unionByName(earlier)).select(*earlier.columns))
+        gone, come = earlier.subtract(merged).withColumn("gone", F.lit(True)), merged.subtract(earlier)
         instants = {"run_start": F.timestamp_micros("start"), "run_end": F.timestamp_micros("end")}
-        self._runs.upsert(merged.withColumns({**instants, "batch_id": this_batch}))
+        changes = gone.unionByName(come, allowMissingColumns=True).withColumns({**instants, "batch_id": this_batch})
+        self._runs.merge(changes, is_deletion=F.isnotnull("gone"))
+
+    def _joined(self, intervals: DataFrame) -> DataFrame:
+        return runs(intervals, STATION, self._pause, "record_count")
 
     def read(self) -> DataFrame:
         """The current runs."""

@@ -1,28 +1,47 @@
-"""Building the whole star schema into a folder, and opening it again."""
+"""The stored star schema: building it into a folder, and opening it again.
+
+There is one kind of warehouse. However its facts got there, it can be changed (see ``incremental``),
+queried, audited and published. The fact and the time dimensions lie in folders by month.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seismart.operators.audits import null_report, table_summary
-from seismart.operators.star import star_join
+from seismart.functions.utc import utc_date
+from seismart.operators.audits import broken_foreign_keys, null_report, table_summary
+from seismart.operators.star import Link, star_join
 from seismart.runtime import concurrently, scratch_scope
 from seismart.sources import files
-from seismart.sources.parquet import read_table, write_table
+from seismart.sources.inputs import RECORDINGS
+from seismart.sources.parquet import write_table
+from seismart.sources.stored import StoredTable, by_month, in_one_folder
 from seismart.warehouse import cube, dimensions
 from seismart.warehouse.cleaning import ingest_recordings, ingest_registry
-from seismart.warehouse.facts import measurement_fact
-from seismart.warehouse.labels import label_dimensions
-from seismart.warehouse.schema import CONFIGURATION, DATA_OBJECT, FACT, MEASUREMENT_ROLES, PROVIDER, Table
+from seismart.warehouse.facts import calendar_keys, labelled_facts
+from seismart.warehouse.labels import FACT_ORDER, label_dimensions
+from seismart.warehouse.schema import (
+    CONFIGURATION,
+    DATA_OBJECT,
+    FACT,
+    FACT_COLUMNS,
+    LABEL_TABLES,
+    MEASUREMENT_ROLES,
+    PROVIDER,
+    SCHEMAS,
+    Table,
+)
 
 log = logging.getLogger(__name__)
 
-# Lists the tables of a finished build, one per line. It is empty while a build is under way.
-MANIFEST = "_TABLES"
+# Describes a finished build in JSON. It is empty while a build is under way.
+MANIFEST = "_WAREHOUSE"
 REPORTS = "_reports"
 
 
@@ -41,79 +60,129 @@ def star_dimensions(recordings: DataFrame, periods: DataFrame) -> dict[Table, Da
     }
 
 
-def _store_tables(recordings: DataFrame, periods: DataFrame, folder: str, data_objects: bool) -> dict[Table, DataFrame]:
-    spark = recordings.sparkSession
-
-    def store_fact() -> DataFrame:
-        return write_table(measurement_fact(recordings, periods), folder, FACT.name)
-
-    def store_dimensions() -> dict[Table, DataFrame]:
-        planned = star_dimensions(recordings, periods)
-        if data_objects:
-            planned[DATA_OBJECT] = dimensions.data_object_dimension(recordings)
-        writes = [partial(write_table, rows, folder, table.name) for table, rows in planned.items()]
-        stored = dict(zip(planned, concurrently(spark, writes)))
-        nulls = null_report({table.name: rows for table, rows in stored.items()})
-        write_table(nulls, files.join(folder, REPORTS), "dimension_nulls")
-        return stored
-
-    fact, stored_dimensions = concurrently(spark, [store_fact, store_dimensions])
-    return {**stored_dimensions, FACT: fact}
+def stored_table(spark: SparkSession, folder: str, table: Table) -> StoredTable:
+    """A table of the warehouse in the folder, with its keys and its layout."""
+    stored = partial(StoredTable, spark, folder, table.name, SCHEMAS[table])
+    if table == FACT:
+        return stored(FACT_ORDER, by_month(F.col("start_date")), calendar_keys())
+    for role in MEASUREMENT_ROLES:
+        if table == role.times:
+            return stored(["timestamp"], by_month(utc_date(F.col("timestamp"))), dimensions.time_attributes(role))
+    # Rows from the hand-kept sheet can share a key, so only the whole row tells them apart.
+    whole_row = [column.split()[0] for column in SCHEMAS[table].split(",")]
+    return stored(whole_row if table in (PROVIDER, CONFIGURATION) else [table.key], in_one_folder())
 
 
 class Warehouse:
-    """A completely built warehouse folder."""
+    """A completely built warehouse folder.
+
+    ``has_data_objects`` says that it describes each file, and ``has_own_ids`` that the record ids
+    of its facts came from the listing, so that later batches can be told from repeated ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
-        self.table_names = files.read_text(spark, files.join(folder, MANIFEST)).split()
-        if not self.table_names:
+        self.spark, self.folder, self.reports = spark, folder, files.join(folder, REPORTS)
+        manifest = files.read_text(spark, files.join(folder, MANIFEST))
+        if not manifest:
             raise IncompleteWarehouseError(f"the last build of {folder} has not finished; run it again")
-        self._tables: dict[Table, DataFrame] = {}
+        self.has_data_objects, self.has_own_ids = map(json.loads(manifest).get, ("data_objects", "own_ids"))
+        self._tables: dict[Table, StoredTable] = {}
 
     @staticmethod
     def is_at(spark: SparkSession, folder: str) -> bool:
         """Whether a build has ever been started in the folder."""
         return files.exists(spark, files.join(folder, MANIFEST))
 
+    @classmethod
+    def is_complete(cls, spark: SparkSession, folder: str) -> bool:
+        """Whether the last build in the folder has finished."""
+        return cls.is_at(spark, folder) and bool(files.read_text(spark, files.join(folder, MANIFEST)))
+
+    @classmethod
+    def store(
+        cls, spark: SparkSession, folder: str, *plans: Callable[[], Mapping[Table, DataFrame]], own_ids: bool
+    ) -> Warehouse:
+        """Replace tables by those that the plans give. Plans and writes all run side by side."""
+
+        def write(plan: Callable[[], Mapping[Table, DataFrame]]) -> dict[Table, StoredTable]:
+            tables = {table: (stored_table(spark, folder, table), rows) for table, rows in plan().items()}
+            concurrently(spark, [partial(stored.replace, rows) for stored, rows in tables.values()])
+            return {table: stored for table, (stored, _) in tables.items()}
+
+        manifest = files.join(folder, MANIFEST)
+        files.write_text(spark, manifest, "")
+        parts = concurrently(spark, [partial(write, plan) for plan in plans])
+        tables = {table: stored for part in parts for table, stored in part.items()}
+        files.write_text(spark, manifest, json.dumps({"data_objects": DATA_OBJECT in tables, "own_ids": own_ids}))
+        warehouse = cls(spark, folder)
+        warehouse._tables.update(tables)
+        return warehouse
+
+    @classmethod
+    def build_from(
+        cls, recordings: DataFrame, periods: DataFrame, folder: str, data_objects: bool = False, own_ids: bool = True
+    ) -> Warehouse:
+        """Build eleven dimensions and the fact from cleaned rows, replacing earlier tables."""
+        plans = [lambda: {FACT: labelled_facts(recordings, periods)}, lambda: star_dimensions(recordings, periods)]
+        if data_objects:
+            plans.append(lambda: {DATA_OBJECT: dimensions.file_descriptions(recordings)})
+        with scratch_scope():
+            return cls.store(recordings.sparkSession, folder, *plans, own_ids=own_ids)
+
     @classmethod
     def build(
         cls, spark: SparkSession, raw_dir: str, folder: str, strict: bool = False, data_objects: bool = False
     ) -> Warehouse:
-        """Build eleven dimensions and the fact from the raw inputs, replacing earlier tables.
+        """Build the warehouse from the raw inputs, each of which is parsed once.
 
-        Each input is parsed once, and the tables are written side by side. ``_reports`` gets the
-        unreadable values and the dimensions' nulls. ``strict`` fails on unreadable values before
-        any table is touched. ``data_objects`` adds the dimension that describes each file.
+        ``_reports`` gets what is unreadable and the dimensions' nulls. ``strict`` fails on the former
+        before any table is touched. ``data_objects`` adds the dimension that describes each file.
         """
-        reports, manifest = files.join(folder, REPORTS), files.join(folder, MANIFEST)
+        reports = files.join(folder, REPORTS)
         ingests = [partial(ingest, spark, raw_dir, reports, strict) for ingest in (ingest_recordings, ingest_registry)]
         with scratch_scope():
-            recordings, periods = (rows.drop("unreadable") for rows in concurrently(spark, ingests))
-            files.write_text(spark, manifest, "")
-            tables = _store_tables(recordings, periods, folder, data_objects)
-        files.write_text(spark, manifest, "\n".join(table.name for table in tables))
-        log.info("stored %d tables in %s; see %s for unreadable values and nulls", len(tables), folder, reports)
-        warehouse = cls(spark, folder)
-        warehouse._tables.update(tables)
+            inputs = (rows.drop("unreadable") for rows in concurrently(spark, ingests))
+            warehouse = cls.build_from(*inputs, folder, data_objects, RECORDINGS.has_own_ids(spark, raw_dir))
+        stored = warehouse.read_all([table for table in warehouse.tables if table != FACT])
+        write_table(null_report({table.name: rows for table, rows in stored.items()}), reports, "dimension_nulls")
+        log.info("stored %d tables in %s; see %s for flaws", len(warehouse.tables), folder, reports)
         return warehouse
 
-    def has(self, table: Table) -> bool:
-        """Whether the last build stored the table."""
-        return table.name in self.table_names
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that this warehouse has."""
+        return [table for table in SCHEMAS if table != DATA_OBJECT or self.has_data_objects]
 
-    def read(self, table: Table) -> DataFrame:
-        """A stored table."""
+    def stored(self, table: Table) -> StoredTable:
+        """A table with all its stored columns, for changing it."""
         if table not in self._tables:
-            self._tables[table] = read_table(self.spark, self.folder, table.name)
+            self._tables[table] = stored_table(self.spark, self.folder, table)
         return self._tables[table]
 
+    def read(self, table: Table) -> DataFrame:
+        """A table as it is now, with the columns of the star schema."""
+        rows = self.stored(table).read()
+        return rows.select(*FACT_COLUMNS) if table == FACT else rows.drop("record_id")
+
+    def read_all(self, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+        """Several tables, whose folders are listed side by side."""
+        return dict(zip(tables, concurrently(self.spark, [partial(self.read, table) for table in tables])))
+
     def summary(self) -> DataFrame:
         """The rows, distinct keys and null cells of each stored table."""
-        tables = [table for table in (*cube.ATTRIBUTES, DATA_OBJECT, FACT) if self.has(table)]
-        return table_summary({t.name: self.read(t) for t in tables}, {t.name: t.key for t in tables})
+        stored = self.read_all(self.tables)
+        return table_summary({t.name: rows for t, rows in stored.items()}, {t.name: t.key for t in stored})
+
+    def dangling_keys(self) -> DataFrame:
+        """The fact's foreign key values that lead to no dimension row."""
+        stored = self.read_all([table for table in self.tables if table != FACT])
+        broken = broken_foreign_keys(self.read(FACT), {table.key: rows for table, rows in stored.items()})
+        return broken.where("problem = 'missing'").select("key_column", "key_value", "fact_count")
+
+    def links_for(self, attributes: Sequence[str]) -> list[Link]:
+        """The dimensions to join for the attributes. Stored facts hold their own dates and times."""
+        return cube.links(self.read_all(cube.tables_with(attributes, among=(PROVIDER, CONFIGURATION, *LABEL_TABLES))))
 
     def facts_with(self, attributes: Sequence[str]) -> DataFrame:
-        """The stored facts, joined to those dimensions that have the attributes."""
-        needed = {table: self.read(table) for table in cube.tables_with(attributes)}
-        return star_join(self.read(FACT), cube.links(needed), attributes)
+        """The stored facts with the attributes, and with the ``ano`` and ``mes`` of their folder."""
+        return star_join(self.stored(FACT).read(with_partitions=True), self.links_for(attributes), attributes)

@@ -9,8 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seismart.functions.utc import date_parts, time_parts
-from seismart.operators.cuboids import Aggregate, Cuboid, Grain, aggregate_cuboids, grouping_columns, hierarchy
-from seismart.operators.star import Link
+from seismart.operators.cuboids import (
+    Aggregate,
+    Cuboid,
+    Grain,
+    grouping_columns,
+    hierarchy,
+    merge_cells,
+    merge_cuboids,
+    partial_cells,
+)
+from seismart.operators.star import Link, star_join
 from seismart.warehouse import schema
 from seismart.warehouse.schema import Table
 
@@ -57,7 +66,13 @@ class FactSource(Protocol):
     """Where a cube query gets its facts: the raw inputs or a stored warehouse."""
 
     def facts_with(self, attributes: Sequence[str]) -> DataFrame:
-        """One row per fact, with at least the measures and the named attributes."""
+        """One row per fact, with at least the measures and the named attributes.
+
+        Columns ``ano`` and ``mes``, if present, are those of the start, and filters on them skip files.
+        """
+
+    def links_for(self, attributes: Sequence[str]) -> list[Link]:
+        """The dimensions that ``facts_with`` would join to each fact, and that are better joined to totals."""
 
 
 def tables_with(attributes: Sequence[str], among: Iterable[Table] = tuple(ATTRIBUTES)) -> list[Table]:
@@ -83,14 +98,34 @@ def select_facts(
         if parts := {name: part for name, part in parts_of(F.col(column)).items() if name in needed}:
             derived |= parts
             needed = needed - set(parts) | {column}
-    facts = source.facts_with(sorted(needed)).withColumns(derived)
+    facts = source.facts_with(sorted(needed))
+    given = facts.columns if moment == schema.START else ()
+    return _passing(facts.withColumns({name: part for name, part in derived.items() if name not in given}), where)
+
+
+def _passing(rows: DataFrame, where: MemberFilter) -> DataFrame:
     for attribute, passes in where.items():
-        facts = facts.where(passes(F.col(attribute)))
-    return facts
+        rows = rows.where(passes(F.col(attribute)))
+    return rows
+
+
+def _cells(source: FactSource, by: Sequence[str], where: MemberFilter, role: str) -> DataFrame:
+    """Partial measures at ``by`` or finer. Facts are totalled by foreign key before any dimension is joined."""
+    late = source.links_for([*by, *where])
+    joined = {name for link in late for name in link.attributes} & {*by, *where}
+    own = list(dict.fromkeys([*(name for name in by if name not in joined), *(link.key for link in late)]))
+    facts = select_facts(source, own, {name: test for name, test in where.items() if name not in joined}, role)
+    cells = star_join(partial_cells(facts, own, MEASURES), late, joined)
+    return _passing(cells, {name: test for name, test in where.items() if name in joined})
+
+
+def dice(source: FactSource, by: Sequence[str], where: MemberFilter | None = None, role: str = "start") -> DataFrame:
+    """The measures of the facts that pass ``where``, by the given attributes."""
+    return merge_cells(_cells(source, by, where or {}, role), by, MEASURES)
 
 
 def query_cube(
     source: FactSource, cuboids: Sequence[Cuboid], where: MemberFilter | None = None, role: str = "start"
 ) -> DataFrame:
     """The measures in every cell of the cuboids, from one pass over the facts."""
-    return aggregate_cuboids(select_facts(source, grouping_columns(cuboids), where, role), cuboids, MEASURES)
+    return merge_cuboids(_cells(source, grouping_columns(cuboids), where or {}, role), cuboids, MEASURES)

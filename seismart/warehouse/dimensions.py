@@ -63,3 +63,9 @@ def data_object_dimension(recordings: DataFrame) -> DataFrame:
     records = recordings.select("filename", "record_id", "title", "file_format", "channel").distinct()
     named = records.dropna(subset="filename").withColumnRenamed("filename", DATA_OBJECT.key)
     return latest(named, [DATA_OBJECT.key], ["record_id"], count_as="record_count").drop("record_id")
+
+
+def file_descriptions(recordings: DataFrame) -> DataFrame:
+    """The same without the count, but with the ``record_id`` that a later description has to exceed."""
+    records = recordings.select("filename", "record_id", "title", "file_format", "channel").dropna(subset="filename")
+    return latest(records, ["filename"], ["record_id"]).withColumnRenamed("filename", DATA_OBJECT.key)

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from seismart.functions.keys import date_key, instant_key
 from seismart.operators.validity import join_valid_periods
+from seismart.runtime import materialize
+from seismart.warehouse.cleaning import PERIOD_DATES
 from seismart.warehouse.dimensions import with_station_keys
 from seismart.warehouse.labels import with_label_keys
-from seismart.warehouse.schema import DATA_OBJECT, FACT_COLUMNS, MEASUREMENT_ROLES
+from seismart.warehouse.schema import DATA_OBJECT, FACT_COLUMNS, MEASUREMENT_ROLES, MOMENTS, STATION_KEYS
 
 # How the sheet says whether a period is still running.
 ACTIVE, INACTIVE = "Sim", "Não"
 
 STATION = ("network", "station")
+FACT_INPUTS = ("record_id", "filename", *STATION, *MOMENTS, "tamanho", "npts", "delta", "sampling_rate", "calib")
 
 _FACT_NAMES = {
     "numero_de_pontos": "npts",
@@ -61,7 +64,22 @@ def facts_with_station_keys(recordings: DataFrame, periods: DataFrame) -> DataFr
     return matched_facts(recordings, with_station_keys(periods))
 
 
+def distinct_facts(recordings: DataFrame, periods: DataFrame) -> DataFrame:
+    """The recordings' facts with their station keys, each (record_id, registry_id) once."""
+    return facts_with_station_keys(recordings.select(*FACT_INPUTS).distinct(), periods)
+
+
+def labelled_facts(recordings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Facts with their station and label keys. Labelling passes over them twice, so the keyed periods are staged."""
+    keyed = with_station_keys(periods).select(*STATION, "registry_id", *PERIOD_DATES, "ativa", *STATION_KEYS)
+    return with_label_keys(matched_facts(recordings, materialize(keyed)))
+
+
+def recordings_of(facts: DataFrame) -> DataFrame:
+    """The recordings that stored facts came from, as far as facts depend on them."""
+    return facts.withColumnsRenamed(_FACT_NAMES).select(*FACT_INPUTS)
+
+
 def measurement_fact(recordings: DataFrame, periods: DataFrame) -> DataFrame:
     """The fact table: eleven hashed foreign keys, five measures and the file's name."""
-    labelled = with_label_keys(facts_with_station_keys(recordings, periods))
-    return labelled.withColumns(calendar_keys()).select(*FACT_COLUMNS)
+    return labelled_facts(recordings, periods).withColumns(calendar_keys()).select(*FACT_COLUMNS)

@@ -86,23 +86,29 @@ def with_positional_labels(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_label_keys(facts: DataFrame) -> DataFrame:
-    """Add the five foreign keys of the placeholder labels, without numbering or shuffling all facts.
-
-    Each key is one of a few constants, which Spark hashes once while planning.
-    """
-    positions = Positions(facts, FACT_ORDER)
-    status_cut, licence_cut = positions.total - STATUS_TAIL, positions.total - LICENCE_TAIL
-    position = F.col("_position")
+def _label_keys(position: Column, total: int) -> dict[str, Column]:
+    """Each key is one of a few constants, which Spark hashes once while planning."""
     collected = [F.lit(text).cast("timestamp") for text in COLLECTION_TIMES]
-    keys = {
-        STATUS.key: band(position, [status_cut], [surrogate_key(F.lit(status)) for status in STATUSES]),
-        LICENCE.key: band(position, [licence_cut], [surrogate_key(F.lit(name)) for name, *_ in LICENCES]),
+    return {
+        STATUS.key: band(position, [total - STATUS_TAIL], [surrogate_key(F.lit(status)) for status in STATUSES]),
+        LICENCE.key: band(position, [total - LICENCE_TAIL], [surrogate_key(F.lit(name)) for name, *_ in LICENCES]),
         PERMISSIONS.key: band(position, BAND_CUTS, [surrogate_key(*map(F.lit, terms)) for terms in ACCESS_TERMS]),
         COLLECTION.dates.key: band(position, BAND_CUTS, [date_key(utc_date(at)) for at in collected]),
         COLLECTION.times.key: band(position, BAND_CUTS, [instant_key(at) for at in collected]),
     }
-    return positions.relative_to([*BAND_CUTS, licence_cut, status_cut], "_position").withColumns(keys).drop("_position")
+
+
+def usual_label_keys() -> dict[str, Column]:
+    """The label keys of a fact that is neither among the first nor among the last. Facts added later get these."""
+    return _label_keys(F.lit(BAND_CUTS[-1]), 2 * BAND_CUTS[-1])
+
+
+def with_label_keys(facts: DataFrame) -> DataFrame:
+    """Add the five foreign keys of the placeholder labels, without numbering or shuffling all facts."""
+    positions = Positions(facts, FACT_ORDER)
+    cuts = [*BAND_CUTS, positions.total - LICENCE_TAIL, positions.total - STATUS_TAIL]
+    placed = positions.relative_to(cuts, "_position")
+    return placed.withColumns(_label_keys(F.col("_position"), positions.total)).drop("_position")
 
 
 def with_harvest_labels(facts: DataFrame, harvests: DataFrame) -> DataFrame:

@@ -40,11 +40,6 @@ def live_rows(versions: DataFrame) -> DataFrame:
     return versions.where("NOT is_deleted").select(*_ROW_COLUMNS)
 
 
-def deciding_revisions(revisions: DataFrame) -> DataFrame:
-    """The last revision of each revised row, with ``is_deleted``."""
-    return _newest(_revised_versions(revisions))
-
-
 def revised_registry(registry: DataFrame, revisions: DataFrame) -> DataFrame:
     """The sheet after all revisions, with the deciding ``revision_id`` of each row or null."""
     return live_rows(_newest(_original_versions(registry).unionByName(_revised_versions(revisions))))
@@ -55,16 +50,17 @@ class StoredRegistry:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"registry_id bigint, {SHEET_SCHEMA}, revision_id bigint, is_deleted boolean"
-        self._table = StoredTable.bucketed(spark, folder, "registry_versions", schema, ["registry_id"])
+        self._table = StoredTable(spark, folder, "registry_versions", schema, ["registry_id"])
 
     def load(self, registry: DataFrame) -> None:
         """Add the sheet rows that are not stored yet."""
         self._table.insert_missing(_original_versions(registry))
 
-    def apply(self, revisions: DataFrame) -> None:
-        """Merge revisions in. One that is older than the stored row changes nothing."""
+    def apply(self, revisions: DataFrame) -> DataFrame:
+        """Merge revisions in, and return the current versions of their rows. An outdated one changes nothing."""
         offered = _revised_versions(revisions)
         self._table.upsert(_newest(offered.unionByName(self._table.matching(offered, ["registry_id"]))))
+        return self._table.matching(offered, ["registry_id"])
 
     def read(self) -> DataFrame:
         """The current sheet."""

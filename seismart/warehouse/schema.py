@@ -56,7 +56,7 @@ COLLECTION = Role(
 MEASUREMENT_ROLES = (START, END)
 ROLES = (*MEASUREMENT_ROLES, COLLECTION)
 
-# The fact's columns, in their stored order.
+# The fact's columns, in their order.
 CALENDAR_KEYS = (START.times.key, END.times.key, START.dates.key, END.dates.key)
 STATION_KEYS = (PROVIDER.key, CONFIGURATION.key)
 LABEL_TABLES = (STATUS, LICENCE, PERMISSIONS, COLLECTION.dates, COLLECTION.times)
@@ -64,6 +64,33 @@ LABEL_KEYS = tuple(table.key for table in LABEL_TABLES)
 MEASURE_COLUMNS = ("tamanho", "numero_de_pontos", "delta", "taxa_de_amostragem", "calibracao")
 FACT_COLUMNS = (*CALENDAR_KEYS, *STATION_KEYS, *LABEL_KEYS, *MEASURE_COLUMNS, DATA_OBJECT.key)
 
+# Stored facts also say which rows they came from, and when they began and ended. That lets changes find them,
+# and spares queries the joins to the two time dimensions, which are as large as the fact.
+UNLABELLED_FACT_SCHEMA = (
+    "id_provedor string, id_configuracao string, tamanho bigint, numero_de_pontos bigint, delta double, "
+    "taxa_de_amostragem double, calibracao double, id_objeto_dados string, record_id bigint, registry_id bigint, "
+    "network string, station string, start_ts timestamp, end_ts timestamp, start_date date, end_date date"
+)
+MOMENTS = ("start_ts", "end_ts", "start_date", "end_date")
+
+# The columns of each stored table.
+SCHEMAS = {
+    PROVIDER: "estado string, localidade string, cidade string, estacao string, rede string, latitude double, "
+    "longitude double, altitude double, pais string, id_provedor string",
+    CONFIGURATION: "estacao string, rede string, sensor string, tipo_resposta_sensor string, num_serie_sensor string, "
+    "das string, num_serie_das string, data_inicio date, data_fim date, ativa string, id_configuracao string, "
+    "id_provedor string",
+    **{role.dates: f"data date, dia int, mes int, ano int, {role.dates.key} string" for role in ROLES},
+    **{
+        role.times: f"timestamp timestamp, hora int, minuto int, segundo int, {role.times.key} string" for role in ROLES
+    },
+    STATUS: "status string, id_status string",
+    LICENCE: "tipo string, descricao string, link_acesso string, id_licenca string",
+    PERMISSIONS: "papel_requerido string, anonimizacao_necessaria string, id_permissoes string",
+    DATA_OBJECT: "id_objeto_dados string, title string, file_format string, channel string, record_id bigint",
+    FACT: "".join(f"{key} string, " for key in (*CALENDAR_KEYS, *LABEL_KEYS)) + UNLABELLED_FACT_SCHEMA,
+}
+
 
 def role_named(name: str, among: tuple[Role, ...] = ROLES) -> Role:
     """The role with that name. Any other name is refused."""

@@ -35,7 +35,7 @@ class SegmentTable:
         layout, counted = by_start_month(), f"{_VERSION_SCHEMA}, version_count bigint"
         self._versions = StoredTable(spark, folder, "segment_versions", _VERSION_SCHEMA, ["record_id"], layout)
         self.newest = StoredTable(spark, folder, "segments", counted, SEGMENT, layout)
-        self.quarantine = StoredTable.bucketed(spark, folder, "segment_quarantine", RECORDINGS.schema, ["record_id"])
+        self.quarantine = StoredTable(spark, folder, "segment_quarantine", RECORDINGS.schema, ["record_id"])
 
     def apply(self, recordings: DataFrame) -> None:
         """Take in a batch of cleaned recordings. Those without a segment go to quarantine, whole."""

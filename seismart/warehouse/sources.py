@@ -7,18 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seismart.operators.star import star_join
+from seismart.operators.star import Link, star_join
 from seismart.runtime import materialize
-from seismart.sources import files, inputs
-from seismart.sources.parquet import table_path
+from seismart.sources import inputs
 from seismart.warehouse import cube
 from seismart.warehouse.build import Warehouse
 from seismart.warehouse.cleaning import PERIOD_DATES, clean_recordings, clean_registry
 from seismart.warehouse.dimensions import with_station_keys
 from seismart.warehouse.facts import STATION, matched_facts
-from seismart.warehouse.incremental import IncrementalWarehouse
 from seismart.warehouse.labels import label_dimensions, with_label_keys
-from seismart.warehouse.schema import CONFIGURATION, FACT, PROVIDER, STATION_KEYS
+from seismart.warehouse.schema import CONFIGURATION, PROVIDER, STATION_KEYS
 from seismart.warehouse.status import usable_notices
 
 
@@ -28,6 +26,12 @@ class SourceData:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 
+    def require_own_ids(self) -> SourceData:
+        """Refuse a listing without record ids as a batch, since its rows would pass for those of an earlier one."""
+        if not inputs.RECORDINGS.has_own_ids(self.spark, self.folder):
+            raise ValueError(f"the listing in {self.folder} has no record_id; load such files by landing_folder_load")
+        return self
+
     @cached_property
     def recordings(self) -> DataFrame:
         """The cleaned recordings."""
@@ -53,6 +57,10 @@ class SourceData:
         """Recordings with their valid periods, without keys or labels."""
         return matched_facts(self.recordings, self.periods)
 
+    def links_for(self, attributes: Sequence[str]) -> list[Link]:
+        """No dimension is left to join later, since ``facts_with`` joins them to the periods."""
+        return []
+
     def facts_with(self, attributes: Sequence[str]) -> DataFrame:
         """Facts with the same dimension attributes as a stored warehouse would give them.
 
@@ -71,9 +79,5 @@ class SourceData:
 
 
 def fact_source(spark: SparkSession, folder: str) -> cube.FactSource:
-    """The built or incrementally loaded warehouse in the folder if there is one, else its raw inputs."""
-    if Warehouse.is_at(spark, folder):
-        return Warehouse(spark, folder)
-    if files.has_subfolders(spark, table_path(folder, FACT.name), "ano="):
-        return IncrementalWarehouse(spark, folder)
-    return SourceData(spark, folder)
+    """The warehouse in the folder if there is one, else its raw inputs."""
+    return Warehouse(spark, folder) if Warehouse.is_at(spark, folder) else SourceData(spark, folder)

@@ -10,7 +10,6 @@ from seismart.operators.joins import balanced_join, having_keys, lacking_keys, u
 from seismart.operators.ranking import latest
 from seismart.operators.validity import join_valid_periods
 from seismart.runtime import concurrently, materialize
-from seismart.sources.buffered import BufferedTable
 from seismart.sources.inputs import STATUS_UPDATES
 from seismart.sources.stored import StoredTable
 from seismart.warehouse.facts import forever
@@ -65,7 +64,7 @@ def deleted_on(rows: DataFrame, day: str, history: DataFrame) -> DataFrame:
 def notice_log(spark: SparkSession, folder: str) -> StoredTable:
     """Every usable notice seen so far, once."""
     schema = "filename string, update_id bigint, status string, update_date date"
-    return StoredTable.bucketed(spark, folder, "status_notices", schema, ["filename", "update_id"])
+    return StoredTable(spark, folder, "status_notices", schema, ["filename", "update_id"])
 
 
 class StatusTable:
@@ -77,8 +76,8 @@ class StatusTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "filename string, status string, update_date date, update_count bigint"
-        self.statuses = BufferedTable(spark, folder, "file_status", schema, ["filename"])
-        self.quarantine = StoredTable.bucketed(
+        self.statuses = StoredTable(spark, folder, "file_status", schema, ["filename"])
+        self.quarantine = StoredTable(
             spark, folder, "status_quarantine", f"{STATUS_UPDATES.schema}, reason string", ["filename", "update_id"]
         )
         self._notices = notice_log(spark, folder)
@@ -88,7 +87,7 @@ class StatusTable:
         notices = usable_notices(updates)
         self._notices.insert_missing(notices)
         listed = recordings.select("filename").dropna()
-        notified = self.statuses.matching(notices).select("filename")
+        notified = self.statuses.matching(notices, ["filename"]).select("filename")
         files = materialize(listed.unionByName(notified).distinct())
         concurrently(files.sparkSession, [lambda: self._decide(files), lambda: self._quarantine(updates, files)])
 

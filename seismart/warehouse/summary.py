@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismart.functions.parsing import finite
-from seismart.sources.stored import StoredTable
+from seismart.runtime import materialize
+from seismart.sources.stored import StoredTable, in_one_folder
 from seismart.warehouse.cleaning import SIZE_PER_SAMPLE
 from seismart.warehouse.facts import match_periods
 from seismart.warehouse.segments import SEGMENT, by_start_month, names_segment
@@ -63,7 +64,10 @@ class MonthlySummary:
         months = by_start_month()
         self._versions = StoredTable(spark, folder, "summary_versions", _VERSION_SCHEMA, ["record_id"], months)
         # With a single partition, all cells of a refresh appear together.
-        self._totals = StoredTable(spark, folder, "monthly_summary", _TOTAL_SCHEMA, CELL, {"bucket": F.lit(0)})
+        self._totals = StoredTable(spark, folder, "monthly_summary", _TOTAL_SCHEMA, CELL, in_one_folder())
+        # Each refresh notes its segments in a folder of its own, and so never has to search the log for them.
+        touched, own_folder = "filename string, start_ts timestamp, refresh int", {"refresh": F.col("refresh")}
+        self._touched = StoredTable(spark, folder, "summary_segments", touched, [*SEGMENT, "refresh"], own_folder)
 
     def refresh(self, recordings: DataFrame, periods: DataFrame) -> None:
         """Count the new versions among cleaned recordings, and withdraw the versions that they replace."""
@@ -72,7 +76,8 @@ class MonthlySummary:
         logged = ("record_id", *SEGMENT, "network", *_VALUES)
         records = recordings.where(names_segment()).select(*logged, "station", "start_date").distinct()
         matched = match_periods(records, periods, "left").groupBy(*records.columns)
-        versions = matched.agg(F.count("registry_id").alias("facts"), F.lit(number).alias("refresh"))
+        versions = materialize(matched.agg(F.count("registry_id").alias("facts"), F.lit(number).alias("refresh")))
+        self._touched.insert_missing(versions)
         self._versions.insert_missing(versions)
 
         merged = _shares(self._changes(number)).unionByName(totals.drop("refresh")).groupBy(*CELL, *_SCALES)
@@ -80,7 +85,7 @@ class MonthlySummary:
 
     def _changes(self, number: int) -> DataFrame:
         """The versions that became the newest in a refresh, and with negative ``facts`` those that ceased to be."""
-        history = self._versions.matching(self._versions.read().where(F.col("refresh") == number), SEGMENT)
+        history = self._versions.matching(self._touched.read().where(F.col("refresh") == number), SEGMENT)
         version = F.struct("record_id", "network", *_VALUES, "facts")
         return (
             history.groupBy(*SEGMENT)

@@ -1,27 +1,35 @@
 """Stored tables end up the same however their input is batched, repeated or interrupted."""
 
+import gzip
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from seismart.plans import cube, maintenance, sql
+from seismart.plans import audits, cube, maintenance, publishing, sql, star_schema
 from seismart.sources.parquet import read_table
+from seismart.sources.rdf_files import NTRIPLES, read_graph
 from seismart.sources.stored import StoredTable
 from seismart.warehouse import schema
-from seismart.warehouse.incremental import MOMENTS, IncrementalWarehouse
+from seismart.warehouse.incremental import IncrementalWarehouse
+from seismart.warehouse.landing_load import LandingLoad
 from seismart.warehouse.segments import SegmentTable
 from seismart.warehouse.sources import SourceData
 from seismart.warehouse.status import StatusTable
 from seismart.warehouse.summary import MonthlySummary
-from tests.support import Stop, assert_same, in_batches, rows_of, run_sql, stated, stopping, write_inputs
-
-OPEN_PERIOD = {"registry_id": 1, "estacao": "AAA", "sigla_da_rede": "N1", "data_inicio_greg": 20000101, "ativa": "Sim"}
-
-
-def recording(record_id, month=1, **values):
-    start = f"2024-{month:02}-01 00:00:00+00:00"
-    return {"record_id": record_id, "network": "N1", "station": "AAA", "starttime": start, **values}
+from tests.support import (
+    OPEN_PERIOD,
+    Stop,
+    assert_same,
+    in_batches,
+    notice,
+    recording,
+    rows_of,
+    run_sql,
+    stated,
+    stopping,
+    write_inputs,
+)
 
 
 def batch_folders(tmp_path, fixed=None, **tables):
@@ -33,11 +41,12 @@ def batch_folders(tmp_path, fixed=None, **tables):
 
 
 def stored_facts(spark, folder):
-    return IncrementalWarehouse(spark, str(folder)).facts.read().drop("network", *MOMENTS)
+    facts = IncrementalWarehouse(spark, str(folder)).facts.read()
+    return facts.select("record_id", "registry_id", *schema.FACT_COLUMNS).drop(*schema.LABEL_KEYS)
 
 
 def test_incremental_load_resumes_and_then_adds_nothing(spark, tmp_path, awkward_dir):
-    with stopping(StoredTable, "_write", at_call=8), pytest.raises(Stop):
+    with stopping(StoredTable, "_write", at_call=13), pytest.raises(Stop):
         maintenance.incremental_warehouse_load(spark, awkward_dir, str(tmp_path))
     maintenance.incremental_warehouse_load(spark, awkward_dir, str(tmp_path))
     assert_same(stored_facts(spark, tmp_path), stated(awkward_dir, "stream_fact_load"))
@@ -55,15 +64,12 @@ def test_incremental_load_resumes_and_then_adds_nothing(spark, tmp_path, awkward
     assert set(warehouse.add_calendar_members(data.recordings).values()) == {0}
 
 
-def test_initial_load_is_repeated_only_after_a_stop(spark, tmp_path, awkward_dir):
-    data, warehouse, runs = SourceData(spark, awkward_dir), IncrementalWarehouse(spark, str(tmp_path)), []
-    with stopping(IncrementalWarehouse, "add_station_members"), pytest.raises(Stop):
-        warehouse.initial_load(
-            lambda: warehouse.add_facts(data.recordings, data.periods), warehouse.add_station_members
-        )
-    for attempt in range(2):
-        warehouse.initial_load(lambda: runs.append(attempt))
-    assert runs == [0]
+def test_first_build_is_repeated_only_after_a_stop(spark, tmp_path):
+    data = SourceData(spark, write_inputs(tmp_path / "in", recordings=[recording(1)], station_registry=[OPEN_PERIOD]))
+    with stopping(StoredTable, "replace", at_call=5), pytest.raises(Stop):
+        IncrementalWarehouse.open_or_build(data.recordings.limit(0), data.periods, str(tmp_path))
+    for recordings in (data.recordings, data.recordings.limit(0)):
+        assert IncrementalWarehouse.open_or_build(recordings, data.periods, str(tmp_path)).facts.read().count() == 1
 
 
 def test_segments_in_batches(spark, tmp_path, awkward_dir, awkward_tables):
@@ -115,10 +121,10 @@ def test_backfill_leaves_other_months_alone_and_doubles_nothing(spark, tmp_path)
     rows = [recording(1, 1, harvest_id=1), recording(2, 2, harvest_id=1), *[recording(3, 2, harvest_id=2)] * 2]
     harvests = [{"harvest_id": 2, "collected_at": datetime(2025, 1, 1, tzinfo=UTC)}]
     folder = write_inputs(tmp_path / "in", recordings=rows, station_registry=[OPEN_PERIOD], harvests=harvests)
-    data, warehouse = SourceData(spark, folder), IncrementalWarehouse(spark, str(tmp_path))
-    with stopping(StoredTable, "_swap_in", at_call=2), pytest.raises(Stop):
+    with stopping(StoredTable, "_swap_in"), pytest.raises(Stop):
         maintenance.late_month_backfill(spark, folder, str(tmp_path))
 
+    data, warehouse = SourceData(spark, folder), IncrementalWarehouse(spark, str(tmp_path))
     january = tmp_path / "fact_Medicao.parquet" / "ano=2024" / "mes=1"
     files = set(january.iterdir())
     for _ in range(2):
@@ -157,3 +163,105 @@ def test_withdrawing_a_huge_value_leaves_a_tiny_mean_intact(spark, tmp_path):
         summary.refresh(data.recordings, data.periods)
     cell = summary.read().first()
     assert (cell.fact_count, cell.points_sum, cell.calib_avg) == (2, None, pytest.approx(2e-9, rel=1e-12, abs=0))
+
+
+def listing(*names, station="AAA"):
+    """A made-up listing without record ids."""
+    header = "filename,network,station,starttime,endtime,sampling_rate,delta,npts,calib\n"
+    return header + "".join(f"{name},N1,{station},2024-01-01 00:00:00+00:00,,1,1,10,1\n" for name in names)
+
+
+def test_one_deletion_among_many_files_reaches_the_stored_table(spark, tmp_path):
+    files = write_inputs(tmp_path / "first", recordings=[recording(n, filename=f"f{n}") for n in range(1000)])
+    deletion = write_inputs(tmp_path / "second", status_updates=[notice(1, "f7", "apagado", "2024-07-01")])
+    for folder in (files, deletion):
+        result = maintenance.status_merge(spark, folder, str(tmp_path))
+    assert_same(spark.read.parquet(str(tmp_path / "file_status.parquet")).drop("bucket"), result)
+    assert rows_of(result.where("status = 'apagado'").select("filename")) == [("f7",)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        maintenance.incremental_warehouse_load,
+        maintenance.recordings_upsert,
+        maintenance.late_month_backfill,
+        maintenance.fact_restatement,
+        maintenance.summary_refresh,
+        maintenance.warehouse_update_republish,
+    ],
+)
+def test_a_batch_without_ids_is_refused(spark, tmp_path, job):
+    (tmp_path / "recordings.csv").write_text(listing("f1"))
+    with pytest.raises(ValueError, match="no record_id"):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_landing_files_are_each_loaded_once_into_a_built_warehouse(spark, tmp_path):
+    folder, out = write_inputs(tmp_path / "in", station_registry=[OPEN_PERIOD]), str(tmp_path / "out")
+    (tmp_path / "in" / "recordings.parquet").unlink()
+    (tmp_path / "in" / "recordings.csv").write_text(listing("f0"))
+    star_schema.build_warehouse(spark, folder, out, data_objects=True)
+    with pytest.raises(ValueError, match="without record ids"):
+        maintenance.incremental_warehouse_load(spark, write_inputs(tmp_path / "ids", recordings=[recording(0)]), out)
+
+    landing = tmp_path / "in" / "metadata_files"
+    (landing / "m.csv").write_text(listing("f1", "f2", "f2") + "short\n")
+    (landing / "empty.csv").write_text("")
+    maintenance.landing_folder_load(spark, folder, out)
+    (landing / "z.csv.gz").write_bytes(gzip.compress(listing("f1", "f3").encode()))
+    with stopping(StoredTable, "upsert"), pytest.raises(Stop):
+        maintenance.landing_folder_load(spark, folder, out)
+    (landing / "a.csv").write_text(listing("f4", station="BBB"))
+    for _ in range(2):
+        assert rows_of(maintenance.landing_folder_load(spark, folder, out)) == [
+            ("a.csv", 2, 1, 0, 1, 0, 0, 0),
+            ("empty.csv", 1, 0, 0, 0, 0, 0, 0),
+            ("m.csv", 1, 4, 1, 0, 3, 3, 30),
+            ("z.csv.gz", 2, 2, 0, 0, 2, 2, 20),
+        ]
+    warehouse = IncrementalWarehouse(spark, out)
+    assert [name for (name,) in rows_of(warehouse.facts.read().select("id_objeto_dados"))] == "f0 f1 f1 f2 f2 f3".split()
+    assert rows_of(LandingLoad(warehouse).quarantine.read()) == [("m.csv", "short", 1, 9)]
+    assert warehouse.dangling_keys().isEmpty()
+
+
+def test_one_folder_is_built_loaded_restated_purged_audited_and_published(spark, tmp_path):
+    out, names = str(tmp_path / "out"), iter("abcdef")
+
+    def run(job, **tables):
+        return job(spark, write_inputs(tmp_path / next(names), station_registry=[OPEN_PERIOD], **tables), out)
+
+    run(star_schema.build_warehouse, recordings=[recording(n, n, filename=f"f{n}") for n in (1, 2, 3)])
+    run(maintenance.incremental_warehouse_load, recordings=[recording(4, 4, filename="f4")])
+    no_change = {**OPEN_PERIOD, "revision_id": 5, "change_kind": "upsert"}
+    restated = run(maintenance.fact_restatement, recordings=[recording(5, filename="f5")], registry_revisions=[no_change])
+    assert rows_of(restated.select("record_id", "change_kind")) == [(5, "added")]
+    outdated = {"registry_id": 1, "revision_id": 4, "change_kind": "delete"}
+    assert run(maintenance.fact_restatement, registry_revisions=[outdated]).isEmpty()
+    run(maintenance.purge_deleted_objects, status_updates=[notice(1, "f1", "ativo", "2024-08-01")])
+    late = [notice(2, "f1", "apagado", "2024-07-01"), notice(3, "f2", "apagado", "2024-07-01")]
+    assert rows_of(run(maintenance.purge_deleted_objects, status_updates=late)) == [("N1", 4, 1, 1, 0)]
+
+    assert audits.audit_many_to_one(spark, out).where("problem <> 'null_key'").isEmpty()
+    publishing.warehouse_to_rdf(spark, out, out)
+    triples = rows_of(read_graph(spark, f"{out}/graph", NTRIPLES))
+    links = {target for _, predicate, target, *_ in triples if "#Level" in predicate}
+    assert {target[-2:] for target in links if "/dataobject/" in target} == {"f1", "f3", "f4", "f5"}
+    assert links <= {subject for subject, *_ in triples}
+
+
+def test_republishing_after_a_stop_and_again_gives_the_same_graph(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "in",
+        recordings=[recording(n, n, filename=f"f{n}", harvest_id=n) for n in (1, 2, 3)],
+        station_registry=[OPEN_PERIOD],
+        harvests=[{"harvest_id": 3, "collected_at": datetime(2025, 1, 1, tzinfo=UTC)}],
+        registry_revisions=[{**OPEN_PERIOD, "lat": "1,5", "revision_id": 1, "change_kind": "upsert"}],
+        status_updates=[notice(1, "f1", "apagado", "2024-07-01")],
+    )
+    with stopping(IncrementalWarehouse, "purge"), pytest.raises(Stop):
+        maintenance.warehouse_update_republish(spark, folder, str(tmp_path))
+    for counts in ((2, 2, 2, 2), (2, 2, 0, 0)):
+        assert {row[1:] for row in rows_of(maintenance.warehouse_update_republish(spark, folder, str(tmp_path)))} == {counts}
+    assert read_table(spark, str(tmp_path / "_reports"), "dangling_keys").isEmpty()

@@ -10,6 +10,11 @@ from seismart.operators.joins import balanced_join
 from seismart.operators.positions import Positions
 from seismart.operators.validity import join_valid_periods
 from seismart.plans.catalog import JOBS
+from seismart.rdf.observations import fact_observations
+from seismart.rdf.ontology import Namespaces
+from seismart.runtime import materialize
+from seismart.warehouse.facts import labelled_facts
+from seismart.warehouse.sources import SourceData
 from tests.support import assert_same, rows_of, settings
 
 # Nothing counts as small, and a partition of a few kilobytes counts as skewed.
@@ -105,3 +110,13 @@ def test_only_blocks_with_a_cut_are_read_for_sorting(spark, plan_of, sample_dir)
         assert "GreaterThanOrEqual(record_id,0),LessThanOrEqual(record_id,63)" in plan_of(
             positions.relative_to([6000], "at")
         )
+
+
+def test_observations_take_one_shuffle_no_join_and_generated_code(spark, plan_of, awkward_dir):
+    data = SourceData(spark, awkward_dir)
+    facts = materialize(labelled_facts(data.recordings, data.periods))
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(fact_observations(facts, Namespaces()), run=True)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    per_observation = plan.split("ObjectHashAggregate")[0]
+    assert re.findall("Project|Generate", per_observation) == re.findall(r"\*\(\d+\) (Project|Generate)", per_observation)

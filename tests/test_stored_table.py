@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from seismart.runtime import constant_table
 from seismart.sources import stored
-from seismart.sources.buffered import BufferedTable
-from seismart.sources.parquet import read_table
 from seismart.sources.stored import BUCKETS_SETTING, StoredTable
 from tests.support import Stop, rows_of, settings, stopping
 
@@ -68,30 +66,26 @@ def test_many_small_appends_are_compacted(table, rows, monkeypatch):
     assert table.read().count() == 9
 
 
-def test_small_batches_wait_in_the_buffer_until_they_are_worth_a_rewrite(spark, tmp_path, rows):
-    table, deletion = BufferedTable(spark, str(tmp_path), "table", SCHEMA, ["key"]), F.col("value") < 0
-    expected = {str(number): 0 for number in range(60)}
+def test_a_change_opens_no_file_of_another_partition(table, rows):
+    # Made-up damage: reading this file would fail.
+    Path(table.path, "part=3", "part-damaged.parquet").write_bytes(b"not Parquet")
+    assert table.insert_missing(rows((1, "a", 1), (1, "e", 1))) == 1
+    table.upsert(rows((2, "b", 2)))
+    assert rows_of(table.matching(rows((1, "e", 0), (2, "b", 0)), ["part", "key"])) == [(1, "e", 1), (2, "b", 2)]
 
-    def change(**values):
-        table.merge(rows(*((0, key, value) for key, value in values.items())), deletion)
-        expected.update(values)
-        live = {key: value for key, value in expected.items() if value >= 0}
-        assert rows_of(table.read().drop("part")) == sorted(live.items())
-        return set(tmp_path.glob("table.parquet/bucket=*/part-*"))
 
-    files = change(**expected, old=0)
-    assert change(new=1, old=-1) == change(new=2) == files
-    assert rows_of(table.matching(rows((0, "new", 0), (0, "old", 0), (0, "7", 0)))) == [(0, "7", 0), (0, "new", 2)]
-    with stopping(StoredTable, "delete"), pytest.raises(Stop):
-        table.flush()
-    change(old=3)
-    assert change(a=1, b=1, new=-1) != files
-    assert read_table(spark, str(tmp_path), "table_pending").isEmpty()
-    assert rows_of(read_table(spark, str(tmp_path), "table").drop("bucket")) == rows_of(table.read())
+def test_the_first_batch_decides_the_bucket_count(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 50)
+    table = StoredTable(spark, str(tmp_path), "table", SCHEMA, ["key"])
+    table.upsert(rows(*((0, str(number), 0) for number in range(1000))))
+    before = set(tmp_path.glob("table.parquet/bucket=*/part-*"))
+    table.upsert(rows((0, "7", 1)))
+    assert len({file.parent for file in before}) == 20
+    assert len({file.parent for file in before - set(tmp_path.glob("table.parquet/bucket=*/part-*"))}) == 1
 
 
 def test_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path, rows):
     values = rows(*((0, str(number), 0) for number in range(30)))
     for buckets, added in (("3", 30), ("5", 0)):
         with settings(spark, {BUCKETS_SETTING: buckets}):
-            assert StoredTable.bucketed(spark, str(tmp_path), "table", SCHEMA, ["key"]).insert_missing(values) == added
+            assert StoredTable(spark, str(tmp_path), "table", SCHEMA, ["key"]).insert_missing(values) == added

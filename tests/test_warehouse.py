@@ -1,6 +1,7 @@
 """The stored warehouse: building it from CSV, querying it, and publishing it."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -12,13 +13,14 @@ from seismart.plans import cube, publishing, sql, star_schema
 from seismart.plans.catalog import JOBS
 from seismart.rdf.ontology import Namespaces
 from seismart.rdf.publish import publish
-from seismart.sources.parquet import read_table
+from seismart.sources.parquet import read_table, write_table
 from seismart.sources.rdf_files import NTRIPLES, TURTLE, read_graph
-from seismart.warehouse import build, schema
+from seismart.sources.stored import StoredTable
+from seismart.warehouse import schema
 from seismart.warehouse.build import IncompleteWarehouseError, Warehouse
 from seismart.warehouse.cleaning import UnreadableValuesError
 from seismart.warehouse.cube import ATTRIBUTES
-from tests.support import Stop, assert_same, rows_of, run_sql, stated, stopping, write_inputs
+from tests.support import Stop, assert_same, rows_of, run_sql, settings, stated, stopping, write_inputs
 
 # Both files are made up for the test. Like real exports, they have no id columns.
 SHEET = """\
@@ -49,7 +51,7 @@ def warehouse(spark, tmp_path_factory, awkward_dir):
 
 def test_build_from_csv_survives_a_stop_and_a_strict_failure(spark, tmp_path):
     clean, out = raw_folder(tmp_path / "clean"), str(tmp_path / "warehouse")
-    with stopping(build, "write_table", at_call=5), pytest.raises(Stop):
+    with stopping(StoredTable, "replace", at_call=5), pytest.raises(Stop):
         Warehouse.build(spark, clean, out)
     with pytest.raises(IncompleteWarehouseError):
         Warehouse(spark, out)
@@ -93,9 +95,23 @@ def test_every_foreign_key_is_in_its_dimension(warehouse):
     assert broken_foreign_keys(warehouse.read(schema.FACT), dimensions).where("problem = 'missing'").isEmpty()
 
 
-def test_built_warehouse_refuses_incremental_changes(spark, warehouse, awkward_dir):
-    with pytest.raises(ValueError, match="built whole"):
-        JOBS["purge_deleted_objects"](spark, awkward_dir, warehouse.folder)
+def test_ragged_records_are_reported_and_fail_a_strict_run(spark, tmp_path):
+    folder = raw_folder(tmp_path / "raw", npts="1,01")
+    with pytest.raises(UnreadableValuesError, match="1 malformed"):
+        JOBS["recordings_ingest"](spark, folder, str(tmp_path), strict=True)
+    assert rows_of(JOBS["recordings_ingest"](spark, folder, str(tmp_path)).select("record_id")) == [(0,), (2,)]
+    ((record,),) = rows_of(read_table(spark, str(tmp_path), "malformed_recordings"))
+    assert record == LISTING.format(npts="1,01", end="").splitlines()[2]
+
+
+def test_a_dice_skips_other_years_and_joins_only_totals(spark, warehouse, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        cube.cube_dice(spark, warehouse.folder).explain()
+        above, scan = capsys.readouterr().out.split("fact_Medicao.parquet")
+        assert re.search(r"PartitionFilters: \[[^]]*ano#\d+ = 2024", scan)
+        assert above.rindex("Join") < above.rindex("partial_sum")
+        cube.rollup_time(spark, warehouse.folder).explain()
+        assert "Join" not in capsys.readouterr().out
 
 
 def test_audits_of_the_stored_tables(spark, tmp_path, warehouse, awkward_tables):
@@ -155,6 +171,35 @@ def test_crosswalk_can_cover_every_stored_key(spark, warehouse, awkward_dir):
     assert rows_of(crosswalk.select("key_column", "new_key")) == sorted(pair for pair in stored if pair[1])
 
 
+def test_crosswalk_of_the_link_that_lacks_the_latitude(spark, tmp_path):
+    (tmp_path / "station_registry.csv").write_text(SHEET.replace("-5,50", "-6"), encoding="utf-8")
+    crosswalk = star_schema.legacy_key_crosswalk(spark, str(tmp_path), hasher=F.upper, provider_link=True)
+    links = crosswalk.where("key_column = 'dim_Configuracao.id_provedor'").select("key_text", "legacy_key")
+    assert rows_of(links) == [(f"AAA|Rede Um|{degrees}|-35.25|", "AAA|REDE UM|-35.25|") for degrees in (-5.5, -6.0)]
+
+
+def test_migration_restores_the_built_tables_and_reports_strange_keys(spark, tmp_path):
+    raw, old, new = raw_folder(tmp_path / "raw", end=""), str(tmp_path / "old"), str(tmp_path / "new")
+    (tmp_path / "raw" / "data_provider.csv").write_text(SHEET.replace("-5,50", "-6"), encoding="utf-8")
+    built = Warehouse.build(spark, raw, str(tmp_path / "built"))
+    crosswalk = star_schema.legacy_key_crosswalk(spark, raw, hasher=F.md5, all_keys=True)
+    legacy_keys = dict(rows_of(crosswalk.select("new_key", "legacy_key")))
+    legacy = {table: built.read(table).replace(legacy_keys) for table in built.tables}
+    legacy[schema.CONFIGURATION] = legacy[schema.CONFIGURATION].withColumn("id_provedor", F.md5(F.lit("AAA|Rede Um|-35.25|")))
+    legacy[schema.FACT] = legacy[schema.FACT].withColumn("id_status", F.lit("strange"))
+    for table, rows in legacy.items():
+        write_table(rows, old, table.name)
+
+    pairs = star_schema.legacy_warehouse_migration(spark, old, new, hasher=F.md5)
+    for table in built.tables:
+        strange = {"id_status": F.lit("strange")} if table == schema.FACT else {}
+        assert_same(Warehouse(spark, new).read(table), built.read(table).withColumns(strange))
+    assert pairs.where("table_name = 'dim_Configuracao' AND key_column = 'id_provedor' AND row_count = 1").count() == 2
+    assert rows_of(read_table(spark, f"{new}/_reports", "unexplained_keys")) == [("fact_Medicao", "id_status", "strange", 3)]
+    with pytest.raises(ValueError, match="folder of its own"):
+        star_schema.legacy_warehouse_migration(spark, old, f"file:{old}/")
+
+
 def test_turtle_holds_the_same_graph(spark, warehouse, awkward_dir):
     counts = publishing.warehouse_to_rdf(spark, warehouse.folder, format=TURTLE)
     assert_same(counts, stated(awkward_dir, "warehouse_to_rdf"))
