@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,8 @@ from seismart.sources.parquet import write_table
 from seismart.sources.rdf_files import TURTLE, rdf_format
 from seismart.warehouse.build import IncompleteWarehouseError
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How a job's parameter becomes an option, by its annotation. Other parameters can only be set from Python.
 _OPTIONS = {
     "str": {},
@@ -42,8 +44,8 @@ def _add_job(commands: argparse.Action, name: str, job: Callable[..., DataFrame]
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows of the result to print")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="seismart", description="Build, query and publish the recordings warehouse.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="seismart", description="Run a job on the tables of a data folder.")
     parser.add_argument("--master", help="Spark master, unless spark-submit or the Spark defaults name one")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     mapping = commands.add_parser("map", help="Map CSV files to RDF with an R2RML document.")
@@ -51,24 +53,24 @@ def _parser() -> argparse.ArgumentParser:
     mapping.add_argument("--mapping", dest="mapping_file", required=True, help="R2RML document in Turtle")
     mapping.add_argument("--output", required=True, help="folder for the graph")
     mapping.add_argument("--format", type=rdf_format, default=TURTLE, help="turtle or ntriples")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def _run_job(spark: SparkSession, name: str, save: str | None, show: int, **arguments) -> None:
+def _run_job(spark: SparkSession, jobs: Jobs, name: str, save: str | None, show: int, **arguments) -> None:
     if "namespaces" in arguments:
         arguments["namespaces"] = Namespaces(*arguments["namespaces"])
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if save:
         result = write_table(result, save, f"{name}_result")
     if show:
         result.show(show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one command and return its exit status."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(jobs).parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("seismart").setLevel(logging.INFO)
@@ -78,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if command == "map":
             MappingRun(**arguments).run(spark)
         else:
-            _run_job(spark, command, **arguments)
+            _run_job(spark, jobs, command, **arguments)
     except (ValueError, FileNotFoundError, FileExistsError, IncompleteWarehouseError) as error:
         print(f"seismart {command}: {error}", file=sys.stderr)
         return 1

@@ -221,7 +221,7 @@ def test_landing_files_are_each_loaded_once_into_a_built_warehouse(spark, tmp_pa
             ("z.csv.gz", 2, 2, 0, 0, 2, 2, 20),
         ]
     warehouse = IncrementalWarehouse(spark, out)
-    assert [name for (name,) in rows_of(warehouse.facts.read().select("id_objeto_dados"))] == "f0 f1 f1 f2 f2 f3".split()
+    assert rows_of(warehouse.facts.read().select("id_objeto_dados")) == [(f"f{n}",) for n in (0, 1, 1, 2, 2, 3)]
     assert rows_of(LandingLoad(warehouse).quarantine.read()) == [("m.csv", "short", 1, 9)]
     assert warehouse.dangling_keys().isEmpty()
 
@@ -235,7 +235,8 @@ def test_one_folder_is_built_loaded_restated_purged_audited_and_published(spark,
     run(star_schema.build_warehouse, recordings=[recording(n, n, filename=f"f{n}") for n in (1, 2, 3)])
     run(maintenance.incremental_warehouse_load, recordings=[recording(4, 4, filename="f4")])
     no_change = {**OPEN_PERIOD, "revision_id": 5, "change_kind": "upsert"}
-    restated = run(maintenance.fact_restatement, recordings=[recording(5, filename="f5")], registry_revisions=[no_change])
+    unseen = recording(5, filename="f5")
+    restated = run(maintenance.fact_restatement, recordings=[unseen], registry_revisions=[no_change])
     assert rows_of(restated.select("record_id", "change_kind")) == [(5, "added")]
     outdated = {"registry_id": 1, "revision_id": 4, "change_kind": "delete"}
     assert run(maintenance.fact_restatement, registry_revisions=[outdated]).isEmpty()
@@ -263,5 +264,6 @@ def test_republishing_after_a_stop_and_again_gives_the_same_graph(spark, tmp_pat
     with stopping(IncrementalWarehouse, "purge"), pytest.raises(Stop):
         maintenance.warehouse_update_republish(spark, folder, str(tmp_path))
     for counts in ((2, 2, 2, 2), (2, 2, 0, 0)):
-        assert {row[1:] for row in rows_of(maintenance.warehouse_update_republish(spark, folder, str(tmp_path)))} == {counts}
+        changes = maintenance.warehouse_update_republish(spark, folder, str(tmp_path))
+        assert {row[1:] for row in rows_of(changes)} == {counts}
     assert read_table(spark, str(tmp_path / "_reports"), "dangling_keys").isEmpty()

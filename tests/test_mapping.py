@@ -124,7 +124,7 @@ def test_relative_iris_and_ill_typed_values_never_reach_the_graph(spark, tmp_pat
     bad, good = rows_of(mappings.mapping_folder_run(spark, str(tmp_path)))
     assert "none.ttl" in bad[-1] and good == ("good.properties", *((2, 1) if base else (1, 2)), None)
     written = {row[0] for row in rows_of(read_graph(spark, str(tmp_path / "out"), NTRIPLES))}
-    rejected = dict(rows_of(read_table(spark, str(tmp_path / "out" / "_reports"), "rejected").select("subject", "problem")))
+    rejected = dict(rows_of(read_table(spark, f"{tmp_path}/out/_reports", "rejected").select("subject", "problem")))
     assert written == ({"urn:a", "http://b.example/site/c"} if base else {"urn:a"})
     assert rejected == {"urn:b": "ill_typed_literal"} | ({} if base else {"site/c": "relative_iri"})
 

@@ -118,5 +118,5 @@ def test_observations_take_one_shuffle_no_join_and_generated_code(spark, plan_of
     with settings(spark, AS_IF_HUGE):
         plan = plan_of(fact_observations(facts, Namespaces()), run=True)
     assert plan.count("Exchange") == 1 and "Join" not in plan
-    per_observation = plan.split("ObjectHashAggregate")[0]
-    assert re.findall("Project|Generate", per_observation) == re.findall(r"\*\(\d+\) (Project|Generate)", per_observation)
+    after_pooling = plan.split("ObjectHashAggregate")[0]
+    assert re.findall("Project|Generate", after_pooling) == re.findall(r"\*\(\d+\) (Project|Generate)", after_pooling)

@@ -185,7 +185,8 @@ def test_migration_restores_the_built_tables_and_reports_strange_keys(spark, tmp
     crosswalk = star_schema.legacy_key_crosswalk(spark, raw, hasher=F.md5, all_keys=True)
     legacy_keys = dict(rows_of(crosswalk.select("new_key", "legacy_key")))
     legacy = {table: built.read(table).replace(legacy_keys) for table in built.tables}
-    legacy[schema.CONFIGURATION] = legacy[schema.CONFIGURATION].withColumn("id_provedor", F.md5(F.lit("AAA|Rede Um|-35.25|")))
+    shared_link = F.md5(F.lit("AAA|Rede Um|-35.25|"))
+    legacy[schema.CONFIGURATION] = legacy[schema.CONFIGURATION].withColumn("id_provedor", shared_link)
     legacy[schema.FACT] = legacy[schema.FACT].withColumn("id_status", F.lit("strange"))
     for table, rows in legacy.items():
         write_table(rows, old, table.name)
@@ -195,7 +196,8 @@ def test_migration_restores_the_built_tables_and_reports_strange_keys(spark, tmp
         strange = {"id_status": F.lit("strange")} if table == schema.FACT else {}
         assert_same(Warehouse(spark, new).read(table), built.read(table).withColumns(strange))
     assert pairs.where("table_name = 'dim_Configuracao' AND key_column = 'id_provedor' AND row_count = 1").count() == 2
-    assert rows_of(read_table(spark, f"{new}/_reports", "unexplained_keys")) == [("fact_Medicao", "id_status", "strange", 3)]
+    unexplained = read_table(spark, f"{new}/_reports", "unexplained_keys")
+    assert rows_of(unexplained) == [("fact_Medicao", "id_status", "strange", 3)]
     with pytest.raises(ValueError, match="folder of its own"):
         star_schema.legacy_warehouse_migration(spark, old, f"file:{old}/")
 

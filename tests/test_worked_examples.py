@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from seismart.functions.iri import RDF_TYPE, XSD
-from seismart.plans import audits, graphs, publishing
+from seismart.plans import audits, graphs, mappings, publishing, star_schema
 from seismart.plans.catalog import JOBS
 from seismart.rdf.documents import read_turtle
 from seismart.rdf.ontology import ENTITIES, QB4O, RDFS, Namespaces
 from seismart.sources.parquet import read_table
+from seismart.sources.rdf_files import read_graph
+from seismart.warehouse.cleaning import UnreadableValuesError
 from tests.support import OPEN_PERIOD, assert_same, notice, recording, rows_of, write_inputs
 
 
@@ -36,7 +38,8 @@ def written(folder: Path) -> list[tuple[str, str, str]]:
 
 
 def test_coverage_gaps(spark, tmp_path):
-    periods = [period(1, 20240201, 20240229), period(2, 20240501, 20240531), period(3, 20240301, 20240101, estacao="REV")]
+    periods = [period(1, 20240201, 20240229), period(2, 20240501, 20240531)]
+    periods += [period(3, 20240301, 20240101, estacao="REV")]
     recordings = [recording(month, month, npts=month) for month in (1, 2, 3, 3, 4, 6)]
     recordings += [recording(7, 2, station="REV"), recording(8, 2, station="NEW")]
     gaps = audits.registry_coverage_gaps(spark, write_inputs(tmp_path, recordings=recordings, station_registry=periods))
@@ -81,14 +84,17 @@ def test_listed_while_deleted(spark, tmp_path):
 def test_observation_measures(spark, tmp_path):
     whole = {"npts": 1, "delta": 1.0, "sampling_rate": 1.0, "calib": 1.0}
     rows = [recording(1, filename="fine", **whole), recording(2, filename="fine", **whole)]
-    rows += [recording(3, filename="two", **whole), recording(4, filename="two", **whole | {"delta": 2.0, "npts": None})]
+    rows += [recording(3, filename="two", **whole)]
+    rows += [recording(4, filename="two", **whole | {"delta": 2.0, "npts": None})]
     rows += [recording(5, filename="none", **whole | {"calib": float("nan")})]
-    found = audits.audit_observation_measures(spark, write_inputs(tmp_path, recordings=rows, station_registry=[OPEN_PERIOD]))
+    folder = write_inputs(tmp_path, recordings=rows, station_registry=[OPEN_PERIOD])
+    found = audits.audit_observation_measures(spark, folder)
     assert rows_of(found.drop("observation")) == [("calibration", "missing"), ("delta", "contradictory")]
 
 
 def test_written_union_and_delta(spark, tmp_path):
-    triples = [triple(graph, "urn:s", value) for graph in ("release_1", "release_2") for value in ("urn:o", f"urn:{graph}")]
+    releases = ("release_1", "release_2")
+    triples = [triple(graph, "urn:s", value) for graph in releases for value in ("urn:o", f"urn:{graph}")]
     triples += [triple(graph, "_:b", "note", "literal") for graph in ("annotations", "gazetteer")]
     folder = write_inputs(tmp_path / "in", graph_triples=triples * 2)
     graphs.graph_union(spark, folder, str(tmp_path / "union"))
@@ -115,10 +121,13 @@ def test_written_flat_members_also_hold_the_licence_texts(spark, tmp_path, awkwa
 @pytest.mark.parametrize("format", ["turtle", "ntriples"])
 def test_cube_schema(spark, tmp_path, format):
     rows = [recording(1, 1, filename="a", endtime="2025-01-01 01:00:00+00:00"), recording(2, 2, filename="a")]
-    periods = [period(1, 20240101, None, estado="RN", localidade="Centro, Natal"), period(2, 20230101, None, estado="RN")]
-    folder, names = write_inputs(tmp_path / "in", recordings=rows, station_registry=periods), Namespaces("urn:t:", "urn:r:")
+    periods = [period(1, 20240101, None, estado="RN", localidade="Centro, Natal")]
+    periods += [period(2, 20230101, None, estado="RN")]
+    folder = write_inputs(tmp_path / "in", recordings=rows, station_registry=periods)
+    names = Namespaces("urn:t:", "urn:r:")
     returned = rows_of(publishing.cube_schema_triples(spark, folder, str(tmp_path / "out"), format, names))
-    assert {row[0].removeprefix("urn:t:Level"): int(row[2]) for row in returned if row[1::2] == (ENTITIES, XSD + "integer")} == {
+    counts = [row[::2] for row in returned if row[1::2] == (ENTITIES, XSD + "integer")]
+    assert {level.removeprefix("urn:t:Level"): int(count) for level, count in counts} == {
         **{"Second": 3, "Minute": 2, "Hour": 2, "Day": 3, "Month": 3, "Year": 2},
         **{"Station": 1, "Locality": 2, "City": 2, "State": 1, "Country": 1},
         **{"Status": 2, "Licence": 2, "Permissions": 3, "Configuration": 2, "DataObject": 1},
@@ -143,6 +152,8 @@ STORED = {
     "unmatched_recordings": "unmatched_recordings",
     "status_history": "status_history",
     "reader_catalog": "reader_catalog",
+    "recordings_upsert": "segments",
+    "stream_live_catalog": "live_catalog",
 }
 
 
@@ -150,3 +161,39 @@ STORED = {
 def test_the_stored_table_holds_what_the_job_returns(spark, tmp_path, awkward_dir, name):
     returned = JOBS[name](spark, awkward_dir, str(tmp_path))
     assert_same(read_table(spark, str(tmp_path), STORED[name]).select(*returned.columns), returned)
+
+
+def test_stored_label_and_time_dimensions(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", recordings=[recording(1), recording(2, 2)])
+    for job in (star_schema.label_dimensions, star_schema.dim_measurement_time):
+        job(spark, folder, str(tmp_path / "out"))
+    tables = {path.stem: spark.read.parquet(str(path)) for path in (tmp_path / "out").iterdir()}
+    assert {name: (" ".join(rows.columns), rows.count()) for name, rows in tables.items()} == {
+        "dim_Status": ("status id_status", 2),
+        "dim_Licenca": ("tipo descricao link_acesso id_licenca", 2),
+        "dim_Permissoes": ("papel_requerido anonimizacao_necessaria id_permissoes", 3),
+        "dim_DataColeta": ("data dia mes ano id_data_coleta", 3),
+        "dim_TempoColeta": ("timestamp hora minuto segundo id_tempo_coleta", 3),
+        "dim_TempoInicioMedicao": ("timestamp hora minuto segundo id_tempo_inicio_medicao", 2),
+        "dim_TempoFimMedicao": ("timestamp hora minuto segundo id_tempo_fim_medicao", 1),
+    }
+
+
+def test_stored_descriptions_hold_the_triples_of_nested_blank_nodes(spark, tmp_path):
+    triples = [triple("g", "urn:s", "_:a", "bnode"), triple("g", "_:a", "urn:o"), triple("g", "_:stray", "urn:x")]
+    graphs.resource_descriptions(spark, write_inputs(tmp_path / "in", graph_triples=triples), str(tmp_path))
+    stored = read_table(spark, str(tmp_path), "descriptions").select("resource", "subject", "object")
+    assert rows_of(stored) == [("urn:s", "_:a", "urn:o"), ("urn:s", "urn:s", "_:a")]
+
+
+def test_the_mapped_graph_is_written_in_the_chosen_format(spark, tmp_path, sample_dir):
+    returned = mappings.mapping_to_rdf(spark, sample_dir, str(tmp_path), "turtle")
+    assert_same(read_graph(spark, str(tmp_path / "mapped"), "turtle"), returned)
+
+
+def test_unreadable_sheet_values_are_reported_with_their_text(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", station_registry=[period(7, 20240230, None, lat="1.204,5", lon="???")])
+    with pytest.raises(UnreadableValuesError, match="2 unreadable"):
+        JOBS["registry_ingest"](spark, folder, str(tmp_path), strict=True)
+    report = read_table(spark, str(tmp_path), "unreadable_station_registry")
+    assert rows_of(report) == [(7, "data_inicio_greg", "20240230"), (7, "lat", "1.204,5")]
