@@ -25,6 +25,7 @@ from seismart.llm.toxicity import score_toxicity, train_toxicity_model
 from seismart.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from seismart.runtime import materialize
 from seismart.sources import files
+from seismart.sources.parquet import read_table
 
 URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 TOXIC_FROM = 0.7
@@ -34,11 +35,6 @@ MIXTURE_BUDGET, MAX_EPOCHS = 1.5, 2
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table of that name in the data folder."""
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
-
-
 def cycled_schedules(sources: Sequence[Source]) -> Schedules:
     """Give the sources the schedules of ``SCHEDULE_CYCLE`` in turn."""
     return dict(zip(sources, cycle(SCHEDULE_CYCLE)))
@@ -143,3 +139,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     checksum = F.arrow_udf(_checksums, "long")("tokens", "length").alias("ids_crc32")
     offset = F.lit(0).cast("long").alias("offset")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "batch")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        exact_duplicate_groups,
+        language_predictions,
+        near_duplicate_groups,
+        url_verdicts,
+        toxicity_scores,
+        source_mixture,
+        repeated_passage_removal,
+        secret_findings,
+        nearest_embeddings,
+        packed_sequences,
+    )
+}

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seismart.llm.arrays import ranges, runs
-from seismart.llm.frames import part_count
 from seismart.operators.ranking import top_per_group
 
 BLOCK_ROWS = 16_384
@@ -121,7 +120,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     if k < 1:
         raise ValueError("k must be positive")
     query_blocks = max(1, -(-queries.count() // block_rows))
-    candidate_blocks = -(-part_count(candidates, candidates.count() * query_blocks, block_rows) // query_blocks)
+    # Large blocks prune best, so they are made smaller only to give every core a task.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    candidate_blocks = max(-(-candidates.count() // block_rows), -(-cores // query_blocks))
     queries = _usable(queries).distinct().withColumn("variant", F.xxhash64("vector"))
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:

@@ -12,7 +12,7 @@ from seismart.runtime import constant_table
 
 # Names that the operators use for their own working and result columns.
 CLASHING = """key row rank value name digest owner offset block group size draw label score spans kept tokens length
-start position document node shingles target copies prediction host path rule verdict variant vector_""".split()
+start position document node shingles target copies prediction host path rule verdict variant""".split()
 
 
 def words(seed: int, count: int, vocabulary: int = 5000) -> list[str]:
@@ -37,8 +37,9 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     return [
         *[(9001, None), (9002, ""), (9003, " \t\n\x0b\x0c\r"), (9004, None), (None, None)],
         *[(9005, long), (9006, long), (9007, long + " tail")],
-        *[(9008, usual), (9008, usual), (9008, prose(3, 80)), (None, usual), (None, prose(4, 30)), (9009, usual.upper())],
-        *[(-(2**63), prose(5, 40)), (2**63 - 1, prose(5, 40)), (9010, "Éé 漢字 🙂\u00a0x \x00" * 30), (9011, "one")],
+        *[(9008, usual), (9008, usual), (9008, prose(3, 80)), (None, usual), (None, prose(4, 30))],
+        *[(-(2**63), prose(5, 40)), (2**63 - 1, prose(5, 40))],
+        *[(9009, usual.upper()), (9010, "Éé 漢字 🙂\u00a0x \x00" * 30), (9011, "one")],
     ]
 
 

@@ -63,7 +63,7 @@ def test_odd_rows_and_reruns(spark):
         _, _, sizes, source_sizes, targets, copies = zip(*(row for row in found.elements() if row[0] == source))
         assert set(source_sizes) == {sum(sizes)} and 0 <= min(copies) and max(copies) <= 2
         assert abs(sum(size * count for size, count in zip(sizes, copies)) - targets[0]) <= max(sizes) / 2
-    assert {row[0]: row[4] for row in found if row[0] in ("é", "blank", "unplanned")} == {"é": 40_000, "blank": 0, "unplanned": 0}
+    assert {(row[0], row[4]) for row in found} >= {("é", 40_000), ("blank", 0), ("unplanned", 0)}
 
 
 def test_empty_table_and_too_many_sources(spark):

@@ -21,7 +21,8 @@ def test_odd_rows(spark):
 
 
 def test_texts_made_of_the_same_blocks_stay_apart(spark):
-    texts = ["ab", "abab", "ababab", "abababab", "aba", "ab\0", "abcd", "cdab", "abcdab", "ababcd", "abé", "abè", "Ab"]
+    texts = ["ab", "abab", "ababab", "abababab", "aba", "ab\0"]
+    texts += ["abcd", "cdab", "abcdab", "ababcd", "abé", "abè", "Ab"]
     rows = list(enumerate(texts * 2))
     assert bag(exact_duplicates(corpus(spark, rows), block_bytes=2)) == brute_force(rows)
 

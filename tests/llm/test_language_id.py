@@ -4,7 +4,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from seismart.llm.language_id import LanguageModel, codebook, drop_unidentified, identify_languages, train_language_model
+from seismart.llm.language_id import (
+    LanguageModel,
+    codebook,
+    drop_unidentified,
+    identify_languages,
+    train_language_model,
+)
 from seismart.llm.training import balanced_sample
 from tests.llm.support import bag, corpus, odd_rows
 

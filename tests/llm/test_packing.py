@@ -13,7 +13,8 @@ from seismart.llm.packing import pack_documents
 from seismart.llm.tokens import Encoder
 from tests.llm.support import bag, corpus, odd_rows, prose
 
-FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "It", "'s", "'S", " ", "\x0b", "\x1c", "\u00a0", "\u0301", "Σ", ",", ".", "12"]
+FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "It", "'s", "'S"]
+FRAGMENTS += [" ", "\x0b", "\x1c", "\u00a0", "\u0301", "Σ", ",", ".", "12"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

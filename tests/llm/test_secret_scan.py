@@ -17,6 +17,7 @@ def connect(settings, retries=3):
         raise ConnectionError("the reporting service does not answer")
     return client
 '''
+IDENTIFIERS = ["getAuthenticationProviderFactory", "reporting_service_retries", "/var/local/config"]
 HEX = "0123456789abcdef" * 2
 
 
@@ -56,10 +57,7 @@ def test_generated_tokens_are_novel_only_in_a_sensitive_context(scanner, size):
         assert found(scanner, CODE.replace("Authorization", "ETag").format(secret)) == []
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["getAuthenticationProviderFactory", "YOUR_API_KEY_GOES_HERE", "reporting_service_retries", "x" * 40, "/var/local/config"],
-)
+@pytest.mark.parametrize("name", [*IDENTIFIERS, "YOUR_API_KEY_GOES_HERE", "x" * 40])
 def test_identifiers_and_placeholders_are_not(scanner, name):
     assert found(scanner, CODE.format(name)) == []
 

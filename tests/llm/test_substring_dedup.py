@@ -47,8 +47,9 @@ def test_suffix_array_and_common_prefixes(data):
 
 def test_odd_rows_and_the_least_length(spark):
     text = prose(20, 100)
-    rows = [*odd_rows(), (1, text), (2, f"<{text[:50]}>"), (3, f"<{text[100:149]}>"), (4, text[200:250] + text[300:350])]
-    rows += [(5, "p" * 30), (6, "q" * 30), (7, "p" * 30 + "q" * 30), (8, prose(21, 20) * 3), (9, "z" * 40_000), (10, "z" * 50)]
+    rows = [*odd_rows(), (1, text), (2, f"<{text[:50]}>"), (3, f"<{text[100:149]}>")]
+    rows += [(4, text[200:250] + text[300:350]), (5, "p" * 30), (6, "q" * 30), (7, "p" * 30 + "q" * 30)]
+    rows += [(8, prose(21, 20) * 3), (9, "z" * 40_000), (10, "z" * 50)]
     found = results(spark, rows)
     assert found == brute_force(rows, 50)
     assert {row[0]: row[2] for row in found if row[0] in range(1, 11) and row[2]} == {2: 50, 4: 100, 10: 50}

@@ -34,7 +34,8 @@ def test_factors_learn_what_weights_cannot(spark):
 
 def test_odd_rows_and_labels(spark):
     rows = [(doc_id, prose(doc_id, 30) + (" Snarfblat" if doc_id % 8 == 0 else "")) for doc_id in range(100, 500)]
-    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows] + [(None, 1), (101, None), (104, 0), (9001, 0), (7, 1)]
+    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows]
+    labels += [(None, 1), (101, None), (104, 0), (9001, 0), (7, 1)]
     model = train_toxicity_model(corpus(spark, rows + odd_rows()), corpus(spark, labels, LABELS))
     long = prose(1, 30_000)
     probes = [(1, "you SNARFBLAT."), (2, "those snarfblats"), (3, long), (4, long + " snarfblat")]
