@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from seismart.llm.curriculum import plan_mixture, training_order
 from seismart.llm.exact_dedup import drop_exact_duplicates
 from seismart.llm.jaccard_join import JaccardJoin, drop_near_duplicates
-from seismart.llm.jobs import END_ID, MAX_EPOCHS, MIXTURE_BUDGET, cycled_schedules, read_table, tokenizer_path
+from seismart.llm.jobs import END_ID, MAX_EPOCHS, MIXTURE_BUDGET, cycled_schedules, tokenizer_path
 from seismart.llm.language_id import drop_unidentified, train_language_model
 from seismart.llm.packing import pack_documents
 from seismart.runtime import materialize
+from seismart.sources.parquet import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
