@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seismart.operators.joins import balanced_join
 from seismart.operators.ranking import top_per_group
+from seismart.runtime import materialize_and_measure, scratch_folder, scratch_scope
+from seismart.sources import files
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows of a few numbers are broadcast up to this count, which makes about 100 MB.
+BROADCAST_ROWS = 500_000
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_id() -> Column:
@@ -38,6 +45,30 @@ def part_count(rows: DataFrame, total: int | None, per_part: int) -> int:
     return max(-(-int(total or 0) // per_part), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def join_narrow(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join that leaves ``wide`` where it is if ``narrow`` is counted to be small, and else shuffles both."""
+    narrow, count = materialize_and_measure(narrow, F.count("*"))
+    if count <= BROADCAST_ROWS:
+        return wide.join(F.broadcast(narrow), key, how)
+    return balanced_join(wide, narrow, [key], how)
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in many steps, and give back the disk that the steps took.
+
+    Each step's shuffle files go as soon as it has written its table, and those tables go at the end.
+    """
+    path, setting = files.join(scratch_folder(spark), "rows"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            rows = compute()
+            rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def keep_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One whole row of ``documents`` for each value of ``key`` that is in the ``key`` column of ``wanted``."""
     rows = documents.select(key.alias("key"), F.struct("*").alias("row"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismart.llm.arrays import offsets_of, pack, run_starts, scramble, text_chunks, unpack
-from seismart.llm.frames import document_key, document_text, keep_documents
+from seismart.llm.frames import document_key, document_text, join_narrow, keep_documents, result_only
 from seismart.llm.islands import find_islands, private_shingle_counts, set_digests
 from seismart.llm.shingles import shingle_sets
 from seismart.llm.voronoi import Region
@@ -124,7 +124,7 @@ def _split_regions(members: DataFrame, sets: DataFrame, join: JaccardJoin, depth
     pivots = chosen.drop("rank").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices))
     dealt = pivots.withColumn("is_pivot", F.lit(True)).unionByName(sliced.withColumn("is_pivot", F.lit(False)))
-    dealt = dealt.select("region", "slice", "is_pivot", "node", "label", "load").join(sets, "node")
+    dealt = join_narrow(sets, dealt.select("region", "slice", "is_pivot", "node", "label", "load"), "node")
     return dealt.groupBy("region", "slice").applyInArrow(
         lambda rows: _split_slice(join, rows),
         "parent long, cell long, is_home boolean, node long, load long, former long, label long",
@@ -170,7 +170,7 @@ def _spanning_links(islands: DataFrame, sets: DataFrame, join: JaccardJoin) -> D
         region = F.when(F.col("stalled"), F.col("parent")).otherwise(F.col("region")).alias("region")
         members = children.where("is_home OR NOT stalled").select(region, "node", "label", "load", "stalled")
 
-    regions = union_all(ready).join(sets, "node").groupBy("region")
+    regions = join_narrow(sets, union_all(ready), "node").groupBy("region")
     return union_all([*links, regions.applyInArrow(lambda rows: _join_region(join, rows), "former long, label long")])
 
 
@@ -194,7 +194,7 @@ def _components(documents: DataFrame, join: JaccardJoin) -> DataFrame:
     classes = profiles.where("size > 0").groupBy(*_DIGEST, "size").agg(first)
     nodes = materialize(_linkable_classes(classes, texts.select("text"), join, total_shingles))
 
-    chosen = texts.join(nodes.select("first.key", "node"), "key").select("node", "text").dropDuplicates(["node"])
+    chosen = join_narrow(texts, nodes.select("first.key", "node"), "key").drop("key").dropDuplicates(["node"])
     sets = chosen.mapInArrow(partial(_shingle, join.width), "node long, size long, shingles binary")
     sets, total_shingles = materialize_and_measure(sets, F.zeroifnull(F.sum("size")))
     links = _spanning_links(find_islands(sets, join.ratio, total_shingles), sets, join)
@@ -214,12 +214,12 @@ def near_duplicate_components(documents: DataFrame, join: JaccardJoin = JaccardJ
     link with nothing. Texts of any length are compared whole. Repeated rows are all returned. Rows
     without an id link like others, but never name a component. An empty table gives no rows.
     """
-    return _components(documents, join).select(
+    return result_only(documents.sparkSession, partial(_components, documents, join)).select(
         "key.doc_id", F.col("size").alias("n_shingles"), F.col("leader.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One whole row of each component, that with the smallest id."""
-    kept = _components(documents, join).where(F.col("key") == F.col("leader")).select("key")
-    return keep_documents(documents, document_key(), kept)
+    components = result_only(documents.sparkSession, partial(_components, documents, join))
+    return keep_documents(documents, document_key(), components.where("key = leader").select("key"))

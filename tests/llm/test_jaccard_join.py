@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from seismart.llm import frames
 from seismart.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicate_components
 from seismart.llm.voronoi import Region
 from tests.llm.support import bag, corpus, edited, odd_rows, prose, words
@@ -73,14 +74,16 @@ def test_windows_bring_every_linked_pair_together_and_still_save_work(seed):
 def test_odd_rows_and_the_threshold_itself(spark):
     base, other = words(7, 23), words(8, 23)
     rows = [*odd_rows(), (1, " ".join(base)), (2, " ".join(base[:20])), (3, " ".join(other)), (4, " ".join(other[:19]))]
-    rows += [(5, "a b"), (6, " A\tB\n"), (7, "b a"), (8, "É"), (9, "é"), (10, "a a a a a a"), (11, "a a a a"), (12, "a a")]
+    rows += [(5, "a b"), (6, " A\tB\n"), (7, "b a"), (8, "É"), (9, "é")]
+    rows += [(10, "a a a a a a"), (11, "a a a a"), (12, "a a")]
     join = JaccardJoin(4, 0.85)
     found = bag(near_duplicate_components(corpus(spark, rows), join))
     assert found == brute_force(rows, join)
     assert (2, 17, 1) in found and (4, 16, 4) in found
 
 
-def test_regions_too_large_for_a_task(spark):
+def test_regions_too_large_for_a_task_with_nothing_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     chain, passage = words(11, 700), prose(12, 150)
     texts = [" ".join(chain[start : start + 60]) for start in range(0, 640, 4) if start % 100]
     texts += [edited(prose(13, 200), seed, 1) for seed in range(80)]
@@ -93,7 +96,7 @@ def test_regions_too_large_for_a_task(spark):
 
 def test_dropping_keeps_one_whole_row_per_component(spark):
     text = prose(1, 300)
-    documents = corpus(spark, [(None, text), (5, edited(text, 1, 2)), (5, edited(text, 1, 2)), (7, text), (8, None), (9, "")])
+    documents = corpus(spark, [(None, text), *[(5, edited(text, 1, 2))] * 2, (7, text), (8, None), (9, "")])
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes
     assert bag(kept.select("doc_id", "key")) == Counter([(5, "key"), (8, "key"), (9, "key")])
