@@ -80,12 +80,18 @@ def _with_levels(hosts: DataFrame, suffix_pattern: str) -> DataFrame:
 
 
 def _correlation(counts: DataFrame, parent: str) -> float:
-    """How much more the rates of siblings differ than chance explains, pooled over all parents."""
-    pages, bad = F.sum("pages"), F.sum("bad")
-    variance, freedom = bad / pages * (1 - bad / pages), F.count("*") - 1
+    """How much more the rates of siblings differ than chance explains, pooled over all parents.
+
+    Each counts by its precision under a uniform prior, so that a few huge ones do not decide the estimate.
+    """
+    pages, rate = F.col("pages"), F.col("bad") / F.col("pages")
+    weight = pages / (1 + (pages - 1) * _UNIFORM_CORRELATION)
+    total = F.sum(weight)
+    mean = F.sum(weight * rate) / total
+    variance, chance = mean * (1 - mean), F.sum(weight / pages) - F.sum(weight**2 / pages) / total
     families = counts.groupBy(parent).agg(
-        (F.sum(F.col("bad") ** 2 / F.col("pages")) - bad**2 / pages - variance * freedom).alias("excess"),
-        (variance * (pages - F.sum(F.col("pages") ** 2) / pages - freedom)).alias("scale"),
+        (F.sum(weight * rate**2) - total * mean**2 - variance * chance).alias("excess"),
+        (variance * (total - F.sum(weight**2) / total - chance)).alias("scale"),
     )
     excess, scale = families.agg(F.sum("excess"), F.sum("scale")).first()
     if scale is None or scale < 1:

@@ -59,13 +59,14 @@ def test_a_new_host_inherits_from_a_consistently_bad_domain(spark):
 
 def test_own_pages_outweigh_the_domain_only_when_they_are_many(spark):
     exceptions = {"once.site1.co.uk": (1, 1), "often.site1.co.uk": (500, 1), "clean.site0.co.uk": (500, 0)}
-    reviews = reviewed(exceptions | {f"site{site}.test": (30, 0.85) for site in range(40)})
+    shady = {f"h{host}.site{site}.test": (30, 1 - site / 30) for site in range(12) for host in range(8)}
+    reviews = reviewed(exceptions | shady)
     reviews += [(None, None), ("http://once.site1.co.uk/", None)]
     found = judged(spark, [*exceptions, "new.site1.co.uk", "new.site0.co.uk", "unknown.co.uk", "unknown.test"], reviews)
 
-    once, often, clean, good_sibling, doubtful_sibling, good_suffix, bad_suffix = found
-    assert [row for row in found if row.verdict == "block"] == [often]
-    assert good_sibling.bad_rate < once.bad_rate < 0.5 < doubtful_sibling.bad_rate < 0.95 < often.bad_rate
+    once, often, clean, good_sibling, bad_sibling, good_suffix, bad_suffix = found
+    assert [row for row in found if row.verdict == "block"] == [often, bad_sibling]
+    assert good_sibling.bad_rate < once.bad_rate < 0.5 < bad_sibling.bad_rate < 0.95 < often.bad_rate
     assert clean.bad_rate < 0.05 and good_suffix.bad_rate < 0.3 and bad_suffix.bad_rate > 0.7
     assert all(0 <= row.bad_rate_bound < row.bad_rate for row in found)
 
