@@ -39,13 +39,13 @@ class UnreadableValuesError(ValueError):
 
 
 def clean_recordings(recordings: DataFrame) -> DataFrame:
-    """Add the start and end instants, their UTC dates, and the size ``tamanho``."""
+    """Add the start and end instants, their UTC dates, and the size ``tamanho``, which is null beyond 64 bits."""
     timed = recordings.withColumns({name: read_instant(F.col(raw)) for name, raw in INSTANTS.items()})
     return timed.withColumns(
         {
             "start_date": utc_date(F.col("start_ts")),
             "end_date": utc_date(F.col("end_ts")),
-            "tamanho": F.col("npts") * SIZE_PER_SAMPLE,
+            "tamanho": F.try_multiply("npts", F.lit(SIZE_PER_SAMPLE)),
         }
     )
 

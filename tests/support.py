@@ -50,13 +50,8 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty, and ``metadata_files`` is also unpacked."""
     for name in INPUTS:
         write_rows(name, tables.get(name, []), folder / f"{name}.parquet")
-    return unpack_landing(folder, tables.get("metadata_files", []))
-
-
-def unpack_landing(folder: Path, files: list[dict]) -> str:
-    """Give a data folder a landing folder with the files of (file_path, body) rows."""
-    (folder / "metadata_files").mkdir(parents=True, exist_ok=True)
-    for file in files:
+    (folder / "metadata_files").mkdir(exist_ok=True)
+    for file in tables.get("metadata_files", []):
         (folder / "metadata_files" / file["file_path"]).write_bytes(file["body"].encode())
     return str(folder)
 

@@ -5,11 +5,12 @@ import pytest
 
 from seismart.plans import sql
 from seismart.plans.catalog import JOBS
-from tests.support import assert_matches_sql, unpack_landing
+from tests.support import assert_matches_sql, write_inputs
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql.has_statement(name)])
 def test_job_returns_what_its_sql_states(spark, tmp_path, awkward_dir, sample_dir, empty_dir, name):
     if name.startswith("metadata_"):
-        sample_dir = unpack_landing(tmp_path, pq.read_table(f"{sample_dir}/metadata_files.parquet").to_pylist())
+        landing = pq.read_table(f"{sample_dir}/metadata_files.parquet")
+        sample_dir = write_inputs(tmp_path, metadata_files=landing.to_pylist())
     assert_matches_sql(spark, JOBS[name], sql.statement(name), [awkward_dir, sample_dir, empty_dir])
