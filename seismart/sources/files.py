@@ -65,7 +65,7 @@ def size_summary(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def has_subfolders(spark: SparkSession, path: str, prefix: str) -> bool:
+def has_entries(spark: SparkSession, path: str, prefix: str) -> bool:
     """Whether ``path`` holds an entry whose name begins with ``prefix``."""
     file_system, pattern = _locate(spark, literal_pattern(join(path, prefix)) + "*")
     return len(file_system.globStatus(pattern) or ()) > 0

@@ -14,7 +14,7 @@ SPLIT = ("_file", "_split")
 
 def read_lines(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> DataFrame:
     """Each line as ``value``, with the text columns that ``NAME=value`` subfolders give."""
-    if folders and not files.has_subfolders(spark, path, f"{folders[0]}="):
+    if folders and not files.has_entries(spark, path, f"{folders[0]}="):
         return read_lines(spark, path).withColumns({name: F.lit(None).cast("string") for name in folders})
     schema = ", ".join(f"{name} string" for name in ("value", *folders))
     return spark.read.schema(schema).text(path, lineSep="\n")

@@ -23,10 +23,8 @@ SMALL_FILES, SMALL_FILE_BYTES = 64, 4 << 20
 
 Partition = tuple[int, ...]
 
-
-def in_one_folder() -> dict[str, Column]:
-    """The layout of a table that is small, or that every change reads whole anyway."""
-    return {"bucket": F.lit(0)}
+# The layout of a table that is small, or that every change reads whole anyway.
+UNPARTITIONED: Mapping[str, Column] = {}
 
 
 def by_month(date: Column) -> dict[str, Column]:
@@ -60,12 +58,13 @@ class StoredTable:
         self.generated = generated or {}
         self.columns: list[str] = StructType.fromDDL(schema).names
         self.given_columns = [column for column in self.columns if column not in self.generated]
-        self.partition_columns = list(layout or ["bucket"])
+        self.partition_columns = ["bucket"] if layout is None else list(layout)
         self._layout = layout
-        self._staged_rows, self._staging_note = (files.join(self.path, "_staging", n) for n in ("rows", "pending.json"))
+        beside = (files.join(folder, "_tables", name, entry) for entry in ("staged", "pending.json", "buckets"))
+        self._staged_rows, self._staging_note, self._buckets_note = beside
 
     def is_new(self) -> bool:
-        """Whether no row was ever stored."""
+        """Whether nothing was ever written."""
         self._finish_rewrite()
         return not self._has_partitions(self.path)
 
@@ -85,7 +84,9 @@ class StoredTable:
         return having_keys(self._open(self._partitions(rows)), rows.select(*on).distinct(), on).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Store the rows in place of the whole table."""
+        """Store the rows in place of the whole table, and of any change to it that was left unfinished."""
+        if files.exists(self.spark, self._staging_note):
+            files.write_text(self.spark, self._staging_note, "")
         self._write(rows, self.path, "overwrite", F.count("*"))
 
     def insert_missing(self, rows: DataFrame) -> int:
@@ -123,7 +124,7 @@ class StoredTable:
     def _layout_for(self, rows: DataFrame) -> Mapping[str, Column]:
         """The layout. The number of hash buckets is fixed by the first rows, and noted beside them."""
         if self._layout is None:
-            note = files.join(self.path, "_BUCKETS")
+            note = self._buckets_note
             if not (files.exists(self.spark, note) and files.read_text(self.spark, note)):
                 count = self.spark.conf.get(BUCKETS_SETTING, None) or max(rows.count() // ROWS_PER_BUCKET, MIN_BUCKETS)
                 files.write_text(self.spark, note, str(count))
@@ -145,7 +146,8 @@ class StoredTable:
             self._rewrite(self._open(chosen), chosen)
 
     def _has_partitions(self, path: str) -> bool:
-        return files.has_subfolders(self.spark, path, f"{self.partition_columns[0]}=")
+        prefix = f"{self.partition_columns[0]}=" if self.partition_columns else "part-"
+        return files.has_entries(self.spark, path, prefix)
 
     def _partitions(self, rows: DataFrame) -> list[Partition]:
         """The partitions of ``rows``. The calendar or the bucket count bounds their number."""
@@ -172,7 +174,8 @@ class StoredTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few tasks, yet split a huge partition."""
         rows = rows.select(*self.given_columns)
-        rows = rows.withColumns(dict(self._layout_for(rows))).hint("rebalance", *self.partition_columns)
+        if self.partition_columns:
+            rows = rows.withColumns(dict(self._layout_for(rows))).hint("rebalance", *self.partition_columns)
         for name, value in self.generated.items():
             rows = rows.withColumn(name, value)
         return rows.select(*dict.fromkeys([*self.columns, *self.partition_columns]))

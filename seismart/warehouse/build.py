@@ -21,7 +21,7 @@ from seismart.runtime import concurrently, scratch_scope
 from seismart.sources import files
 from seismart.sources.inputs import RECORDINGS
 from seismart.sources.parquet import write_table
-from seismart.sources.stored import StoredTable, by_month, in_one_folder
+from seismart.sources.stored import UNPARTITIONED, StoredTable, by_month
 from seismart.warehouse import cube, dimensions
 from seismart.warehouse.cleaning import ingest_recordings, ingest_registry
 from seismart.warehouse.facts import calendar_keys, labelled_facts
@@ -65,12 +65,14 @@ def stored_table(spark: SparkSession, folder: str, table: Table) -> StoredTable:
     stored = partial(StoredTable, spark, folder, table.name, SCHEMAS[table])
     if table == FACT:
         return stored(FACT_ORDER, by_month(F.col("start_date")), calendar_keys())
+    if table == DATA_OBJECT:
+        return stored([table.key])
     for role in MEASUREMENT_ROLES:
         if table == role.times:
             return stored(["timestamp"], by_month(utc_date(F.col("timestamp"))), dimensions.time_attributes(role))
     # Rows from the hand-kept sheet can share a key, so only the whole row tells them apart.
     whole_row = [column.split()[0] for column in SCHEMAS[table].split(",")]
-    return stored(whole_row if table in (PROVIDER, CONFIGURATION) else [table.key], in_one_folder())
+    return stored(whole_row if table in (PROVIDER, CONFIGURATION) else [table.key], UNPARTITIONED)
 
 
 class Warehouse:

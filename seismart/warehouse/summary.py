@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seismart.functions.parsing import finite
 from seismart.runtime import materialize
-from seismart.sources.stored import StoredTable, in_one_folder
+from seismart.sources.stored import UNPARTITIONED, StoredTable
 from seismart.warehouse.cleaning import SIZE_PER_SAMPLE
 from seismart.warehouse.facts import match_periods
 from seismart.warehouse.segments import SEGMENT, by_start_month, names_segment
@@ -63,8 +63,7 @@ class MonthlySummary:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         months = by_start_month()
         self._versions = StoredTable(spark, folder, "summary_versions", _VERSION_SCHEMA, ["record_id"], months)
-        # With a single partition, all cells of a refresh appear together.
-        self._totals = StoredTable(spark, folder, "monthly_summary", _TOTAL_SCHEMA, CELL, in_one_folder())
+        self._totals = StoredTable(spark, folder, "monthly_summary", _TOTAL_SCHEMA, CELL, UNPARTITIONED)
         # Each refresh notes its segments in a folder of its own, and so never has to search the log for them.
         touched, own_folder = "filename string, start_ts timestamp, refresh int", {"refresh": F.col("refresh")}
         self._touched = StoredTable(spark, folder, "summary_segments", touched, [*SEGMENT, "refresh"], own_folder)
@@ -81,7 +80,8 @@ class MonthlySummary:
         self._versions.insert_missing(versions)
 
         merged = _shares(self._changes(number)).unionByName(totals.drop("refresh")).groupBy(*CELL, *_SCALES)
-        self._totals.upsert(merged.agg(*(F.sum(name).alias(name) for name in _TOTALS), F.lit(number).alias("refresh")))
+        cells = merged.agg(*(F.sum(name).alias(name) for name in _TOTALS), F.lit(number).alias("refresh"))
+        self._totals.merge(cells, is_deletion=F.lit(False))
 
     def _changes(self, number: int) -> DataFrame:
         """The versions that became the newest in a refresh, and with negative ``facts`` those that ceased to be."""

@@ -89,3 +89,14 @@ def test_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path, rows):
     for buckets, added in (("3", 30), ("5", 0)):
         with settings(spark, {BUCKETS_SETTING: buckets}):
             assert StoredTable(spark, str(tmp_path), "table", SCHEMA, ["key"]).insert_missing(values) == added
+
+
+def test_an_unpartitioned_table_takes_every_change(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), "table", SCHEMA, ["key"], stored.UNPARTITIONED)
+    table.replace(rows((0, "a", 0), (0, "b", 0)))
+    assert table.insert_missing(rows((0, "b", 1), (0, "c", 1))) == 1
+    with stopping(StoredTable, "_swap_in"), pytest.raises(Stop):
+        table.merge(rows((0, "a", -1), (0, "b", 2)), is_deletion=F.col("value") < 0)
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path)) == [(0, "b", 2), (0, "c", 1)]
+    table.delete(rows((0, "", 0)), ["part"])
+    assert table.read().isEmpty()
