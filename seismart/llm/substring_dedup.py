@@ -7,8 +7,9 @@ and its shard depends on the anchor alone:
 1. Anchors are counted over all documents. A string whose anchor occurs nowhere else cannot repeat.
 2. Each other anchor is routed to one of the segments that hold it. The anchors of a copied passage
    mostly agree on that route, so the passage travels as one piece.
-3. Identical pieces are aggregated. A route that is still too heavy is cut again, first by anchor
-   and then by string, so no shard grows with the number of copies.
+3. Identical pieces are aggregated. Routes that are still too heavy go through the first two steps
+   again, with whole strings as anchors and tiny segments. All pieces of a route are then substrings
+   of one such segment, so no shard grows with the number of copies.
 4. Each shard builds its suffix array and common prefixes, which show the equal strings side by side.
 
 Hashes only route. Whether two strings of a shard are equal is decided on their bytes.
@@ -16,7 +17,8 @@ Hashes only route. Whether two strings of a shard are equal is decided on their
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -36,7 +38,7 @@ from seismart.llm.arrays import (
     text_chunks,
     text_slices,
 )
-from seismart.llm.frames import document_id, document_text, part_count
+from seismart.llm.frames import document_id, document_text, join_narrow, part_count, result_only
 from seismart.llm.parcels import ENTRIES_PER_TARGET, Parcels, look_up
 from seismart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from seismart.operators.joins import balanced_join
@@ -45,8 +47,7 @@ from seismart.runtime import materialize, materialize_and_measure
 MIN_LENGTH = 50
 SHARD_BYTES = 1 << 20
 
-_SEGMENT_BYTES = 16 << 10
-_BLOCK_BYTES = 8 << 20
+_BLOCK_ANCHORS = 700_000
 _CACHE_BYTES = 64 << 10
 # A piece is the stretch of its owner that begins at `offset`. The owner is a document or a larger piece.
 _PIECE = "owner binary, doc_id long, offset long, route long, text binary"
@@ -55,6 +56,25 @@ _SPAN = "owner binary, start long, end long"
 _MARKS = Parcels(anchor=np.uint32, mark=np.uint32)
 
 
+@dataclass(frozen=True)
+class _Grain:
+    """How finely strings of ``length`` bytes are routed."""
+
+    length: int
+    anchor_length: int
+    segment_bytes: int
+
+    @classmethod
+    def coarse(cls, length: int) -> _Grain:
+        """Longer anchors would recur less often by chance, but there would be more of them."""
+        return cls(length, -(-length * 5 // 8), 16 << 10)
+
+    @classmethod
+    def fine(cls, length: int) -> _Grain:
+        """Each string is its own anchor, and all substrings of a segment together fit in a shard."""
+        return cls(length, length, 128)
+
+
 def _anchor_runs(texts: pa.Array, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """(row, first start, number of starts, anchor) for each run of strings that have the same anchor."""
     found = [(np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)]
@@ -101,17 +121,18 @@ def _cut(
     )
 
 
-def _cut_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_segments(grain: _Grain, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents into overlapping segments with a random route each. Rows repeated in a batch go on once."""
     for batch in text_chunks(batches):
         hashes = hash_words(batch["owner"])
         distinct = np.unique(batch["owner"].dictionary_encode().indices.to_numpy(), return_index=True)[1]
-        start_counts = np.diff(flat_bytes(batch["text"])[1]) - length + 1
-        segment_counts = -(-start_counts[distinct] // _SEGMENT_BYTES)
+        start_counts = np.diff(flat_bytes(batch["text"])[1]) - grain.length + 1
+        segment_counts = -(-start_counts[distinct] // grain.segment_bytes)
         rows = np.repeat(distinct, segment_counts)
-        starts = ranges(np.zeros_like(distinct), segment_counts) * _SEGMENT_BYTES
+        starts = ranges(np.zeros_like(distinct), segment_counts) * grain.segment_bytes
         routes = (scramble(hashes[rows] + starts.astype(np.uint64)) >> 1).astype(np.int64)
-        yield _cut(batch, length, rows, starts, np.minimum(start_counts[rows] - starts, _SEGMENT_BYTES), routes)
+        counts = np.minimum(start_counts[rows] - starts, grain.segment_bytes)
+        yield _cut(batch, grain.length, rows, starts, counts, routes)
 
 
 def _merge_marks(anchors: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,15 +143,15 @@ def _merge_marks(anchors: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np
     return order, firsts, least | (least != np.maximum.reduceat(marks, firsts))
 
 
-def _addressed_runs(segments: pa.RecordBatch, length: int, targets: int) -> tuple[np.ndarray, ...]:
+def _addressed_runs(segments: pa.RecordBatch, grain: _Grain, targets: int) -> tuple[np.ndarray, ...]:
     """Anchor runs with each anchor shortened to its target and 32 further bits."""
-    *places, anchors = _anchor_runs(segments["text"], length, _anchor_length(length))
+    *places, anchors = _anchor_runs(segments["text"], grain.length, grain.anchor_length)
     return *places, (anchors >> 32) % np.uint64(targets) << 32 | anchors & np.uint64(0xFFFFFFFF)
 
 
-def _announce_anchors(length: int, targets: int, block: int, rows: pa.Table) -> pa.Table:
+def _announce_anchors(grain: _Grain, targets: int, block: int, rows: pa.Table) -> pa.Table:
     segments = pa.concat_batches(rows.to_batches())
-    owners, _, _, anchors = _addressed_runs(segments, length, targets)
+    owners, _, _, anchors = _addressed_runs(segments, grain, targets)
     order, firsts, marks = _merge_marks(anchors, segments["route"].to_numpy().astype(np.uint32)[owners] << 1)
     anchors = anchors[order[firsts]]
     return _MARKS.wrap(anchors >> 32, anchors, marks, origin=block)
@@ -144,38 +165,28 @@ def _route_shared_anchors(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
     return _MARKS.wrap(_MARKS.origins(rows)[shared], anchors[shared], merged[merged & 1 == 1], origin=key[0].as_py())
 
 
-def _cut_shared(length: int, targets: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+def _cut_shared(grain: _Grain, targets: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
     segments = pa.concat_batches(rows.to_batches())
-    *places, anchors = _addressed_runs(segments, length, targets)
+    *places, anchors = _addressed_runs(segments, grain, targets)
     shared, marks = _MARKS.open(answers)
     routes = look_up(anchors, _MARKS.origins(answers).astype(np.uint64) << 32 | shared, marks >> 1, -1)
-    return pa.table(_cut(segments, length, *places, routes))
-
-
-def _cut_by_anchor(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches, 4 * _CACHE_BYTES):
-        *places, anchors = _anchor_runs(batch["text"], length, anchor_length)
-        yield _cut(batch, length, *places, (anchors >> 1).astype(np.int64))
+    return pa.table(_cut(segments, grain.length, *places, routes))
 
 
-def _anchor_length(length: int) -> int:
-    """Longer anchors recur less often by chance, but there are more of them."""
-    return -(-length * 5 // 9)
-
-
-def _shared_pieces(texts: DataFrame, length: int) -> DataFrame:
+def _shared_pieces(texts: DataFrame, grain: _Grain) -> DataFrame:
     """The stretches whose anchors occur in more than one segment, each with its route."""
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    anchors = 2 * total_bytes // (length - _anchor_length(length) + 2)
-    blocks, targets = part_count(texts, total_bytes, _BLOCK_BYTES), part_count(texts, anchors, ENTRIES_PER_TARGET)
-    segments = texts.mapInArrow(partial(_cut_segments, length), _PIECE)
+    anchors = 2 * total_bytes // (grain.length - grain.anchor_length + 2)
+    blocks, targets = part_count(texts, anchors, _BLOCK_ANCHORS), part_count(texts, anchors, ENTRIES_PER_TARGET)
+    whole = texts.select("owner", "doc_id", F.lit(0).alias("offset"), "text")
+    segments = whole.mapInArrow(partial(_cut_segments, grain), _PIECE)
     by_block = segments.withColumn("block", F.pmod("route", F.lit(blocks))).groupBy("block")
     announced = by_block.applyInArrow(
-        lambda key, rows: _announce_anchors(length, targets, key[0].as_py(), rows), _MARKS.schema
+        lambda key, rows: _announce_anchors(grain, targets, key[0].as_py(), rows), _MARKS.schema
     )
     answers = announced.groupBy("target").applyInArrow(_route_shared_anchors, _MARKS.schema)
     return by_block.cogroup(answers.groupBy("target")).applyInArrow(
-        lambda rows, parcels: _cut_shared(length, targets, rows, parcels), _PIECE
+        lambda rows, parcels: _cut_shared(grain, targets, rows, parcels), _PIECE
     )
 
 
@@ -198,25 +209,26 @@ def _search_shard(length: int, pieces: pa.Table) -> pa.Table:
     return pa.table({"owner": pieces["owner"].take(rows[firsts]), "start": starts, "end": starts + counts + length - 1})
 
 
-def _repeated_spans(pieces: DataFrame, length: int, shard_bytes: int, finer_anchors: Sequence[int]) -> DataFrame:
-    """(owner, start, end) for what must go from the pieces' owners. The spans may overlap."""
-    pieces = materialize(pieces.withColumn("digest", F.unhex(F.sha2("text", 256))).withColumn("size", F.length("text")))
+def _repeated_spans(texts: DataFrame, grain: _Grain, shard_bytes: int) -> DataFrame:
+    """(owner, start, end) for what must go from rows of (owner, doc_id, text). The spans may overlap."""
+    described = {"digest": F.unhex(F.sha2("text", 256)), "size": F.length("text")}
+    pieces, fine = materialize(_shared_pieces(texts, grain).withColumns(described)), _Grain.fine(grain.length)
     # Equal pieces have equal anchors and so the same route.
     distinct = materialize(pieces.groupBy("digest", "route", "size", "text").agg(F.min("doc_id").alias("doc_id")))
-    route_limit = shard_bytes // 2 if finer_anchors else float("inf")
-    loads = distinct.groupBy("route").agg(F.sum("size").alias("load")).withColumn("heavy", F.col("load") > route_limit)
-    totals = F.struct(F.sum(F.when(~F.col("heavy"), F.col("load"))), F.bool_or("heavy"))
-    loads, (light_bytes, any_heavy) = materialize_and_measure(loads, totals)
-
-    whole = distinct.select(F.col("digest").alias("owner"), "doc_id", F.lit(0).alias("offset"), "route", "text")
-    heavy_routes = loads.where("heavy").select("route")
-    light = balanced_join(whole, heavy_routes, ["route"], "left_anti") if any_heavy else whole
+    is_heavy = F.lit(grain != fine) & (F.col("load") > shard_bytes // 2)
+    loads, (light_bytes, any_heavy) = materialize_and_measure(
+        distinct.groupBy("route").agg(F.sum("size").alias("load")),
+        F.struct(F.sum(F.when(~is_heavy, F.col("load"))), F.bool_or(is_heavy)),
+    )
+
+    whole = distinct.select(F.col("digest").alias("owner"), "doc_id", "route", "text")
+    heavy_routes = loads.where(is_heavy).select("route")
+    light = join_narrow(whole, heavy_routes, "route", "left_anti") if any_heavy else whole
     shards = light.withColumn("shard", F.pmod("route", F.lit(part_count(light, light_bytes, shard_bytes))))
-    spans = shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(length, rows), _SPAN)
+    spans = shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(grain.length, rows), _SPAN)
     if any_heavy:
-        heavy = balanced_join(whole, heavy_routes, ["route"], "left_semi")
-        finer = heavy.mapInArrow(partial(_cut_by_anchor, length, finer_anchors[0]), _PIECE)
-        spans = spans.unionByName(_repeated_spans(finer, length, shard_bytes, finer_anchors[1:]))
+        heavy = join_narrow(whole, heavy_routes, "route", "left_semi")
+        spans = spans.unionByName(_repeated_spans(heavy, fine, shard_bytes))
 
     found = spans.groupBy(F.col("owner").alias("digest")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     verdicts = distinct.select("digest", F.col("doc_id").alias("first_id")).join(found, "digest", "left")
@@ -274,8 +286,11 @@ def remove_repeated_passages(
         raise ValueError("min_length must be positive")
     texts = documents.select(_owner(), document_id(), document_text().cast("binary").alias("text"))
     searched = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= min_length))
-    pieces = _shared_pieces(searched.withColumn("offset", F.lit(0)), min_length)
-    spans = _repeated_spans(pieces, min_length, shard_bytes, (_anchor_length(min_length), min_length))
-    by_owner = materialize(spans.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+
+    def spans_by_owner() -> DataFrame:
+        spans = _repeated_spans(searched, _Grain.coarse(min_length), shard_bytes)
+        return spans.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+    by_owner = result_only(documents.sparkSession, spans_by_owner)
     result = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
     return balanced_join(texts, by_owner, ["owner"]).drop("owner").mapInArrow(_remove_spans, result)
