@@ -148,7 +148,7 @@ def test_summary_in_batches_with_a_stop_between_log_and_totals(spark, tmp_path,
     folders = batch_folders(tmp_path, recordings=awkward_tables["recordings"])
     first, second, third = (SourceData(spark, folder).recordings for folder in folders)
     summary.refresh(first, periods)
-    with stopping(StoredTable, "upsert"), pytest.raises(Stop):
+    with stopping(StoredTable, "merge"), pytest.raises(Stop):
         summary.refresh(second, periods)
     for batch in (third, second):
         summary.refresh(batch, periods)
