@@ -8,6 +8,7 @@ of one length form a bucket, and batches with a fixed number of tokens are drawn
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -36,25 +37,27 @@ def decompose(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarra
     return np.repeat(np.arange(len(sizes)), counts.sum(axis=1)), np.repeat(np.tile(lengths, len(sizes)), counts.ravel())
 
 
+def _pieces_of(documents: pa.RecordBatch, encoder: Encoder, max_length: int) -> pa.RecordBatch:
+    ids, sizes = encoder.encode(documents["text"])
+    owners, lengths = decompose(sizes, max_length)
+    offsets = offsets_of(lengths)
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"].take(owners),
+            "doc_tokens": sizes[owners],
+            "place": documents["place"].take(owners),
+            "start": offsets[:-1] - offsets_of(sizes)[owners],
+            "length": lengths,
+            "tokens": pack(ids, offsets),
+        }
+    )
+
+
 def _cut_pieces(
     definition: Broadcast[str], end_id: int, max_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in text_chunks(batches):
-        encoder = encoder or Encoder(definition.value, end_id)
-        ids, sizes = encoder.encode(batch["text"])
-        owners, lengths = decompose(sizes, max_length)
-        offsets = offsets_of(lengths)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "doc_tokens": sizes[owners],
-                "place": batch["place"].take(owners),
-                "start": offsets[:-1] - offsets_of(sizes)[owners],
-                "length": lengths,
-                "tokens": pack(ids, offsets),
-            }
-        )
+    with closing(Encoder(definition.value, end_id)) as encoder:
+        yield from (_pieces_of(batch, encoder, max_length) for batch in text_chunks(batches))
 
 
 def pack_documents(

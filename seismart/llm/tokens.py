@@ -2,70 +2,98 @@
 
 from __future__ import annotations
 
-import re
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from seismart.llm.arrays import offsets_of, split_words, unpack
 
-_REMEMBERED_WORDS = 800_000
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([,.]?)")
+_REMEMBERED_WORDS = 600_000
+# A plain word is a run of these Latin and Cyrillic letters, with any of these marks after it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130), *range(0x400, 0x460)])))
+_MARKS = ",.;:!?#$%&*)"
 # A shortcut is used only if it gives the tokenizer's own ids for these texts.
-_PLAIN_PROBES = ("a", "The", "UNESCO,", "iPhone.", "s,", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ.")
-_PROBES = ("a b", " a  b\tc\nd\r\ne\x0bf\x0cg ", "It's 1 2 , . ' s é ́ ΟΣ Σ", "New York , of the", "\n\n")
+_SPACE_PROBES = ("a b", " a  b\tc\nd\r\ne\x0bf\x0cg ", "It's 1 2 , . ' s é ́ ΟΣ Σ", "New York , of the", "\n\n")
+_PLAIN_PROBES = ("The", "iPhone.", _LETTERS + _MARKS, *_LETTERS, *(f"Été{mark}" for mark in _MARKS))
+
+
+class _Memory(dict):
+    """The ids of the words met lately. Missing ones are encoded on demand."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self._encode(word)
+        return ids
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        encoded = words.dictionary_encode()
+        return pa.array([*map(self.__getitem__, encoded.dictionary.to_numpy(False))], pa.binary()).take(encoded.indices)
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding.
 
     Many tokenizers drop white space and never look across it. For those each distinct word is encoded
-    once and remembered, which gives the same ids several times faster. If they also ignore case and split
-    off punctuation, plain words go straight to the model.
+    once and remembered, which gives the same ids many times faster. If they also prepare each letter by
+    itself and split off punctuation, plain words go straight to the model.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
-        self._dtype = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-        self._known: dict[str, bytes] = {}
-        self._by_word = self._encode(_PROBES) == [b"".join(self._encode(probe.split())) for probe in _PROBES]
-        self._by_model = self._encode(_PLAIN_PROBES) == [self._encode_plain(probe) for probe in _PLAIN_PROBES]
-        self._known.clear()
-
-    def _encode(self, texts: list[str] | tuple[str, ...]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
-
-    def _model_ids(self, piece: str) -> bytes:
-        if piece not in self._known:
-            ids = [token.id for token in self._tokenizer.model.tokenize(piece)]
-            self._known[piece] = np.array(ids, self._dtype).tobytes()
-        return self._known[piece]
-
-    def _encode_plain(self, word: str) -> bytes | None:
-        parts = _PLAIN_WORD.fullmatch(word)
-        return parts and self._model_ids(parts[1].lower()) + self._model_ids(parts[2])
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        if self._by_model:
-            self._known.update({word: ids for word in new if (ids := self._encode_plain(word))})
-            new = [word for word in new if word not in self._known]
-        self._known.update(zip(new, self._encode(new), strict=True))
-        return pa.array(map(self._known.__getitem__, words), pa.binary(), size=len(words))
+        self._model, self._end_id = self._tokenizer.model, end_id
+        self._type = "H" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "I"
+        self._spelling = {ord(character): self._prepared(character) for character in _LETTERS + _MARKS}
+        self._words, self._pieces = _Memory(self._encode), _Memory(self._encode_piece)
+
+        self._by_word = all(self._encode(text) == b"".join(map(self._encode, text.split())) for text in _SPACE_PROBES)
+        self._by_piece = self._plain_ids(pa.array(_PLAIN_PROBES)) == self._words.ids(pa.array(_PLAIN_PROBES))
+
+    def _prepared(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _encode(self, text: str) -> bytes:
+        return array(self._type, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_piece(self, piece: str) -> bytes:
+        tokens = self._model.tokenize(piece.translate(self._spelling))
+        return array(self._type, [token.id for token in tokens]).tobytes()
+
+    def _plain_ids(self, words: pa.Array) -> pa.Array:
+        letters = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS))
+        marks = pc.utf8_ltrim(words, _LETTERS)
+        return pc.binary_join_element_wise(self._pieces.ids(letters), self._pieces.ids(marks), b"")
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        if not self._by_piece:
+            return self._words.ids(words)
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        plain, others = pc.if_else(is_plain, words, None), pc.if_else(is_plain, None, words)
+        return pc.coalesce(self._plain_ids(plain), self._words.ids(others))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the non-null texts, each followed by the end id, and how many each text has."""
         if self._by_word:
             words, indexes, owners = split_words(texts)
-            ids, sizes = unpack(self._encode_words(words.to_numpy(False).tolist()).take(indexes), self._dtype)
+            ids, sizes = unpack(self._word_ids(words).take(indexes), self._type)
             sizes = np.bincount(owners, sizes, len(texts)).astype(np.int64)
         else:
-            ids, sizes = unpack(pa.array(self._encode(texts.to_pylist()), pa.binary()), self._dtype)
+            ids, sizes = unpack(pa.array([*map(self._encode, texts.to_pylist())], pa.binary()), self._type)
         return np.insert(ids, offsets_of(sizes)[1:], self._end_id), sizes + 1
+
+    def close(self) -> None:
+        """Forget the remembered words."""
+        self._words.clear()
+        self._pieces.clear()

@@ -14,7 +14,7 @@ from seismart.llm.tokens import Encoder
 from tests.llm.support import bag, corpus, odd_rows, prose
 
 FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "It", "'s", "'S"]
-FRAGMENTS += [" ", "\x0b", "\x1c", "\u00a0", "\u0301", "Σ", ",", ".", "12"]
+FRAGMENTS += [" ", "\x0b", "\x1c", "\u00a0", "\u0301", "Σ", ",", ".", "12", "!?#", "ÉßÿЖ"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -72,6 +72,11 @@ def test_partitioning_changes_nothing(spark, tokenizer_file):
     assert first == second
 
 
+def test_the_production_tokenizer_takes_both_shortcuts(tokenizer_file):
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file).to_str(), 2)
+    assert encoder._by_word and encoder._by_piece
+
+
 def test_empty_table_and_bad_length(spark, tokenizer_file):
     assert pack_documents(corpus(spark, []), tokenizer_file, 2).isEmpty()
     with pytest.raises(ValueError, match="power of two"):
