@@ -36,7 +36,7 @@ def salted(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Data
     partitioning, so for it any further key will do. Otherwise the left side's hot keys are counted,
     their rows are dealt out to parts, and their partners are copied to each part.
     """
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys))
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType.simpleString()) for key in keys))
     if _adaptive_execution_sees_skew(left.sparkSession):
         return left.withColumn(SALT, fingerprint), right.withColumn(SALT, fingerprint)
 
