@@ -4,9 +4,11 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from seismart.llm import frames
 from seismart.llm.substring_dedup import remove_repeated_passages
 from seismart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.support import corpus, edited, odd_rows, prose
@@ -55,7 +57,9 @@ def test_odd_rows_and_the_least_length(spark):
     assert {row[0]: row[2] for row in found if row[0] in range(1, 11) and row[2]} == {2: 50, 4: 100, 10: 50}
 
 
-def test_heavy_routes_are_cut_finer(spark):
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0])
+def test_heavy_routes_are_cut_finer(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     passage = prose(30, 40)
     texts = [f"{prose(seed, 9)} {passage} {prose(-seed, 9)}" for seed in range(100, 250)]
     texts += [edited(prose(31, 200), seed, 3) for seed in range(40)] + [prose(32, 50)] * 200
