@@ -11,7 +11,9 @@ Training reads a bounded sample. Prediction is one pass over whole texts, withou
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ _LETTER = r"\p{L}"
 _LONGEST_NGRAM = 4
 _ONLY_LETTERS = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _MOST_EXHAUSTIVE = 6
+_WEIGHTS = "languages array<string>, reliability array<double>, classifiers array<float>"
 _PREDICTION = "lang_pred string, score double, ambiguous boolean"
 
 
@@ -90,31 +93,20 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
 
 
-def train_language_model(
-    documents: DataFrame, sample_size: int = SAMPLE_SIZE, hash_bits: int = HASH_BITS
-) -> LanguageModel:
-    """Fit on at most ``sample_size`` distinct whole texts, shared equally among the values of ``lang``.
-
-    Rows without a language or without a letter teach nothing. The fit holds one profile of
-    ``2 ** hash_bits`` numbers per sampled text, however long the texts are.
-    """
-
-    def profiles_of(texts: pa.Array) -> pa.Array:
-        profiles = [ngram_profile(text.as_py(), hash_bits).astype("<f2").tobytes() for text in texts]
-        return pc.if_else(pc.match_substring_regex(texts, _LETTER), pa.array(profiles, pa.binary()), None)
-
-    labelled = documents.select(F.col("lang").alias("label"), "text").dropna()
-    sample = balanced_sample(labelled, "text", F.arrow_udf(profiles_of, "binary")("text").alias("profile"), sample_size)
-    sample = sample.toArrow().drop_null()
-    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    profiles = unpack(sample["profile"], "<f2")[0].reshape(-1, 1 << hash_bits)
-
+def _fit(hash_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the languages and the weights that the sample's labels and profiles teach."""
+    names, profiles = [], []
+    for batch in batches:
+        values, sizes = unpack(batch["profile"], "<f2")
+        names += batch["label"].filter(sizes > 0).to_pylist()
+        profiles += list(values.reshape(-1, 1 << hash_bits))
+    languages, labels = np.unique(np.array(names, object), return_inverse=True)
     codewords = codebook(len(languages))
     is_set = codewords[labels] > 0
     classifiers = np.zeros((1 << hash_bits, codewords.shape[1]), np.float32)
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
-        inputs = profiles[batch].astype(np.float32)
+        inputs = np.array([profiles[row] for row in batch], np.float32)
         return [inputs.T @ (sigmoid(inputs @ classifiers) - is_set[batch]) / len(batch) + 1e-5 * classifiers]
 
     reliability = np.ones(codewords.shape)
@@ -123,7 +115,30 @@ def train_language_model(
         margins = np.array([profile.astype(np.float32) @ classifiers for profile in profiles])
         np.add.at(reliability, labels, (margins > 0) == is_set)
         reliability /= reliability.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(languages), codewords, reliability, classifiers, hash_bits)
+    columns = [pa.array([languages.tolist()], pa.list_(pa.string())), [reliability.ravel()], [classifiers.ravel()]]
+    yield pa.record_batch(columns, ["languages", "reliability", "classifiers"])
+
+
+def train_language_model(
+    documents: DataFrame, sample_size: int = SAMPLE_SIZE, hash_bits: int = HASH_BITS
+) -> LanguageModel:
+    """Fit on at most ``sample_size`` distinct whole texts, shared equally among the values of ``lang``.
+
+    Rows without a language or without a letter teach nothing. The task that fits holds one profile
+    of ``2 ** hash_bits`` numbers per sampled text, however long the texts are.
+    """
+
+    def profiles_of(texts: pa.Array) -> pa.Array:
+        profiles = [ngram_profile(text.as_py(), hash_bits).astype("<f2").tobytes() for text in texts]
+        return pc.if_else(pc.match_substring_regex(texts, _LETTER), pa.array(profiles, pa.binary()), b"")
+
+    labelled = documents.select(F.col("lang").cast("string").alias("label"), "text").dropna()
+    sample = balanced_sample(labelled, "text", F.arrow_udf(profiles_of, "binary")("text").alias("profile"), sample_size)
+    fitted = sample.coalesce(1).mapInArrow(partial(_fit, hash_bits), _WEIGHTS).toArrow()
+    languages, reliability, classifiers = (pc.list_flatten(column).to_numpy() for column in fitted.columns)
+    codewords = codebook(len(languages))
+    classifiers = classifiers.reshape(1 << hash_bits, codewords.shape[1])
+    return LanguageModel(tuple(languages), codewords, reliability.reshape(codewords.shape), classifiers, hash_bits)
 
 
 def _prediction(model: LanguageModel, min_margin: float) -> Column:
