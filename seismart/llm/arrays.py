@@ -83,7 +83,10 @@ def text_slices(texts: Values, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in their ``text`` column."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+    yield from (batch[part] for batch in batches for part in text_slices(batch["text"], limit))
+    # A Python worker outlives its task, and its allocators would keep all that the task has freed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
