@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seismart.operators.joins import balanced_join
 from seismart.operators.ranking import top_per_group
-from seismart.runtime import materialize_and_measure, scratch_folder, scratch_scope
+from seismart.runtime import materialize, materialize_and_measure, scratch_folder, scratch_scope
 from seismart.sources import files
 
 # A word is a run of anything but ASCII white space.
@@ -76,6 +77,28 @@ def keep_documents(documents: DataFrame, key: Column, wanted: DataFrame) -> Data
     return top_per_group(rows, ["key"], [other_columns], 1, "rank").join(wanted, "key", "left_semi").select("row.*")
 
 
+def _places_in_files(documents: DataFrame) -> DataFrame:
+    origin = documents.metadataColumn("_metadata")
+    places = documents.select(origin.file_path, origin.row_index, F.struct("*")).toDF("path", "row", "document")
+    return places.withColumn("file", F.xxhash64("path"))
+
+
+def stored_order(documents: DataFrame) -> DataFrame:
+    """(position, document) for every row, counted from 0 through the table's Parquet files in the order of writing.
+
+    A reader takes files in any order, so this is how a sorted table gets its order back. Only one count
+    per file is summed up. Rows that do not come straight from Parquet are first written as they stand.
+    """
+    try:
+        places = _places_in_files(documents)
+    except AnalysisException:
+        places = _places_in_files(materialize(documents))
+    # Shorter names come first, so that part 100000 follows part 99999.
+    start = F.sum("count").over(Window.orderBy(F.length("path"), "path")) - F.col("count")
+    starts = places.groupBy("path", "file").count().select("file", start.alias("start"))
+    return join_narrow(places, starts, "file").select((F.col("start") + F.col("row")).alias("position"), "document")
+
+
 def with_running_total(
     rows: DataFrame, block_totals: DataFrame, group: str, order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
