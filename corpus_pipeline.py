@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seismart.llm.curriculum import plan_mixture, training_order
 from seismart.llm.exact_dedup import drop_exact_duplicates
+from seismart.llm.frames import stored_order
 from seismart.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from seismart.llm.jobs import END_ID, MAX_EPOCHS, MIXTURE_BUDGET, cycled_schedules, tokenizer_path
 from seismart.llm.language_id import drop_unidentified, train_language_model
@@ -35,8 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences whose lengths are powers of two."""
-    return pack_documents(docs, tokenizer_path(), END_ID)
+    """Cut the documents into sequences whose lengths are powers of two. Each bucket keeps their training order."""
+    ordered = stored_order(docs.select("doc_id", "text")).select("position", "document.*")
+    return pack_documents(ordered, tokenizer_path(), END_ID, order=ordered.position)
 
 
 STAGES = [
