@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from seismart.runtime import materialize
 from tests.llm.support import corpus, edited
@@ -29,6 +31,17 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert Counter(piece.doc_id for piece in results[-1] if piece.start == 0) == mixed
 
 
+def test_sequences_follow_the_training_order(spark, tmp_path, unmerged_partitions):
+    rows = [(n, "one two three", "aa", "abc"[n % 3], 13) for n in range(150)]
+    mixed = tmp_path / "mixed"
+    corpus_pipeline.mix_sources(spark, corpus(spark, rows, DOCUMENTS), str(tmp_path)).write.parquet(str(mixed))
+    parts = [pq.read_table(part)["doc_id"].to_pylist() for part in sorted(mixed.glob("part-*"))]
+
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(str(mixed)), str(tmp_path))
+    assert len(parts) > 1
+    assert [piece.doc_id for piece in sorted(packed.collect())] == [doc_id for part in parts for doc_id in part]
+
+
 def test_empty_table(spark, tmp_path):
     corpus(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
