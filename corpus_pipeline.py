@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: identify languages, drop exact and near copies, mix sources, pack."""
+"""From raw documents to training sequences: identify languages, drop exact and near copies, mix sources, pack.
+
+Every stage reads whole texts however long they are, takes nulls in any column, and gives no rows for
+an empty table. Further columns may have any name, and all stages but the last hand them on unchanged.
+"""
 
 from __future__ import annotations
 
@@ -16,27 +20,45 @@ from seismart.sources.parquet import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or between languages."""
+    """Learn the languages from the labelled documents, and drop those without letters or between languages.
+
+    Null and empty texts go, as does one for which two languages tie. Repeated rows share their fate.
+    A row without ``lang`` is judged like any other, but if no row has one, nothing can be identified.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null and empty texts are identical, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def deduplicate_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts connected by a similarity of 0.8 or more in 5-word shingles, keep the one with the smallest id."""
+    """Of texts connected by a similarity of 0.8 or more in 5-word shingles, keep the one with the smallest id.
+
+    Null and empty texts link with nothing and stay. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, JaccardJoin(width=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as the curriculum takes it: never, once or twice."""
+    """Put the documents in training order, each as often as the curriculum takes it: never, once or twice.
+
+    Null and empty texts are never taken. Null is a source like any other, repeated rows are separate
+    documents, and documents that are due at the same position go by source.
+    """
     return training_order(plan_mixture(docs, cycled_schedules, MIXTURE_BUDGET, MAX_EPOCHS)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences whose lengths are powers of two. Each bucket keeps their training order."""
+    """Cut the documents into sequences whose lengths are powers of two. Each bucket keeps their training order.
+
+    That is the order in which they are stored, so there are no ties. A null or empty text gives one
+    sequence with the end id alone, and repeated rows are each packed.
+    """
     ordered = stored_order(docs.select("doc_id", "text")).select("position", "document.*")
     return pack_documents(ordered, tokenizer_path(), END_ID, order=ordered.position)
 
