@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from seismart.runtime import materialize
@@ -31,6 +32,34 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert Counter(piece.doc_id for piece in results[-1] if piece.start == 0) == mixed
 
 
+@pytest.fixture
+def uncleaned(spark):
+    """Rows that the earlier stages would have taken out: null and empty texts, and a repeated row."""
+    repeated = (1, sentence("aa", 1, 40), "aa", "a", None)
+    rows = [repeated, repeated, (2, sentence("bb", 2, 20_000), None, None, None), (None, "no id", "aa", "a", 5)]
+    return corpus(spark, [*rows, (3, None, "aa", "a", 0), (4, "", "bb", "b", 0), (None,) * 5], DOCUMENTS)
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.deduplicate_exactly, [1, 2, None, 4]),
+        (corpus_pipeline.deduplicate_near_copies, [1, 2, None, 3, 4, None]),
+        (corpus_pipeline.mix_sources, [1, 1, 1, 1, 2, None, None]),
+    ],
+)
+def test_a_middle_stage_needs_no_earlier_one(spark, tmp_path, uncleaned, stage, expected):
+    result = stage(spark, uncleaned, str(tmp_path))
+    assert result.dtypes == uncleaned.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+
+def test_packing_needs_no_earlier_stage(spark, tmp_path, uncleaned):
+    firsts = corpus_pipeline.pack_sequences(spark, uncleaned, str(tmp_path)).where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter([1, 1, 2, None, 3, 4, None])
+    assert Counter(piece.doc_id for piece in firsts if piece.doc_tokens == 1) == Counter([3, 4, None])
+
+
 def test_sequences_follow_the_training_order(spark, tmp_path, unmerged_partitions):
     rows = [(n, "one two three", "aa", "abc"[n % 3], 13) for n in range(150)]
     mixed = tmp_path / "mixed"
