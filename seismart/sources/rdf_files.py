@@ -93,11 +93,13 @@ def read_terms(spark: SparkSession, path: str, format: str, folders: Sequence[st
     else:
         parts = F.split(text, " ", 3)
     subject, predicate, rest = (F.get("parts", index) for index in range(3))
+    # Cutting bytes takes no pass over the characters, and the ending is ASCII.
+    without_ending = F.substring(rest.cast("binary"), 1, F.octet_length(rest) - len(" ."))
     return _decode_folders(lines.withColumn("parts", parts), folders).select(
         *folders,
         subject.alias("subject_term"),
         predicate.alias("predicate_term"),
-        F.left(rest, F.length(rest) - len(" .")).alias("object_term"),
+        without_ending.cast("string").alias("object_term"),
     )
 
 
