@@ -4,7 +4,8 @@ Each term has a weight and a short vector of factors. A text's score adds up the
 terms and the inner products of the factors of all pairs of them, which takes linear time. So the
 model can learn that an insult and the mention of a group are harmless apart and toxic together.
 
-Terms are lower-case words and their stems. Training reads a bounded sample of the labelled
+Terms are lower-case words and their stems. Every term is hashed to a row of one table of fixed size,
+and penalties hold back those with little evidence. Training reads a bounded sample of the labelled
 documents. Scoring is one pass over whole texts, without a shuffle.
 """
 
@@ -16,57 +17,72 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismart.llm.arrays import hash_words, keep_bytes, offsets_of, ranges, run_starts, split_words, text_chunks
+from seismart.llm.arrays import (
+    hash_words,
+    keep_bytes,
+    offsets_of,
+    pack,
+    ranges,
+    run_starts,
+    split_words,
+    text_chunks,
+    unpack,
+)
 from seismart.llm.frames import document_id, document_text
-from seismart.llm.training import balanced_sample, minimize, sigmoid
-from seismart.runtime import materialize, materialize_and_measure
+from seismart.llm.training import balanced_sample, sigmoid
 
 SAMPLE_SIZE = 20_000
-MAX_TERMS = 4096
+TABLE_ROWS = 1 << 18
 FACTORS = 8
 
 _WORD_BYTES = bytes(byte for byte in range(256) if byte >= 128 or chr(byte).isalnum())
 _STEM_LETTERS = 6
 # Terms count for less in texts much longer than this many words, where any rare word turns up by chance.
 _PIVOT_WORDS = 200
-# Terms are kept if their G statistic with the label reaches this, which chance gives one in ten thousand.
-_MIN_ASSOCIATION = 15.1
-# So many of the most frequent terms get factors as well, though no weight, since a term may matter only in pairs.
-_FREQUENT_TERMS = 128
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.005, 5.0
+# A weight also costs its absolute value times this over (1 + G) ** 4, for its term's G statistic with the label.
+# Under one penalty for all, the many rare words would learn the examples by heart.
+_CHANCE_PENALTY = 3000
+# Training makes whole passes over the examples, until it has taken this many steps.
+_MIN_STEPS, _BATCH_SIZE = 300, 128
+_WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.2
 
 
-def term_values(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, 32-bit term, value) for each distinct term of each text, or only for those in ``vocabulary``."""
+def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The table rows of each word and its stem, or -1 if the word is its own stem, and each text's number of words."""
     words, indexes, owners = split_words(keep_bytes(pc.utf8_lower(texts), _WORD_BYTES))
     stems = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
-    uses = []
-    for forms, counts in ((words, np.ones(len(words), bool)), (stems, pc.not_equal(words, stems).to_numpy(False))):
-        terms = (hash_words(forms) >> 32).astype(np.int64)
-        used = (counts if vocabulary is None else counts & np.isin(terms, vocabulary))[indexes]
-        uses.append(owners[used].astype(np.int64) << 32 | terms[indexes[used]])
-    uses, counts = np.unique(np.concatenate(uses), return_counts=True)
-    damping = (1 + np.bincount(owners, minlength=len(texts)) / _PIVOT_WORDS) ** -0.5
-    return uses >> 32, uses & 0xFFFFFFFF, ((2 - 1 / counts) * damping[uses >> 32]).astype(np.float32)
+    terms = np.column_stack([hash_words(forms) % TABLE_ROWS for forms in (words, stems)]).astype(np.int32)
+    terms[pc.equal(words, stems).to_numpy(False), 1] = -1
+    return terms.take(indexes, 0), np.bincount(owners, minlength=len(texts))
+
+
+def _term_values(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(passage, term, value) for each distinct term of consecutive passages with so many words."""
+    uses = np.repeat(np.arange(len(lengths)) << 32, 2 * lengths) | terms.ravel()
+    uses, counts = np.unique(uses[uses >= 0], return_counts=True)
+    damping = (1 + lengths / _PIVOT_WORDS) ** -0.5
+    return uses >> 32, uses.astype(np.int32), ((2 - 1 / counts) * damping[uses >> 32]).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A bias, and for each term of the sorted vocabulary a weight and a row of factors."""
+    """A bias, and for each row of the table of terms a weight and a row of factors."""
 
-    vocabulary: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
     def forward(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
         """Each row's score, and for each entry the summed factors of the other entries of its row."""
-        own, sums, starts = self.factors[columns] * values[:, None], np.zeros((count, self.rank)), run_starts(rows)
+        own, starts = self.factors.take(columns, 0) * values[:, None], run_starts(rows)
+        sums = np.zeros((count, self.rank), own.dtype)
         sums[rows[starts]] = np.add.reduceat(own, starts)
-        others = sums[rows] - own
+        others = sums.take(rows, 0) - own
         effects = self.weights[columns] * values + 0.5 * np.einsum("ij,ij->i", own, others)
         return sigmoid(self.bias + np.bincount(rows, effects, count)), others
 
@@ -77,68 +93,84 @@ class FactorizationMachine:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The score of each of the non-null texts."""
-        rows, terms, values = term_values(texts, self.vocabulary)
-        return self.forward(rows, np.searchsorted(self.vocabulary, terms), values, len(texts))[0]
+        return self.forward(*_term_values(*_word_terms(texts)), len(texts))[0]
+
+
+def _association(texts: np.ndarray, hits: np.ndarray, total: int, toxic: int) -> np.ndarray:
+    """The G statistic of terms that occur in ``texts`` of all examples and in ``hits`` of the toxic ones."""
+
+    def entropy(*counts: np.ndarray | int) -> np.ndarray:
+        return sum(count * np.log(np.maximum(count, 1)) for count in counts)
+
+    cells = entropy(hits, texts - hits, toxic - hits, total - texts - toxic + hits, total)
+    return 2 * (cells - entropy(texts, total - texts, toxic, total - toxic))
+
+
+class _Descent:
+    """AdaGrad that changes only the given rows of a table, so a step's cost does not depend on the table's size."""
+
+    def __init__(self, table: np.ndarray, rate: float) -> None:
+        self._table, self._rate, self._squares = table, rate, np.zeros(len(table))
 
+    def step(self, rows: np.ndarray, gradients: np.ndarray, l2: ArrayLike = 0, l1: ArrayLike = 0) -> None:
+        """The penalties shrink the rows after the move, and cannot overshoot zero however large they are."""
+        self._squares[rows] += np.einsum("ij,ij->i", gradients, gradients)
+        sizes = self._rate / (np.sqrt(self._squares[rows]) + 1e-8)
+        moved, pull = self._table.take(rows, 0) - sizes[:, None] * gradients, (sizes * l1)[:, None]
+        if pull.any():
+            moved -= moved.clip(-pull, pull)
+        self._table[rows] = moved / (1 + sizes * l2)[:, None]
 
-def _fit(examples: pa.Table, vocabulary: np.ndarray, has_weight: np.ndarray, rank: int) -> FactorizationMachine:
+
+def _batches(examples: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    per_pass = -(-examples // _BATCH_SIZE)
+    for _ in range(0, _MIN_STEPS, per_pass):
+        yield from np.array_split(random.permutation(examples), per_pass)
+
+
+def _fit(examples: pa.Table, rank: int) -> FactorizationMachine:
     """Minimise the penalised logistic loss, in which both labels count alike however many examples they have."""
-    factors = np.random.default_rng(0).normal(0, 0.02, (len(vocabulary), rank))
-    model = FactorizationMachine(vocabulary, np.zeros(1), np.zeros(len(vocabulary)), factors)
+    model = FactorizationMachine(np.zeros(1), np.zeros(TABLE_ROWS), np.zeros((TABLE_ROWS, rank), np.float32))
     labels = examples["label"].to_numpy()
     if len(labels) == 0:
         return model
     importance = len(labels) / 2 / np.bincount(labels)[labels]
-    lists = examples["terms"].combine_chunks()
-    sizes, values = lists.value_lengths().to_numpy(), lists.flatten().field("value").to_numpy()
-    starts, columns = offsets_of(sizes), np.searchsorted(vocabulary, lists.flatten().field("term").to_numpy())
-
-    def gradients(batch: np.ndarray) -> list[np.ndarray]:
+    (columns, sizes), (values, _) = unpack(examples["terms"], np.int32), unpack(examples["values"], np.float32)
+    starts = offsets_of(sizes)
+    texts, hits = (np.bincount(own, minlength=TABLE_ROWS) for own in (columns, columns[np.repeat(labels > 0, sizes)]))
+    doubts = _CHANCE_PENALTY / (1 + _association(texts, hits, len(labels), labels.sum())) ** 4
+    # A term may matter only in pairs, which its own G does not show. The evidence for those grows with its frequency.
+    factor_penalties = _FACTOR_PENALTY * len(labels) / np.maximum(texts, 1)
+
+    random = np.random.default_rng(0)
+    model.factors[texts > 0] = random.normal(0, 0.02, (np.count_nonzero(texts), rank))
+    bias, weights = (_Descent(table[:, None], _WEIGHT_RATE) for table in (model.bias, model.weights))
+    factors = _Descent(model.factors, _FACTOR_RATE)
+    for batch in _batches(len(labels), random):
         entries, rows = ranges(starts[batch], sizes[batch]), np.repeat(np.arange(len(batch)), sizes[batch])
         scores, others = model.forward(rows, columns[entries], values[entries], len(batch))
-        errors = importance[batch] * (scores - labels[batch]) / len(batch)
+        errors = importance[batch] * (scores - labels[batch])
         pulls = errors[rows] * values[entries]
-        by_weight, *by_factor = (np.bincount(columns[entries], pulls * x, len(vocabulary)) for x in (1, *others.T))
-        return [
-            errors.sum(keepdims=True),
-            has_weight * (by_weight + model.weights * _WEIGHT_PENALTY / len(labels)),
-            np.reshape(by_factor, factors.T.shape).T + factors * _FACTOR_PENALTY / len(labels),
-        ]
-
-    minimize([model.bias, model.weights, model.factors], gradients, len(labels), steps=1000, rate=0.2)
+        terms, places, uses = np.unique(columns[entries], return_inverse=True, return_counts=True)
+        gradients = np.column_stack([np.bincount(places, pulls * x) for x in (1, *others.T)])
+        # A term's penalty is spread over the examples that hold it.
+        shares = uses / texts[terms]
+        bias.step(np.arange(1), errors.sum().reshape(1, 1))
+        weights.step(terms, gradients[:, :1], shares * _WEIGHT_PENALTY, shares * doubts[terms])
+        factors.step(terms, gradients[:, 1:], shares * factor_penalties[terms])
     return model
 
 
 def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches):
-        rows, *entries = term_values(batch["text"])
+        rows, terms, values = _term_values(*_word_terms(batch["text"]))
         offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
-        terms = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["term", "value"]))
-        yield batch.drop_columns("text").append_column("terms", terms)
-
-
-def _choose_terms(examples: DataFrame, total: int, toxic: int, max_terms: int) -> tuple[list[int], list[int]]:
-    """The terms most associated with the label by the G-test, and the most frequent ones."""
-
-    def entropy(*counts: Column) -> Column:
-        return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-    uses = examples.select("label", F.explode("terms.term").alias("term"))
-    counts = materialize(uses.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")))
-    texts, hits, total, toxic = F.col("texts"), F.col("toxic"), F.lit(total), F.lit(toxic)
-    cells = entropy(hits, texts - hits, toxic - hits, total - texts - toxic + hits, total)
-    association = 2 * (cells - entropy(texts, total - texts, toxic, total - toxic))
-    telling = counts.where(association >= _MIN_ASSOCIATION).orderBy(association.desc(), "term").limit(max_terms)
-    frequent = counts.orderBy(texts.desc(), "term").limit(_FREQUENT_TERMS)
-    return [row.term for row in telling.collect()], [row.term for row in frequent.collect()]
+        listed = batch.drop_columns("text").append_column("terms", pack(terms, offsets))
+        yield listed.append_column("values", pack(values, offsets))
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    sample_size: int = SAMPLE_SIZE,
-    max_terms: int = MAX_TERMS,
-    rank: int = FACTORS,
+    documents: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, rank: int = FACTORS
 ) -> FactorizationMachine:
     """Fit on at most ``sample_size`` whole texts, half of them toxic if ``labels`` (doc_id, toxic) marks so many.
 
@@ -150,14 +182,9 @@ def train_toxicity_model(
     sample = balanced_sample(labels, "doc_id", F.col("doc_id"), sample_size)
     texts = documents.select(document_id(), document_text()).join(F.broadcast(sample), "doc_id")
     examples = texts.select("label", F.xxhash64("doc_id", "text").alias("draw"), "text").mapInArrow(
-        _list_terms, "label int, draw long, terms array<struct<term: long, value: float>>"
+        _list_terms, "label int, draw long, terms binary, values binary"
     )
-    examples, (total, toxic) = materialize_and_measure(examples, F.struct(F.count("*"), F.zeroifnull(F.sum("label"))))
-    telling, frequent = _choose_terms(examples, total, toxic, max_terms)
-    vocabulary = np.array(sorted({*telling, *frequent}), np.int64)
-    known = F.expr(f"filter(terms, entry -> entry.term IN ({', '.join(map(str, [-1, *vocabulary]))}))").alias("terms")
-    examples = examples.select("label", "draw", known).distinct().orderBy("draw").limit(sample_size)
-    return _fit(examples.toArrow(), vocabulary, np.isin(vocabulary, telling), rank)
+    return _fit(examples.distinct().orderBy("draw").limit(sample_size).toArrow(), rank)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -32,6 +32,17 @@ def test_factors_learn_what_weights_cannot(spark):
     assert held_out_accuracy(spark, rank=0) < 0.6
 
 
+def test_an_insult_with_few_examples_is_learnt_beside_a_common_one(spark):
+    # Both insults are made up for the test.
+    rows = [(doc_id, prose(doc_id, 30) + (" snarfblat" if doc_id % 8 == 0 else "")) for doc_id in range(400)]
+    rows += [(doc_id, prose(doc_id, 30) + " glörp") for doc_id in (400, 408, 416)]
+    labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows]
+    model = train_toxicity_model(corpus(spark, rows), corpus(spark, labels, LABELS))
+    unseen = [(doc_id, prose(doc_id, 30) + (" glörp" if doc_id % 2 else "")) for doc_id in range(1000, 1040)]
+    scores = score_toxicity(corpus(spark, unseen), model).collect()
+    assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(1001, 1040, 2))
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(doc_id, prose(doc_id, 30) + (" Snarfblat" if doc_id % 8 == 0 else "")) for doc_id in range(100, 500)]
     labels = [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in rows]
