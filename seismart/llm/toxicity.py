@@ -6,7 +6,8 @@ model can learn that an insult and the mention of a group are harmless apart and
 
 Terms are lower-case words and their stems. Every term is hashed to a row of one table of fixed size,
 and penalties hold back those with little evidence. Training reads a bounded sample of the labelled
-documents. Scoring is one pass over whole texts, without a shuffle.
+documents. Scoring is one pass over whole texts, without a shuffle. A text gets the highest score of
+its overlapping windows, so harmless text around a toxic passage does not water it down.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ _WORD_BYTES = bytes(byte for byte in range(256) if byte >= 128 or chr(byte).isal
 _STEM_LETTERS = 6
 # Terms count for less in texts much longer than this many words, where any rare word turns up by chance.
 _PIVOT_WORDS = 200
+# Any passage of up to a stride's words lies whole in some window.
+_WINDOW_WORDS, _STRIDE_WORDS = _PIVOT_WORDS, _PIVOT_WORDS // 2
+_WINDOWS_AT_ONCE = 128
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.005, 5.0
 # A weight also costs its absolute value times this over (1 + G) ** 4, for its term's G statistic with the label.
 # Under one penalty for all, the many rare words would learn the examples by heart.
@@ -69,6 +73,15 @@ def _term_values(terms: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np
     return uses >> 32, uses.astype(np.int32), ((2 - 1 / counts) * damping[uses >> 32]).astype(np.float32)
 
 
+def _windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, words) of windows that cover consecutive texts. Each text's last window ends where it does."""
+    last_starts = np.maximum(lengths - _WINDOW_WORDS, 0)
+    counts = 1 + -(-last_starts // _STRIDE_WORDS)
+    owners = np.repeat(np.arange(len(lengths)), counts)
+    starts = np.minimum(ranges(np.zeros_like(counts), counts) * _STRIDE_WORDS, last_starts[owners])
+    return owners, offsets_of(lengths)[owners] + starts, np.minimum(lengths, _WINDOW_WORDS)[owners]
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A bias, and for each row of the table of terms a weight and a row of factors."""
@@ -92,8 +105,15 @@ class FactorizationMachine:
         return self.factors.shape[1]
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The score of each of the non-null texts."""
-        return self.forward(*_term_values(*_word_terms(texts)), len(texts))[0]
+        """For each of the non-null texts, the highest score of its windows."""
+        terms, lengths = _word_terms(texts)
+        owners, starts, sizes = _windows(lengths)
+        scores = np.zeros(len(texts))
+        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
+            part = slice(first, first + _WINDOWS_AT_ONCE)
+            entries = _term_values(terms.take(ranges(starts[part], sizes[part]), 0), sizes[part])
+            np.maximum.at(scores, owners[part], self.forward(*entries, len(sizes[part]))[0])
+        return scores
 
 
 def _association(texts: np.ndarray, hits: np.ndarray, total: int, toxic: int) -> np.ndarray:
@@ -188,7 +208,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """(doc_id, score) for every row, from 0 to 1 and from its whole text alone, however long.
+    """(doc_id, score) for every row, from 0 to 1: that of the most toxic window of its text, however long.
 
     Null and empty texts get the score of a text without known terms, which is 0.5 if the model saw no
     label. Equal texts tie exactly, repeated rows are each scored, and an empty table gives no rows.

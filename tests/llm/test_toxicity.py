@@ -1,8 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from seismart.llm.toxicity import score_toxicity, train_toxicity_model
+from seismart.llm.arrays import hash_words
+from seismart.llm.toxicity import TABLE_ROWS, FactorizationMachine, score_toxicity, train_toxicity_model
 from tests.llm.support import corpus, odd_rows, prose, words
 
 LABELS = "doc_id long, toxic int"
@@ -53,10 +56,20 @@ def test_odd_rows_and_labels(spark):
     found = score_toxicity(corpus(spark, probes + odd_rows()), model).collect()
     scores = dict(found)
     assert len(found) == len(probes + odd_rows()) and all(0 <= score <= 1 for _, score in found)
-    assert {doc_id for doc_id, score in found if score >= 0.5} - {4} == {1, 2}
+    assert {doc_id for doc_id, score in found if score >= 0.5} == {1, 2, 4}
     assert scores[4] > scores[3] and scores[9001] == scores[9002] == scores[9003] and scores[9005] == scores[9006]
 
 
+def test_a_toxic_pair_counts_alike_anywhere_in_a_long_text():
+    factors = np.zeros((TABLE_ROWS, 1), np.float32)
+    factors[hash_words(pa.array([INSULTS[0], GROUPS[0]])) % TABLE_ROWS] = 4
+    model = FactorizationMachine(np.array([-4.0]), np.zeros(TABLE_ROWS), factors)
+    filler, passage = words(1, 1234), [INSULTS[0], *words(2, 98), GROUPS[0]]
+    texts = [" ".join([*filler[:place], *passage, *filler[place:]]) for place in range(len(filler) + 1)]
+    empty, *toxic, harmless = model.score(pa.array(["", *texts, " ".join(filler)]))
+    assert empty == harmless < 0.1 and min(toxic) == max(toxic) > 0.9
+
+
 def test_empty_tables(spark):
     model = train_toxicity_model(corpus(spark, []), corpus(spark, [], LABELS))
     assert score_toxicity(corpus(spark, [(1, "anything")]), model).first().score == pytest.approx(0.5)
