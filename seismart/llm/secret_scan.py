@@ -1,7 +1,8 @@
 """Finding secrets by patterns and by how badly they compress.
 
-A candidate is a long token shortly after a word such as "key" or "password". Zstandard is primed
-with a dictionary of identifiers and compresses the surrounding text with and without the candidate.
+A candidate is a long token that holds a word such as "key" or "password", or comes shortly after one or
+after another secret. Zstandard is primed with a dictionary of identifiers and compresses the
+surrounding text with and without the candidate.
 Names and words add a few bytes, since their parts are in the dictionary or nearby. A generated
 secret adds most of its length, and is reported.
 """
@@ -37,6 +38,16 @@ KINDS = (*PATTERNS, NOVEL)
 
 # Words after which a secret is likely.
 _SENSITIVE = r"(?i:auth|bearer|credential|key|pass(?:w|phrase|code)|private|pwd|salt|secret|session|signature|token)"
+# Such a word as the name inside a token: at its start, or with the rest of the name up to a separator.
+_NAME = rf"{_SENSITIVE}(?:[a-z]*+(?:[A-Z][a-z]{{2,}}+)*+|[A-Z]*+)\d?[/_-]+|(?:^|[/_-]){_SENSITIVE}"
+# The header lines of an armoured key stand between the word "key" and the secret.
+_KEY_HEADERS = re.compile(r"PRIVATE KEY(?: BLOCK)?-----(?:\s+[\w-]+: .*)+")
+# The break between two lines of a wrapped secret. If it is escaped, the next token begins with its "n".
+_WRAP = re.compile(r"""(?:\\[rn]|[ \t"',\\])*+[\r\n][\s"']*+|(?:\\r)?\\(?=n)""")
+# The last line may be too short for a token. Its padding, or the checksum or marker after it, shows that it belongs.
+_LAST_LINE = re.compile(
+    r"""[\w+/-]++=++(?=["']?(?:\s|\\[rn]|\Z))|[\w+/]++=*+(?=(?:\\[rn]|[\s"'])++(?:-----END|=\S{4}\s))""", re.ASCII
+)
 # Parts of identifiers and placeholders that are common in configuration files and code.
 _CODE_WORDS = """
 access account address admin api application argument authentication authorization bearer buffer builder cache
@@ -58,6 +69,8 @@ _RESULT = "doc_id long, spans array<struct<kind: string, start: long, end: long,
 class Novelty:
     """Tokens of ``min_length`` characters or more are candidates within ``reach`` characters after a sensitive word.
 
+    So are those as close after a reported secret, the further lines of a wrapped candidate, and tokens
+    with as many characters beside a sensitive name of their own.
     One is reported if it adds ``min_ratio`` compressed bytes per character to ``context`` characters on either side.
     """
 
@@ -85,41 +98,71 @@ class Scanner:
         self._novelty = novelty
         self._patterns = {kind: (re.compile(pattern, re.ASCII), *rest) for kind, (pattern, *rest) in PATTERNS.items()}
         self._sensitive = re.compile(_SENSITIVE, re.ASCII)
+        self._name = re.compile(_NAME, re.ASCII)
         self._token = re.compile(rf"[A-Za-z0-9+/_-]{{{novelty.min_length},}}=*")
         primer = zstandard.ZstdCompressionDict(dictionary)
         self._compressor = zstandard.ZstdCompressor(level=_LEVEL, dict_data=primer, write_content_size=False)
 
-    def _candidates(self, text: str) -> Iterator[re.Match]:
-        ends = [word.end() for word in self._sensitive.finditer(text)]
+    def _values(self, token: re.Match) -> list[tuple[int, int]]:
+        """The spans of the token beside its sensitive names, or none if it has no such name."""
+        edges = [token.start() + edge for name in self._name.finditer(token[0]) for edge in name.span()]
+        edges = [token.start(), *edges, token.end()] if edges else []
+        return list(zip(edges[::2], edges[1::2], strict=True))
+
+    def _in_reach(self, text: str, secret_ends: Sequence[int]) -> Iterator[tuple[re.Match, bool]]:
+        """The tokens that may become candidates, and whether each is one whatever the tokens before it are."""
+        signs = [sign.end() for pattern in (self._sensitive, _KEY_HEADERS) for sign in pattern.finditer(text)]
+        ends, reach, reached = sorted([*signs, *secret_ends]), self._novelty.reach, -1
         for token in self._token.finditer(text) if ends else ():
             before = bisect_right(ends, token.start())
-            if before and token.start() - ends[before - 1] <= self._novelty.reach:
-                yield token
-
-    def _novelties(self, text: str) -> dict[tuple[int, int], float]:
+            is_named = sum(end - start for start, end in self._values(token)) >= self._novelty.min_length
+            certain = is_named or (before > 0 and token.start() - ends[before - 1] <= reach)
+            if certain or token.start() <= reached:
+                reached = token.end() + reach
+                yield token, certain
+
+    def _measure(self, context: bytes, token: str) -> float:
+        # A token in capitals holds no more information than the same in lower case.
+        secret = (token.lower() if token.isupper() else token).encode()
+        added = len(self._compressor.compress(context + secret)) - len(self._compressor.compress(context))
+        return round(added / len(secret), 4)
+
+    def _novelties(self, text: str, secret_ends: Sequence[int]) -> dict[tuple[int, int], float]:
         """Added bytes per character by span. Candidates are no context, so a secret cannot hide behind its copy."""
-        candidates = list(self._candidates(text))
-        edges = [0, *(edge for token in candidates for edge in token.span()), len(text)]
+        tokens, settings = list(self._in_reach(text, secret_ends)), self._novelty
+        edges = [0, *(edge for token, _ in tokens for edge in token.span()), len(text)]
         surroundings = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-        novelties, cut_out = {}, 0
-        for token in candidates:
-            # A token in capitals holds no more information than the same in lower case.
-            place, secret = token.start() - cut_out, (token[0].lower() if token[0].isupper() else token[0]).encode()
-            context = surroundings[max(place - self._novelty.context, 0) : place + self._novelty.context].encode()
-            added = len(self._compressor.compress(context + secret)) - len(self._compressor.compress(context))
-            novelties[token.span()] = round(added / len(secret), 4)
-            cut_out += len(secret)
+        novelties, cut_out, reached = {}, 0, -1
+        for token, certain in tokens:
+            place, cut_out = token.start() - cut_out, cut_out + len(token[0])
+            if not certain and token.start() > reached:
+                continue
+            context = surroundings[max(place - settings.context, 0) : place + settings.context].encode()
+            own = {token.span(): self._measure(context, token[0])}
+            if own[token.span()] < settings.min_ratio:
+                # A long name compresses well enough to hide the secret that is joined to it.
+                values = [(start, end) for start, end in self._values(token) if end - start >= settings.min_length]
+                own |= {(start, end): self._measure(context, text[start:end]) for start, end in values}
+            wrap = _WRAP.match(text, token.end())
+            if max(own.values()) >= settings.min_ratio:
+                reached = token.end() + settings.reach
+                if wrap and not self._token.match(text, wrap.end()) and (last := _LAST_LINE.match(text, wrap.end())):
+                    own[last.span()] = self._measure(context, token[0] + last[0])
+            elif wrap:
+                reached = max(reached, wrap.end())
+            novelties |= own
         return novelties
 
     def spans(self, text: str) -> list[tuple[str, int, int, float | None]]:
         """(kind, start, end, novelty) by start and kind. A novel token inside a pattern's match is not listed again."""
-        novelties = self._novelties(text)
-        spans, matched = [], bytearray(len(text))
+        matches, matched = [], bytearray(len(text))
         for kind, (pattern, group, min_length) in self._patterns.items():
             for start, end in (match.span(group) for match in pattern.finditer(text)):
                 if end - start >= min_length:
-                    spans.append((kind, start, end, novelties.get((start, end))))
+                    matches.append((kind, start, end))
                     matched[start:end] = b"\1" * (end - start)
+        novelties = self._novelties(text, [end for _, _, end in matches])
+        spans = [(kind, start, end, novelties.get((start, end))) for kind, start, end in matches]
         for (start, end), novelty in novelties.items():
             if novelty >= self._novelty.min_ratio and 0 in matched[start:end]:
                 spans.append((NOVEL, start, end, novelty))

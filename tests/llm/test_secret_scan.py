@@ -66,6 +66,41 @@ def test_a_secret_does_not_hide_behind_its_copy(scanner):
     assert found(scanner, f"key {generated(1)}; key {generated(1)}") == [("novel", generated(1))] * 2
 
 
+def key_lines(size: int) -> list[str]:
+    body = base64.b64encode(random.Random(size).randbytes(size)).decode()
+    return [body[start : start + 64] for start in range(0, len(body), 64)]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n", "\\r\\n", '\\n"\n    "'])
+def test_every_line_of_a_key_block_is_reported(scanner, line_break):
+    for lines in map(key_lines, range(480, 528)):
+        block = line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+        secrets = [secret for _, secret in found(scanner, block)]
+        assert [line for line in lines if not any(line in secret for secret in secrets)] == []
+
+
+def test_neither_headers_nor_a_plain_line_end_a_key_block(scanner):
+    lines = key_lines(200)
+    headers = ["Proc-Type: 4,ENCRYPTED", "Comment: made up for the test, and of no use anywhere", ""]
+    block = ["-----BEGIN RSA PRIVATE KEY-----", *headers, lines[0], "A" * 64, *lines[1:]]
+    assert found(scanner, "\n".join(block)) == [("novel", line) for line in lines]
+
+
+def test_a_secret_passes_its_context_on_and_an_identifier_does_not(scanner):
+    secrets = [generated(seed, 48) for seed in range(4)]
+    text = f"keys: {', '.join(secrets)} {prose(1, 20)} {generated(9)}"
+    assert found(scanner, text) == [("novel", secret) for secret in secrets]
+    assert found(scanner, f"key {'x' * 60} {generated(9)}") == []
+
+
+@pytest.mark.parametrize("name", ["token_", "/auth/", "password-", "production_service_account_refresh_token_" * 2])
+def test_a_secret_joined_to_its_name(scanner, name):
+    for secret in map(generated, range(25)):
+        ((kind, reported),) = found(scanner, f"see {name}{secret} here")
+        assert kind == "novel" and reported.endswith(secret)
+    assert found(scanner, f"see {name}default_configuration here") == []
+
+
 def test_the_corpus_teaches_its_own_identifiers(spark):
     rows = [(doc_id, f"zqvrk jxwpf gkyzb hwuqj {prose(doc_id, 5)}") for doc_id in range(20)]
     documents = corpus(spark, [*rows, (99, CODE.format("zqvrk_jxwpf_gkyzb_hwuqj"))])
