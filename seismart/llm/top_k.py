@@ -4,7 +4,8 @@ After Hwang, Han and Ahn, "A Fast Nearest Neighbor Search Algorithm by Nonlinear
 Over a segment of ``n`` components, the squared distance of two vectors is at least ``n`` times the
 squared differences of their means and of their deviations. The norms are known, so this lower bound
 on the distance is an upper bound on the inner product. Pairs must pass it with long segments, then
-with shorter ones, and only the survivors are scored exactly.
+with shorter ones, and only the survivors are scored exactly. Vectors so large that 64-bit arithmetic
+could overflow are not pruned, and are scored with unbounded integers.
 
 Queries and candidates are both dealt to blocks, and a task holds one block of each. Neither side is
 broadcast or collected, and a task returns only ``k`` rows per query.
@@ -12,6 +13,8 @@ broadcast or collected, and a task returns only ``k`` rows per query.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -25,11 +28,20 @@ BLOCK_ROWS = 16_384
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 256, 2048
 # Lifts each bound by a billionth of the product of the norms, which covers all rounding.
 _SLACK = 1e-9**0.5
+# No inner product of two vectors with norms below this can overflow.
+_SAFE_NORM = 2.0**31
+_LONG = np.iinfo(np.int64)
+_OVERFLOW = "the inner product of the vectors %d and %d overflows a long"
 
 
 def quantize(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component as a double, or null for a component that is not finite."""
-    return F.transform(vector, lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * scale)))
+
+    def floor(x: Column) -> Column:
+        # Spark's floor stops at the ends of a long. Doubles from 2 ** 53 on are whole already.
+        return F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x)
+
+    return F.transform(vector, lambda x: F.when(F.abs(x) < float("inf"), floor(x.cast("double") * scale)))
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -44,9 +56,10 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     lists = [table["vector"].combine_chunks() for table in tables]
     lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
     columns = np.arange(max(1, *(own.max(initial=0) for own in lengths)))
-    matrices = [np.zeros((len(vectors), len(columns)), np.int64) for vectors in lists]
-    for matrix, vectors, own in zip(matrices, lists, lengths, strict=True):
-        matrix[columns < own[:, None]] = vectors.flatten().to_numpy()
+    components = [vectors.flatten().to_numpy() for vectors in lists]
+    matrices = [np.zeros((len(own), len(columns)), flat.dtype) for own, flat in zip(lengths, components, strict=True)]
+    for matrix, flat, own in zip(matrices, components, lengths, strict=True):
+        matrix[columns < own[:, None]] = flat
     return matrices
 
 
@@ -90,22 +103,53 @@ def _search(queries: _Block, candidates: _Block, k: int) -> np.ndarray:
     return best
 
 
+def _search_unpruned(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+) -> np.ndarray:
+    """Like ``_search``, with Python integers, and with a fourth line that marks scores too low for a long."""
+    best = []
+    if len(queries) and len(candidates):
+        whole = np.frompyfunc(int, 1, 1)
+        candidates = whole(candidates)
+        for row, (query_id, query) in enumerate(zip(query_ids, queries, strict=True)):
+            others = ids != query_id
+            losses = -(candidates @ whole(query))[others]
+            for loss, vec_id in heapq.nsmallest(k, zip(losses, ids[others].tolist(), strict=True)):
+                if -loss > _LONG.max:
+                    raise OverflowError(_OVERFLOW % (query_id, vec_id))
+                best.append((row, vec_id, max(-loss, _LONG.min), -loss < _LONG.min))
+    return np.array(best, np.int64).reshape(-1, 4).T
+
+
+def _by_size(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with a safe norm, and the others."""
+    safe = np.linalg.norm(vectors, axis=1) < _SAFE_NORM
+    return np.flatnonzero(safe), np.flatnonzero(~safe)
+
+
 def _search_cell(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-    query_vectors, candidate_vectors = _matrices(queries, candidates)
-    query_ids, block = queries["vec_id"].to_numpy(), _Block(candidates["vec_id"].to_numpy(), candidate_vectors)
-    found = [np.empty((3, 0), np.int64)]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        found.append(_search(_Block(query_ids[part], query_vectors[part]), block, k) + [[start], [0], [0]])
-    rows, ids, scores = np.hstack(found)
-    variants = queries["variant"].take(rows)
+    """A score too low for a long is null. It is an error only if no other block has enough better ones."""
+    query_vectors, vectors = _matrices(queries, candidates)
+    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    (safe_queries, large_queries), (safe, large) = _by_size(query_vectors), _by_size(vectors)
+    block, found = _Block(ids[safe], vectors[safe].astype(np.int64)), []
+    for start in range(0, len(safe_queries), _QUERIES_AT_ONCE):
+        part = safe_queries[start : start + _QUERIES_AT_ONCE]
+        rows, *best = _search(_Block(query_ids[part], query_vectors[part].astype(np.int64)), block, k)
+        found.append([part[rows], *best, np.zeros_like(rows)])
+    for part, others in ((safe_queries, large), (large_queries, slice(None))):
+        rows, *best = _search_unpruned(query_ids[part], query_vectors[part], ids[others], vectors[others], k)
+        found.append([part[rows], *best])
+    rows, ids, scores, too_low = np.hstack(found)
+    variants, scores = queries["variant"].take(rows), pa.array(scores, mask=too_low > 0)
     return pa.table({"query_id": query_ids[rows], "variant": variants, "vec_id": ids, "score": scores})
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62))
+    # Doubles stay as they are, since they can hold integers beyond a long.
+    kind = "array<double>" if rows.select("vector").dtypes[0][1] == "array<double>" else "array<long>"
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(kind))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -113,9 +157,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
 
     Both inputs are rows of (vec_id, vector) with integer components. Ties go to the smaller id, and a
     query never finds its own id. Shorter and empty vectors are filled up with zeros. A row takes no part
-    if its id, its vector or a component is null, or if its norm is 2 ** 31 or more, where scores could
-    overflow. A repeated candidate takes a rank each time, and a repeated query is answered once.
-    An empty table on either side gives no rows.
+    if its id, its vector or a component is null. Vectors of any size are scored exactly, and the search
+    fails only if a score that it must return overflows a long. A repeated candidate takes a rank each
+    time, and a repeated query is answered once. An empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -140,4 +184,5 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
         lambda own, others: _search_cell(k, own, others), "query_id long, variant long, vec_id long, score long"
     )
     ranked = top_per_group(found, ["query_id", "variant"], [F.desc("score"), F.col("vec_id")], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    score = F.coalesce("score", F.raise_error(F.format_string(_OVERFLOW, "query_id", "vec_id")))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

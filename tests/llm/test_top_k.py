@@ -38,11 +38,31 @@ def test_against_brute_force_in_many_blocks(spark, spread, width):
 
 def test_odd_rows(spark):
     usable = [(-5, [1, 2, 3]), (1, []), (2, [0, 0, 0]), (3, [-4]), (3, [5, 5, 5, 5]), (2**63 - 1, [1, 2, 3])]
-    rows = [*usable, usable[0], (None, [9, 9, 9]), (6, None), (7, [1, None, 1]), (8, [2**40, 0, 0])]
+    usable.append((8, [2**40, 0, 0]))
+    rows = [*usable, usable[0], (None, [9, 9, 9]), (6, None), (7, [1, None, 1])]
     assert search(spark, rows, rows, 20) == brute_force(usable, [*usable, usable[0]], 20)
     assert not search(spark, [], rows, 3) and not search(spark, rows, [], 3)
 
 
+def test_large_vectors_are_scored_exactly(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-40, 40, (60, 3)).tolist()))
+    rows += [(60, [2**55 + 1, 2**55 + 1, 3]), (61, [2**40, -(2**40), 5]), (62, [0, 0, 2**31])]
+    rows += [(63, [-(2**50), -(2**50), 0])]
+    assert search(spark, rows, rows, 30, block_rows=20) == brute_force(rows, rows, 30)
+
+
+@pytest.mark.parametrize("component", [2**31, -(2**31) - 1])
+def test_a_ranked_score_that_overflows_is_an_error(spark, component):
+    with pytest.raises(Exception, match="vectors 1 and 2 overflows"):
+        search(spark, [(1, [2**32])], [(2, [component])], 1)
+
+
+def test_quantized_components_may_exceed_a_long(spark):
+    rows = corpus(spark, [(1, [2.0**100, -(2.0**99), 1.0]), (2, [1.0, 2.0, 0.5])], "vec_id long, raw array<float>")
+    vectors = rows.select("vec_id", quantize(F.col("raw"), 64).alias("vector"))
+    assert set(bag(top_inner_products(vectors, vectors, 1))) == {(1, 1, 2, 2048), (2, 1, 1, 2048)}
+
+
 def test_quantize(spark):
     values = [0.5, -0.001, 1 / 64, float("nan"), float("inf"), -float("inf"), None]
     vectors = corpus(spark, [(values,)], "embedding array<float>")
