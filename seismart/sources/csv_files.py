@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -10,15 +11,20 @@ from pyspark.sql import functions as F
 
 from seismart.operators.joins import balanced_join
 from seismart.runtime import materialize
+from seismart.sources import files
 from seismart.sources.lines import SPLIT, with_places
 
-# Quoted values may hold line breaks, so a file is streamed through one task. Setting this to false
-# promises that none does, and lets Spark read a large file in parallel splits.
+# A file whose quoted values hold line breaks must stream through one task. By default a parallel pass finds the
+# large files without any, which are read in splits. True streams every file; false promises that none needs it.
 MULTI_LINE_SETTING = "spark.seismart.csv.multiLine"
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark reads "" as null unless some other text stands for null. These noncharacters do.
 _NEVER_A_VALUE = chr(0xFFFF) + chr(0xFFFE)
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|(?!")[^,\r]*+)'
+# A line that means the same in a split: it closes its quotes, and is not just blanks, which the split reader drops.
+_WHOLE_RECORD = rf"\A(?![\x00-\x20&&[^\r]]++\r?\z){_FIELD}(?:,{_FIELD})*+"
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -27,6 +33,31 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=_NEVER_A_VALUE, columnPruning=False)
 
 
+def _large_files(spark: SparkSession, path: str) -> list[str]:
+    """The uncompressed files at ``path`` that are longer than one of the splits that Spark would make."""
+    conf = spark._jsparkSession.sessionState().conf()
+    sizes = spark.read.format("binaryFile").load(path).select("path", "length").collect()
+    open_cost = conf.filesOpenCostInBytes()
+    per_core = sum(size + open_cost for _, size in sizes) // spark.sparkContext.defaultParallelism
+    split = min(conf.filesMaxPartitionBytes(), max(open_cost, per_core))
+    return [file for file, size in sizes if size > split and not file.lower().endswith(_COMPRESSED)]
+
+
+def _splittable_files(spark: SparkSession, path: str) -> list[str]:
+    """The large files in which every line is proven to be a whole record, named as in ``_metadata.file_path``."""
+    by_line_end, proven = {}, []
+    for file in _large_files(spark, path):
+        by_line_end.setdefault(files.first_line_end(spark, file), []).append(files.literal_pattern(file))
+    for line_end, paths in by_line_end.items():
+        # A split takes any CR for a line end, but a streamed file only those that are like its first line end.
+        lines = with_places(spark.read.text(paths, lineSep=None if line_end == "\r" else "\n"))
+        whole = F.col("value").rlike(_WHOLE_RECORD + (r"\r?\z" if line_end == "\r\n" else r"\z"))
+        has_header = (F.col("_split") == 0) & ~F.col("value").isin("", "\r")
+        verdicts = lines.groupBy("_file").agg((F.every(whole) & F.some(has_header)).alias("proven"))
+        proven += [file for file, _ in verdicts.where("proven").collect()]
+    return proven
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """Number rows from 0 through their files in name order. They are staged, so that each is parsed once."""
     rows = materialize(rows)
@@ -36,6 +67,11 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     return shifted.withColumn(name, F.col(name) + F.col("_line")).drop(*SPLIT, "_line")
 
 
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header, trimmed, without a pass over the records."""
+    return [name.strip() for name in csv_reader(spark).csv(path, header=True).columns]
+
+
 def read_csv(spark: SparkSession, path: str, row_id: str | None = None, malformed: str | None = None) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns named by the trimmed header.
 
@@ -48,14 +84,20 @@ def read_csv(spark: SparkSession, path: str, row_id: str | None = None, malforme
     the records from 0, through the files in the order of their names.
     """
     reader = csv_reader(spark).options(header=True, enforceSchema=False, mode="FAILFAST")
-    rows = reader.csv(path)
+    schema = reader.csv(path).schema
     if malformed:
-        lenient = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)
-        rows = lenient.schema(rows.schema.add(malformed, "string")).csv(path)
-    names = [name.strip() for name in rows.columns]
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)
+        schema = schema.add(malformed, "string")
+    parts = [reader.csv(path, schema)]
+    if spark.conf.get(MULTI_LINE_SETTING, None) is None and (splittable := _splittable_files(spark, path)):
+        # Spark applies this filter to its list of files, so each reader opens only its own.
+        in_splits = F.col("_metadata.file_path").isin(splittable)
+        parts = [parts[0].where(~in_splits), reader.csv(path, schema, multiLine=False).where(in_splits)]
+    names = [name.strip() for name in schema.names]
     if row_id is None or row_id in map(str.lower, names):
-        return rows.toDF(*names)
-    placed = with_places(rows).toDF(*(f"_{place}" for place in range(len(names))), *SPLIT, "_line")
+        return reduce(DataFrame.unionAll, parts).toDF(*names)
+    placed = reduce(DataFrame.unionAll, map(with_places, parts))
+    placed = placed.toDF(*(f"_{place}" for place in range(len(names))), *SPLIT, "_line")
     return _numbered(placed, row_id).toDF(*names, row_id)
 
 

@@ -112,6 +112,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line_end(spark: SparkSession, path: str) -> str:
+    """How the first line of a file ends: in CRLF, CR or LF. LF if it never does."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        while block := bytes(stream.readNBytes(1 << 14)):
+            if re.search(rb"[\r\n]", block):
+                return re.search(rb"\r\n?|\n", block + bytes(stream.readNBytes(1)))[0].decode()
+        return "\n"
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seismart.functions.parsing import read_instant, read_integer
 from seismart.sources import files
-from seismart.sources.csv_files import read_csv
+from seismart.sources.csv_files import csv_columns, read_csv
 from seismart.sources.parquet import table_path
 
 # How CSV text becomes each declared type. Unreadable text becomes null.
@@ -56,7 +56,7 @@ class InputTable:
     def has_own_ids(self, spark: SparkSession, folder: str) -> bool:
         """Whether the rows bring their ids with them. Counted ids start again in every folder."""
         path = self._csv_path(spark, folder)
-        return path is None or self.row_id in map(str.lower, read_csv(spark, path).columns)
+        return path is None or self.row_id in map(str.lower, csv_columns(spark, path))
 
     def _csv_path(self, spark: SparkSession, folder: str) -> str | None:
         if files.exists(spark, table_path(folder, self.name)):
