@@ -103,7 +103,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and list each document's secrets, without repeating them."""
+    """Count and list each document's secrets, without repeating them. An assignment's span starts at its name."""
 
     def listing(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -112,7 +112,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     documents = read_table(spark, data_dir, "documents")
-    return find_secrets(documents, common_identifiers(documents)).select(
+    return find_secrets(documents, common_identifiers(documents), whole_matches=True).select(
         "doc_id",
         *map(count_of, PATTERNS),
         F.sha2(listing(F.filter("spans", lambda span: span.kind != NOVEL)), 256).alias("base_sha256"),

@@ -94,8 +94,8 @@ def identifier_dictionary(identifiers: Sequence[str] = ()) -> bytes:
 class Scanner:
     """The patterns and the primed compressor of one task."""
 
-    def __init__(self, dictionary: bytes, novelty: Novelty) -> None:
-        self._novelty = novelty
+    def __init__(self, dictionary: bytes, novelty: Novelty, whole_matches: bool = False) -> None:
+        self._novelty, self._whole_matches = novelty, whole_matches
         self._patterns = {kind: (re.compile(pattern, re.ASCII), *rest) for kind, (pattern, *rest) in PATTERNS.items()}
         self._sensitive = re.compile(_SENSITIVE, re.ASCII)
         self._name = re.compile(_NAME, re.ASCII)
@@ -157,12 +157,13 @@ class Scanner:
         """(kind, start, end, novelty) by start and kind. A novel token inside a pattern's match is not listed again."""
         matches, matched = [], bytearray(len(text))
         for kind, (pattern, group, min_length) in self._patterns.items():
-            for start, end in (match.span(group) for match in pattern.finditer(text)):
+            for match in pattern.finditer(text):
+                start, end = match.span(group)
                 if end - start >= min_length:
-                    matches.append((kind, start, end))
+                    matches.append((kind, match.start() if self._whole_matches else start, start, end))
                     matched[start:end] = b"\1" * (end - start)
-        novelties = self._novelties(text, [end for _, _, end in matches])
-        spans = [(kind, start, end, novelties.get((start, end))) for kind, start, end in matches]
+        novelties = self._novelties(text, [end for *_, end in matches])
+        spans = [(kind, first, end, novelties.get((start, end))) for kind, first, start, end in matches]
         for (start, end), novelty in novelties.items():
             if novelty >= self._novelty.min_ratio and 0 in matched[start:end]:
                 spans.append((NOVEL, start, end, novelty))
@@ -179,9 +180,9 @@ def _redact(text: str, spans: Sequence[tuple], mask: str) -> str:
 
 
 def _scan(
-    dictionary: bytes, novelty: Novelty, mask: str, batches: Iterator[pa.RecordBatch]
+    dictionary: bytes, novelty: Novelty, mask: str, whole_matches: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    scanner = Scanner(dictionary, novelty)
+    scanner = Scanner(dictionary, novelty, whole_matches)
     any_sign = "|".join([_SENSITIVE, *(pattern for pattern, _, _ in PATTERNS.values())])
     for batch in text_chunks(batches):
         spans, redacted = [[]] * len(batch), [None] * len(batch)
@@ -212,15 +213,19 @@ def common_identifiers(documents: DataFrame, size: int = 4000, longest: int = 12
 
 
 def find_secrets(
-    documents: DataFrame, identifiers: Sequence[str] = (), novelty: Novelty = Novelty(), mask: str = "[SECRET]"
+    documents: DataFrame,
+    identifiers: Sequence[str] = (),
+    novelty: Novelty = Novelty(),
+    mask: str = "[SECRET]",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """(doc_id, spans, redacted) for every row. ``identifiers`` extend the dictionary.
 
     A span has a kind, a start and an exclusive end in code points, and a novelty if it was a candidate.
-    It covers the secret, not the name it is assigned to. Spans of different kinds may overlap, and those
-    with one start follow ``KINDS``. ``redacted`` is the text with ``mask`` for its secrets, or null if it
-    has none, as null and empty texts do. Texts of any length are scanned whole, repeated rows are each
-    scanned, and an empty table gives no rows.
+    It covers the secret, and only with ``whole_matches`` also the name it is assigned to. Spans of different
+    kinds may overlap, and those with one start follow ``KINDS``. ``redacted`` is the text with ``mask`` for its
+    spans, or null if it has none, as null and empty texts do. Texts of any length are scanned whole, repeated
+    rows are each scanned, and an empty table gives no rows.
     """
     texts = documents.select(document_id(), document_text())
-    return texts.mapInArrow(partial(_scan, identifier_dictionary(identifiers), novelty, mask), _RESULT)
+    return texts.mapInArrow(partial(_scan, identifier_dictionary(identifiers), novelty, mask, whole_matches), _RESULT)

@@ -132,7 +132,7 @@ def test_secret_findings(spark, sample_dir, texts):
     found = {row.doc_id: row for row in jobs.secret_findings(spark, sample_dir).collect()}
     for doc_id, text in texts:
         matches = ((kind, match) for kind in kinds for match in re.finditer(kinds[kind][0], text))
-        spans = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= kinds[kind][1]]
+        spans = [(kind, *match.span()) for kind, match in matches if len(match[1]) >= kinds[kind][1]]
         listing = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
         counts = [sum(span[0] == kind for span in spans) for kind in kinds]
         assert found[doc_id][1:5] == (*counts, sha256(listing.encode()))

@@ -120,6 +120,12 @@ def test_odd_rows_and_redaction(spark):
     assert first.redacted == f"{long} token=* and Bearer *."
 
 
+def test_a_whole_match_starts_at_the_name_but_is_judged_by_its_secret(spark):
+    documents = corpus(spark, [(1, f'🙂 token = "{HEX}" password=1234567')])
+    (row,) = find_secrets(documents, whole_matches=True).collect()
+    assert [span[:3] for span in row.spans] == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_empty_table(spark):
     assert common_identifiers(corpus(spark, [])) == common_identifiers(corpus(spark, [(1, None)])) == []
     assert find_secrets(corpus(spark, [])).isEmpty()
