@@ -14,7 +14,7 @@ from seismart.functions.lexical import canonical_decimal
 from seismart.rdf.mapping import MAX_RULES, PREFIXES, Rule, apply_rules, rule_problem, rules_from_table
 from seismart.rdf.r2rml import MappingRun, map_tables
 from seismart.rdf.triples import emit, literal
-from seismart.runtime import concurrently, constant_table, materialize, scratch_folder
+from seismart.runtime import concurrently, constant_table, materialize, scratch_folder, spread
 from seismart.sources import files, inputs
 from seismart.sources.csv_files import csv_tables
 from seismart.sources.parquet import read_table, write_table
@@ -106,4 +106,5 @@ def mapping_join_triples(spark: SparkSession, data_dir: str, max_rules: int = MA
     """Link the resources of different tables by the rule table's rules with a join condition."""
     rules, tables = _rules_and_tables(spark, data_dir, max_rules)
     usable = [rule for rule in rules if rule.parent_table is not None and not rule_problem(rule, tables)]
-    return apply_rules(spark, tables, usable).select("subject", "predicate", "object").distinct()
+    triples = apply_rules(spark, tables, usable).select("subject", "predicate", "object")
+    return spread(triples, triples.columns).distinct()

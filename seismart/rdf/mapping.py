@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -176,18 +176,23 @@ def _row_triples(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _joined_triples(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    """Both sides are cut down to their distinct keys and terms first, so repeated rows never multiply."""
+    """Both sides are cut down to their distinct keys and values first, so repeated rows never multiply.
+
+    Terms are much longer than the values in them, and are filled in after the join.
+    """
     keys = [f"key_{number}" for number in range(len(rule.on))]
 
-    def side(use: tuple[str, list[str]], **terms: TermMap) -> DataFrame:
+    def side(use: tuple[str, list[str]], role: str, *terms: TermMap) -> tuple[DataFrame, list[Column]]:
         table, columns = use
-        values = _as_text(tables[table], columns).distinct()
-        join_keys = (_column(column).alias(key) for column, key in zip(columns, keys))
-        return values.select(*join_keys, *(term.value().alias(name) for name, term in terms.items()))
+        names = {column: f"{role}_{number}" for number, column in enumerate(columns)}
+        aliases = (_column(column).alias(name) for column, name in [*zip(columns, keys), *names.items()])
+        values = _as_text(tables[table], columns).distinct().select(*aliases)
+        return values, [replace(term, columns=tuple(map(names.get, term.columns))).value() for term in terms]
 
     child, parent = rule.uses()
-    subjects, objects = side(child, s=rule.subject, p=rule.predicate), side(parent, o=rule.object)
-    return emit(balanced_join(subjects, objects, keys, "inner"), [rule.pattern(F.col("s"), F.col("p"), F.col("o"))])
+    children, own_terms = side(child, "child", rule.subject, rule.predicate)
+    parents, objects = side(parent, "parent", rule.object)
+    return emit(balanced_join(children, parents, keys, "inner"), [rule.pattern(*own_terms, *objects)])
 
 
 def apply_rules(spark: SparkSession, tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
