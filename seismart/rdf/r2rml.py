@@ -17,7 +17,7 @@ from seismart.functions.iri import RDF_TYPE, SCHEME, XSD
 from seismart.functions.lexical import XSD_CHECKS, natural_datatype
 from seismart.rdf.documents import Term, read_properties, read_turtle_with_base
 from seismart.rdf.mapping import Rule, TermMap, apply_rules
-from seismart.runtime import materialize_and_measure
+from seismart.runtime import COMPACT, materialize_and_measure
 from seismart.sources import files
 from seismart.sources.csv_files import csv_tables
 from seismart.sources.parquet import write_table
@@ -192,7 +192,7 @@ class MappingRun:
         Returns their number.
         """
         graph = map_tables(spark, csv_tables(spark, self.csv_files), files.read_text(spark, self.mapping_file))
-        graph, errors = materialize_and_measure(graph.withColumn("problem", data_error()), F.count("problem"))
+        graph, errors = materialize_and_measure(graph.withColumn("problem", data_error()), F.count("problem"), COMPACT)
         write_graph(graph.where("problem IS NULL"), self.output, self.format)
         if not errors:
             return 0
